@@ -15,7 +15,7 @@ from presslake.functions.ratios import half_away
 from presslake.operators.joins import lookup, unseen
 from presslake.operators.top import first_per_group
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 AUTHOR_STATS = "author_stats"
@@ -76,7 +76,7 @@ def article_publish_author_upsert(
     offered = requests.parsed(unseen(inserts, collection.read(), "doc_id")).select(
         "write_id", "received_at", *requests.requested_document()
     )
-    published = checkpointed(first_per_group(_signed(offered), ["doc_id"], ["write_id"]))
+    published = materialized(first_per_group(_signed(offered), ["doc_id"], ["write_id"]))
     added = _author_totals(published, "received_at")
     earlier = lookup(totals.read(), added, "author_email").withColumn(
         "last_article_date", F.lit(None)

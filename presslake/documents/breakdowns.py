@@ -8,7 +8,7 @@ from presslake.functions.columns import or_else, total
 from presslake.functions.ratios import half_even
 from presslake.functions.times import month_label
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 
 def category_tag_usage(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
@@ -54,7 +54,7 @@ def author_engagement_lookup(spark: SparkSession, data_dir: str, limit: int = 15
         author_name=F.min_by("author.name", "doc_id"),
         categories_count=F.size(F.collect_set("category")).cast("bigint"),
     )
-    leaders = checkpointed(
+    leaders = materialized(
         totals.orderBy(F.desc("total_views"), F.asc_nulls_last("author_email"))
         .limit(limit)
         .select(

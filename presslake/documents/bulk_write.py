@@ -16,7 +16,7 @@ from presslake.operators.joins import attach, lookup, stacked, unseen, with_memb
 from presslake.operators.ordered import latest_before
 from presslake.sources.exports import read_export
 from presslake.sources.schemas import BIGINT, METRICS
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 OPERATIONS = ("insert", "replace", "increment", "upsert", "delete")
@@ -39,8 +39,8 @@ def article_bulk_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     ledger = store.table(WRITE_OUTCOMES, initial="write_id bigint, doc_id bigint, outcome string")
     pending = unseen(read_export(spark, data_dir, "doc_writes"), ledger.read(), "write_id")
 
-    decided = checkpointed(write_outcomes(pending, collection.read()))
-    effects = checkpointed(_net_effects(decided))
+    decided = materialized(write_outcomes(pending, collection.read()))
+    effects = materialized(_net_effects(decided))
     failed = decided.where(F.col("outcome").isin(*_ERRORS))
     store.commit(
         collection.upsert(
@@ -61,7 +61,7 @@ def article_bulk_write(spark: SparkSession, data_dir: str, out_dir: str | None =
 def write_outcomes(doc_writes: DataFrame, documents: DataFrame) -> DataFrame:
     """Each write once, with its ``outcome`` and the fields that it patches."""
     op = F.col("op")
-    writes = checkpointed(
+    writes = materialized(
         requests.parsed(doc_writes.where(op.isin(*OPERATIONS)))
         .select(
             "write_id",

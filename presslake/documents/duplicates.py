@@ -10,7 +10,7 @@ from presslake.functions.text import normalized_title
 from presslake.operators.forest import connected_components
 from presslake.operators.joins import attach, stacked
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import written
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 REMOVED_GROUPS = "duplicate_groups"
@@ -71,7 +71,7 @@ def duplicate_article_removal(
     store = Store(spark, out_dir)
     collection = open_collection(store, data_dir)
     documents = collection.read()
-    groups = written(hash_groups(documents))
+    groups = materialized(hash_groups(documents))
     copies = groups.where(F.col("doc_id") != F.col("kept_doc_id"))
     cleaned = documents.join(copies, "doc_id", "left_anti")
     if not _shared_hashes(cleaned).isEmpty():

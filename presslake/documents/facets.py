@@ -10,7 +10,7 @@ from presslake.documents.collection import active_documents, document_totals
 from presslake.functions.columns import total
 from presslake.functions.ratios import half_even
 from presslake.site import AS_OF
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 OVERVIEW = "faceted_overview"
@@ -41,7 +41,7 @@ def faceted_overview(
 
     The facets are also stored together as one nested JSON report.
     """
-    rows = checkpointed(facets(active_documents(spark, data_dir, as_of - timedelta(days=days))))
+    rows = materialized(facets(active_documents(spark, data_dir, as_of - timedelta(days=days))))
     Store(spark, out_dir).table(OVERVIEW, file_format="json").rebuild(_nested(rows))
     return rows
 

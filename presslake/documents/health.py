@@ -9,7 +9,7 @@ from presslake.documents.collection import publish_day, published_from
 from presslake.functions.text import occurrences
 from presslake.operators.joins import stacked
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 SCORECARD = "health_scorecard"
@@ -39,7 +39,7 @@ def store_health_scorecard(
         .when(name.isin(*_MUST_BE_ZERO), observed == 0)
         .otherwise(observed > 0)
     )
-    scorecard = checkpointed(figures.withColumn("passed", passed))
+    scorecard = materialized(figures.withColumn("passed", passed))
     score = scorecard.agg(
         F.count_if("passed").alias("passed_checks"), F.count("*").alias("total_checks")
     )

@@ -11,7 +11,7 @@ from presslake.documents.collection import open_collection
 from presslake.functions.columns import names_where
 from presslake.operators.joins import attach, lookup, unseen, with_membership
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 ACCEPTED = "validated_articles"
@@ -32,7 +32,7 @@ def article_schema_validation(
     reasons, next to a count of the rejections per rule.
     """
     writes = requests.writes_of(read_export(spark, data_dir, "doc_writes"), "insert", "replace")
-    checked = checkpointed(validated(writes))
+    checked = materialized(validated(writes))
     documents = requests.parsed(checked.where("accepted"))
     rejected = checked.where(~F.col("accepted")).drop("accepted")
     broken = rejected.select(F.explode("reasons").alias("rule"))
@@ -72,7 +72,7 @@ def article_ingest_unique_hash(
     inserts = requests.writes_of(pending, "insert")
 
     claimed = ledger.read().where(F.col("outcome") != "invalid")
-    outcomes = checkpointed(insert_outcomes(inserts, collection.read(), claimed))
+    outcomes = materialized(insert_outcomes(inserts, collection.read(), claimed))
     decided = inserts.join(outcomes.drop("doc_id"), "write_id")
     inserted = F.col("outcome") == "inserted"
     documents = requests.parsed(decided.where(inserted)).select(*requests.requested_document())
@@ -91,7 +91,7 @@ def insert_outcomes(inserts: DataFrame, documents: DataFrame, claimed: DataFrame
     ``claimed`` lists the ``doc_id`` values that earlier batches claimed.
     """
     invalid = reduce(or_, requests.broken_required_rules().values()).alias("invalid")
-    facts = checkpointed(
+    facts = materialized(
         requests.parsed(inserts).select(
             "write_id", "doc_id", requests.requested("content_hash"), invalid
         )
@@ -111,7 +111,7 @@ def insert_outcomes(inserts: DataFrame, documents: DataFrame, claimed: DataFrame
         .when(F.col("old_id") | (F.col("write_id") > F.col("first_claim")), "id_taken")
         .when(F.isnotnull("stored_holder"), "known_hash")
     )
-    screened = checkpointed(known.withColumn("refusal", refusal))
+    screened = materialized(known.withColumn("refusal", refusal))
 
     winners = (
         screened.where(F.isnull("refusal") & F.isnotnull("content_hash"))

@@ -12,7 +12,7 @@ from presslake.functions.columns import or_else, with_fields
 from presslake.operators.joins import attach, lookup, stacked, unseen
 from presslake.sources.exports import read_export
 from presslake.sources.schemas import MEDIA, METADATA, READER_COMMENT
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 APPLIED_EDITS = "applied_list_edits"
@@ -92,7 +92,8 @@ def _extended(struct: str, schema: StructType, **additions: Column) -> Column:
     lists = {}
     for name, entries in additions.items():
         old = F.col(f"{struct}.{name}")
-        lists[name] = F.when(F.size(entries) > 0, F.concat(or_else(old, []), entries)).otherwise(old)
+        longer = F.concat(or_else(old, []), entries)
+        lists[name] = F.when(F.size(entries) > 0, longer).otherwise(old)
     gets_something = F.size(F.concat(*additions.values())) > 0
     return F.when(gets_something, with_fields(struct, schema, **lists)).otherwise(F.col(struct))
 
@@ -110,7 +111,7 @@ def with_comment_edits(documents: DataFrame, writes: DataFrame) -> DataFrame:
         for field in READER_COMMENT
     ]
     readable = requests.parsed(writes).where(requests.is_readable())
-    asked = checkpointed(readable.select("doc_id", "write_id", "op", *fields).distinct())
+    asked = materialized(readable.select("doc_id", "write_id", "op", *fields).distinct())
     touched = lookup(documents, asked, "doc_id")
 
     stored = touched.select("doc_id", F.posexplode("reader_comments").alias("index", "entry"))

@@ -14,7 +14,7 @@ from presslake.documents.collection import (
 from presslake.functions.ratios import half_even, zero_unless_positive
 from presslake.operators.top import top, top_per_group
 from presslake.site import AS_OF
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 
 def top_articles_listing(
@@ -43,7 +43,7 @@ def top_articles_listing(
     if category is not None:
         chosen = cards.where(F.col("category") == category)
         return listing("category", top(chosen, most_viewed, limit))
-    leaders = checkpointed(top_per_group(cards, ["category"], most_viewed, limit))
+    leaders = materialized(top_per_group(cards, ["category"], most_viewed, limit))
     return listing("all", top(leaders, most_viewed, limit)).unionByName(
         listing("category", leaders.where(F.isnotnull("category")))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.text import words
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 PREDICTIONS = "category_predictions"
@@ -42,7 +42,7 @@ def category_classifier(
     )
     is_training = F.isnotnull("actual_category") & (F.col("news_id") % HOLD_OUT_EVERY != 0)
     model = train(articles.where(is_training))
-    predictions = checkpointed(predict(model, articles.where(~is_training)).drop("title", "body"))
+    predictions = materialized(predict(model, articles.where(~is_training)).drop("title", "body"))
 
     store = Store(spark, out_dir)
     model_folder = f"models/{uuid4().hex}" if model else None

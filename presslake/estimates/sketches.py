@@ -32,7 +32,8 @@ def approx_unique_readers(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     cells = views.groupBy("category_id", "view_day").agg(
-        F.count("*").alias("views"), F.hll_sketch_agg("reader", _READER_SKETCH_BITS).alias("readers")
+        F.count("*").alias("views"),
+        F.hll_sketch_agg("reader", _READER_SKETCH_BITS).alias("readers"),
     )
     grains = F.lit(["category_day", "category", "day", "all"])
     return (

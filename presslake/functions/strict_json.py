@@ -8,79 +8,76 @@ member names, such as ``metrics.views``.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampNTZType
 
 from presslake.functions.columns import ColumnOrName, or_else
 from presslake.functions.times import from_iso_text
 
 # The type that a variant must report in order to be read as each Spark type.
 _VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
+_ANY_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: null unless ``text`` is exactly one JSON object."""
+    """Add the parsed column ``name``, which is null unless ``text`` is exactly one JSON object."""
     # The parser stops after the first value. To make it read on, the text is wrapped in an
     # array with its own hash as second element, which no text can supply for itself.
     seal = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
-    def unwrap(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        holds_object = F.try_variant_get(pair, "$[0]", "struct<>").isNotNull()
-        return F.when(is_whole & holds_object, F.try_variant_get(pair, "$[0]", "variant"))
+    def if_sound(pair: Column) -> Column:
+        return F.when((F.try_variant_get(pair, "$[1]", "bigint") == seal) & is_object(pair), pair)
 
     # Filters are not pushed below a generator, so later conditions cannot repeat the parsing.
-    return rows.withColumn(name, F.explode(F.transform(F.array(wrapped), unwrap)))
+    return rows.withColumn(name, F.explode(F.transform(F.array(wrapped), if_sound)))
 
 
-def member(document: ColumnOrName, path: str, data_type: DataType) -> Column:
+def member(parsed: ColumnOrName, path: str, data_type: DataType) -> Column:
     """The member as ``data_type``; null if it is missing, null, mistyped or out of range.
 
     An integer has no quotes, fraction or exponent, while any JSON number is a double.
     """
-    if isinstance(data_type, StructType):
-        fields = [
-            member(document, f"{path}.{field.name}".lstrip("."), field.dataType).alias(field.name)
-            for field in data_type
-        ]
-        return F.when(is_object(document, path), F.struct(*fields))
-    if isinstance(data_type, ArrayType):
-        entries = _get(document, path, "array<variant>")
-        return F.transform(entries, lambda entry: member(entry, "", data_type.elementType))
-    if isinstance(data_type, TimestampNTZType):
-        return from_iso_text(_scalar(document, path, "string"))
-    if isinstance(data_type, DoubleType):
-        is_number = _variant_type(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        return F.when(is_number, _get(document, path, "double"))
-    return _scalar(document, path, data_type.simpleString())
+    return _typed(parsed, _within_wrapper(path), data_type)
 
 
-def is_given(document: ColumnOrName, path: str) -> Column:
+def is_given(parsed: ColumnOrName, path: str) -> Column:
     """Whether the member is there and not JSON null."""
-    value = _get(document, path, "variant")
+    value = F.try_variant_get(parsed, _within_wrapper(path), "variant")
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def is_object(document: ColumnOrName, path: str) -> Column:
+def is_object(parsed: ColumnOrName, path: str = "") -> Column:
     """Whether the member is a JSON object."""
-    return _get(document, path, "struct<>").isNotNull()
+    return _is_object(parsed, _within_wrapper(path))
 
 
-def is_string_array(document: ColumnOrName, path: str) -> Column:
+def is_string_array(parsed: ColumnOrName, path: str) -> Column:
     """Whether the member is an array that holds nothing but strings."""
-    entries = _get(document, path, "array<variant>")
-    only_strings = F.forall(entries, lambda entry: F.schema_of_variant(entry).eqNullSafe("STRING"))
-    return or_else(only_strings, False)
+    return or_else(F.forall(member(parsed, path, ArrayType(StringType())), F.isnotnull), False)
 
 
-def _get(document: ColumnOrName, path: str, type_name: str) -> Column:
-    return F.try_variant_get(document, f"$.{path}" if path else "$", type_name)
+def _within_wrapper(path: str) -> str:
+    # Taking the object out of its wrapper would cost as much as parsing it.
+    return f"$[0].{path}".rstrip(".")
 
 
-def _variant_type(document: ColumnOrName, path: str) -> Column:
-    return F.schema_of_variant(_get(document, path, "variant"))
+def _is_object(variant: ColumnOrName, location: str) -> Column:
+    return F.try_variant_get(variant, location, "struct<>").isNotNull()
 
 
-def _scalar(document: ColumnOrName, path: str, type_name: str) -> Column:
-    has_type = _variant_type(document, path) == _VARIANT_TYPES[type_name]
-    return F.when(has_type, _get(document, path, type_name))
+def _typed(variant: ColumnOrName, location: str, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = [
+            _typed(variant, f"{location}.{field.name}", field.dataType).alias(field.name)
+            for field in data_type
+        ]
+        return F.when(_is_object(variant, location), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        entries = F.try_variant_get(variant, location, "array<variant>")
+        return F.transform(entries, lambda entry: _typed(entry, "$", data_type.elementType))
+    if isinstance(data_type, TimestampNTZType):
+        return from_iso_text(_typed(variant, location, StringType()))
+    type_name = data_type.simpleString()
+    found = F.schema_of_variant(F.try_variant_get(variant, location, "variant"))
+    fits = found.rlike(_ANY_NUMBER) if type_name == "double" else found == _VARIANT_TYPES[type_name]
+    return F.when(fits, F.try_variant_get(variant, location, type_name))

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import ColumnOrName, or_else
@@ -16,6 +16,7 @@ WHITE_SPACE = (
 )
 
 _SEPARATOR_BUT_BLANK = r"[^ \p{L}\p{N}]"
+_FOLDED_WORD_CHARACTER = r"[a-z0-9\P{ASCII}]"
 
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:
@@ -33,42 +34,42 @@ def split_words(text: str) -> list[str]:
     return [word.lower() for word in re.findall(r"[^\W_]+", text)]
 
 
-def _blank_separated(text: ColumnOrName) -> Column:
-    # Separators go first: lower-casing can turn one letter into a letter and a combining mark.
-    return F.lower(F.regexp_replace(or_else(text, ""), _SEPARATOR_BUT_BLANK, " "))
-
-
 def words(text: ColumnOrName) -> Column:
     """All words of a text in order; none for null."""
-    return F.array_remove(F.split(_blank_separated(text), " "), "")
+    return F.regexp_extract_all(_folded(text), F.lit(f"{_FOLDED_WORD_CHARACTER}+"), 0)
 
 
 def occurrences(text: ColumnOrName, terms: Collection[str]) -> Column:
     """How many words of a text are among ``terms``, which are words themselves; 0 for null."""
-    if not terms:
-        return F.lit(0)
-    padded = F.concat(F.lit(" "), _blank_separated(text), F.lit(" "))
-    return F.regexp_count(padded, F.lit(f" (?:{'|'.join(sorted(terms))})(?= )"))
+    folded, inside = _folded(text), _FOLDED_WORD_CHARACTER
+    # A pattern that starts with the term itself lets the matcher skip ahead to candidates.
+    patterns = [f"{term}(?<!{inside}{term})(?!{inside})" for term in sorted(terms)]
+    return sum((F.regexp_count(folded, F.lit(pattern)) for pattern in patterns), F.lit(0))
 
 
-def run_lengths(sorted_words: str) -> Column:
-    """Each distinct word of a sorted array column as a struct of ``term`` and ``occurrences``.
+def with_word_counts(rows: DataFrame, text: str) -> DataFrame:
+    """In place of the column ``text``, one row per distinct word: ``term`` and ``occurrences``.
 
-    Counting within the row spares the shuffle that grouping the exploded words would need.
+    Sorting a text's words puts equal ones in a run, whose length gives their number. This spares
+    the shuffle that grouping the exploded words would need.
     """
-    column = F.col(sorted_words)
-    run_ends = F.array_compact(
-        F.transform(column, lambda word, i: F.when(~word.eqNullSafe(F.get(column, i + 1)), i))
+    in_order = F.concat(F.array_join(F.sort_array(words(text)), " "), F.lit(" "))
+    runs = F.regexp_extract_all(in_order, F.lit(r"([^ ]+ )\1*+"), 0)
+    return (
+        rows.withColumn(text, F.explode(runs))
+        .withColumn("term", F.substring_index(text, " ", 1))
+        .withColumn("occurrences", F.expr(f"octet_length({text}) div (octet_length(term) + 1)"))
+        .drop(text)
     )
 
-    def runs(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                F.get(column, end).alias("term"),
-                (end - or_else(F.get(ends, i - 1), -1)).cast("bigint").alias("occurrences"),
-            ),
-        )
-
-    # The one-element array binds the run ends to a variable, so they are found only once.
-    return F.transform(F.array(run_ends), runs)[0]
+
+def _folded(text: ColumnOrName) -> Column:
+    """The text in lower case, with nothing but ASCII characters between its words.
+
+    Separators become blanks first, since lower-casing can add combining marks and looks past
+    punctuation for the end of a Greek word. Plain ASCII, which is most text, skips that step.
+    """
+    text = or_else(text, "")
+    is_ascii = F.length(text) == F.octet_length(text)
+    separated = F.regexp_replace(text, _SEPARATOR_BUT_BLANK, " ")
+    return F.lower(F.when(is_ascii, text).otherwise(separated))

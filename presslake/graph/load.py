@@ -61,7 +61,8 @@ def elements(nodes: Mapping[str, DataFrame], edges: DataFrame) -> DataFrame:
         )
         for label, rows in nodes.items()
     ]
-    return stacked([edges.select(F.col("edge_type").alias("element"), "from_key", "to_key"), *listed])
+    links = edges.select(F.col("edge_type").alias("element"), "from_key", "to_key")
+    return stacked([links, *listed])
 
 
 def census(listed: DataFrame) -> DataFrame:

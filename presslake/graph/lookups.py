@@ -7,7 +7,7 @@ from presslake.functions.columns import ColumnOrName, a_number, as_column, or_el
 from presslake.functions.ratios import half_away
 from presslake.graph.model import NODE_KEYS, NewsGraph
 from presslake.operators.joins import stacked
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 
 def graph_pattern_lookups(
@@ -88,7 +88,7 @@ def top_sources_of_rated_authors(
     Names are gathered only for the winning sources.
     """
     graph = NewsGraph(spark, data_dir)
-    per_name = checkpointed(
+    per_name = materialized(
         graph.articles_with("Source", "Author")
         .where(F.col("views_count") > views_above)
         .groupBy("source_name", "author_email")
@@ -141,7 +141,7 @@ def graph_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_article_cards(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most viewed articles with an author, a category and a source, and any tags they have."""
     graph = NewsGraph(spark, data_dir)
-    leaders = checkpointed(
+    leaders = materialized(
         graph.articles_with("Category", "Source", "Author")
         .orderBy(F.desc("views_count"), "news_id")
         .limit(limit)

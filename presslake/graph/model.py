@@ -52,7 +52,7 @@ class NewsGraph:
 
     @cached_property
     def sources(self) -> DataFrame:
-        return self._export("sources").select("source_name", "website_url", "country", "reliability")
+        return self._export("sources").drop("source_id", "created_at")
 
     @cached_property
     def tags(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslake.graph.load import node_table
 from presslake.operators.joins import with_membership
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 # RFC 4180 with a header: quotes are doubled, and blanks and line breaks belong to the value.
@@ -40,7 +40,7 @@ def read_tag_colors(spark: SparkSession, path: str) -> DataFrame:
 def import_tag_colors(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Create a CSV file's unknown tags and recolor its known ones; list all tags' outcomes."""
     store = Store(spark, out_dir)
-    imported = checkpointed(read_tag_colors(spark, path))
+    imported = materialized(read_tag_colors(spark, path))
     tags = node_table(store, "Tag")
     before = tags.read() if tags.exists else imported.limit(0)
     store.commit(tags.upsert(imported))

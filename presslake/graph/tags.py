@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.graph.model import EDGE_TYPES, NewsGraph
-from presslake.operators.joins import attach, broadcast_if_small
+from presslake.operators.joins import attach
 from presslake.operators.overlap import top_overlapping_pairs
 from presslake.operators.paths import count_paths
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 
 def tag_usage(graph: NewsGraph) -> DataFrame:
@@ -26,13 +26,13 @@ def authors_linked_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     Two authors are linked by a tag if both have a row for it. This states every link in one row
     per author and tag, where listing the pairs would take the square of a tag's authors.
     """
-    usage = checkpointed(tag_usage(NewsGraph(spark, data_dir)))
+    usage = materialized(tag_usage(NewsGraph(spark, data_dir)))
     shared = (
         usage.groupBy("tag_name")
         .agg((F.count("*") - 1).alias("linked_authors"))
         .where(F.col("linked_authors") > 0)
     )
-    return attach(usage, broadcast_if_small(shared), ["tag_name"], "inner")
+    return attach(usage, materialized(shared), ["tag_name"], "inner")
 
 
 def author_pairs_by_common_tags(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -55,7 +55,7 @@ def author_tag_paths(
 def top_tag_article_lists(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The tags with the most articles, with one row for each of those articles."""
     graph = NewsGraph(spark, data_dir)
-    tagged = checkpointed(graph.has_tag)
+    tagged = materialized(graph.has_tag)
     winners = (
         tagged.groupBy("tag_name")
         .agg(F.count("*").alias("articles_count"))

@@ -138,7 +138,7 @@ def author_scores(documents: DataFrame) -> DataFrame:
 def author_day_mart_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge the last 30 days of the exported documents into the mart of totals per author and day."""
+    """Merge the last 30 days of documents into the mart of totals per author and day."""
     documents = read_export(spark, data_dir, "article_docs")
     return merge_author_days(Store(spark, out_dir), documents, as_of)
 

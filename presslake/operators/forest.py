@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
 from presslake.operators.joins import stacked
-from presslake.sources.scratch import written
+from presslake.sources.scratch import materialized
 
 # A pass of three jumps makes every pointer reach four times as far.
 _JUMPS_PER_PASS = 3
@@ -19,7 +19,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     jumps along that ancestor's pointer, so a chain of length n takes about log4(n) passes.
     Only unfinished nodes jump, and a pass that finishes none leaves nothing but loops.
     """
-    pointers = written(
+    pointers = materialized(
         links.select(
             "node",
             F.col("parent").alias("ancestor"),
@@ -33,7 +33,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         onward = stacked([unfinished, *finished]).toDF("ancestor", "next", "further", "ends")
         for _ in range(_JUMPS_PER_PASS):
             unfinished = _jump(unfinished, onward)
-        pointers = written(unfinished)
+        pointers = materialized(unfinished)
         finished.append(pointers.where("finished"))
         some, every = pointers.agg(F.bool_or("finished"), F.bool_and("finished")).first()
         if every or not some:
@@ -65,14 +65,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = _undirected(_relabelled(_relabelled(remaining, "high", merged), "low", merged))
     components = merges.pop()
     for earlier in reversed(merges[1:]):
-        components = written(_relabelled(earlier, "component", components).unionByName(components))
+        followed = _relabelled(earlier, "component", components)
+        components = materialized(followed.unionByName(components))
     return components
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return written(ordered.where(F.col("high") != F.col("low")).distinct())
+    return materialized(ordered.where(F.col("high") != F.col("low")).distinct())
 
 
 def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -13,11 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.sources.scratch import checkpointed
-
-# The most rows that ``broadcast_if_small`` sends to every executor.
-BROADCAST_ROWS = 100_000
-
 
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``facts``, which has one row per key. A null key matches a null key."""
@@ -55,16 +50,6 @@ def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return without(batch, lookup(history.select(key), batch, key), [key])
 
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a narrow summary of a large table, count it, and broadcast it if it is small.
-
-    Spark estimates a summary from the size of its input, and would shuffle the other side of a
-    join before it finds out that there was no need.
-    """
-    summary = checkpointed(summary)
-    return F.broadcast(summary) if summary.count() <= BROADCAST_ROWS else summary
-
-
 def upserted(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with the rows of ``changes`` in place of, or in addition to, its own."""
     return without(target, changes, key).unionByName(changes)

@@ -7,7 +7,7 @@ worked out from one summary row per slice and added afterwards. Only a group tha
 slice boundary has such a carry, so there are fewer carries than slices and they are broadcast.
 
 ``order`` must tell the rows of a group apart. Pass only the columns that are needed later:
-the rows are shuffled twice and checkpointed once.
+the rows are shuffled twice and written once.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.columns import ColumnOrName, or_else
 from presslake.operators.joins import attach
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 _SLICE = "_slice"
 
@@ -60,15 +60,15 @@ def latest_before(
     """Add the last non-null ``value`` of the group's earlier rows, in ascending ``order``."""
     valued = rows.withColumn(name, value)
     sliced = _sliced(valued, group, order)
+    latest = F.last(name, ignorenulls=True)
     carries = (
-        sliced.where(F.isnotnull(name))
-        .groupBy(_SLICE, *group)
-        .agg(F.max_by(name, F.struct(*order)).alias(name))
-        .select(_SLICE, *group, F.last(name).over(_earlier_slices(group)).alias("_carry"))
+        sliced.groupBy(_SLICE, *group)
+        .agg(F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name))
+        .select(_SLICE, *group, latest.over(_earlier_slices(group)).alias("_carry"))
         .where(F.isnotnull("_carry"))
     )
     before = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn(name, F.last(name, ignorenulls=True).over(before))
+    local = sliced.withColumn(name, latest.over(before))
     return (
         attach(local, F.broadcast(carries), [_SLICE, *group])
         .withColumn(name, F.coalesce(name, "_carry"))
@@ -127,10 +127,10 @@ def sums_of_last_period(
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    # Range boundaries come from a sample. The checkpoint makes every later read, and every
-    # retry after a lost executor, see the same slices.
+    # Range boundaries come from a sample. Writing the slices out makes every later read, and
+    # every retry after a lost executor, see the same ones.
     ranges = rows.repartitionByRange(*group, *order)
-    return checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return materialized(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _within_slice(group: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from presslake.operators.joins import attach
 from presslake.operators.top import top_per_group
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 # How many of the largest sets are compared to learn an overlap that the winners must reach.
 _PROBED_SETS = 64
@@ -24,7 +24,7 @@ def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
     smaller ``first``, then ``second``. An owner's items are held in one array, so the vocabulary
     of items must fit in a row; the number of owners of an item is not limited.
     """
-    sets = checkpointed(_rarest_first(checkpointed(memberships)))
+    sets = materialized(_rarest_first(materialized(memberships)))
     floor = _overlap_floor(sets, limit)
     pairs = _compared(_tails(sets, floor, limit)).where(F.col("overlap") >= floor)
     best = (
@@ -79,7 +79,7 @@ def _tails(sets: DataFrame, floor: int, limit: int) -> DataFrame:
         )
     )
     contenders = top_per_group(tails, ["tail"], ["owner"], limit + 1)
-    return checkpointed(contenders.select("owner", "item", "tail"))
+    return materialized(contenders.select("owner", "item", "tail"))
 
 
 def _compared(tails: DataFrame) -> DataFrame:

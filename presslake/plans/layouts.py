@@ -91,7 +91,7 @@ def partition_experiment_report(
     plain, partitioned = store.table(PLAIN_COPY), store.table(PARTITIONED_COPY)
     usage = partition_usage(partitioned.read().groupBy(_MONTH).agg(F.count("*").alias("row_count")))
 
-    times = F.format_string("%s: %d ms plain, %d ms partitioned", "verdict", "before_ms", "after_ms")
+    times = F.format_string("%s: %d ms plain, %d ms by month", "verdict", "before_ms", "after_ms")
     pays = F.when(F.col("any_faster"), "partition by month for the selections that got faster")
     large_enough = F.when(F.col("avg_rows") > MIN_ROWS_PER_PARTITION, "months are large enough")
     return stacked(
@@ -128,9 +128,8 @@ def _experiment(store: Store, data_dir: str, runs: int) -> DataFrame:
     news = read_export(store.spark, data_dir, "news")
     categories = read_export(store.spark, data_dir, "categories")
     plain, partitioned = store.table(PLAIN_COPY), store.table(PARTITIONED_COPY, partition_by=_MONTH)
-    store.commit(
-        plain.replace(news), partitioned.replace(news.withColumn(_MONTH, month_label("publish_date")))
-    )
+    by_month = news.withColumn(_MONTH, month_label("publish_date"))
+    store.commit(plain.replace(news), partitioned.replace(by_month))
     copies = {"normal": plain.read(), "partitioned": partitioned.read()}
 
     measured = []

@@ -58,7 +58,8 @@ def tuning_progress_metrics(
     store = Store(spark, out_dir)
     log = open_step_log(store, data_dir)
     left_open = (F.col("optimization_name") == finished_run) & (F.col("status") == "started")
-    steps = log.read().withColumn("status", F.when(left_open, "completed").otherwise(F.col("status")))
+    status = F.when(left_open, "completed").otherwise(F.col("status"))
+    steps = log.read().withColumn("status", status)
     store.commit(
         log.replace(steps),
         store.table(OVERALL_PROGRESS).replace(progress(steps)),

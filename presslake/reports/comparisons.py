@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.ratios import half_away
-from presslake.operators.joins import attach, broadcast_if_small
+from presslake.operators.joins import attach
 from presslake.operators.ordered import (
     numbered,
     previous,
@@ -18,6 +18,7 @@ from presslake.reports.authors import named_authors
 from presslake.reports.measures import news_since
 from presslake.site import AS_OF
 from presslake.sources.exports import read_export
+from presslake.sources.scratch import materialized
 
 
 def article_view_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def article_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(read_export(spark, data_dir, "categories"), "category_id")
         .select("category_id", "category_name", "category_views")
     )
-    return viewed.join(broadcast_if_small(totals), "category_id").select(
+    return viewed.join(materialized(totals), "category_id").select(
         "news_id",
         "category_name",
         "views_count",

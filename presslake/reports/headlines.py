@@ -15,7 +15,7 @@ from presslake.reports.authors import named_authors
 from presslake.reports.measures import news_since
 from presslake.site import AS_OF
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 _HEADLINE = ("news_id", "title", "publish_date")
 _NAMES = ("category_name", "source_name", "author_name")
@@ -23,7 +23,8 @@ _NAMES = ("category_name", "source_name", "author_name")
 
 def most_viewed_articles(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most viewed active articles of all time, with their category if they have one."""
-    leaders = _leading(read_export(spark, data_dir, "news").where("is_active"), "views_count", limit)
+    active = read_export(spark, data_dir, "news").where("is_active")
+    leaders = _leading(active, "views_count", limit)
     return leaders.join(read_export(spark, data_dir, "categories"), "category_id", "left").select(
         *_HEADLINE, "views_count", "likes_count", "category_name"
     )
@@ -80,7 +81,7 @@ def latest_bylines(
 def latest_articles_feed(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The front page: the newest active articles with category, source, author and tags."""
     active = _filed(spark, data_dir, read_export(spark, data_dir, "news").where("is_active"))
-    newest = checkpointed(
+    newest = materialized(
         _leading(active, "publish_date", limit).select(
             *_HEADLINE, "category_name", "source_name", "author_id"
         )
@@ -101,7 +102,7 @@ def latest_tagged_articles(spark: SparkSession, data_dir: str, limit: int = 15)
         .join(_tag_links(spark, data_dir).select("news_id").distinct(), "news_id")
     )
     newest = _leading(tagged, "publish_date", limit).select(*_HEADLINE, "category_name")
-    return _with_tag_list(spark, data_dir, checkpointed(newest))
+    return _with_tag_list(spark, data_dir, materialized(newest))
 
 
 def top_recent_article_cards(
@@ -111,7 +112,7 @@ def top_recent_article_cards(
     news = _filed(spark, data_dir, news_since(spark, data_dir, as_of - timedelta(days=days)))
     signed = news.join(named_authors(spark, data_dir), "author_id")
     leaders = _leading(signed, "views_count", limit).select(*_HEADLINE, "views_count", *_NAMES)
-    return _with_tag_list(spark, data_dir, checkpointed(leaders))
+    return _with_tag_list(spark, data_dir, materialized(leaders))
 
 
 def top_commented_article_cards(
@@ -138,7 +139,7 @@ def top_commented_article_cards(
     )
     card = (*_HEADLINE, "views_count", "likes_count", *_NAMES)
     figures = ("comments_count", "avg_comment_length")
-    leaders = checkpointed(_leading(commented, "views_count", limit).select(*card, *figures))
+    leaders = materialized(_leading(commented, "views_count", limit).select(*card, *figures))
     return _with_tag_list(spark, data_dir, leaders).select(*card, "tag_list", *figures)
 
 

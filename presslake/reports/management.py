@@ -11,7 +11,7 @@ from presslake.functions.times import add_months
 from presslake.reports.measures import article_totals, engagement_rate, news_since
 from presslake.site import AS_OF
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 METRIC_LIST = "management_metrics"
@@ -26,7 +26,7 @@ def management_summary_report(
     The report is also stored as a list of metrics for people and as one JSON object for
     dashboards.
     """
-    summary = checkpointed(
+    summary = materialized(
         summarize(
             news_since(spark, data_dir, add_months(as_of, -1)),
             read_export(spark, data_dir, "categories"),
@@ -47,7 +47,7 @@ def management_summary_report(
 
 def summarize(news: DataFrame, categories: DataFrame, sources: DataFrame) -> DataFrame:
     """The report's row. One scan gives totals per category and source; all else follows."""
-    cells = checkpointed(
+    cells = materialized(
         article_totals(news, "category_id", "source_id", hours=F.sum(F.hour("publish_date")))
     )
     sums = ("total_views", "total_likes", "total_shares")

@@ -34,7 +34,7 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_efficiency(spark: SparkSession, data_dir: str, min_articles: int = 11) -> DataFrame:
-    """All-time mean views and engagement of the sources with enough articles to judge by."""
+    """All-time mean views and engagement of the sources that have enough articles."""
     news = read_export(spark, data_dir, "news")
     return (
         totals_per(news, read_export(spark, data_dir, "sources"), "source_id")

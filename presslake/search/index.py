@@ -6,8 +6,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.functions.text import run_lengths, split_words, words
-from presslake.search.scoring import SITE_WEIGHTS, field_text
+from presslake.functions.text import split_words, with_word_counts
+from presslake.search.scoring import SITE_WEIGHTS, field_texts
 from presslake.sources.exports import read_export
 from presslake.sources.store import Store
 
@@ -65,23 +65,7 @@ def look_up_terms(store: Store, terms: Collection[str]) -> DataFrame:
     return index.where(F.col(_BUCKET).isin(*buckets) & F.col("term").isin(*terms)).drop(_BUCKET)
 
 
-def field_words(documents: DataFrame, weights: Mapping[str, int]) -> DataFrame:
-    """One row per ``doc_id`` and ``field``, with the field's ``weight`` and ``words``."""
-    fields = [
-        F.struct(
-            F.lit(field).alias("field"), F.lit(weight).alias("weight"), field_text(field).alias("text")
-        )
-        for field, weight in weights.items()
-    ]
-    texts = documents.select("doc_id", F.inline(F.array(*fields)))
-    return texts.select("doc_id", "field", "weight", words("text").alias("words"))
-
-
 def postings(documents: DataFrame, weights: Mapping[str, int]) -> DataFrame:
     """The index entries of some documents, computed without a shuffle."""
-    return (
-        field_words(documents, weights)
-        .withColumn("words", F.sort_array("words"))
-        .select("doc_id", "field", "weight", F.inline(run_lengths("words")))
-        .select("term", "doc_id", "field", "weight", "occurrences")
-    )
+    counted = with_word_counts(field_texts(documents, weights), "text")
+    return counted.select("term", "doc_id", "field", "weight", "occurrences")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.english import STOP_WORDS, stem
-from presslake.functions.text import split_words
-from presslake.operators.joins import attach, broadcast_if_small
+from presslake.functions.text import split_words, words
+from presslake.operators.joins import attach
 from presslake.operators.ordered import numbered
-from presslake.search.index import field_words
-from presslake.search.scoring import EDITORIAL_WEIGHTS
+from presslake.search.scoring import EDITORIAL_WEIGHTS, field_texts
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 # How soon repetitions of a term stop adding to the score, in weighted occurrences, and how
 # strongly an occurrence is discounted in a field that is longer than usual.
@@ -41,8 +40,9 @@ def relevance(documents: DataFrame, terms: Collection[str]) -> DataFrame:
     """``doc_id``, ``score`` and ``matched_stems`` of the documents that match any of the words."""
     # Stemming keeps the first letter, so no other word can be a form of a search word.
     initials = sorted({term[0] for term in terms})
-    fields = checkpointed(
-        field_words(documents, EDITORIAL_WEIGHTS).select(
+    split = field_texts(documents, EDITORIAL_WEIGHTS).withColumn("words", words("text"))
+    fields = materialized(
+        split.select(
             "doc_id",
             "field",
             "weight",
@@ -55,8 +55,8 @@ def relevance(documents: DataFrame, terms: Collection[str]) -> DataFrame:
         F.avg(F.nullifzero("length")).alias("usual_length"), F.count("*").alias("documents")
     )
     stretch = 1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * F.col("length") / F.col("usual_length")
-    frequencies = checkpointed(
-        found.join(broadcast_if_small(_forms_of(terms, found)), "word")
+    frequencies = materialized(
+        found.join(materialized(_forms_of(terms, found)), "word")
         .join(F.broadcast(norms), "field")
         .groupBy("doc_id", "stem", "documents")
         .agg(F.sum(F.col("weight") / stretch).alias("frequency"))
@@ -79,6 +79,6 @@ def _forms_of(terms: Collection[str], found: DataFrame) -> DataFrame:
     asked = F.explode(F.lit(sorted(terms)).cast("array<string>")).alias("word")
     stemmed = stem("word").alias("stem")
     wanted = found.sparkSession.range(1).select(asked).select(stemmed)
-    return checkpointed(found.select("word").distinct().select("word", stemmed)).join(
+    return materialized(found.select("word").distinct().select("word", stemmed)).join(
         wanted, "stem", "left_semi"
     )

@@ -12,7 +12,7 @@ from presslake.operators.joins import attach, stacked
 from presslake.operators.top import top, top_per_group
 from presslake.search.scoring import EDITORIAL_WEIGHTS, SITE_WEIGHTS, Search, hits
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 
 SNIPPET_LENGTH = 200
 
@@ -52,7 +52,7 @@ def search_category_summary(
     spark: SparkSession, data_dir: str, text: str = "technology innovation", limit: int = 3
 ) -> DataFrame:
     """The hits of a search summed up per category, each with its best few articles."""
-    matches = checkpointed(
+    matches = materialized(
         _editorial_hits(spark, data_dir, text).select(
             "category", "doc_id", "title", "score", "metrics.views", "metrics.likes"
         )
@@ -98,7 +98,7 @@ def search_results_page(
     else:
         scored = documents.withColumn("score", F.lit(0).cast("bigint"))
     snippet = F.substring("body", 1, SNIPPET_LENGTH).alias("snippet")
-    matches = checkpointed(
+    matches = materialized(
         scored.select("doc_id", "title", "category", "metrics.views", "score", snippet)
     )
 

@@ -51,17 +51,36 @@ def hits(documents: DataFrame, search: Search, weights: Mapping[str, int]) -> Da
     """The documents that match a search in the weighted fields, with their ``score``."""
     for phrase in search.phrases:
         documents = documents.where(_contains(weights, phrase))
+    matches = _with_score(documents, "score", search.terms, weights).where("score > 0")
+    if not search.excluded:
+        return matches
+    return _with_score(matches, "veto", search.excluded, weights).where("veto = 0").drop("veto")
+
+
+def field_texts(documents: DataFrame, weights: Mapping[str, int]) -> DataFrame:
+    """One row per ``doc_id`` and ``field``, with the field's ``weight`` and ``text``."""
+    fields = [
+        F.struct(
+            F.lit(field).alias("field"), F.lit(weight).alias("weight"), _text(field).alias("text")
+        )
+        for field, weight in weights.items()
+    ]
+    return documents.select("doc_id", F.inline(F.array(*fields)))
+
+
+def _with_score(
+    documents: DataFrame, name: str, terms: Collection[str], weights: Mapping[str, int]
+) -> DataFrame:
     points = [
-        occurrences(field_text(field), search.terms).cast("bigint") * weight
+        occurrences(_text(field), terms).cast("bigint") * weight
         for field, weight in weights.items()
     ]
-    # The generator keeps the filter from being pushed down, which would score each hit twice.
-    scored = documents.withColumn("score", F.explode(F.array(reduce(add, points))))
-    everything = F.concat_ws(" ", *map(field_text, weights))
-    return scored.where((F.col("score") > 0) & (occurrences(everything, search.excluded) == 0))
+    scored = documents.withColumn(name, reduce(add, points))
+    # The generator keeps a filter from being pushed down, which would score each hit twice.
+    return scored.withColumn(name, F.explode(F.array(name)))
 
 
-def field_text(field: str) -> Column:
+def _text(field: str) -> Column:
     """A searchable field as one text; the entries of a list are separated by blanks."""
     return F.array_join(_LIST_FIELDS[field], " ") if field in _LIST_FIELDS else F.col(field)
 

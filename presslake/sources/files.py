@@ -25,13 +25,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """A new, uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
-
     def names(self) -> list[str]:
         """The names of the entries of this folder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
@@ -63,3 +56,16 @@ class Location:
         """Give a finished draft its final name in one step, unless that name is taken."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(target.uri)
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/presslake-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

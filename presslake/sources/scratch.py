@@ -2,55 +2,51 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.sources.files import Location
+from presslake.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="presslake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="presslake-"))
+    return context.getCheckpointDir()
 
 
 def new_scratch_folder(spark: SparkSession) -> Location:
-    """An empty folder within the shared one, which lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).make_temporary_folder("presslake")
+    """An empty folder within the shared one. It lasts until the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that is read several times or must not change."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as an endless stream must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, for a result that is read several times.
 
-    Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
-    Loops need this: the size estimates of checkpointed joins multiply with every pass.
+    This cuts the lineage, survives the loss of any executor, and tells the optimizer the true
+    size of the result: it is broadcast in later joins if, and only if, it is small enough.
     """
-    table = (new_scratch_folder(rows.sparkSession) / "rows").uri
+    table = f"{new_scratch_folder(rows.sparkSession).uri}/rows"
     rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within a block. Lost blocks are computed again from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

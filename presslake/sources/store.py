@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from presslake.operators.joins import upserted, without
+from presslake.operators.joins import without
 from presslake.operators.top import first_per_group
 from presslake.sources.exports import SchemaMismatch
 from presslake.sources.files import Location
@@ -144,28 +144,13 @@ class Table:
 
     def append(self, rows: DataFrame) -> Change:
         """Add ``rows``, writing only them."""
-        if not self.exists:
-            return self.replace(rows if self.initial is None else self._with_initial(rows))
-        return self._extend(self._conformed(rows))
+        return self._extend(rows)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> Change:
         """Store ``rows``, one per key, and remove the other keys that ``deleted`` lists."""
         if not self.key:
             raise ValueError(f"table {self.name} has no key to upsert by")
-        if not self.exists and self.initial is None:
-            return self.replace(rows)
-        rows = self._conformed(rows)
-        if not self.exists:
-            kept = self.read() if deleted is None else without(self.read(), deleted, self.key)
-            return self.replace(upserted(kept, rows, self.key))
-        if deleted is not None:
-            tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self._extend(rows)
-
-    def delete(self, keys: DataFrame) -> Change:
-        """Remove the rows with these keys."""
-        return self.upsert(self.read().limit(0), deleted=keys)
+        return self._extend(rows, deleted)
 
     def replace_partitions(
         self, rows: DataFrame, drop: Collection[str] = (), ensure: Collection[str] = ()
@@ -210,9 +195,6 @@ class Table:
         # The limit tells the optimizer that there are no rows, so it drops joins with them.
         return self.store.spark.createDataFrame([], self.initial).limit(0)
 
-    def _with_initial(self, rows: DataFrame) -> DataFrame:
-        return self._initial_rows().unionByName(self._conformed(rows))
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, missing ones null. Anything else is refused."""
         schema = self._schema if self.exists else self._initial_rows().schema
@@ -237,11 +219,19 @@ class Table:
         entry = {"schema": schema.jsonValue(), "layout": layout}
         return Change(self.name, lambda: entry | {"parts": write_parts()})
 
-    def _extend(self, rows: DataFrame) -> Change:
-        schema = self._schema
+    def _extend(self, rows: DataFrame, deleted: DataFrame | None = None) -> Change:
+        if self.exists or self.initial is not None:
+            rows = self._conformed(rows)
+        if not self.exists and not isinstance(self.initial, DataFrame):
+            return self.replace(rows)
+        schema = rows.schema
+        if deleted is not None:
+            tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(tombstones, allowMissingColumns=True)
 
         def write() -> list[dict]:
-            first, *later = [*self._parts, self._write(rows)]
+            first, *later = self._parts or [self._write(self._initial_rows())]
+            later.append(self._write(rows))
             while (
                 len(later) >= PARTS_PER_MERGE
                 and later[-PARTS_PER_MERGE]["generation"] == later[-1]["generation"]

@@ -12,7 +12,7 @@ from presslake.marts.authors import AUTHOR_KEY, author_scores
 from presslake.operators.joins import lookup, upserted, within, without
 from presslake.operators.top import first_per_group
 from presslake.sources.exports import read_export, stream_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.streaming import runner
 
@@ -39,14 +39,15 @@ def author_mart_change_stream(
         first = _versions(exported, F.lit(None).cast("bigint")).where("is_scored")
         store.commit(versions.replace(first), mart.replace(_mart_rows(first)))
 
-    def handle(changes: DataFrame, _: int) -> list[Change]:
-        stored = checkpointed(lookup(versions.read(), changes, "doc_id"))
-        newest = checkpointed(
+    def handle(batch: DataFrame, _: int) -> list[Change]:
+        changes = materialized(batch)
+        stored = materialized(lookup(versions.read(), changes, "doc_id"))
+        newest = materialized(
             first_per_group(changes.unionByName(stored), ["doc_id"], [F.desc("change_id")])
         )
         authors = stored.unionByName(newest).where("is_scored").select(*AUTHOR_KEY).distinct()
         documents = upserted(within(versions.read(), authors, AUTHOR_KEY), newest, ["doc_id"])
-        rows = checkpointed(_mart_rows(documents.where("is_scored")))
+        rows = materialized(_mart_rows(documents.where("is_scored")))
         return [
             versions.upsert(newest),
             mart.upsert(rows, deleted=without(authors, rows, AUTHOR_KEY)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
 from presslake.site import CACHE_KEY_PREFIX, CACHE_LIFETIME
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
@@ -37,7 +37,7 @@ def cache_expiry_stream(
     live = store.table(LIVE_ENTRIES, initial=_SCHEMA)
 
     def handle(writes: DataFrame, _: int) -> list[Change]:
-        stays = checkpointed(_merged(_stretches(writes).unionByName(live.read())))
+        stays = materialized(_merged(_stretches(writes).unionByName(live.read())))
         last_write = stays.agg(F.max("expires_at") - F.lit(CACHE_LIFETIME)).scalar()
         is_over = F.col("expires_at") <= last_write - F.lit(grace)
         return [ended.append(stays.where(is_over)), live.replace(stays.where(~is_over))]

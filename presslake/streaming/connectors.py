@@ -9,7 +9,7 @@ from presslake.functions import strict_json
 from presslake.functions.times import at, iso_text
 from presslake.operators.joins import lookup
 from presslake.sources.schemas import BIGINT, STRING, TIME, record
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import Feed, json_messages
 from presslake.streaming import runner
@@ -24,6 +24,7 @@ LAST_EXPORT = "last_counter_export"
 
 TOTAL_RECORD = record(articleId=STRING, totalViews=BIGINT, updatedAt=TIME)
 
+_ARTICLE_ID = r"\A[1-9][0-9]{0,17}\z"
 _EXPORT_MARK = "counter_export"
 _DELIVERED_MARK = "counter_export_delivered"
 
@@ -40,6 +41,7 @@ def sink_view_totals(
     table = counter_table(store, SUNK_TOTALS)
 
     def handle(batch: DataFrame, _: int) -> list[Change]:
+        batch = materialized(batch)
         is_sound = F.isnotnull("article_id") & F.isnotnull("view_count")
         records = batch.where(is_sound).drop("msg_key", "msg_value")
         newest = (
@@ -65,7 +67,7 @@ def _as_counter_rows(messages: DataFrame) -> DataFrame:
         strict_json.member("record", field.name, field.dataType) for field in TOTAL_RECORD
     ]
     return strict_json.with_json_object(messages, "msg_value", "record").select(
-        F.when(article.rlike(r"\A[1-9][0-9]{0,17}\z"), article.try_cast("bigint")).alias("article_id"),
+        F.when(article.rlike(_ARTICLE_ID), article.try_cast("bigint")).alias("article_id"),
         total.alias("view_count"),
         time.alias("updated_at"),
         *messages.columns,
@@ -78,7 +80,8 @@ def export_changed_counters(
     """Poll the counters stored in ``counters_dir`` once, and publish those that changed."""
     store = Store(spark, out_dir)
     counters = counter_table(Store(spark, counters_dir)).read()
-    return export_changes(counters, store, runner.output_feed(store, EXPORTED_COUNTERS_TOPIC, feeds))
+    feed = runner.output_feed(store, EXPORTED_COUNTERS_TOPIC, feeds)
+    return export_changes(counters, store, feed)
 
 
 def export_changes(rows: DataFrame, store: Store, feed: Feed, key: str = "article_id") -> DataFrame:
@@ -102,7 +105,7 @@ def export_changes(rows: DataFrame, store: Store, feed: Feed, key: str = "articl
     high_water, poll_no = progress["updated_at"], progress["poll_no"] + 1
     if high_water:
         rows = rows.where(F.col("updated_at") > at(datetime.fromisoformat(high_water)))
-    changed = checkpointed(rows.select(F.lit(poll_no).alias("poll_no"), "*"))
+    changed = materialized(rows.select(F.lit(poll_no).alias("poll_no"), "*"))
     if latest := changed.agg(F.max("updated_at")).first()[0]:
         high_water = latest.isoformat()
     progress = {"poll_no": poll_no, "updated_at": high_water}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.operators.joins import lookup
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store, Table
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
@@ -19,7 +20,9 @@ from presslake.streaming.events import event_field, parsed_messages
 NOTIFICATIONS = "notifications"
 ARTICLE_COUNTERS = "article_counters"
 
-_COUNTER_SCHEMA = "article_id bigint, view_count bigint, like_count bigint, updated_at timestamp_ntz"
+_COUNTER_SCHEMA = (
+    "article_id bigint, view_count bigint, like_count bigint, updated_at timestamp_ntz"
+)
 
 
 def counter_table(store: Store, name: str = ARTICLE_COUNTERS) -> Table:
@@ -37,7 +40,8 @@ def publish_notifications_consumer(
     """Append a notification with title and source for every publication event; return them all."""
     store = Store(spark, out_dir)
     messages = parsed_messages(stream_topics(spark, data_dir, NOTIFICATIONS_GROUP.topics))
-    is_announced = (event_field("eventType") == events.PUBLISHED) & NOTIFICATIONS_GROUP.error().isNull()
+    is_publication = event_field("eventType") == events.PUBLISHED
+    is_announced = is_publication & NOTIFICATIONS_GROUP.error().isNull()
     notification = F.struct(
         *events.POSITION,
         event_field("entityId", "?").alias("article_key"),
@@ -51,9 +55,10 @@ def publish_notifications_consumer(
     letters = runner.output_feed(store, DEAD_LETTER_TOPIC, feeds)
 
     def handle(batch: DataFrame, number: int) -> list[Change]:
+        announces = F.isnotnull("notification")
+        batch = materialized(batch.where(announces | (F.size("failures") > 0)))
         letters.publish(dead_letters(batch), f"{NOTIFICATIONS_GROUP.name}-{number}")
-        announced = batch.where(F.isnotnull("notification"))
-        return [notifications.append(announced.select("notification.*"))]
+        return [notifications.append(batch.where(announces).select("notification.*"))]
 
     runner.run(stream, store, NOTIFICATIONS_GROUP.name, handle, every)
     return notifications.read()
@@ -72,6 +77,7 @@ def article_counters_consumer(
     letters = runner.output_feed(store, DEAD_LETTER_TOPIC, feeds)
 
     def handle(batch: DataFrame, number: int) -> list[Change]:
+        batch = materialized(batch)
         letters.publish(dead_letters(batch), f"{ANALYTICS_GROUP.name}-{number}")
         return [add_to_counters(counters, batch)]
 

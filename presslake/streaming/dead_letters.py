@@ -39,13 +39,13 @@ class ConsumerGroup:
 
 
 def _bad_payload() -> Column:
-    no_object = strict_json.is_given(EVENT, "payload") & ~strict_json.is_object(EVENT, "payload")
+    no_object = ~strict_json.is_object(EVENT, "payload") & strict_json.is_given(EVENT, "payload")
     return F.when((event_field("eventType") == events.PUBLISHED) & no_object, "bad_payload")
 
 
 def _bad_article_id() -> Column:
     path = "payload.articleId"
-    no_integer = strict_json.is_given(EVENT, path) & event_field(path).isNull()
+    no_integer = event_field(path).isNull() & strict_json.is_given(EVENT, path)
     is_counted = event_field("eventType").isin(events.VIEWED, events.LIKED)
     return F.when(is_counted & no_integer, "bad_article_id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
 from presslake.operators.joins import attach, unseen
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
@@ -19,9 +19,9 @@ OPEN_EVENTS = "first_hour_open_events"
 FIRST_HOUR = timedelta(seconds=3600)
 
 _COUNTED = {"first_hour_views": events.VIEWED, "first_hour_likes": events.LIKED}
-_SCHEMA = (
-    "article_id bigint, published_at timestamp_ntz, first_hour_views bigint, first_hour_likes bigint"
-)
+_SCHEMA = """
+    article_id bigint, published_at timestamp_ntz, first_hour_views bigint, first_hour_likes bigint
+"""
 
 
 def first_hour_engagement_stream(
@@ -53,12 +53,13 @@ def first_hour_engagement_stream(
     carried = store.table(OPEN_EVENTS, initial=stream.schema)
 
     def handle(batch: DataFrame, _: int) -> list[Change]:
-        articles = checkpointed(_open_articles(batch, carried.read(), results.read()))
+        batch = materialized(batch)
+        articles = materialized(_open_articles(batch, carried.read(), results.read()))
         known = batch.unionByName(carried.read())
         horizon = known.agg(F.max("appended_at") - F.lit(grace)).scalar()
         time, hour_end = F.col("appended_at"), F.col("published_at") + F.lit(FIRST_HOUR)
         in_hour = (time >= F.col("published_at")) & (time < hour_end)
-        relevant = checkpointed(
+        relevant = materialized(
             attach(known, articles, ["article_id"])
             .withColumn("is_open", (in_hour & (hour_end > horizon)) | (time >= horizon))
             .where(in_hour | F.col("is_open"))
@@ -91,14 +92,13 @@ def _open_articles(batch: DataFrame, carried: DataFrame, results: DataFrame) ->
 
 
 def _counts(articles: DataFrame, in_hour: DataFrame) -> DataFrame:
+    kind = F.col("event_type")
     counts = (
         in_hour.where(F.isnotnull("event_id"))
         .select("article_id", "event_type", "event_id")
         .distinct()
         .groupBy("article_id")
-        .agg(
-            *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in _COUNTED.items()]
-        )
+        .agg(*[F.count_if(kind == counted).alias(name) for name, counted in _COUNTED.items()])
     )
     return articles.join(counts, "article_id", "left").withColumns(
         {name: or_else(name, 0) for name in _COUNTED}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from presslake.functions.times import from_epoch_millis
 from presslake.operators.joins import unseen
 from presslake.operators.top import first_per_group
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
@@ -57,9 +57,10 @@ def event_schema_ingest_stream(
     landed = store.table(LANDED_EVENTS, initial=schema, partition_by="event_day")
 
     def handle(batch: DataFrame, number: int) -> list[Change]:
+        batch = materialized(batch)
         valid = batch.where(F.isnull("reason")).select(*schema.names)
         firsts = first_per_group(valid, ["event_id"], ARRIVAL_ORDER)
-        fresh = checkpointed(unseen(firsts, landed.read(), "event_id"))
+        fresh = materialized(unseen(firsts, landed.read(), "event_id"))
         invalid = batch.where(F.isnotnull("reason")).select(*ARRIVAL_ORDER, "raw_text", "reason")
         return [
             landed.append(fresh),
@@ -78,7 +79,8 @@ def checked_events(messages: DataFrame) -> DataFrame:
     values = {name: event_field(path) for name, path in REQUIRED_FIELDS.items()}
     values |= {name: event_field(*source) for name, source in OPTIONAL_FIELDS.items()}
     values["event_time"] = from_epoch_millis(values["event_time"])
-    values["event_type"] = F.when(values["event_type"].isin(*events.EVENT_TYPES), values["event_type"])
+    event_type = values["event_type"]
+    values["event_type"] = F.when(event_type.isin(*events.EVENT_TYPES), event_type)
 
     faults = F.concat_ws(
         ", ", *[F.when(F.isnull(name), path) for name, path in REQUIRED_FIELDS.items()]

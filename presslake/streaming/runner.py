@@ -7,14 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from presslake.sources.scratch import cached
+from presslake.sources.scratch import short_lived_scratch
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import Feed, open_feed
 
 WRITE_ATTEMPTS = 3
 FIRST_RETRY_SECONDS = 2.0
 
-# Given a micro-batch and its number, the changes that it makes to the store.
+# Given a micro-batch and its number, the changes that it makes to the store. A handler that
+# reads the batch more than once materializes it first.
 BatchHandler = Callable[[DataFrame, int], Sequence[Change]]
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def start(
             # Spark's own state for this batch is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch):
+        with short_lived_scratch():
             store.commit(*handle(batch, number), marks={name: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -7,7 +7,7 @@ from presslake.documents import requests
 from presslake.functions.hashing import title_hash
 from presslake.operators.joins import attach, lookup, stacked, unseen
 from presslake.sources.exports import read_export, stream_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.streaming import runner
 
@@ -37,8 +37,8 @@ def title_dedup_stream(
         known.rebuild(hashes.dropna().distinct())
 
     def handle(batch: DataFrame, _: int) -> list[Change]:
-        pending = unseen(batch, outcomes.read(), "write_id")
-        decided = checkpointed(_with_outcome(pending, known.read()))
+        pending = unseen(materialized(batch), outcomes.read(), "write_id")
+        decided = materialized(_with_outcome(pending, known.read()))
         is_admitted = F.col("outcome") == "admitted"
         admitted = decided.where(is_admitted)
         documents = requests.parsed(admitted).select("write_id", *requests.requested_document())
@@ -69,7 +69,8 @@ def _with_outcome(inserts: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("title_hash")
         .agg(F.min("write_id").alias("first_write"), F.max("known_as").alias("known_as"))
     )
-    in_batch = F.when(F.col("write_id") == F.col("first_write"), "admitted").otherwise("seen_before")
+    is_first = F.col("write_id") == F.col("first_write")
+    in_batch = F.when(is_first, "admitted").otherwise("seen_before")
     return attach(inserts.distinct(), titles, ["title_hash"]).select(
         *inserts.columns, F.coalesce("known_as", in_batch).alias("outcome")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import or_else
 from presslake.functions.times import from_epoch_millis
 from presslake.operators.top import top
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
@@ -104,7 +105,7 @@ def view_leaderboard_stream(
     )
 
     def handle(changed: DataFrame, _: int) -> list[Change]:
-        return [board.replace(_next_board(board.read(), changed, limit))]
+        return [board.replace(_next_board(board.read(), materialized(changed), limit))]
 
     query = runner.start(totals, store, VIEW_LEADERBOARD, handle, every, "update")
     ended = False

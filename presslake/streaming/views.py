@@ -16,7 +16,7 @@ from presslake.functions.ratios import half_even
 from presslake.functions.times import iso_text, now
 from presslake.operators.joins import attach, lookup, stacked
 from presslake.operators.ordered import numbered, sums_of_last_period
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import json_messages, stream_topics
 from presslake.streaming import events, runner
@@ -61,9 +61,10 @@ def views_stream_app(
         VIEW_TOTALS, initial="article_key string, total_views bigint", key=["article_key"]
     )
 
-    def handle(views: DataFrame, number: int) -> list[Change]:
+    def handle(batch: DataFrame, number: int) -> list[Change]:
+        views = materialized(batch)
         totalled = with_total_views(views.drop("msg_value"), totals.read())
-        windowed = checkpointed(_with_window_count(stacked([totalled, last_minute.read()])))
+        windowed = materialized(_with_window_count(stacked([totalled, last_minute.read()])))
         counted = windowed.where(F.isnotnull("article_key"))
         outputs = {
             ENRICHED_VIEWS_TOPIC: _enriched_messages(views),
@@ -152,9 +153,8 @@ def _enriched_messages(views: DataFrame) -> DataFrame:
 
 def _with_members(json_object: Column, more: Column) -> Column:
     """The text of one JSON object, byte for byte, followed by the members of another."""
-    blanks = F.lit(" \t\r\n")
-    whole = F.btrim(json_object, blanks)
-    opened = F.btrim(F.left(whole, F.length(whole) - 1), blanks)
-    return F.when(opened == "{", more).otherwise(
-        F.concat(opened, F.lit(","), F.substr(more, F.lit(2)))
-    )
+    after_closing_brace = F.length(F.substring_index(json_object, "}", -1))
+    opened = F.left(json_object, F.length(json_object) - after_closing_brace - 1)
+    extended = F.concat(opened, F.lit(","), F.substr(more, F.lit(2)))
+    has_members = json_object.contains('"')
+    return F.when(has_members, extended).otherwise(more)

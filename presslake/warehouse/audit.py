@@ -8,7 +8,7 @@ from presslake.operators.joins import stacked
 from presslake.site import STEP_STATUSES
 from presslake.sources.exports import read_export
 from presslake.sources.schemas import EXPORTS
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 VIOLATIONS = "constraint_violations"
@@ -33,7 +33,7 @@ def constraint_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The violations are stored, and so is a pass or fail verdict for each checked column.
     """
-    violations = checkpointed(_violations(spark, data_dir))
+    violations = materialized(_violations(spark, data_dir))
     checked = F.lit([*UNIQUE_COLUMNS, *FOREIGN_KEYS, *ALLOWED_VALUES])
     verdicts = (
         stacked([violations, spark.range(1).select(F.explode(checked).alias("checked_column"))])

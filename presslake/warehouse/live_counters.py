@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.functions.columns import incremented, or_else
+from presslake.functions.columns import incremented
 from presslake.operators.joins import lookup, stacked, unseen, within
 from presslake.operators.top import first_per_group
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 from presslake.streaming import events
 from presslake.streaming.events import ARRIVAL_ORDER, event_field, readable_events
@@ -36,9 +36,9 @@ def live_counter_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     articles = store.table(LIVE_ARTICLES, initial=widened, key=["news_id"])
     merged = store.table(MERGED_EVENTS, initial="event_id string")
 
-    log = checkpointed(_distinct_events(read_export(spark, data_dir, "topic_messages")))
+    log = materialized(_distinct_events(read_export(spark, data_dir, "topic_messages")))
     fresh = unseen(log, merged.read(), "event_id")
-    effects = checkpointed(_effects(fresh))
+    effects = materialized(_effects(fresh))
     current = lookup(articles.read(), effects, "news_id")
     unknown = effects.join(current, "news_id", "left_anti")
     published = F.isnotnull("published_title")
@@ -86,13 +86,13 @@ def _effects(log: DataFrame) -> DataFrame:
 
 
 def _new_articles(effects: DataFrame) -> DataFrame:
+    times = ("publish_date", "created_at", "inserted_at")
     return effects.select(
         "news_id",
         F.col("published_title").alias("title"),
         *[F.lit(0).cast("bigint").alias(name) for name in _COUNTERS],
         F.lit(True).alias("is_active"),
-        *[F.col("published_at").alias(name) for name in ("publish_date", "created_at", "updated_at")],
-        F.col("published_at").alias("inserted_at"),
+        *[F.col("published_at").alias(name) for name in times],
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import names_where
 from presslake.operators.joins import attach, with_membership
 from presslake.sources.exports import read_checked_export
-from presslake.sources.scratch import written
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 ARTICLES = "news"
@@ -66,7 +66,7 @@ def rejections(
             "unknown_author": _dangles("author_id"),
         }
     )
-    checked = written(flagged.select("news_id", "url", broken_rules.alias("reasons")))
+    checked = materialized(flagged.select("news_id", "url", broken_rules.alias("reasons")))
     sound = checked.where((F.size("reasons") == 0) & F.isnotnull("url"))
     contested = (
         sound.groupBy("url")
@@ -78,7 +78,7 @@ def rejections(
         .where(F.col("news_id") != F.col("holder"))
         .select("news_id", F.lit(["duplicate_url"]).alias("reasons"))
     )
-    return written(checked.where(F.size("reasons") > 0).drop("url").unionByName(duplicates))
+    return materialized(checked.where(F.size("reasons") > 0).drop("url").unionByName(duplicates))
 
 
 def _dangles(key: str) -> Column:

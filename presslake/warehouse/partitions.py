@@ -10,7 +10,7 @@ from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months, at, month_label, month_start
 from presslake.reports.measures import grand_total
 from presslake.sources.exports import read_export
-from presslake.sources.scratch import checkpointed
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
 MONTHLY_ARTICLES = "news_by_month"
@@ -123,7 +123,7 @@ def monthly_partition_load(
         articles.load_month(news, month)
     else:
         articles.load(news)
-    distribution = checkpointed(articles.distribution())
+    distribution = materialized(articles.distribution())
     store.table(PARTITION_USAGE).rebuild(partition_usage(distribution))
     return distribution
 
