@@ -14,9 +14,9 @@ from presslake.functions.columns import or_else, total
 from presslake.functions.ratios import half_away
 from presslake.operators.joins import lookup, unseen
 from presslake.operators.top import first_per_group
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 AUTHOR_STATS = "author_stats"
 AUTHOR_TOTALS = "author_totals"
@@ -55,7 +55,7 @@ def author_stats_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def category_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that documents are filed under, with the number of documents in each."""
-    return _catalogue(read_export(spark, data_dir, "article_docs"))
+    return _catalogue(read_table(spark, data_dir, "article_docs"))
 
 
 def article_publish_author_upsert(
@@ -72,7 +72,7 @@ def article_publish_author_upsert(
     if not totals.exists:
         totals.rebuild(_author_totals(_signed(collection.read()), "metadata.publish_date"))
 
-    inserts = read_export(spark, data_dir, "doc_writes").where(F.col("op") == "insert")
+    inserts = read_table(spark, data_dir, "doc_writes").where(F.col("op") == "insert")
     offered = requests.parsed(unseen(inserts, collection.read(), "doc_id")).select(
         "write_id", "received_at", *requests.requested_document()
     )

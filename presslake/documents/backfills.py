@@ -8,9 +8,9 @@ from presslake.functions.columns import or_else, with_fields
 from presslake.functions.hashing import content_hash, hash_kind, title_hash
 from presslake.functions.ratios import half_away
 from presslake.operators.joins import attach
-from presslake.sources.exports import read_export
 from presslake.sources.schemas import METRICS
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 SHARED_TITLE_HASHES = "shared_title_hashes"
 
@@ -56,7 +56,7 @@ def comment_link_backfill(
     """
     collection = open_collection(Store(spark, out_dir), data_dir)
     ids_per_title = (
-        read_export(spark, data_dir, "news_comments")
+        read_table(spark, data_dir, "news_comments")
         .where(F.isnotnull("article_title"))
         .groupBy(F.col("article_title").alias("title"))
         .agg(F.sort_array(F.collect_list("comment_id")).alias("linked"))

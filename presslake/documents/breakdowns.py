@@ -7,8 +7,8 @@ from presslake.documents.collection import active_documents, author_email, docum
 from presslake.functions.columns import or_else, total
 from presslake.functions.ratios import half_even
 from presslake.functions.times import month_label
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
+from presslake.sources.tables import read_table
 
 
 def category_tag_usage(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
@@ -67,7 +67,7 @@ def author_engagement_lookup(spark: SparkSession, data_dir: str, limit: int = 15
         )
     )
     rates = (
-        read_export(spark, data_dir, "article_docs")
+        read_table(spark, data_dir, "article_docs")
         .select(F.col("author.name").alias("author_name"), "metrics.likes", "metrics.views")
         .join(F.broadcast(leaders), "author_name", "left_semi")
         .groupBy("author_name")
@@ -112,7 +112,7 @@ def source_category_breakdown(spark: SparkSession, data_dir: str, limit: int = 2
         )
         .limit(limit)
     )
-    countries = read_export(spark, data_dir, "article_docs").select("doc_id", "outlet.country")
+    countries = read_table(spark, data_dir, "article_docs").select("doc_id", "outlet.country")
     return countries.join(F.broadcast(leaders), "doc_id").select(
         "source_name",
         "category",

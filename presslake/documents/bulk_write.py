@@ -14,10 +14,10 @@ from presslake.documents.collection import open_collection
 from presslake.functions.columns import incremented, with_fields
 from presslake.operators.joins import attach, lookup, stacked, unseen, with_membership
 from presslake.operators.ordered import latest_before
-from presslake.sources.exports import read_export
 from presslake.sources.schemas import BIGINT, METRICS
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 OPERATIONS = ("insert", "replace", "increment", "upsert", "delete")
 WRITE_OUTCOMES = "bulk_write_outcomes"
@@ -37,7 +37,7 @@ def article_bulk_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, out_dir)
     collection = open_collection(store, data_dir)
     ledger = store.table(WRITE_OUTCOMES, initial="write_id bigint, doc_id bigint, outcome string")
-    pending = unseen(read_export(spark, data_dir, "doc_writes"), ledger.read(), "write_id")
+    pending = unseen(read_table(spark, data_dir, "doc_writes"), ledger.read(), "write_id")
 
     decided = materialized(write_outcomes(pending, collection.read()))
     effects = materialized(_net_effects(decided))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import ColumnOrName
 from presslake.functions.text import full_name
 from presslake.functions.times import at
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store, Table
+from presslake.sources.tables import read_table
 
 COLLECTION = "article_docs"
 
@@ -25,7 +25,7 @@ _TOTALS = (
 
 def open_collection(store: Store, data_dir: str) -> Table:
     """The stored collection. Until a job first changes it, it holds the exported documents."""
-    exported = read_export(store.spark, data_dir, "article_docs")
+    exported = read_table(store.spark, data_dir, "article_docs")
     return store.table(COLLECTION, initial=exported, key=["doc_id"])
 
 
@@ -33,7 +33,7 @@ def active_documents(
     spark: SparkSession, data_dir: str, since: datetime | None = None
 ) -> DataFrame:
     """The exported documents that are active and, if asked, published from ``since`` on."""
-    active = read_export(spark, data_dir, "article_docs").where("metadata.is_active")
+    active = read_table(spark, data_dir, "article_docs").where("metadata.is_active")
     return active.where(published_from(since)) if since else active
 
 

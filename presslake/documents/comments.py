@@ -1,44 +1,47 @@
 """What readers write: comments embedded in documents, and the separate comment table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.documents.collection import active_documents
 from presslake.functions.columns import or_else, total
 from presslake.functions.ratios import half_even
 from presslake.operators.forest import find_roots
-from presslake.operators.joins import attach
-from presslake.operators.top import first_per_group
-from presslake.sources.exports import read_export
+from presslake.operators.joins import attach, lookup
+from presslake.operators.top import top_qualifying
+from presslake.sources.tables import read_table
 
 
 def most_liked_discussions(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The document titles whose comments gathered the most likes.
 
-    Both sides are reduced to one row per title before they meet, so a comment counts once
-    however many documents share its title. The category is that of the first of them.
+    A comment counts once however many documents share its title; the category is that of the
+    first of them. Distinct commenters are counted for the leading titles only.
     """
-    discussions = (
-        read_export(spark, data_dir, "news_comments")
-        .groupBy(F.col("article_title").alias("title"))
-        .agg(
-            F.count("*").alias("total_comments"),
-            total("likes").alias("total_comment_likes"),
-            F.count_distinct("user_name").alias("unique_commenters"),
-        )
+    comments = read_table(spark, data_dir, "news_comments").select(
+        F.col("article_title").alias("title"), "likes", "user_name"
+    )
+    discussions = comments.groupBy("title").agg(
+        F.count("*").alias("total_comments"), total("likes").alias("total_comment_likes")
     )
-    titles = (
-        read_export(spark, data_dir, "article_docs")
+
+    def of_documents(titles: DataFrame) -> DataFrame:
+        categories = (
+            lookup(read_table(spark, data_dir, "article_docs"), titles, "title")
+            .groupBy("title")
+            .agg(F.min_by("category", "doc_id").alias("category"))
+        )
+        return categories.join(titles, "title")
+
+    most_liked = [F.desc("total_comment_likes"), "title"]
+    leaders = top_qualifying(discussions, most_liked, limit, of_documents)
+    commenters = (
+        lookup(comments, leaders, "title")
         .groupBy("title")
-        .agg(F.min_by("category", "doc_id").alias("category"))
+        .agg(F.count_distinct("user_name").alias("unique_commenters"))
     )
     mean_likes = half_even.ratio("total_comment_likes", "total_comments", 2)
-    return (
-        titles.join(discussions, "title")
-        .orderBy(F.desc("total_comment_likes"), "title")
-        .limit(limit)
-        .withColumn("avg_likes_per_comment", mean_likes)
-    )
+    return leaders.join(commenters, "title").withColumn("avg_likes_per_comment", mean_likes)
 
 
 def embedded_comment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,25 +65,35 @@ def embedded_comment_engagement(spark: SparkSession, data_dir: str) -> DataFrame
 def first_comment_per_reader(
     spark: SparkSession, data_dir: str, user_name: str | None = None
 ) -> DataFrame:
-    """Each reader's, or one reader's, first comment on every document with an approved comment."""
-    reader = F.col("user_name")
-    entries = (
-        read_export(spark, data_dir, "article_docs")
+    """Each reader's, or one reader's, first comment on every document with an approved comment.
+
+    Sorting a list's entries by reader and position finds the first ones without a shuffle.
+    """
+
+    def turn(entry: Column, i: Column) -> Column:
+        reader = entry["user_name"].alias("user_name")
+        return F.struct(reader, (i + 1).alias("list_position"), entry.alias("entry"))
+
+    def starts_a_reader(current: Column, i: Column) -> Column:
+        return ~current["user_name"].eqNullSafe(F.get("turns", i - 1)["user_name"])
+
+    firsts = (
+        read_table(spark, data_dir, "article_docs")
         .where(F.array_contains("reader_comments.is_approved", True))
-        .select("doc_id", "title", F.posexplode("reader_comments").alias("index", "entry"))
+        .withColumn("turns", F.sort_array(F.transform("reader_comments", turn)))
+        .select("doc_id", "title", F.inline(F.filter("turns", starts_a_reader)))
         .select(
             "doc_id",
-            "entry.user_name",
+            "user_name",
             "title",
-            (F.col("index") + 1).alias("list_position"),
+            "list_position",
             "entry.comment_no",
             "entry.body",
             "entry.likes",
             "entry.is_approved",
         )
-        .where(reader.isNotNull() if user_name is None else reader == user_name)
     )
-    return first_per_group(entries, ["doc_id", "user_name"], ["list_position"])
+    return firsts if user_name is None else firsts.where(F.col("user_name") == user_name)
 
 
 def comment_thread_depths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +102,7 @@ def comment_thread_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     A comment whose parent is null or unknown is a root. All three figures are null for a
     comment that never reaches a root because its parents form a loop.
     """
-    comments = read_export(spark, data_dir, "news_comments").select(
+    comments = read_table(spark, data_dir, "news_comments").select(
         F.col("comment_id").alias("node"), F.col("parent_comment_id").alias("parent")
     )
     replies = comments.join(comments.select(F.col("node").alias("parent")), "parent", "left_semi")

@@ -9,16 +9,16 @@ from presslake.functions.ratios import half_even
 from presslake.functions.text import normalized_title
 from presslake.operators.forest import connected_components
 from presslake.operators.joins import attach, stacked
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 REMOVED_GROUPS = "duplicate_groups"
 
 
 def duplication_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the collection is duplicated, going by content hash and by title hash."""
-    documents = read_export(spark, data_dir, "article_docs")
+    documents = read_table(spark, data_dir, "article_docs")
     return stacked(_duplication(documents, column) for column in ("content_hash", "title_hash"))
 
 
@@ -42,7 +42,7 @@ def _duplication(documents: DataFrame, column: str) -> DataFrame:
 
 def duplicate_hash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the duplicate removal: each document that shares its content hash."""
-    return hash_groups(read_export(spark, data_dir, "article_docs"))
+    return hash_groups(read_table(spark, data_dir, "article_docs"))
 
 
 def hash_groups(documents: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def content_lookalike_groups(
     """The documents of the largest groups with equal body length and word count: likely copies."""
     shape = ["content_length", "word_count"]
     documents = (
-        read_export(spark, data_dir, "article_docs")
+        read_table(spark, data_dir, "article_docs")
         .select(
             "doc_id",
             F.length("body").alias("content_length"),
@@ -128,7 +128,7 @@ def duplicate_article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     A document is linked only to the first one that shares a value with it, so a value held by n
     documents makes n - 1 links. The cluster is named after its lowest ``doc_id``.
     """
-    documents = read_export(spark, data_dir, "article_docs")
+    documents = read_table(spark, data_dir, "article_docs")
     identifiers = F.array("content_hash", "url", normalized_title("title"))
     values = documents.select("doc_id", F.posexplode(identifiers).alias("kind", "value")).where(
         F.col("value") != ""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from presslake.documents.collection import published_from
 from presslake.functions.columns import a_number, names_where
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 def saved_filters() -> dict[str, Column]:
@@ -44,7 +44,7 @@ def saved_filters() -> dict[str, Column]:
 
 def saved_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that each saved filter finds."""
-    return matches(read_export(spark, data_dir, "article_docs"), saved_filters())
+    return matches(read_table(spark, data_dir, "article_docs"), saved_filters())
 
 
 def matches(documents: DataFrame, filters: Mapping[str, Column]) -> DataFrame:

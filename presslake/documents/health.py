@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from presslake.documents.collection import publish_day, published_from
 from presslake.functions.text import occurrences
 from presslake.operators.joins import stacked
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 SCORECARD = "health_scorecard"
 SCORE = "health_score"
@@ -29,9 +29,9 @@ def store_health_scorecard(
     scorecard is stored together with the number of passed checks.
     """
     figures = _figures(
-        read_export(spark, data_dir, "article_docs"),
-        read_export(spark, data_dir, "news_comments"),
-        read_export(spark, data_dir, "categories"),
+        read_table(spark, data_dir, "article_docs"),
+        read_table(spark, data_dir, "news_comments"),
+        read_table(spark, data_dir, "categories"),
     )
     name, observed = F.col("check_name"), F.col("observed")
     passed = (

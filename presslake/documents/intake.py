@@ -10,9 +10,9 @@ from presslake.documents import requests
 from presslake.documents.collection import open_collection
 from presslake.functions.columns import names_where
 from presslake.operators.joins import attach, lookup, unseen, with_membership
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 ACCEPTED = "validated_articles"
 REJECTED = "rejected_articles"
@@ -31,7 +31,7 @@ def article_schema_validation(
     Accepted articles are stored as typed documents, rejected ones with their raw text and
     reasons, next to a count of the rejections per rule.
     """
-    writes = requests.writes_of(read_export(spark, data_dir, "doc_writes"), "insert", "replace")
+    writes = requests.writes_of(read_table(spark, data_dir, "doc_writes"), "insert", "replace")
     checked = materialized(validated(writes))
     documents = requests.parsed(checked.where("accepted"))
     rejected = checked.where(~F.col("accepted")).drop("accepted")
@@ -68,12 +68,11 @@ def article_ingest_unique_hash(
     store = Store(spark, out_dir)
     collection = open_collection(store, data_dir)
     ledger = store.table(INSERT_OUTCOMES, initial=_OUTCOME_SCHEMA)
-    pending = unseen(read_export(spark, data_dir, "doc_writes"), ledger.read(), "write_id")
-    inserts = requests.writes_of(pending, "insert")
+    pending = unseen(read_table(spark, data_dir, "doc_writes"), ledger.read(), "write_id")
 
     claimed = ledger.read().where(F.col("outcome") != "invalid")
-    outcomes = materialized(insert_outcomes(inserts, collection.read(), claimed))
-    decided = inserts.join(outcomes.drop("doc_id"), "write_id")
+    outcomes = materialized(insert_outcomes(pending, collection.read(), claimed))
+    decided = requests.writes_of(pending, "insert").join(outcomes.drop("doc_id"), "write_id")
     inserted = F.col("outcome") == "inserted"
     documents = requests.parsed(decided.where(inserted)).select(*requests.requested_document())
     store.commit(
@@ -84,7 +83,7 @@ def article_ingest_unique_hash(
     return ledger.read()
 
 
-def insert_outcomes(inserts: DataFrame, documents: DataFrame, claimed: DataFrame) -> DataFrame:
+def insert_outcomes(writes: DataFrame, documents: DataFrame, claimed: DataFrame) -> DataFrame:
     """Decide every insert as if they ran one by one, in the order of ``write_id``.
 
     The first valid request for an id claims it, even if its hash then turns out to be taken;
@@ -92,9 +91,9 @@ def insert_outcomes(inserts: DataFrame, documents: DataFrame, claimed: DataFrame
     """
     invalid = reduce(or_, requests.broken_required_rules().values()).alias("invalid")
     facts = materialized(
-        requests.parsed(inserts).select(
-            "write_id", "doc_id", requests.requested("content_hash"), invalid
-        )
+        requests.parsed(writes.where(F.col("op") == "insert"))
+        .select("write_id", "doc_id", requests.requested("content_hash"), invalid)
+        .distinct()
     )
     valid = facts.where(~F.col("invalid"))
     old_ids = documents.select("doc_id").unionByName(claimed.select("doc_id"))

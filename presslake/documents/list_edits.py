@@ -10,10 +10,10 @@ from presslake.documents import requests
 from presslake.documents.collection import open_collection
 from presslake.functions.columns import or_else, with_fields
 from presslake.operators.joins import attach, lookup, stacked, unseen
-from presslake.sources.exports import read_export
 from presslake.sources.schemas import MEDIA, METADATA, READER_COMMENT
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 APPLIED_EDITS = "applied_list_edits"
 
@@ -48,7 +48,7 @@ def _apply_once(
     """Commit the edited documents together with the ids of the writes, which a retry then skips."""
     collection = open_collection(store, data_dir)
     ledger = store.table(APPLIED_EDITS, initial="write_id bigint")
-    writes = read_export(store.spark, data_dir, "doc_writes").where(F.col("op").isin(*operations))
+    writes = read_table(store.spark, data_dir, "doc_writes").where(F.col("op").isin(*operations))
     pending = unseen(writes, ledger.read(), "write_id")
     store.commit(
         collection.upsert(edit(collection.read(), pending)),

@@ -15,7 +15,7 @@ PARSED = "parsed"
 
 def writes_of(doc_writes: DataFrame, *operations: str) -> DataFrame:
     """The writes with one of these operations. A write that was delivered twice appears once."""
-    return doc_writes.where(F.col("op").isin(*operations)).distinct()
+    return doc_writes.where(F.col("op").isin(*operations)).dropDuplicates(["write_id"])
 
 
 def parsed(writes: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.text import words
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 PREDICTIONS = "category_predictions"
 ACCURACY = "category_model_accuracy"
@@ -34,9 +34,9 @@ def category_classifier(
 
     The model and its accuracy on the held-out articles are stored with the predictions.
     """
-    categories = read_export(spark, data_dir, "categories")
+    categories = read_table(spark, data_dir, "categories")
     articles = (
-        read_export(spark, data_dir, "news")
+        read_table(spark, data_dir, "news")
         .join(categories, "category_id", "left")
         .select("news_id", "title", "body", F.col("category_name").alias("actual_category"))
     )

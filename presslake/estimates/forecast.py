@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presslake.functions.times import add_months, at, month_start
 from presslake.reports.measures import news_since
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 def category_views_forecast(
@@ -36,7 +36,7 @@ def category_views_forecast(
     )
     slope = F.col("moment") / (months * (months**2 - 1) // 6)
     return (
-        read_export(spark, data_dir, "categories")
+        read_table(spark, data_dir, "categories")
         .join(sums, "category_id", "left")
         .fillna(0, ["total_views", "moment"])
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 from presslake.streaming import events
 from presslake.streaming.events import event_field, readable_events
 
@@ -20,7 +20,7 @@ def approx_unique_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     One HyperLogLog sketch is built per category and day; the wider figures merge those, so a
     reader seen in several groups counts once and the events are read once.
     """
-    messages = read_export(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages")
     views = (
         readable_events(messages.where(F.col("topic") == events.VIEWS_TOPIC))
         .where(event_field("eventType") == events.VIEWED)
@@ -51,14 +51,14 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of views per category, which viral articles cannot skew."""
     quantiles = [percentile / 100 for percentile in _PERCENTILES]
     return (
-        read_export(spark, data_dir, "news")
+        read_table(spark, data_dir, "news")
         .where(F.isnotnull("views_count"))
         .groupBy("category_id")
         .agg(
             F.count("*").alias("articles_count"),
             F.percentile_approx("views_count", quantiles, _QUANTILE_ACCURACY).alias("views"),
         )
-        .join(read_export(spark, data_dir, "categories"), "category_id")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
         .select(
             "category_name",
             "articles_count",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presslake.graph.model import NODE_KEYS, NewsGraph
 from presslake.operators.joins import stacked
-from presslake.sources.store import Store, Table
+from presslake.sources.store import Change, Store, Table
 
 EDGES = "graph_edges"
 CENSUS = "graph_census"
@@ -36,8 +36,8 @@ def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     store, graph = Store(spark, out_dir), NewsGraph(spark, data_dir)
     edges = store.table(EDGES, key=["edge_type", "from_key", "to_key"])
     store.commit(
-        *[node_table(store, label).upsert(nodes) for label, nodes in graph.nodes().items()],
-        edges.upsert(graph.edges()),
+        *[_merge(node_table(store, label), nodes) for label, nodes in graph.nodes().items()],
+        _merge(edges, graph.edges()),
     )
     stored = elements({label: node_table(store, label).read() for label in NODE_KEYS}, edges.read())
     _require_unique_nodes(stored)
@@ -76,6 +76,11 @@ def census(listed: DataFrame) -> DataFrame:
     )
 
 
+def _merge(table: Table, rows: DataFrame) -> Change:
+    """The upsert of just those rows that are new or differ from the stored ones."""
+    return table.upsert(rows.exceptAll(table.read()) if table.exists else rows)
+
+
 def _require_unique_nodes(listed: DataFrame) -> None:
     keys = listed.where(F.col("element").isin(*NODE_KEYS)).groupBy("element", "from_key").count()
     if repeated := keys.where(F.col("count") > 1).first():

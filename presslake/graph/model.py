@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from presslake.functions.text import full_name
 from presslake.operators.joins import stacked
 from presslake.operators.top import first_per_group
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 class EdgeType(NamedTuple):
@@ -39,6 +39,21 @@ EDGE_TYPES = {
     "HAS_TAG": EdgeType("Article", "Tag"),
 }
 
+_ARTICLE_PROPERTIES = (
+    "news_id",
+    "title",
+    "publish_date",
+    "views_count",
+    "likes_count",
+    "shares_count",
+)
+# The table and the id by which an article names each of its neighbours.
+_NEIGHBOUR_IDS = {
+    "Author": ("authors", "author_id"),
+    "Source": ("sources", "source_id"),
+    "Category": ("categories", "category_id"),
+}
+
 
 class NewsGraph:
     """One DataFrame per node label and edge type. An edge names its ends by their key columns."""
@@ -48,16 +63,16 @@ class NewsGraph:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return self._export("categories").select("category_name", "description", "featured")
+        return self._table("categories").select("category_name", "description", "featured")
 
     @cached_property
     def sources(self) -> DataFrame:
-        return self._export("sources").drop("source_id", "created_at")
+        return self._table("sources").drop("source_id", "created_at")
 
     @cached_property
     def tags(self) -> DataFrame:
         color = F.max_by("color", "tag_id").alias("color")
-        return self._export("tags").groupBy("tag_name").agg(color)
+        return self._table("tags").groupBy("tag_name").agg(color)
 
     @cached_property
     def authors(self) -> DataFrame:
@@ -67,13 +82,11 @@ class NewsGraph:
 
     @cached_property
     def articles(self) -> DataFrame:
-        return self._export("news").select(
-            "news_id", "title", "publish_date", "views_count", "likes_count", "shares_count"
-        )
+        return self._table("news").select(*_ARTICLE_PROPERTIES)
 
     @cached_property
     def works_for(self) -> DataFrame:
-        return self._newest_registrations.join(self._export("sources"), "source_id").select(
+        return self._newest_registrations.join(self._table("sources"), "source_id").select(
             "author_email",
             "source_name",
             F.col("since_year").alias("since"),
@@ -87,7 +100,7 @@ class NewsGraph:
     @cached_property
     def tag_links(self) -> DataFrame:
         """``news_id`` and ``tag_name`` as often as they are stated, of known articles or not."""
-        links = self._export("news_tags").join(self._export("tags"), "tag_id")
+        links = self._table("news_tags").join(self._table("tags"), "tag_id")
         return links.select("news_id", "tag_name")
 
     def articles_with(self, *labels: str) -> DataFrame:
@@ -95,16 +108,12 @@ class NewsGraph:
 
         An article has at most one of each, so these edges are followed without a join by article.
         """
-        ids_and_keys = {
-            "Author": lambda: self._registrations.select("author_id", "author_email"),
-            "Source": lambda: self._export("sources").select("source_id", "source_name"),
-            "Category": lambda: self._export("categories").select("category_id", "category_name"),
-        }
-        news = self._export("news")
+        news = self._table("news")
         for label in labels:
-            neighbours = ids_and_keys[label]()
-            news = news.join(neighbours, neighbours.columns[0])
-        return news.select(*self.articles.columns, *[NODE_KEYS[label] for label in labels])
+            table, id_column = _NEIGHBOUR_IDS[label]
+            rows = self._registrations if label == "Author" else self._table(table)
+            news = news.join(rows.select(id_column, NODE_KEYS[label]), id_column)
+        return news.select(*_ARTICLE_PROPERTIES, *[NODE_KEYS[label] for label in labels])
 
     def nodes(self) -> dict[str, DataFrame]:
         """The nodes of each label, with their properties."""
@@ -131,15 +140,15 @@ class NewsGraph:
 
     @cached_property
     def _registrations(self) -> DataFrame:
-        authors = self._export("authors").withColumnRenamed("email", "author_email")
+        authors = self._table("authors").withColumnRenamed("email", "author_email")
         return authors.where(F.isnotnull("author_email"))
 
     @cached_property
     def _newest_registrations(self) -> DataFrame:
         return first_per_group(self._registrations, ["author_email"], [F.desc("author_id")])
 
-    def _export(self, name: str) -> DataFrame:
-        return read_export(self._spark, self._data_dir, name)
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
 
 
 def _uniform(edge_type: str, edges: DataFrame) -> DataFrame:

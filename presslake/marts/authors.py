@@ -20,8 +20,8 @@ from presslake.functions.columns import or_else
 from presslake.functions.ratios import half_even, zero_unless_positive
 from presslake.operators.joins import attach
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 AUTHOR_CATEGORY_MART = "author_category_mart"
 AUTHOR_CATEGORY_DAY_MART = "author_category_day_mart"
@@ -139,7 +139,7 @@ def author_day_mart_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Merge the last 30 days of documents into the mart of totals per author and day."""
-    documents = read_export(spark, data_dir, "article_docs")
+    documents = read_table(spark, data_dir, "article_docs")
     return merge_author_days(Store(spark, out_dir), documents, as_of)
 
 

@@ -41,8 +41,13 @@ def count_paths(
     for length in range(1, max_length + 1):
         useful = _leading_to(end_label, label_pairs, max_length - length)
         ahead = {end for start, end in label_pairs if start in reached and end in useful}
+        if counts and not ahead:
+            break
         step = edges.where(F.col("from_label").isin(*reached) & F.col("to_label").isin(*ahead))
-        paths = step.withColumn("paths", F.lit(1)) if paths is None else _extended(paths, step)
+        if length == 1:
+            paths = step.withColumn("paths", F.lit(1))
+        else:
+            paths = _extended(_bundled(paths) if length > 2 else paths, step)
         reached = ahead
         if length >= min_length:
             counts.append(
@@ -53,6 +58,11 @@ def count_paths(
     return stacked(counts)
 
 
+def _bundled(paths: DataFrame) -> DataFrame:
+    alike = paths.groupBy("from_key", "to_label", "to_key", F.sort_array("used").alias("used"))
+    return alike.agg(F.sum("paths").alias("paths"))
+
+
 def _extended(paths: DataFrame, step: DataFrame) -> DataFrame:
     so_far = paths.select(
         F.col("from_key").alias("origin"),
@@ -61,12 +71,11 @@ def _extended(paths: DataFrame, step: DataFrame) -> DataFrame:
         F.col("used").alias("used_before"),
         "paths",
     )
-    used = F.sort_array(F.concat("used_before", "used")).alias("used")
+    used = F.concat("used_before", "used").alias("used")
     return (
         so_far.join(step, ["from_label", "from_key"])
         .where(~F.arrays_overlap("used_before", "used"))
-        .groupBy(F.col("origin").alias("from_key"), "to_label", "to_key", used)
-        .agg(F.sum("paths").alias("paths"))
+        .select(F.col("origin").alias("from_key"), "to_label", "to_key", used, "paths")
     )
 
 

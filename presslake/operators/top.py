@@ -1,11 +1,14 @@
 """The first rows of a table or of each group. Every task cuts its own rows before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import ColumnOrName
+from presslake.sources.scratch import materialized
+
+_SHORTLIST_FACTOR = 100
 
 
 def top(
@@ -39,3 +42,23 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, group, order, 1, "_place").drop("_place")
+
+
+def top_qualifying(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    limit: int,
+    qualify: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The first ``limit`` of the rows that ``qualify`` keeps, typically by joining large tables.
+
+    ``qualify`` must decide each row on its own. It is tried on a shortlist of the very first
+    rows, which is small enough to broadcast, so nothing large is shuffled. If enough of those
+    qualify, no later row can displace them; if not, all rows are qualified.
+    """
+    size = limit * _SHORTLIST_FACTOR
+    shortlist = materialized(rows.orderBy(*order).limit(size))
+    leaders = materialized(qualify(shortlist).orderBy(*order).limit(limit))
+    if leaders.count() == limit or shortlist.count() < size:
+        return leaders
+    return materialized(qualify(rows).orderBy(*order).limit(limit))

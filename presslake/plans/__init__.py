@@ -1,5 +1,6 @@
 """Measuring queries: layout experiments and the log of tuning runs."""
 
+from presslake.plans.document_layouts import document_layout_comparison
 from presslake.plans.layouts import partition_experiment_report, partition_layout_comparison
 from presslake.plans.tuning import (
     costliest_tuning_steps,
@@ -10,6 +11,7 @@ from presslake.plans.tuning import (
 
 __all__ = [
     "costliest_tuning_steps",
+    "document_layout_comparison",
     "latest_tuning_steps",
     "partition_experiment_report",
     "partition_layout_comparison",

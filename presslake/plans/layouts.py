@@ -11,8 +11,8 @@ from presslake.functions.times import at, month_label, now
 from presslake.operators.joins import stacked
 from presslake.plans.measure import scans, timed
 from presslake.plans.speedups import before_and_after, verdict_counts
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 from presslake.warehouse.audit import profile
 from presslake.warehouse.partitions import partition_usage
 
@@ -125,8 +125,8 @@ def partition_experiment_report(
 
 
 def _experiment(store: Store, data_dir: str, runs: int) -> DataFrame:
-    news = read_export(store.spark, data_dir, "news")
-    categories = read_export(store.spark, data_dir, "categories")
+    news = read_table(store.spark, data_dir, "news")
+    categories = read_table(store.spark, data_dir, "categories")
     plain, partitioned = store.table(PLAIN_COPY), store.table(PARTITIONED_COPY, partition_by=_MONTH)
     by_month = news.withColumn(_MONTH, month_label("publish_date"))
     store.commit(plain.replace(news), partitioned.replace(by_month))

@@ -45,3 +45,13 @@ def timed(query: Callable[[], DataFrame], runs: int = 1) -> tuple[Row, int]:
         (row,) = query().collect()
         times.append(time.perf_counter() - started)
     return row, int(min(times) * 1000)
+
+
+def examined(selection: DataFrame) -> tuple[int, int, int]:
+    """Run a plain selection: the rows it returns, the rows it reads, and its milliseconds."""
+    execution = selection.select()._jdf.queryExecution()
+    started = time.perf_counter()
+    returned = execution.toRdd().count()
+    milliseconds = int((time.perf_counter() - started) * 1000)
+    scan = execution.executedPlan().collectLeaves().head()
+    return returned, scan.metrics().apply("numOutputRows").value(), milliseconds

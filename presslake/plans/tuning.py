@@ -8,8 +8,8 @@ from presslake.functions.ratios import half_away
 from presslake.functions.times import now
 from presslake.plans.speedups import before_and_after, verdict_counts
 from presslake.site import STEP_STATUSES
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store, Table
+from presslake.sources.tables import read_table
 
 STEP_LOG = "tuning_steps"
 OVERALL_PROGRESS = "tuning_overall_progress"
@@ -19,7 +19,7 @@ VERDICT_COUNTS = "tuning_verdict_counts"
 
 def open_step_log(store: Store, data_dir: str) -> Table:
     """The stored log. Until it is first changed, it holds the exported steps."""
-    return store.table(STEP_LOG, initial=read_export(store.spark, data_dir, "tuning_steps"))
+    return store.table(STEP_LOG, initial=read_table(store.spark, data_dir, "tuning_steps"))
 
 
 def log_step(
@@ -90,7 +90,7 @@ def tuning_before_after(
     """
     step = F.col("step_name")
     timings = (
-        read_export(spark, data_dir, "tuning_steps")
+        read_table(spark, data_dir, "tuning_steps")
         .where((F.col("status") == "completed") & F.isnotnull("execution_time_ms"))
         .where(step.endswith("_before") | step.endswith("_after"))
         .withColumn("test_name", F.regexp_replace(step, r"_(before|after)\z", ""))
@@ -104,13 +104,13 @@ def tuning_before_after(
 
 def latest_tuning_steps(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The steps that were logged last."""
-    return _latest(read_export(spark, data_dir, "tuning_steps"), limit)
+    return _latest(read_table(spark, data_dir, "tuning_steps"), limit)
 
 
 def costliest_tuning_steps(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The steps of a run that took the most time over all their timed executions."""
     return (
-        read_export(spark, data_dir, "tuning_steps")
+        read_table(spark, data_dir, "tuning_steps")
         .where(F.isnotnull("execution_time_ms"))
         .groupBy("optimization_name", "step_name")
         .agg(

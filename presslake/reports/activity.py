@@ -9,7 +9,7 @@ from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months, at
 from presslake.reports.measures import article_totals, grand_total, mean_views, news_since
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 def weekly_publication_stats(
@@ -53,7 +53,7 @@ def monthly_activity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def monthly_cumulative_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and views per month, with the running total of views since the first month."""
     up_to_month = Window.orderBy("publish_year", "publish_month")
-    months = _per_month(read_export(spark, data_dir, "news"))
+    months = _per_month(read_table(spark, data_dir, "news"))
     return months.withColumn("cumulative_views", F.sum("monthly_views").over(up_to_month))
 
 
@@ -69,11 +69,11 @@ def _per_month(news: DataFrame) -> DataFrame:
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tag is linked to an article, and the mean views over those links."""
-    links = read_export(spark, data_dir, "news_tags")
-    tagged = links.join(read_export(spark, data_dir, "news"), "news_id")
+    links = read_table(spark, data_dir, "news_tags")
+    tagged = links.join(read_table(spark, data_dir, "news"), "news_id")
     return (
         article_totals(tagged, "tag_id")
-        .join(read_export(spark, data_dir, "tags"), "tag_id")
+        .join(read_table(spark, data_dir, "tags"), "tag_id")
         .select(
             "tag_id",
             "tag_name",
@@ -89,7 +89,7 @@ def headline_watch(
     """How many articles need a look: their title is ``LIKE`` a pattern, or they are brand new."""
     matching = F.col("title").like(pattern)
     recent = F.col("created_at") > at(as_of - timedelta(hours=1))
-    return read_export(spark, data_dir, "news").agg(
+    return read_table(spark, data_dir, "news").agg(
         F.count_if(matching).alias("matching_articles"),
         F.count_if(recent).alias("recent_articles"),
         F.count_if(matching | recent).alias("watched_articles"),

@@ -7,18 +7,18 @@ from presslake.functions.columns import or_else
 from presslake.functions.text import full_name
 from presslake.operators.ordered import numbered
 from presslake.reports.measures import article_totals, mean_views, totals_per
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 def named_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``author_id`` and ``author_name``."""
-    authors = read_export(spark, data_dir, "authors")
+    authors = read_table(spark, data_dir, "authors")
     return authors.select("author_id", full_name().alias("author_name"))
 
 
 def author_summary(spark: SparkSession, data_dir: str, min_articles: int = 11) -> DataFrame:
     """Articles, views and likes of the regular authors over all time."""
-    news = read_export(spark, data_dir, "news")
+    news = read_table(spark, data_dir, "news")
     return (
         totals_per(news, named_authors(spark, data_dir), "author_id")
         .where(F.col("articles_count") >= min_articles)
@@ -36,7 +36,7 @@ def author_summary(spark: SparkSession, data_dir: str, min_articles: int = 11) -
 
 def most_viewed_authors(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The authors whose articles gathered the most views, however few they wrote."""
-    news = read_export(spark, data_dir, "news")
+    news = read_table(spark, data_dir, "news")
     return (
         totals_per(news, named_authors(spark, data_dir), "author_id")
         .orderBy(F.desc("total_views"), "author_id")
@@ -54,7 +54,7 @@ def most_viewed_authors(spark: SparkSession, data_dir: str, limit: int = 15) ->
 
 def most_prolific_authors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The authors with the most articles. Those without any compete with 0."""
-    totals = article_totals(read_export(spark, data_dir, "news"), "author_id")
+    totals = article_totals(read_table(spark, data_dir, "news"), "author_id")
     return (
         named_authors(spark, data_dir)
         .join(totals, "author_id", "left")
@@ -72,7 +72,7 @@ def most_prolific_authors(spark: SparkSession, data_dir: str, limit: int = 10) -
 def author_output_stats(spark: SparkSession, data_dir: str, min_articles: int = 5) -> DataFrame:
     """Output, breadth and reach of every established author, placed by views and by output."""
     totals = totals_per(
-        read_export(spark, data_dir, "news"),
+        read_table(spark, data_dir, "news"),
         named_authors(spark, data_dir),
         "author_id",
         categories_covered=F.count_distinct("category_id"),

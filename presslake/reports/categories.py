@@ -11,19 +11,19 @@ from presslake.functions.times import add_months, month_label
 from presslake.reports.measures import (
     article_totals,
     engagement_rate,
-    grand_total,
     mean_views,
     news_since,
     totals_per,
+    totals_with_share,
 )
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active articles, views and likes per category over all time."""
-    active = read_export(spark, data_dir, "news").where("is_active")
-    return totals_per(active, read_export(spark, data_dir, "categories"), "category_id").select(
+    active = read_table(spark, data_dir, "news").where("is_active")
+    return totals_per(active, read_table(spark, data_dir, "categories"), "category_id").select(
         "category_id",
         "category_name",
         "articles_count",
@@ -40,7 +40,7 @@ def weekly_category_stats(spark: SparkSession, data_dir: str, as_of: datetime =
     monday = F.trunc("publish_date", "week").alias("week_start")
     return (
         article_totals(news, monday, "category_id")
-        .join(read_export(spark, data_dir, "categories"), "category_id")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
         .select(
             "week_start",
             "category_name",
@@ -59,7 +59,7 @@ def category_activity_last_month(
     """The last month's articles and views of every category, so that silent ones show too."""
     totals = article_totals(news_since(spark, data_dir, add_months(as_of, -1)), "category_id")
     return (
-        read_export(spark, data_dir, "categories")
+        read_table(spark, data_dir, "categories")
         .join(totals, "category_id", "left")
         .select(
             "category_id",
@@ -76,7 +76,7 @@ def category_last_day_activity(
 ) -> DataFrame:
     """Active articles of the last 24 hours per category, for the monitoring screen."""
     news = news_since(spark, data_dir, as_of - timedelta(hours=24)).where("is_active")
-    return totals_per(news, read_export(spark, data_dir, "categories"), "category_id").select(
+    return totals_per(news, read_table(spark, data_dir, "categories"), "category_id").select(
         "category_name",
         F.col("articles_count").alias("news_last_24h"),
         "total_views",
@@ -91,20 +91,17 @@ def category_kpi_board(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
     A category's market share is its part of all views, those of uncategorized articles included.
     """
-    return (
-        article_totals(news_since(spark, data_dir, add_months(as_of, -3)), "category_id")
-        .withColumn("all_views", grand_total("total_views"))
-        .join(read_export(spark, data_dir, "categories"), "category_id")
-        .select(
-            "category_name",
-            F.col("articles_count").alias("total_articles"),
-            "total_views",
-            "total_likes",
-            "total_shares",
-            mean_views(1).alias("avg_views_per_article"),
-            half_away.percent("total_views", "all_views", 1).alias("views_market_share"),
-            engagement_rate(2),
-        )
+    news = news_since(spark, data_dir, add_months(as_of, -3))
+    categories = read_table(spark, data_dir, "categories")
+    return totals_with_share(news, categories, "category_id", "total_views", places=1).select(
+        "category_name",
+        F.col("articles_count").alias("total_articles"),
+        "total_views",
+        "total_likes",
+        "total_shares",
+        mean_views(1).alias("avg_views_per_article"),
+        F.col("share").alias("views_market_share"),
+        engagement_rate(2),
     )
 
 
@@ -124,7 +121,7 @@ def category_growth_trends(
 
     return (
         article_totals(news, "category_id", F.trunc("publish_date", "month").alias("month"))
-        .join(read_export(spark, data_dir, "categories"), "category_id")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
         .select(
             "category_name",
             month_label("month").alias("publish_month"),

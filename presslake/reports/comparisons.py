@@ -17,8 +17,8 @@ from presslake.operators.ordered import (
 from presslake.reports.authors import named_authors
 from presslake.reports.measures import news_since
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
+from presslake.sources.tables import read_table
 
 
 def article_view_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,9 @@ def article_view_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the distinct view counts are sorted; the articles then look up the rank of theirs.
     """
     articles = (
-        read_export(spark, data_dir, "news")
+        read_table(spark, data_dir, "news")
         .where("is_active")
-        .join(read_export(spark, data_dir, "categories"), "category_id")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
     )
     most_first = [F.desc("views_count")]
     levels = articles.groupBy("category_id", "views_count").agg(F.count("*").alias("tied"))
@@ -47,11 +47,11 @@ def article_view_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share that each viewed article has in the views of its category."""
-    viewed = read_export(spark, data_dir, "news").where(F.col("views_count") > 0)
+    viewed = read_table(spark, data_dir, "news").where(F.col("views_count") > 0)
     totals = (
         viewed.groupBy("category_id")
         .agg(F.sum("views_count").alias("category_views"))
-        .join(read_export(spark, data_dir, "categories"), "category_id")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
         .select("category_id", "category_name", "category_views")
     )
     return viewed.join(materialized(totals), "category_id").select(
@@ -66,7 +66,7 @@ def article_share_of_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_previous_article_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many views each article beat or missed its author's previous one."""
     articles = (
-        read_export(spark, data_dir, "news")
+        read_table(spark, data_dir, "news")
         .where(F.isnotnull("author_id"))
         .select("news_id", "author_id", "publish_date", "views_count")
     )

@@ -5,27 +5,30 @@ and comment tables are scanned but never shuffled, and neither multiplies the ot
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months, at
+from presslake.operators.top import top_qualifying
 from presslake.reports.authors import named_authors
 from presslake.reports.measures import news_since
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
+from presslake.sources.tables import read_table
 
 _HEADLINE = ("news_id", "title", "publish_date")
+_COUNTS = ("views_count", "likes_count", "shares_count")
 _NAMES = ("category_name", "source_name", "author_name")
 
 
 def most_viewed_articles(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most viewed active articles of all time, with their category if they have one."""
-    active = read_export(spark, data_dir, "news").where("is_active")
-    leaders = _leading(active, "views_count", limit)
-    return leaders.join(read_export(spark, data_dir, "categories"), "category_id", "left").select(
+    active = read_table(spark, data_dir, "news").where("is_active")
+    leaders = active.orderBy(_most_viewed()).limit(limit)
+    return leaders.join(read_table(spark, data_dir, "categories"), "category_id", "left").select(
         *_HEADLINE, "views_count", "likes_count", "category_name"
     )
 
@@ -35,10 +38,9 @@ def top_articles_of_week(
 ) -> DataFrame:
     """The most viewed categorized articles of the last seven days."""
     news = news_since(spark, data_dir, as_of - timedelta(days=7))
-    categorized = news.join(read_export(spark, data_dir, "categories"), "category_id")
-    return _leading(categorized, "views_count", limit).select(
-        *_HEADLINE, "views_count", "category_name"
-    )
+    categorized = news.join(read_table(spark, data_dir, "categories"), "category_id")
+    leaders = categorized.orderBy(_most_viewed()).limit(limit)
+    return leaders.select(*_HEADLINE, "views_count", "category_name")
 
 
 def top_articles_of_month(
@@ -51,7 +53,8 @@ def top_articles_of_month(
     """The last month's most viewed articles with category, source and likes per 100 views."""
     news = news_since(spark, data_dir, add_months(as_of, -1))
     popular = _filed(spark, data_dir, news.where(F.col("views_count") > views_above))
-    return _leading(popular, "views_count", limit).select(
+    leaders = popular.orderBy(_most_viewed()).limit(limit)
+    return leaders.select(
         "news_id",
         "title",
         "category_name",
@@ -68,41 +71,39 @@ def latest_bylines(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = 10
 ) -> DataFrame:
     """Who wrote the newest articles of the last month, and in which category."""
-    signed = (
+    categorized = (
         news_since(spark, data_dir, add_months(as_of, -1))
-        .join(read_export(spark, data_dir, "categories"), "category_id")
-        .join(named_authors(spark, data_dir), "author_id")
-    )
-    return _leading(signed, "publish_date", limit).select(
-        *_HEADLINE, "author_name", "category_name"
+        .join(read_table(spark, data_dir, "categories"), "category_id")
+        .select(*_HEADLINE, "category_name", "author_id")
     )
+    newest = top_qualifying(categorized, _newest(), limit, partial(_signed, spark, data_dir))
+    return newest.select(*_HEADLINE, "author_name", "category_name")
 
 
 def latest_articles_feed(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The front page: the newest active articles with category, source, author and tags."""
-    active = _filed(spark, data_dir, read_export(spark, data_dir, "news").where("is_active"))
-    newest = materialized(
-        _leading(active, "publish_date", limit).select(
-            *_HEADLINE, "category_name", "source_name", "author_id"
-        )
-    )
+    active = _filed(spark, data_dir, read_table(spark, data_dir, "news").where("is_active"))
+    newest = materialized(active.orderBy(_newest()).limit(limit))
     authors = _belonging_to(named_authors(spark, data_dir), newest, "author_id")
     return (
         _with_tag_list(spark, data_dir, newest)
-        .join(F.broadcast(authors), "author_id", "left")
+        .join(authors, "author_id", "left")
         .select(*_HEADLINE, *_NAMES, "tag_list")
     )
 
 
 def latest_tagged_articles(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The newest categorized articles that carry a tag, with their tags."""
-    tagged = (
-        read_export(spark, data_dir, "news")
-        .join(read_export(spark, data_dir, "categories"), "category_id")
-        .join(_tag_links(spark, data_dir).select("news_id").distinct(), "news_id")
+    categorized = (
+        read_table(spark, data_dir, "news")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
+        .select(*_HEADLINE, "category_name")
     )
-    newest = _leading(tagged, "publish_date", limit).select(*_HEADLINE, "category_name")
-    return _with_tag_list(spark, data_dir, materialized(newest))
+
+    def tagged(articles: DataFrame) -> DataFrame:
+        return articles.join(_tag_lists(spark, data_dir, articles), "news_id")
+
+    return top_qualifying(categorized, _newest(), limit, tagged)
 
 
 def top_recent_article_cards(
@@ -110,9 +111,8 @@ def top_recent_article_cards(
 ) -> DataFrame:
     """Cards with category, source, author and tags for the most viewed recent articles."""
     news = _filed(spark, data_dir, news_since(spark, data_dir, as_of - timedelta(days=days)))
-    signed = news.join(named_authors(spark, data_dir), "author_id")
-    leaders = _leading(signed, "views_count", limit).select(*_HEADLINE, "views_count", *_NAMES)
-    return _with_tag_list(spark, data_dir, materialized(leaders))
+    leaders = top_qualifying(news, _most_viewed(), limit, partial(_signed, spark, data_dir))
+    return _with_tag_list(spark, data_dir, leaders.select(*_HEADLINE, "views_count", *_NAMES))
 
 
 def top_commented_article_cards(
@@ -124,62 +124,79 @@ def top_commented_article_cards(
 ) -> DataFrame:
     """Full cards, comment figures included, for the most viewed articles that have comments."""
     news = news_since(spark, data_dir, since).where(F.col("publish_date") <= at(as_of))
-    discussions = (
-        read_export(spark, data_dir, "news_comments")
-        .groupBy("news_id")
-        .agg(
-            F.count("*").alias("comments_count"),
-            F.avg(F.length("body")).alias("avg_comment_length"),
+
+    def signed_and_commented(articles: DataFrame) -> DataFrame:
+        discussions = (
+            _belonging_to(read_table(spark, data_dir, "news_comments"), articles, "news_id")
+            .groupBy("news_id")
+            .agg(
+                F.count("*").alias("comments_count"),
+                F.avg(F.length("body")).alias("avg_comment_length"),
+            )
         )
+        return _signed(spark, data_dir, articles).join(discussions, "news_id")
+
+    filed = _filed(spark, data_dir, news)
+    leaders = top_qualifying(filed, _most_viewed(), limit, signed_and_commented)
+    return _with_tag_list(spark, data_dir, leaders).select(
+        *_HEADLINE,
+        "views_count",
+        "likes_count",
+        *_NAMES,
+        "tag_list",
+        "comments_count",
+        "avg_comment_length",
     )
-    commented = (
-        _filed(spark, data_dir, news)
-        .join(discussions, "news_id")
-        .join(named_authors(spark, data_dir), "author_id")
-    )
-    card = (*_HEADLINE, "views_count", "likes_count", *_NAMES)
-    figures = ("comments_count", "avg_comment_length")
-    leaders = materialized(_leading(commented, "views_count", limit).select(*card, *figures))
-    return _with_tag_list(spark, data_dir, leaders).select(*card, "tag_list", *figures)
 
 
 def latest_approved_comments(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The newest approved comments on known articles, with those articles' titles."""
-    news = read_export(spark, data_dir, "news").select("news_id", "title")
-    comments = read_export(spark, data_dir, "news_comments").where("is_approved")
-    return (
-        comments.join(news, "news_id")
-        .orderBy(F.desc("created_at"), "comment_id")
-        .limit(limit)
-        .select("comment_id", "news_id", "title", "user_name", "body", "created_at")
+    titles = read_table(spark, data_dir, "news").select("news_id", "title")
+    approved = (
+        read_table(spark, data_dir, "news_comments")
+        .where("is_approved")
+        .select("comment_id", "news_id", "user_name", "body", "created_at")
     )
+    order = [F.desc("created_at"), "comment_id"]
+    newest = top_qualifying(approved, order, limit, lambda rows: rows.join(titles, "news_id"))
+    return newest.select("comment_id", "news_id", "title", "user_name", "body", "created_at")
+
 
+def _newest() -> list[Column]:
+    return [F.desc("publish_date"), F.asc("news_id")]
 
-def _leading(articles: DataFrame, figure: str, limit: int) -> DataFrame:
-    return articles.orderBy(F.desc(figure), "news_id").limit(limit)
+
+def _most_viewed() -> list[Column]:
+    return [F.desc("views_count"), F.asc("news_id")]
 
 
 def _filed(spark: SparkSession, data_dir: str, news: DataFrame) -> DataFrame:
-    """The articles with a known category and source, and the names of both."""
-    categories = read_export(spark, data_dir, "categories").select("category_id", "category_name")
-    sources = read_export(spark, data_dir, "sources").select("source_id", "source_name")
-    return news.join(categories, "category_id").join(sources, "source_id")
+    """The articles with a known category and source: their counts and the names of both."""
+    categories = read_table(spark, data_dir, "categories")
+    sources = read_table(spark, data_dir, "sources")
+    return (
+        news.join(categories, "category_id")
+        .join(sources, "source_id")
+        .select(*_HEADLINE, *_COUNTS, "category_name", "source_name", "author_id")
+    )
 
 
-def _belonging_to(rows: DataFrame, leaders: DataFrame, key: str) -> DataFrame:
-    """The rows that concern a list's articles, which its limit keeps few enough to broadcast."""
-    return rows.join(F.broadcast(leaders.select(key)), key, "left_semi")
+def _signed(spark: SparkSession, data_dir: str, articles: DataFrame) -> DataFrame:
+    return articles.join(named_authors(spark, data_dir), "author_id")
 
 
-def _tag_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = read_export(spark, data_dir, "news_tags")
-    return links.join(read_export(spark, data_dir, "tags"), "tag_id")
+def _belonging_to(rows: DataFrame, articles: DataFrame, key: str) -> DataFrame:
+    return rows.join(articles.select(key), key, "left_semi")
 
 
-def _with_tag_list(spark: SparkSession, data_dir: str, leaders: DataFrame) -> DataFrame:
-    tag_lists = (
-        _belonging_to(_tag_links(spark, data_dir), leaders, "news_id")
+def _tag_lists(spark: SparkSession, data_dir: str, articles: DataFrame) -> DataFrame:
+    return (
+        _belonging_to(read_table(spark, data_dir, "news_tags"), articles, "news_id")
+        .join(read_table(spark, data_dir, "tags"), "tag_id")
         .groupBy("news_id")
         .agg(F.array_join(F.sort_array(F.collect_set("tag_name")), ", ").alias("tag_list"))
     )
-    return leaders.join(F.broadcast(tag_lists), "news_id", "left")
+
+
+def _with_tag_list(spark: SparkSession, data_dir: str, leaders: DataFrame) -> DataFrame:
+    return leaders.join(_tag_lists(spark, data_dir, leaders), "news_id", "left")

@@ -10,9 +10,9 @@ from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months
 from presslake.reports.measures import article_totals, engagement_rate, news_since
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 METRIC_LIST = "management_metrics"
 DASHBOARD_JSON = "management_dashboard"
@@ -29,8 +29,8 @@ def management_summary_report(
     summary = materialized(
         summarize(
             news_since(spark, data_dir, add_months(as_of, -1)),
-            read_export(spark, data_dir, "categories"),
-            read_export(spark, data_dir, "sources"),
+            read_table(spark, data_dir, "categories"),
+            read_table(spark, data_dir, "sources"),
         )
     )
     as_text = summary.select(*[F.col(name).cast("string") for name in summary.columns])

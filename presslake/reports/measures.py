@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import ColumnOrName
 from presslake.functions.ratios import half_away
 from presslake.functions.times import at
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 # Spark computes only those that a report goes on to use.
 _TOTALS = (
@@ -27,7 +27,7 @@ _TOTALS = (
 
 def news_since(spark: SparkSession, data_dir: str, start: datetime) -> DataFrame:
     """The articles published from ``start`` on, scheduled ones included."""
-    return read_export(spark, data_dir, "news").where(F.col("publish_date") >= at(start))
+    return read_table(spark, data_dir, "news").where(F.col("publish_date") >= at(start))
 
 
 def article_totals(news: DataFrame, *keys: ColumnOrName, **more: Column) -> DataFrame:
@@ -41,6 +41,26 @@ def totals_per(news: DataFrame, dimension: DataFrame, key: str, **more: Column)
     return article_totals(news, key, **more).join(dimension, key)
 
 
+def totals_with_share(
+    news: DataFrame, dimension: DataFrame, key: str, figure: str, places: int
+) -> DataFrame:
+    """``totals_per`` and ``share``: a figure in percent of its total over all articles.
+
+    The articles of null and unknown ids count towards that total as one extra row, so the window
+    sees no more rows than the dimension has, plus one.
+    """
+    totals = article_totals(news, key)
+    known = dimension.select(key, F.col(key).alias("known_id"))
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in (key, "max_views")]
+    return (
+        totals.join(known, key, "left")
+        .groupBy(F.col("known_id").alias(key))
+        .agg(*sums)
+        .withColumn("share", half_away.percent(figure, grand_total(figure), places))
+        .join(dimension, key)
+    )
+
+
 def mean_views(places: int | None = None) -> Column:
     """The mean of the known view counts, from ``article_totals``."""
     if places is None:

@@ -5,24 +5,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months
 from presslake.reports.measures import (
-    article_totals,
     engagement_rate,
-    grand_total,
     mean_views,
     news_since,
     totals_per,
+    totals_with_share,
 )
 from presslake.site import AS_OF
-from presslake.sources.exports import read_export
+from presslake.sources.tables import read_table
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles, views and likes per source over all time."""
-    news = read_export(spark, data_dir, "news")
-    return totals_per(news, read_export(spark, data_dir, "sources"), "source_id").select(
+    news = read_table(spark, data_dir, "news")
+    return totals_per(news, read_table(spark, data_dir, "sources"), "source_id").select(
         "source_id",
         "source_name",
         "articles_count",
@@ -35,9 +33,9 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_efficiency(spark: SparkSession, data_dir: str, min_articles: int = 11) -> DataFrame:
     """All-time mean views and engagement of the sources that have enough articles."""
-    news = read_export(spark, data_dir, "news")
+    news = read_table(spark, data_dir, "news")
     return (
-        totals_per(news, read_export(spark, data_dir, "sources"), "source_id")
+        totals_per(news, read_table(spark, data_dir, "sources"), "source_id")
         .where(F.col("articles_count") >= min_articles)
         .select(
             "source_id",
@@ -61,7 +59,7 @@ def source_engagement_ranking(
     """The sources whose articles of the last year earned the most likes per view."""
     news = news_since(spark, data_dir, add_months(as_of, -12))
     return (
-        totals_per(news, read_export(spark, data_dir, "sources"), "source_id")
+        totals_per(news, read_table(spark, data_dir, "sources"), "source_id")
         .where(F.col("articles_count") >= min_articles)
         .select(
             "source_id",
@@ -82,17 +80,14 @@ def source_weekly_market_share(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Each source's last seven days, with its share of all articles, sourced or not."""
-    return (
-        article_totals(news_since(spark, data_dir, as_of - timedelta(days=7)), "source_id")
-        .withColumn("all_articles", grand_total("articles_count"))
-        .join(read_export(spark, data_dir, "sources"), "source_id")
-        .select(
-            "source_id",
-            "source_name",
-            F.col("articles_count").alias("weekly_articles"),
-            F.col("total_views").alias("weekly_views"),
-            mean_views(1).alias("avg_views_per_article"),
-            engagement_rate(3),
-            half_away.percent("articles_count", "all_articles", 2).alias("market_share_percent"),
-        )
+    news = news_since(spark, data_dir, as_of - timedelta(days=7))
+    sources = read_table(spark, data_dir, "sources")
+    return totals_with_share(news, sources, "source_id", "articles_count", places=2).select(
+        "source_id",
+        "source_name",
+        F.col("articles_count").alias("weekly_articles"),
+        F.col("total_views").alias("weekly_views"),
+        mean_views(1).alias("avg_views_per_article"),
+        engagement_rate(3),
+        F.col("share").alias("market_share_percent"),
     )

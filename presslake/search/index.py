@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from presslake.functions.text import split_words, with_word_counts
 from presslake.search.scoring import SITE_WEIGHTS, field_texts
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 TEXT_INDEX = "text_index"
 
@@ -27,7 +27,7 @@ def text_index_build(
     bucket per 100 GB of text; the bucket of a very common word is written by many tasks.
     """
     store = Store(spark, out_dir)
-    entries = postings(read_export(spark, data_dir, "article_docs"), SITE_WEIGHTS)
+    entries = postings(read_table(spark, data_dir, "article_docs"), SITE_WEIGHTS)
     index = store.table(TEXT_INDEX, partition_by=_BUCKET, sort_by=["term", "doc_id"])
     bucketed = entries.withColumn(_BUCKET, F.crc32("term") % buckets)
     store.commit(index.replace(bucketed), marks={_BUCKET_COUNT_MARK: buckets})

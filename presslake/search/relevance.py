@@ -10,8 +10,8 @@ from presslake.functions.text import split_words, words
 from presslake.operators.joins import attach
 from presslake.operators.ordered import numbered
 from presslake.search.scoring import EDITORIAL_WEIGHTS, field_texts
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
+from presslake.sources.tables import read_table
 
 # How soon repetitions of a term stop adding to the score, in weighted occurrences, and how
 # strongly an occurrence is discounted in a field that is longer than usual.
@@ -27,7 +27,7 @@ def search_stemmed_relevance(
     Stop words are ignored. A rare word counts more than a common one, and an occurrence counts
     more in a short field than in a long one.
     """
-    documents = read_export(spark, data_dir, "article_docs")
+    documents = read_table(spark, data_dir, "article_docs")
     scores = relevance(documents, set(split_words(text)) - STOP_WORDS)
     return (
         numbered(scores, [], [F.desc("score"), "doc_id"], "place")

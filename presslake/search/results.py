@@ -11,8 +11,8 @@ from presslake.functions.ratios import half_even
 from presslake.operators.joins import attach, stacked
 from presslake.operators.top import top, top_per_group
 from presslake.search.scoring import EDITORIAL_WEIGHTS, SITE_WEIGHTS, Search, hits
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
+from presslake.sources.tables import read_table
 
 SNIPPET_LENGTH = 200
 
@@ -116,7 +116,7 @@ def search_results_page(
 def _editorial_hits(
     spark: SparkSession, data_dir: str, text: str, tags: Sequence[str] = ()
 ) -> DataFrame:
-    documents = read_export(spark, data_dir, "article_docs")
+    documents = read_table(spark, data_dir, "article_docs")
     if tags:
         documents = documents.where(F.arrays_overlap("metadata.tags", F.lit(list(tags))))
     return hits(documents, Search.from_text(text), EDITORIAL_WEIGHTS)

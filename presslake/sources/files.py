@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing name, but a local disk does not.
+_RENAMING = Lock()
+
 
 class Location:
     """A file or folder, reached through Hadoop so that any URI scheme works."""
@@ -52,10 +56,15 @@ class Location:
         finally:
             stream.close()
 
-    def publish_as(self, target: Location) -> None:
-        """Give a finished draft its final name in one step, unless that name is taken."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target.uri)
+    def publish_as(self, target: Location) -> bool:
+        """Give a finished draft its final name in one step. False if that name is taken."""
+        with _RENAMING:
+            if target.exists():
+                return False
+            renamed = self._files.rename(self._path, target._path)
+        if not renamed and not target.exists():
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
+        return renamed
 
 
 class TemporaryFolder(Location):

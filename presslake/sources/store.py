@@ -9,7 +9,8 @@ publishes one small JSON file that lists the parts of all tables::
 
 Readers see the whole of a commit or nothing of it. A commit also carries *marks*, such as the
 number of the last micro-batch, by which a rerun knows what is already done. Nothing is ever
-overwritten or removed. A store takes one writer at a time; a second one fails to commit.
+overwritten or removed. Jobs may write different tables of a store at the same time; of two that
+change the same table, the second fails to commit.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from presslake.sources.scratch import new_scratch_folder
 # changed n times is read from about log(n) folders.
 PARTS_PER_MERGE = 16
 
+_NO_COMMIT = {"version": 0, "tables": {}, "marks": {}}
 _PART = "store_part"
 _DELETED = "store_deleted"
 _FORMAT_OPTIONS = {
@@ -48,6 +50,10 @@ _FORMAT_OPTIONS = {
 }
 
 
+class ConflictingCommit(RuntimeError):
+    """A table or mark was changed by someone else while a commit was being prepared."""
+
+
 @dataclass(frozen=True)
 class Change:
     """A pending change: ``write`` stores its rows and returns what the commit says of the table."""
@@ -68,10 +74,7 @@ class Store:
     def refresh(self) -> None:
         """Catch up with the newest commit."""
         newest = self._commits.last_match("*.json")
-        state = json.loads(newest.read_text()) if newest else {}
-        self.version: int = state.get("version", 0)
-        self.entries: dict[str, dict] = state.get("tables", {})
-        self.marks: dict[str, Any] = state.get("marks", {})
+        self._adopt(json.loads(newest.read_text()) if newest else _NO_COMMIT)
 
     def table(self, name: str, **layout: Any) -> Table:
         """A table, stored or not. See ``Table`` for the layout; a stored one remembers its own."""
@@ -84,13 +87,43 @@ class Store:
                 change.table: pool.submit(inheritable_thread_target(self.spark)(change.write))
                 for change in changes
             }
-        entries = self.entries | {name: write.result() for name, write in writes.items()}
-        marks = {**self.marks, **(marks or {})}
-        version = self.version + 1
-        draft = self._commits / f"{uuid4().hex}.draft"
-        draft.write_text(json.dumps({"version": version, "tables": entries, "marks": marks}))
-        draft.publish_as(self._commits / f"{version:012d}.json")
-        self.version, self.entries, self.marks = version, entries, marks
+        self._publish({name: write.result() for name, write in writes.items()}, marks or {})
+
+    def unused_folders(self) -> list[str]:
+        """The parts that the newest commit does not list, for a retention job to remove.
+
+        They are replaced versions and the remains of failed runs, or of runs still going on.
+        """
+        used = {
+            f"{name}/{part['folder'].partition('/')[0]}"
+            for name, entry in self.entries.items()
+            for part in entry["parts"]
+        }
+        found = (f"{name}/{part}" for name in self.entries for part in (self.folder / name).names())
+        return [f"{self.folder.uri}/{part}" for part in found if part not in used]
+
+    def _publish(self, entries: Mapping[str, dict], marks: Mapping[str, Any]) -> None:
+        def superseded() -> list:
+            return [*map(self.entries.get, entries), *map(self.marks.get, marks)]
+
+        expected = superseded()
+        while superseded() == expected:
+            state = {
+                "version": self.version + 1,
+                "tables": {**self.entries, **entries},
+                "marks": {**self.marks, **marks},
+            }
+            draft = self._commits / f"{uuid4().hex}.draft"
+            draft.write_text(json.dumps(state))
+            if draft.publish_as(self._commits / f"{state['version']:012d}.json"):
+                return self._adopt(state)
+            self.refresh()
+        raise ConflictingCommit(f"another writer changed one of {[*entries, *marks]} meanwhile")
+
+    def _adopt(self, state: dict) -> None:
+        self.version: int = state["version"]
+        self.entries: dict[str, dict] = state["tables"]
+        self.marks: dict[str, Any] = state["marks"]
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,10 @@ from presslake.functions.times import now
 from presslake.marts.authors import AUTHOR_KEY, author_scores
 from presslake.operators.joins import lookup, upserted, within, without
 from presslake.operators.top import first_per_group
-from presslake.sources.exports import read_export, stream_export
+from presslake.sources.exports import stream_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
+from presslake.sources.tables import read_table
 from presslake.streaming import runner
 
 AUTHOR_SCORE_MART = "author_score_mart"
@@ -35,7 +36,7 @@ def author_mart_change_stream(
     versions = store.table(DOCUMENT_VERSIONS, key=["doc_id"])
     mart = store.table(AUTHOR_SCORE_MART, key=AUTHOR_KEY)
     if not mart.exists:
-        exported = read_export(spark, data_dir, "article_docs")
+        exported = read_table(spark, data_dir, "article_docs")
         first = _versions(exported, F.lit(None).cast("bigint")).where("is_scored")
         store.commit(versions.replace(first), mart.replace(_mart_rows(first)))
 

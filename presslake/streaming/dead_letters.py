@@ -117,13 +117,12 @@ def dead_letter_log_stream(
     def load(batch: DataFrame, _: int) -> list[Change]:
         return [log.upsert(first_per_group(batch, _LETTER_KEY, ["failed_at"]))]
 
-    wrapping = runner.start(failed, store, "dead_letter_envelopes", wrap, every)
-    try:
-        if not every:
-            wrapping.awaitTermination()
-        runner.run(entries, store, DEAD_LETTER_LOG, load, every)
-    finally:
-        wrapping.stop()
+    wrapping = runner.start(failed, Store(spark, store.folder.uri), "dead_letters", wrap, every)
+    if every:
+        runner.run_together(wrapping, runner.start(entries, store, DEAD_LETTER_LOG, load, every))
+    else:
+        wrapping.awaitTermination()
+        runner.run(entries, store, DEAD_LETTER_LOG, load)
     return log.read()
 
 

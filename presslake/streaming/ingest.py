@@ -59,11 +59,10 @@ def event_schema_ingest_stream(
     def handle(batch: DataFrame, number: int) -> list[Change]:
         batch = materialized(batch)
         valid = batch.where(F.isnull("reason")).select(*schema.names)
-        firsts = first_per_group(valid, ["event_id"], ARRIVAL_ORDER)
-        fresh = materialized(unseen(firsts, landed.read(), "event_id"))
+        fresh = unseen(valid, landed.read(), "event_id")
         invalid = batch.where(F.isnotnull("reason")).select(*ARRIVAL_ORDER, "raw_text", "reason")
         return [
-            landed.append(fresh),
+            landed.append(first_per_group(fresh, ["event_id"], ARRIVAL_ORDER)),
             store.table(INVALID_MESSAGES).append(invalid),
             store.table(INGEST_COUNTS).append(_counts(batch, fresh, number)),
         ]
@@ -102,10 +101,10 @@ def checked_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _counts(batch: DataFrame, landed: DataFrame, number: int) -> DataFrame:
+def _counts(batch: DataFrame, fresh: DataFrame, number: int) -> DataFrame:
     return (
         batch.agg(F.count("*").alias("messages"), F.count("reason").alias("invalid"))
-        .withColumn("landed", landed.agg(F.count("*")).scalar())
+        .withColumn("landed", fresh.agg(F.count_distinct("event_id")).scalar())
         .withColumn("resent", F.col("messages") - F.col("invalid") - F.col("landed"))
         .withColumn("batch_no", F.lit(number).cast("bigint"))
     )

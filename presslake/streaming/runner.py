@@ -68,6 +68,16 @@ def run(
     start(stream, store, name, handle, every, output_mode).awaitTermination()
 
 
+def run_together(*queries: StreamingQuery) -> None:
+    """Wait until one of some endless queries is stopped or fails, and stop the others with it."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def with_retries(write: Callable[[], None]) -> None:
     """Try a write that is safe to repeat, doubling the pause after each failure."""
     for attempt in range(1, WRITE_ATTEMPTS):

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from presslake.documents import requests
 from presslake.functions.hashing import title_hash
 from presslake.operators.joins import attach, lookup, stacked, unseen
-from presslake.sources.exports import read_export, stream_export
+from presslake.sources.exports import stream_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
+from presslake.sources.tables import read_table
 from presslake.streaming import runner
 
 KNOWN_TITLES = "known_titles"
@@ -31,24 +32,30 @@ def title_dedup_stream(
     known = store.table(KNOWN_TITLES)
     outcomes = store.table(TITLE_OUTCOMES, initial=_OUTCOME_SCHEMA)
     if not known.exists:
-        hashes = read_export(spark, data_dir, "article_docs").select(
+        hashes = read_table(spark, data_dir, "article_docs").select(
             title_hash("title").alias("title_hash"), F.lit("stored_before").alias("known_as")
         )
         known.rebuild(hashes.dropna().distinct())
 
     def handle(batch: DataFrame, _: int) -> list[Change]:
-        pending = unseen(materialized(batch), outcomes.read(), "write_id")
+        batch = materialized(batch)
+        pending = unseen(batch.drop("request"), outcomes.read(), "write_id")
         decided = materialized(_with_outcome(pending, known.read()))
         is_admitted = F.col("outcome") == "admitted"
-        admitted = decided.where(is_admitted)
-        documents = requests.parsed(admitted).select("write_id", *requests.requested_document())
+        new_titles = decided.where(is_admitted).select("title_hash")
+        texts = batch.select("write_id", "request").dropDuplicates(["write_id"])
+        documents = requests.parsed(decided.where(is_admitted).join(texts, "write_id")).select(
+            "write_id", *requests.requested_document()
+        )
         return [
-            outcomes.append(decided.drop("request")),
-            known.append(admitted.select("title_hash", F.lit("seen_before").alias("known_as"))),
+            outcomes.append(decided),
+            known.append(new_titles.withColumn("known_as", F.lit("seen_before"))),
             store.table(ADMITTED_ARTICLES).append(
                 documents.withColumn("title_hash", title_hash("title"))
             ),
-            store.table(REFUSED_ARTICLES).append(decided.where(~is_admitted)),
+            store.table(REFUSED_ARTICLES).append(
+                decided.where(~is_admitted).join(texts, "write_id")
+            ),
         ]
 
     inserts = stream_export(spark, data_dir, "doc_writes").where(F.col("op") == "insert")

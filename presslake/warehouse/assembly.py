@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 ASSEMBLED_DOCUMENTS = "assembled_documents"
 
@@ -18,23 +18,23 @@ def article_document_assembly(
     Tags and comments are each reduced to one row per article before they are joined, so they
     never multiply each other, and both joins share one shuffle of the articles.
     """
-    outlets = read_export(spark, data_dir, "sources").select(
+    outlets = read_table(spark, data_dir, "sources").select(
         "source_id",
         F.struct(
             F.col("source_name").alias("name"), F.col("website_url").alias("website"), "country"
         ).alias("outlet"),
     )
-    bylines = read_export(spark, data_dir, "authors").select(
+    bylines = read_table(spark, data_dir, "authors").select(
         "author_id", F.struct("first_name", "last_name", "email").alias("author")
     )
     tags = (
-        read_export(spark, data_dir, "news_tags")
-        .join(read_export(spark, data_dir, "tags"), "tag_id")
+        read_table(spark, data_dir, "news_tags")
+        .join(read_table(spark, data_dir, "tags"), "tag_id")
         .groupBy("news_id")
         .agg(F.sort_array(F.collect_set("tag_name")).alias("tags"))
     )
     comments = (
-        read_export(spark, data_dir, "news_comments")
+        read_table(spark, data_dir, "news_comments")
         .groupBy("news_id")
         .agg(F.sort_array(F.collect_list("comment_id")).alias("comment_ids"))
     )
@@ -46,11 +46,11 @@ def article_document_assembly(
     }
     metrics = [or_else(count, 0).cast("bigint").alias(name) for name, count in counts.items()]
     documents = (
-        read_export(spark, data_dir, "news")
+        read_table(spark, data_dir, "news")
         .join(bylines, "author_id", "left")
         .join(tags, "news_id", "left")
         .join(comments, "news_id", "left")
-        .join(read_export(spark, data_dir, "categories"), "category_id", "left")
+        .join(read_table(spark, data_dir, "categories"), "category_id", "left")
         .join(outlets, "source_id", "left")
         .select(
             F.col("news_id").alias("doc_id"),

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import total
 from presslake.operators.joins import stacked
 from presslake.site import STEP_STATUSES
-from presslake.sources.exports import read_export
 from presslake.sources.schemas import EXPORTS
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 VIOLATIONS = "constraint_violations"
 VERDICTS = "constraint_verdicts"
@@ -53,7 +53,7 @@ def _violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def values(column: str) -> DataFrame:
         table, name = column.split(".")
-        return read_export(spark, data_dir, table).select(F.col(name).alias("value"))
+        return read_table(spark, data_dir, table).select(F.col(name).alias("value"))
 
     def counted(column: str) -> DataFrame:
         return values(column).where("value IS NOT NULL").groupBy("value").count()
@@ -98,13 +98,13 @@ def profile(news: DataFrame) -> DataFrame:
 
 def news_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, time span and variety of the article table, as a basis for choosing its layout."""
-    return profile(read_export(spark, data_dir, "news"))
+    return profile(read_table(spark, data_dir, "news"))
 
 
 def export_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in every export, to spot one that is empty or cut short."""
     return stacked(
-        read_export(spark, data_dir, name).agg(
+        read_table(spark, data_dir, name).agg(
             F.lit(name).alias("table_name"), F.count("*").alias("row_count")
         )
         for name in EXPORTS

@@ -10,8 +10,8 @@ from presslake.functions.times import at, iso_text
 from presslake.operators.joins import stacked
 from presslake.operators.top import top
 from presslake.site import AS_OF, CACHE_KEY_PREFIX, CACHE_LIFETIME
-from presslake.sources.exports import read_export
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 ENTRIES = "cache_entries"
 LEADERBOARD = "top_articles"
@@ -72,7 +72,7 @@ def live_entries(store: Store, moment: datetime) -> DataFrame:
 
 
 def _take_snapshot(store: Store, data_dir: str, as_of: datetime) -> None:
-    news = read_export(store.spark, data_dir, "news")
+    news = read_table(store.spark, data_dir, "news")
     scores = news.withColumn("views", or_else("views_count", 0).cast("bigint"))
     key = F.concat(F.lit(CACHE_KEY_PREFIX), "news_id")
     article = F.struct(
@@ -82,7 +82,7 @@ def _take_snapshot(store: Store, data_dir: str, as_of: datetime) -> None:
         F.substring_index(iso_text("publish_date"), ".", 1).alias("published_at"),
         "views",
     )
-    categories = read_export(store.spark, data_dir, "categories")
+    categories = read_table(store.spark, data_dir, "categories")
     articles = scores.join(categories, "category_id", "left").select(
         key.alias("key"),
         F.to_json(article, {"ignoreNullFields": "false"}).alias("value"),

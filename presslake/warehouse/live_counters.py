@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import incremented
 from presslake.operators.joins import lookup, stacked, unseen, within
 from presslake.operators.top import first_per_group
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 from presslake.streaming import events
 from presslake.streaming.events import ARRIVAL_ORDER, event_field, readable_events
 
@@ -31,17 +31,17 @@ def live_counter_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     articles, so merging a log again, or one that overlaps it, adds only what is new.
     """
     store = Store(spark, out_dir)
-    news = read_export(spark, data_dir, "news")
+    news = read_table(spark, data_dir, "news")
     widened = news.withColumns({name: F.col(name).cast("bigint") for name in _COUNTERS})
     articles = store.table(LIVE_ARTICLES, initial=widened, key=["news_id"])
     merged = store.table(MERGED_EVENTS, initial="event_id string")
 
-    log = materialized(_distinct_events(read_export(spark, data_dir, "topic_messages")))
+    log = materialized(_distinct_events(read_table(spark, data_dir, "topic_messages")))
     fresh = unseen(log, merged.read(), "event_id")
     effects = materialized(_effects(fresh))
     current = lookup(articles.read(), effects, "news_id")
     unknown = effects.join(current, "news_id", "left_anti")
-    published = F.isnotnull("published_title")
+    published = F.isnotnull("published_at")
     touched = stacked([current, _new_articles(unknown.where(published))])
     store.commit(
         articles.upsert(_applied(touched, effects)),
@@ -53,7 +53,14 @@ def live_counter_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _distinct_events(messages: DataFrame) -> DataFrame:
     event_type = event_field("eventType")
-    title = F.when(event_type == events.PUBLISHED, event_field("payload.title", "Unknown"))
+    article = F.struct(
+        event_field("payload.title", "Unknown").alias("title"),
+        event_field("payload.content", "").alias("body"),
+        event_field("payload.categoryId").alias("category_id"),
+        event_field("payload.sourceId").alias("source_id"),
+        event_field("payload.authorId").alias("author_id"),
+        event_field("payload.url").alias("url"),
+    )
     usable = (
         readable_events(messages)
         .select(
@@ -61,7 +68,7 @@ def _distinct_events(messages: DataFrame) -> DataFrame:
             event_field("eventId").alias("event_id"),
             event_type.alias("event_type"),
             event_field("payload.articleId").alias("news_id"),
-            title.alias("title"),
+            F.when(event_type == events.PUBLISHED, article).alias("article"),
         )
         .dropna(subset=["event_id", "news_id"])
         .where(F.col("event_type").isin(*events.EVENT_TYPES))
@@ -72,7 +79,7 @@ def _distinct_events(messages: DataFrame) -> DataFrame:
 def _effects(log: DataFrame) -> DataFrame:
     """What all its events together do to each article."""
     event_type = F.col("event_type")
-    publication = F.when(event_type == events.PUBLISHED, F.struct(*ARRIVAL_ORDER, "title"))
+    publication = F.when(event_type == events.PUBLISHED, F.struct(*ARRIVAL_ORDER, "article"))
     return log.groupBy("news_id").agg(
         *[
             F.sum(F.when(event_type == counted, 1)).alias(f"added_{name}")
@@ -81,7 +88,7 @@ def _effects(log: DataFrame) -> DataFrame:
         F.bool_or(event_type == events.DELETED).alias("deleted"),
         F.max(F.when(event_type != events.PUBLISHED, F.col("appended_at"))).alias("changed_at"),
         F.min(publication)["appended_at"].alias("published_at"),
-        F.min(publication)["title"].alias("published_title"),
+        F.min(publication)["article"].alias("article"),
     )
 
 
@@ -89,7 +96,7 @@ def _new_articles(effects: DataFrame) -> DataFrame:
     times = ("publish_date", "created_at", "inserted_at")
     return effects.select(
         "news_id",
-        F.col("published_title").alias("title"),
+        "article.*",
         *[F.lit(0).cast("bigint").alias(name) for name in _COUNTERS],
         F.lit(True).alias("is_active"),
         *[F.col("published_at").alias(name) for name in times],

@@ -9,9 +9,9 @@ from presslake.functions.columns import or_else
 from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months, at, month_label, month_start
 from presslake.reports.measures import grand_total
-from presslake.sources.exports import read_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 MONTHLY_ARTICLES = "news_by_month"
 PARTITION_USAGE = "news_partition_usage"
@@ -118,7 +118,7 @@ def monthly_partition_load(
     A summary of how well the partitions are used is stored next to the table.
     """
     store = Store(spark, out_dir)
-    articles, news = MonthlyArticles(store), read_export(spark, data_dir, "news")
+    articles, news = MonthlyArticles(store), read_table(spark, data_dir, "news")
     if month:
         articles.load_month(news, month)
     else:
@@ -137,7 +137,7 @@ def future_partition_split(
     """
     articles = MonthlyArticles(Store(spark, out_dir))
     if not articles.table.exists:
-        articles.load(read_export(spark, data_dir, "news"))
+        articles.load(read_table(spark, data_dir, "news"))
     kept = list(articles.table.partitions())
     articles.split_catch_all()
     partition = F.col(_PARTITION)

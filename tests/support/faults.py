@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -15,16 +16,14 @@ def stopped(when: str, publishing: str = "_commits/", after_others: int = 0) ->
 
     The first ``after_others`` such publications go through.
     """
-    publish, seen = Location.publish_as, []
+    publish, earlier = Location.publish_as, count()
 
-    def failing(draft: Location, target: Location) -> None:
-        if publishing in target.uri:
-            seen.append(target.uri)
-        strikes = publishing in target.uri and len(seen) > after_others
-        if not strikes or when == "after":
+    def failing(draft: Location, target: Location) -> bool:
+        if publishing not in target.uri or next(earlier) < after_others:
+            return publish(draft, target)
+        if when == "after":
             publish(draft, target)
-        if strikes:
-            raise OSError("made-up outage")
+        raise OSError("made-up outage")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Location, "publish_as", failing)

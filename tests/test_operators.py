@@ -13,7 +13,7 @@ from presslake.operators import ordered, overlap
 from presslake.operators.forest import connected_components, find_roots
 from presslake.operators.joins import attach, unseen, upserted
 from presslake.operators.paths import count_paths
-from presslake.operators.top import top_per_group
+from presslake.operators.top import top_per_group, top_qualifying
 from presslake.plans.measure import plan_text
 from tests.support.compare import assert_rows
 
@@ -172,3 +172,12 @@ def test_paths_in_a_graph_with_cycles_use_no_edge_twice(spark):
     found = count_paths(spark.createDataFrame(sorted(edges), columns), "start", "end", 2, 4)
     assert {length for *_, length in expected} == {2, 3, 4}
     assert_rows(found, [(*ends, paths) for ends, paths in expected.items()])
+
+
+@pytest.mark.parametrize("every", [1, 150, 5000])
+def test_top_qualifying_is_exact_however_few_rows_qualify(spark, every):
+    def qualify(rows):
+        return rows.where(F.col("id") % every == 0)
+
+    found = top_qualifying(spark.range(1, 1000), ["id"], 3, qualify)
+    assert_rows(found, [(n,) for n in range(every, 1000, every)][:3])

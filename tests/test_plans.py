@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from presslake import plans
+from presslake import documents, plans
 from presslake.plans import layouts, tuning
 from presslake.sources.store import Store
 from tests.support.compare import SQL_FILES, assert_matches_sql, assert_rows
@@ -55,3 +55,15 @@ def test_the_verdicts_are_counted(spark, awkward_dir, out_dir, stored):
     verdicts = Counter(row.verdict for row in rows)
     expected = (len(rows), verdicts["faster"], verdicts["slower"], True)
     assert_rows(stored(tuning.VERDICT_COUNTS), [expected])
+
+
+def test_the_tuned_documents_give_the_same_hits_from_fewer_rows(spark, data_dir):
+    rows = plans.document_layout_comparison(spark, data_dir).collect()
+    hits = documents.saved_document_filters(spark, data_dir).collect()
+    found = Counter({row.filter_name: row.documents_found for row in rows})
+    assert found == Counter(hit.filter_name for hit in hits)
+
+    categories = Counter(row["category"] for row in export_rows(data_dir, "article_docs"))
+    (by_category,) = [row for row in rows if row.filter_name == "active_technology"]
+    assert by_category.read_before == categories.total()
+    assert by_category.read_after == categories["technology"]

@@ -12,7 +12,9 @@ from presslake.sources import scratch, store, topics
 from presslake.sources.exports import SchemaMismatch, read_checked_export
 from presslake.sources.schemas import EXPORTS
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 from tests.support.compare import assert_rows
+from tests.support.exports import write_exports
 from tests.support.faults import stopped
 
 
@@ -69,12 +71,21 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, pairs):
     assert_rows(before, [(1, "old")])
 
 
-def test_the_second_of_two_writers_is_refused(spark, out_dir, stored, pairs):
-    first, second = Store(spark, out_dir), Store(spark, out_dir)
+def test_two_writers_conflict_only_over_the_same_table(spark, out_dir, stored, pairs):
+    first, second, third = (Store(spark, out_dir) for _ in range(3))
     first.table("t").rebuild(pairs((1, "first")))
-    with pytest.raises(FileExistsError):
-        second.table("t").rebuild(pairs((2, "second")))
-    assert_rows(stored("t"), [(1, "first")])
+    second.table("other").rebuild(pairs((2, "second")))
+    with pytest.raises(store.ConflictingCommit):
+        third.table("t").rebuild(pairs((3, "third")))
+    assert_rows(stored("t").union(stored("other")), [(1, "first"), (2, "second")])
+    (unused,) = Store(spark, out_dir).unused_folders()
+    assert_rows(spark.read.parquet(unused), [(3, "third")])
+
+
+def test_a_stored_table_supersedes_the_export_of_its_name(spark, tmp_path):
+    data_dir = write_exports(tmp_path, tags=[{"tag_id": 1}, {"tag_id": 2}])
+    Store(spark, data_dir).table("tags").rebuild(read_table(spark, data_dir, "tags").limit(1))
+    assert read_table(spark, data_dir, "tags").count() == 1
 
 
 def test_a_table_keeps_its_declared_schema(spark, pairs):
