@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from presslake.documents import requests
 from presslake.documents.collection import open_collection
 from presslake.functions.columns import names_where
-from presslake.operators.joins import attach, lookup, unseen, with_membership
+from presslake.operators.joins import attach, lookup, stacked, unseen
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
@@ -97,17 +97,20 @@ def insert_outcomes(writes: DataFrame, documents: DataFrame, claimed: DataFrame)
     )
     valid = facts.where(~F.col("invalid"))
     old_ids = documents.select("doc_id").unionByName(claimed.select("doc_id"))
-    first_claims = valid.groupBy("doc_id").agg(F.min("write_id").alias("first_claim"))
+    claims = (
+        stacked([valid, lookup(old_ids, valid, "doc_id").withColumn("is_old", F.lit(True))])
+        .groupBy("doc_id")
+        .agg(F.min("write_id").alias("first_claim"), F.bool_or("is_old").alias("is_old"))
+    )
     stored_holders = (
         lookup(documents, valid, "content_hash")
         .groupBy("content_hash")
         .agg(F.min("doc_id").alias("stored_holder"))
     )
-    known = with_membership(facts, lookup(old_ids, valid, "doc_id").distinct(), "doc_id", "old_id")
-    known = attach(attach(known, first_claims, ["doc_id"]), stored_holders, ["content_hash"])
+    known = attach(attach(facts, claims, ["doc_id"]), stored_holders, ["content_hash"])
     refusal = (
         F.when(F.col("invalid"), "invalid")
-        .when(F.col("old_id") | (F.col("write_id") > F.col("first_claim")), "id_taken")
+        .when(F.col("is_old") | (F.col("write_id") > F.col("first_claim")), "id_taken")
         .when(F.isnotnull("stored_holder"), "known_hash")
     )
     screened = materialized(known.withColumn("refusal", refusal))

@@ -30,17 +30,17 @@ def node_table(store: Store, label: str) -> Table:
 def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all nodes and edges into the stored graph by their keys, and list what it then holds.
 
-    Loading the same data again adds nothing. The load checks that node keys are unique and
+    Loading the same data again adds nothing. The load first checks that node keys are unique. It
     stores the number of nodes per label, of edges per type, and both totals.
     """
     store, graph = Store(spark, out_dir), NewsGraph(spark, data_dir)
     edges = store.table(EDGES, key=["edge_type", "from_key", "to_key"])
+    _require_unique_keys(graph.nodes())
     store.commit(
         *[_merge(node_table(store, label), nodes) for label, nodes in graph.nodes().items()],
         _merge(edges, graph.edges()),
     )
     stored = elements({label: node_table(store, label).read() for label in NODE_KEYS}, edges.read())
-    _require_unique_nodes(stored)
     store.table(CENSUS).rebuild(census(stored))
     return stored
 
@@ -53,16 +53,8 @@ def graph_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elements(nodes: Mapping[str, DataFrame], edges: DataFrame) -> DataFrame:
     """Nodes and edges in one list. A node has a caption and no ``to_key``."""
-    listed = [
-        rows.select(
-            F.lit(label).alias("element"),
-            F.col(NODE_KEYS[label]).cast("string").alias("from_key"),
-            F.col(_CAPTIONS[label]).alias("caption"),
-        )
-        for label, rows in nodes.items()
-    ]
     links = edges.select(F.col("edge_type").alias("element"), "from_key", "to_key")
-    return stacked([links, *listed])
+    return stacked([links, _listed(nodes)])
 
 
 def census(listed: DataFrame) -> DataFrame:
@@ -81,7 +73,18 @@ def _merge(table: Table, rows: DataFrame) -> Change:
     return table.upsert(rows.exceptAll(table.read()) if table.exists else rows)
 
 
-def _require_unique_nodes(listed: DataFrame) -> None:
-    keys = listed.where(F.col("element").isin(*NODE_KEYS)).groupBy("element", "from_key").count()
+def _listed(nodes: Mapping[str, DataFrame]) -> DataFrame:
+    return stacked(
+        rows.select(
+            F.lit(label).alias("element"),
+            F.col(NODE_KEYS[label]).cast("string").alias("from_key"),
+            F.col(_CAPTIONS[label]).alias("caption"),
+        )
+        for label, rows in nodes.items()
+    )
+
+
+def _require_unique_keys(nodes: Mapping[str, DataFrame]) -> None:
+    keys = _listed(nodes).groupBy("element", "from_key").count()
     if repeated := keys.where(F.col("count") > 1).first():
-        raise ValueError(f"{repeated.element} {repeated.from_key!r} is stored more than once")
+        raise ValueError(f"there is more than one {repeated.element} {repeated.from_key!r}")

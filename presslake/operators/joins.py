@@ -42,7 +42,7 @@ def lookup(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     While the batch's keys are few enough to broadcast, the table is scanned but not shuffled.
     """
-    return history.join(batch.select(key).distinct(), key, "left_semi")
+    return within(history, batch.select(key).dropna().distinct(), [key])
 
 
 def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:

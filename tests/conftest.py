@@ -11,6 +11,12 @@ from presslake.sources.store import Store
 from tests.support.awkward import awkward_exports
 from tests.support.exports import write_exports
 
+# Settings that treat small data like large: all shuffle partitions stay, nothing is broadcast.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,9 +50,8 @@ def setting(spark):
 
 @pytest.fixture
 def many_tasks(setting):
-    """Treat small data like large: keep all shuffle partitions and broadcast nothing unasked."""
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in MANY_TASKS.items():
+        setting(name, value)
 
 
 @pytest.fixture(scope="session")

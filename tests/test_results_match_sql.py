@@ -1,17 +1,45 @@
 """Every job with a SQL file of its name returns what that SQL returns, on each kind of data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from presslake.cli import jobs
 from presslake.plans.measure import plan_text
+from tests.conftest import MANY_TASKS
 from tests.support.compare import SQL_FILES, assert_matches_sql
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", sorted(SQL_FILES.keys() & jobs().keys()))
-def test_job_matches_its_sql(spark, data_dir, name):
+def check(name, spark, data_dir):
     result = jobs()[name](spark, data_dir)
     assert_matches_sql(result, SQL_FILES[name], data_dir)
     plan = plan_text(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected checks, running side by side because one small job leaves most cores idle."""
+    spread_out = spark.newSession()
+    for name, value in MANY_TASKS.items():
+        spread_out.conf.set(name, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (spread_out, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(check, case["name"], *inputs[case["data"]])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(SQL_FILES.keys() & jobs().keys()))
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(checks, name, data):
+    checks[name, data].result()
