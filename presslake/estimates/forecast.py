@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.times import add_months, at, month_start
-from presslake.reports.measures import news_since
+from presslake.reports.measures import categorized_since
 from presslake.site import AS_OF
 from presslake.sources.tables import read_table
 
@@ -26,9 +26,9 @@ def category_views_forecast(
     month = (F.year("publish_date") - start.year) * 12 + F.month("publish_date") - start.month
     twice_centred = 2 * month - (months - 1)
     sums = (
-        news_since(spark, data_dir, start)
+        categorized_since(spark, data_dir, start)
         .where(F.col("publish_date") < at(end))
-        .groupBy("category_id")
+        .groupBy("category_name")
         .agg(
             F.sum("views_count").alias("total_views"),
             F.sum(twice_centred.cast("bigint") * F.col("views_count")).alias("moment"),
@@ -37,7 +37,9 @@ def category_views_forecast(
     slope = F.col("moment") / (months * (months**2 - 1) // 6)
     return (
         read_table(spark, data_dir, "categories")
-        .join(sums, "category_id", "left")
+        .select("category_name")
+        .distinct()
+        .join(sums, "category_name", "left")
         .fillna(0, ["total_views", "moment"])
         .select(
             "category_name",

@@ -53,12 +53,12 @@ def approx_view_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "news")
         .where(F.isnotnull("views_count"))
-        .groupBy("category_id")
+        .join(read_table(spark, data_dir, "categories"), "category_id")
+        .groupBy("category_name")
         .agg(
             F.count("*").alias("articles_count"),
             F.percentile_approx("views_count", quantiles, _QUANTILE_ACCURACY).alias("views"),
         )
-        .join(read_table(spark, data_dir, "categories"), "category_id")
         .select(
             "category_name",
             "articles_count",

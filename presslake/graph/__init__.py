@@ -5,6 +5,7 @@ from presslake.graph.lookups import (
     graph_article_cards,
     graph_article_counts,
     graph_busiest_authors,
+    graph_latest_articles,
     graph_pattern_lookups,
     source_staff_ratings,
     top_sources_of_rated_authors,
@@ -25,6 +26,7 @@ __all__ = [
     "graph_article_counts",
     "graph_busiest_authors",
     "graph_census",
+    "graph_latest_articles",
     "graph_load",
     "graph_pattern_lookups",
     "import_tag_colors",

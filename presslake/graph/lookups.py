@@ -138,6 +138,17 @@ def graph_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def graph_latest_articles(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+    """The newest articles, active or not, that lead to both a category and a source."""
+    return (
+        NewsGraph(spark, data_dir)
+        .articles_with("Category", "Source")
+        .select("news_id", "title", "category_name", "source_name", "publish_date")
+        .orderBy(F.desc("publish_date"), "news_id")
+        .limit(limit)
+    )
+
+
 def graph_article_cards(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most viewed articles with an author, a category and a source, and any tags they have."""
     graph = NewsGraph(spark, data_dir)

@@ -23,6 +23,11 @@ class EdgeType(NamedTuple):
     to_label: str
 
 
+class _Origin(NamedTuple):
+    table: str
+    id_column: str
+
+
 # The key column of each node label, and the labels that each edge type connects.
 NODE_KEYS = {
     "Category": "category_name",
@@ -47,11 +52,11 @@ _ARTICLE_PROPERTIES = (
     "likes_count",
     "shares_count",
 )
-# The table and the id by which an article names each of its neighbours.
-_NEIGHBOUR_IDS = {
-    "Author": ("authors", "author_id"),
-    "Source": ("sources", "source_id"),
-    "Category": ("categories", "category_id"),
+_ORIGINS = {
+    "Category": _Origin("categories", "category_id"),
+    "Source": _Origin("sources", "source_id"),
+    "Tag": _Origin("tags", "tag_id"),
+    "Author": _Origin("authors", "author_id"),
 }
 
 
@@ -63,20 +68,19 @@ class NewsGraph:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return self._table("categories").select("category_name", "description", "featured")
+        return self._newest_rows("Category").select("category_name", "description", "featured")
 
     @cached_property
     def sources(self) -> DataFrame:
-        return self._table("sources").drop("source_id", "created_at")
+        return self._newest_rows("Source").drop("source_id", "created_at")
 
     @cached_property
     def tags(self) -> DataFrame:
-        color = F.max_by("color", "tag_id").alias("color")
-        return self._table("tags").groupBy("tag_name").agg(color)
+        return self._newest_rows("Tag").select("tag_name", "color")
 
     @cached_property
     def authors(self) -> DataFrame:
-        return self._newest_registrations.select(
+        return self._newest_rows("Author").select(
             "author_email", full_name().alias("author_name"), "rating", "country"
         )
 
@@ -86,7 +90,8 @@ class NewsGraph:
 
     @cached_property
     def works_for(self) -> DataFrame:
-        return self._newest_registrations.join(self._table("sources"), "source_id").select(
+        employed = self._newest_rows("Author").join(self._rows("Source"), "source_id")
+        return employed.select(
             "author_email",
             "source_name",
             F.col("since_year").alias("since"),
@@ -110,9 +115,8 @@ class NewsGraph:
         """
         news = self._table("news")
         for label in labels:
-            table, id_column = _NEIGHBOUR_IDS[label]
-            rows = self._registrations if label == "Author" else self._table(table)
-            news = news.join(rows.select(id_column, NODE_KEYS[label]), id_column)
+            id_column = _ORIGINS[label].id_column
+            news = news.join(self._rows(label).select(id_column, NODE_KEYS[label]), id_column)
         return news.select(*_ARTICLE_PROPERTIES, *[NODE_KEYS[label] for label in labels])
 
     def nodes(self) -> dict[str, DataFrame]:
@@ -138,14 +142,14 @@ class NewsGraph:
         }
         return stacked(_uniform(name, edges) for name, edges in by_type.items())
 
-    @cached_property
-    def _registrations(self) -> DataFrame:
-        authors = self._table("authors").withColumnRenamed("email", "author_email")
-        return authors.where(F.isnotnull("author_email"))
+    def _rows(self, label: str) -> DataFrame:
+        """The table rows that lead to the nodes of a label."""
+        rows = self._table(_ORIGINS[label].table).withColumnRenamed("email", "author_email")
+        return rows.where(F.isnotnull(NODE_KEYS[label]))
 
-    @cached_property
-    def _newest_registrations(self) -> DataFrame:
-        return first_per_group(self._registrations, ["author_email"], [F.desc("author_id")])
+    def _newest_rows(self, label: str) -> DataFrame:
+        newest_first = [F.desc(_ORIGINS[label].id_column)]
+        return first_per_group(self._rows(label), [NODE_KEYS[label]], newest_first)
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)

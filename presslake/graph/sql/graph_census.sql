@@ -2,8 +2,8 @@ WITH people AS (
     FROM authors WHERE email IS NOT NULL
     QUALIFY author_id = max(author_id) OVER (PARTITION BY email)
 ), counts (kind, element, n) AS (
-    SELECT 'node', 'Category', count(*) FROM categories
-    UNION ALL SELECT 'node', 'Source', count(*) FROM sources
+    SELECT 'node', 'Category', count(DISTINCT category_name) FROM categories
+    UNION ALL SELECT 'node', 'Source', count(DISTINCT source_name) FROM sources
     UNION ALL SELECT 'node', 'Tag', count(DISTINCT tag_name) FROM tags
     UNION ALL SELECT 'node', 'Author', count(*) FROM people
     UNION ALL SELECT 'node', 'Article', count(*) FROM news

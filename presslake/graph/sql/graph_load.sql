@@ -3,9 +3,10 @@ WITH people AS (
     QUALIFY author_id = max(author_id) OVER (PARTITION BY email)
 )
 SELECT 'Category' AS element, category_name AS from_key, NULL::VARCHAR AS to_key,
-       description AS caption
-FROM categories
-UNION SELECT 'Source', source_name, NULL, country FROM sources
+       last(description ORDER BY category_id) AS caption
+FROM categories GROUP BY category_name
+UNION SELECT 'Source', source_name, NULL, last(country ORDER BY source_id)
+      FROM sources GROUP BY source_name
 UNION SELECT 'Tag', tag_name, NULL, last(color ORDER BY tag_id) FROM tags GROUP BY tag_name
 UNION SELECT 'Author', email, NULL, first_name || ' ' || last_name FROM people
 UNION SELECT 'Article', news_id::VARCHAR, NULL, title FROM news

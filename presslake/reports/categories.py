@@ -10,11 +10,12 @@ from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months, month_label
 from presslake.reports.measures import (
     article_totals,
+    categorized_since,
     engagement_rate,
+    grand_total,
     mean_views,
     news_since,
     totals_per,
-    totals_with_share,
 )
 from presslake.site import AS_OF
 from presslake.sources.tables import read_table
@@ -36,20 +37,16 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_category_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Articles, views, likes and shares per category and week of the last three months."""
-    news = news_since(spark, data_dir, add_months(as_of, -3))
+    news = categorized_since(spark, data_dir, add_months(as_of, -3))
     monday = F.trunc("publish_date", "week").alias("week_start")
-    return (
-        article_totals(news, monday, "category_id")
-        .join(read_table(spark, data_dir, "categories"), "category_id")
-        .select(
-            "week_start",
-            "category_name",
-            F.col("articles_count").alias("news_count"),
-            "total_views",
-            mean_views().alias("avg_views"),
-            "total_likes",
-            "total_shares",
-        )
+    return article_totals(news, monday, "category_name").select(
+        "week_start",
+        "category_name",
+        F.col("articles_count").alias("news_count"),
+        "total_views",
+        mean_views().alias("avg_views"),
+        "total_likes",
+        "total_shares",
     )
 
 
@@ -75,8 +72,8 @@ def category_last_day_activity(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Active articles of the last 24 hours per category, for the monitoring screen."""
-    news = news_since(spark, data_dir, as_of - timedelta(hours=24)).where("is_active")
-    return totals_per(news, read_table(spark, data_dir, "categories"), "category_id").select(
+    news = categorized_since(spark, data_dir, as_of - timedelta(hours=24)).where("is_active")
+    return article_totals(news, "category_name").select(
         "category_name",
         F.col("articles_count").alias("news_last_24h"),
         "total_views",
@@ -91,16 +88,17 @@ def category_kpi_board(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
     A category's market share is its part of all views, those of uncategorized articles included.
     """
-    news = news_since(spark, data_dir, add_months(as_of, -3))
-    categories = read_table(spark, data_dir, "categories")
-    return totals_with_share(news, categories, "category_id", "total_views", places=1).select(
+    news = categorized_since(spark, data_dir, add_months(as_of, -3), how="left")
+    share = half_away.percent("total_views", grand_total("total_views"), 1)
+    totals = article_totals(news, "category_name").withColumn("views_market_share", share)
+    return totals.where(F.isnotnull("category_name")).select(
         "category_name",
         F.col("articles_count").alias("total_articles"),
         "total_views",
         "total_likes",
         "total_shares",
         mean_views(1).alias("avg_views_per_article"),
-        F.col("share").alias("views_market_share"),
+        "views_market_share",
         engagement_rate(2),
     )
 
@@ -112,22 +110,19 @@ def category_growth_trends(
 
     A month is compared with the category's latest earlier month that has articles.
     """
-    news = news_since(spark, data_dir, add_months(as_of, -6))
-    by_month = Window.partitionBy("category_id").orderBy("month")
+    news = categorized_since(spark, data_dir, add_months(as_of, -6))
+    month = F.trunc("publish_date", "month").alias("month")
+    by_month = Window.partitionBy("category_name").orderBy("month")
 
     def growth(figure: str) -> Column:
         before = F.lag(figure).over(by_month)
         return half_away.percent(F.col(figure) - before, before, 1)
 
-    return (
-        article_totals(news, "category_id", F.trunc("publish_date", "month").alias("month"))
-        .join(read_table(spark, data_dir, "categories"), "category_id")
-        .select(
-            "category_name",
-            month_label("month").alias("publish_month"),
-            F.col("articles_count").alias("news_count"),
-            "total_views",
-            growth("articles_count").alias("news_growth_percent"),
-            growth("total_views").alias("views_growth_percent"),
-        )
+    return article_totals(news, "category_name", month).select(
+        "category_name",
+        month_label("month").alias("publish_month"),
+        F.col("articles_count").alias("news_count"),
+        "total_views",
+        growth("articles_count").alias("news_growth_percent"),
+        growth("total_views").alias("views_growth_percent"),
     )

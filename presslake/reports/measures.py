@@ -1,7 +1,8 @@
 """The figures that the reports over the article table have in common.
 
-Reports group the articles by id first and look up names afterwards, so a join only ever sees
-one row per category, source or author, however many articles the largest of them has.
+Every task sums its own articles before the shuffle, so a hot key costs no more than any other.
+The short lists of categories and sources are joined wherever it is convenient; the author table,
+which grows, only ever meets one row of totals per author.
 """
 
 from datetime import datetime
@@ -41,24 +42,12 @@ def totals_per(news: DataFrame, dimension: DataFrame, key: str, **more: Column)
     return article_totals(news, key, **more).join(dimension, key)
 
 
-def totals_with_share(
-    news: DataFrame, dimension: DataFrame, key: str, figure: str, places: int
+def categorized_since(
+    spark: SparkSession, data_dir: str, start: datetime, how: str = "inner"
 ) -> DataFrame:
-    """``totals_per`` and ``share``: a figure in percent of its total over all articles.
-
-    The articles of null and unknown ids count towards that total as one extra row, so the window
-    sees no more rows than the dimension has, plus one.
-    """
-    totals = article_totals(news, key)
-    known = dimension.select(key, F.col(key).alias("known_id"))
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in (key, "max_views")]
-    return (
-        totals.join(known, key, "left")
-        .groupBy(F.col("known_id").alias(key))
-        .agg(*sums)
-        .withColumn("share", half_away.percent(figure, grand_total(figure), places))
-        .join(dimension, key)
-    )
+    """``news_since`` with each article's ``category_name``."""
+    names = read_table(spark, data_dir, "categories").select("category_id", "category_name")
+    return news_since(spark, data_dir, start).join(names, "category_id", how)
 
 
 def mean_views(places: int | None = None) -> Column:

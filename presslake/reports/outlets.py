@@ -5,13 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months
 from presslake.reports.measures import (
+    article_totals,
     engagement_rate,
+    grand_total,
     mean_views,
     news_since,
     totals_per,
-    totals_with_share,
 )
 from presslake.site import AS_OF
 from presslake.sources.tables import read_table
@@ -82,12 +84,16 @@ def source_weekly_market_share(
     """Each source's last seven days, with its share of all articles, sourced or not."""
     news = news_since(spark, data_dir, as_of - timedelta(days=7))
     sources = read_table(spark, data_dir, "sources")
-    return totals_with_share(news, sources, "source_id", "articles_count", places=2).select(
+    known_id = F.when(F.isnotnull("source_name"), F.col("source_id")).alias("source_id")
+    totals = article_totals(news.join(sources, "source_id", "left"), known_id, "source_name")
+    share = half_away.percent("articles_count", grand_total("articles_count"), 2)
+    shares = totals.withColumn("market_share_percent", share)
+    return shares.where(F.isnotnull("source_id")).select(
         "source_id",
         "source_name",
         F.col("articles_count").alias("weekly_articles"),
         F.col("total_views").alias("weekly_views"),
         mean_views(1).alias("avg_views_per_article"),
         engagement_rate(3),
-        F.col("share").alias("market_share_percent"),
+        "market_share_percent",
     )

@@ -69,13 +69,14 @@ class Store:
         self.spark = spark
         self.folder = Location(spark, folder) if folder else new_scratch_folder(spark)
         self._commits = self.folder / "_commits"
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with the newest commit."""
         newest = self._commits.last_match("*.json")
         self._adopt(json.loads(newest.read_text()) if newest else _NO_COMMIT)
 
+    def refresh(self) -> None:
+        """Catch up with the commits of others."""
+        while (following := self._next_commit()).exists():
+            self._adopt(json.loads(following.read_text()))
+
     def table(self, name: str, **layout: Any) -> Table:
         """A table, stored or not. See ``Table`` for the layout; a stored one remembers its own."""
         return Table(self, name, **{**self.entries.get(name, {}).get("layout", {}), **layout})
@@ -103,11 +104,13 @@ class Store:
         return [f"{self.folder.uri}/{part}" for part in found if part not in used]
 
     def _publish(self, entries: Mapping[str, dict], marks: Mapping[str, Any]) -> None:
-        def superseded() -> list:
+        """Publish the next commit, or a later one as long as others changed only other things."""
+
+        def to_be_replaced() -> list:
             return [*map(self.entries.get, entries), *map(self.marks.get, marks)]
 
-        expected = superseded()
-        while superseded() == expected:
+        expected = to_be_replaced()
+        while to_be_replaced() == expected:
             state = {
                 "version": self.version + 1,
                 "tables": {**self.entries, **entries},
@@ -115,11 +118,14 @@ class Store:
             }
             draft = self._commits / f"{uuid4().hex}.draft"
             draft.write_text(json.dumps(state))
-            if draft.publish_as(self._commits / f"{state['version']:012d}.json"):
+            if draft.publish_as(self._next_commit()):
                 return self._adopt(state)
             self.refresh()
         raise ConflictingCommit(f"another writer changed one of {[*entries, *marks]} meanwhile")
 
+    def _next_commit(self) -> Location:
+        return self._commits / f"{self.version + 1:012d}.json"
+
     def _adopt(self, state: dict) -> None:
         self.version: int = state["version"]
         self.entries: dict[str, dict] = state["tables"]

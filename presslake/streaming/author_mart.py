@@ -40,7 +40,7 @@ def author_mart_change_stream(
         first = _versions(exported, F.lit(None).cast("bigint")).where("is_scored")
         store.commit(versions.replace(first), mart.replace(_mart_rows(first)))
 
-    def handle(batch: DataFrame, _: int) -> list[Change]:
+    def handle(batch: DataFrame, _: str) -> list[Change]:
         changes = materialized(batch)
         stored = materialized(lookup(versions.read(), changes, "doc_id"))
         newest = materialized(

@@ -36,7 +36,7 @@ def cache_expiry_stream(
     ended = store.table(ENDED_LIFETIMES, initial=_SCHEMA)
     live = store.table(LIVE_ENTRIES, initial=_SCHEMA)
 
-    def handle(writes: DataFrame, _: int) -> list[Change]:
+    def handle(writes: DataFrame, _: str) -> list[Change]:
         stays = materialized(_merged(_stretches(writes).unionByName(live.read())))
         last_write = stays.agg(F.max("expires_at") - F.lit(CACHE_LIFETIME)).scalar()
         is_over = F.col("expires_at") <= last_write - F.lit(grace)

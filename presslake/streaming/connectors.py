@@ -1,6 +1,7 @@
 """Between topics and tables: the sink for view totals and the export of changed counters."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ TOTAL_RECORD = record(articleId=STRING, totalViews=BIGINT, updatedAt=TIME)
 
 _ARTICLE_ID = r"\A[1-9][0-9]{0,17}\z"
 _EXPORT_MARK = "counter_export"
-_DELIVERED_MARK = "counter_export_delivered"
+_UNDELIVERED_MARK = "undelivered_counter_export"
 
 
 def sink_view_totals(
@@ -40,7 +41,7 @@ def sink_view_totals(
     store = Store(spark, out_dir)
     table = counter_table(store, SUNK_TOTALS)
 
-    def handle(batch: DataFrame, _: int) -> list[Change]:
+    def handle(batch: DataFrame, _: str) -> list[Change]:
         batch = materialized(batch)
         is_sound = F.isnotnull("article_id") & F.isnotnull("view_count")
         records = batch.where(is_sound).drop("msg_key", "msg_value")
@@ -91,24 +92,29 @@ def export_changes(rows: DataFrame, store: Store, feed: Feed, key: str = "articl
     and the new high-water mark are committed first and published second. If a poll stops in
     between, the next one delivers the stored rows before it looks for new ones.
     """
-    outbox = store.table(LAST_EXPORT)
-    progress = store.marks.get(_EXPORT_MARK, {"poll_no": 0, "updated_at": None})
-
-    def deliver(poll_no: int) -> None:
-        stored = outbox.read().withColumn("updated_at", iso_text("updated_at"))
-        members = {name: F.col(name) for name in stored.columns}
-        feed.publish(json_messages(stored, F.col(key), **members), f"poll-{poll_no}")
-        store.commit(marks={_DELIVERED_MARK: poll_no})
-
-    if store.marks.get(_DELIVERED_MARK, 0) < progress["poll_no"]:
-        deliver(progress["poll_no"])
-    high_water, poll_no = progress["updated_at"], progress["poll_no"] + 1
+    _deliver_last_export(store, feed, key)
+    last = store.marks.get(_EXPORT_MARK, {"poll_no": 0, "high_water": None})
+    poll_no, high_water = last["poll_no"] + 1, last["high_water"]
     if high_water:
         rows = rows.where(F.col("updated_at") > at(datetime.fromisoformat(high_water)))
     changed = materialized(rows.select(F.lit(poll_no).alias("poll_no"), "*"))
     if latest := changed.agg(F.max("updated_at")).first()[0]:
         high_water = latest.isoformat()
-    progress = {"poll_no": poll_no, "updated_at": high_water}
-    store.commit(outbox.replace(changed), marks={_EXPORT_MARK: progress})
-    deliver(poll_no)
+    outbox = store.table(LAST_EXPORT)
+    store.commit(
+        outbox.replace(changed),
+        marks={
+            _EXPORT_MARK: {"poll_no": poll_no, "high_water": high_water},
+            _UNDELIVERED_MARK: uuid4().hex,
+        },
+    )
+    _deliver_last_export(store, feed, key)
     return outbox.read()
+
+
+def _deliver_last_export(store: Store, feed: Feed, key: str) -> None:
+    if delivery := store.marks.get(_UNDELIVERED_MARK):
+        rows = store.table(LAST_EXPORT).read().withColumn("updated_at", iso_text("updated_at"))
+        members = {name: F.col(name) for name in rows.columns}
+        feed.publish(json_messages(rows, F.col(key), **members), delivery)
+        store.commit(marks={_UNDELIVERED_MARK: None})

@@ -54,10 +54,10 @@ def publish_notifications_consumer(
     notifications = store.table(NOTIFICATIONS, initial=stream.schema["notification"].dataType)
     letters = runner.output_feed(store, DEAD_LETTER_TOPIC, feeds)
 
-    def handle(batch: DataFrame, number: int) -> list[Change]:
+    def handle(batch: DataFrame, label: str) -> list[Change]:
         announces = F.isnotnull("notification")
         batch = materialized(batch.where(announces | (F.size("failures") > 0)))
-        letters.publish(dead_letters(batch), f"{NOTIFICATIONS_GROUP.name}-{number}")
+        letters.publish(dead_letters(batch), label)
         return [notifications.append(batch.where(announces).select("notification.*"))]
 
     runner.run(stream, store, NOTIFICATIONS_GROUP.name, handle, every)
@@ -76,9 +76,9 @@ def article_counters_consumer(
     counters = counter_table(store)
     letters = runner.output_feed(store, DEAD_LETTER_TOPIC, feeds)
 
-    def handle(batch: DataFrame, number: int) -> list[Change]:
+    def handle(batch: DataFrame, label: str) -> list[Change]:
         batch = materialized(batch)
-        letters.publish(dead_letters(batch), f"{ANALYTICS_GROUP.name}-{number}")
+        letters.publish(dead_letters(batch), label)
         return [add_to_counters(counters, batch)]
 
     stream = counter_events(stream_topics(spark, data_dir, ANALYTICS_GROUP.topics))

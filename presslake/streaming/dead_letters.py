@@ -110,11 +110,11 @@ def dead_letter_log_stream(
     entries = _log_entries(topic.stream())
     log = store.table(DEAD_LETTER_LOG, initial=entries.schema, key=_LETTER_KEY)
 
-    def wrap(batch: DataFrame, number: int) -> list[Change]:
-        topic.publish(dead_letters(batch), f"all-groups-{number}")
+    def wrap(batch: DataFrame, label: str) -> list[Change]:
+        topic.publish(dead_letters(batch), label)
         return []
 
-    def load(batch: DataFrame, _: int) -> list[Change]:
+    def load(batch: DataFrame, _: str) -> list[Change]:
         return [log.upsert(first_per_group(batch, _LETTER_KEY, ["failed_at"]))]
 
     wrapping = runner.start(failed, Store(spark, store.folder.uri), "dead_letters", wrap, every)

@@ -52,7 +52,7 @@ def first_hour_engagement_stream(
     results = store.table(FIRST_HOURS, initial=_SCHEMA, key=["article_id"])
     carried = store.table(OPEN_EVENTS, initial=stream.schema)
 
-    def handle(batch: DataFrame, _: int) -> list[Change]:
+    def handle(batch: DataFrame, _: str) -> list[Change]:
         batch = materialized(batch)
         articles = materialized(_open_articles(batch, carried.read(), results.read()))
         known = batch.unionByName(carried.read())

@@ -56,7 +56,7 @@ def event_schema_ingest_stream(
     schema = stream.drop("reason", "raw_text").schema
     landed = store.table(LANDED_EVENTS, initial=schema, partition_by="event_day")
 
-    def handle(batch: DataFrame, number: int) -> list[Change]:
+    def handle(batch: DataFrame, label: str) -> list[Change]:
         batch = materialized(batch)
         valid = batch.where(F.isnull("reason")).select(*schema.names)
         fresh = unseen(valid, landed.read(), "event_id")
@@ -64,7 +64,7 @@ def event_schema_ingest_stream(
         return [
             landed.append(first_per_group(fresh, ["event_id"], ARRIVAL_ORDER)),
             store.table(INVALID_MESSAGES).append(invalid),
-            store.table(INGEST_COUNTS).append(_counts(batch, fresh, number)),
+            store.table(INGEST_COUNTS).append(_counts(batch, fresh, label)),
         ]
 
     runner.run(stream, store, "event_schema_ingest", handle, every)
@@ -101,10 +101,10 @@ def checked_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _counts(batch: DataFrame, fresh: DataFrame, number: int) -> DataFrame:
+def _counts(batch: DataFrame, fresh: DataFrame, label: str) -> DataFrame:
     return (
         batch.agg(F.count("*").alias("messages"), F.count("reason").alias("invalid"))
         .withColumn("landed", fresh.agg(F.count_distinct("event_id")).scalar())
         .withColumn("resent", F.col("messages") - F.col("invalid") - F.col("landed"))
-        .withColumn("batch_no", F.lit(number).cast("bigint"))
+        .withColumn("batch", F.lit(label))
     )

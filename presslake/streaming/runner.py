@@ -14,9 +14,10 @@ from presslake.sources.topics import Feed, open_feed
 WRITE_ATTEMPTS = 3
 FIRST_RETRY_SECONDS = 2.0
 
-# Given a micro-batch and its number, the changes that it makes to the store. A handler that
-# reads the batch more than once materializes it first.
-BatchHandler = Callable[[DataFrame, int], Sequence[Change]]
+# Given a micro-batch and its label, the changes that it makes to the store. The label is unique
+# among all streams and stays the same when the batch is repeated. A handler that reads the batch
+# more than once materializes it first.
+BatchHandler = Callable[[DataFrame, str], Sequence[Change]]
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,9 @@ def start(
             # Spark's own state for this batch is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch():
-            store.commit(*handle(batch, number), marks={name: number})
+            store.commit(*handle(batch, f"{query_id}-{number}"), marks={name: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -37,7 +37,7 @@ def title_dedup_stream(
         )
         known.rebuild(hashes.dropna().distinct())
 
-    def handle(batch: DataFrame, _: int) -> list[Change]:
+    def handle(batch: DataFrame, _: str) -> list[Change]:
         batch = materialized(batch)
         pending = unseen(batch.drop("request"), outcomes.read(), "write_id")
         decided = materialized(_with_outcome(pending, known.read()))

@@ -104,7 +104,7 @@ def view_leaderboard_stream(
         )
     )
 
-    def handle(changed: DataFrame, _: int) -> list[Change]:
+    def handle(changed: DataFrame, _: str) -> list[Change]:
         return [board.replace(_next_board(board.read(), materialized(changed), limit))]
 
     query = runner.start(totals, store, VIEW_LEADERBOARD, handle, every, "update")

@@ -61,7 +61,7 @@ def views_stream_app(
         VIEW_TOTALS, initial="article_key string, total_views bigint", key=["article_key"]
     )
 
-    def handle(batch: DataFrame, number: int) -> list[Change]:
+    def handle(batch: DataFrame, label: str) -> list[Change]:
         views = materialized(batch)
         totalled = with_total_views(views.drop("msg_value"), totals.read())
         windowed = materialized(_with_window_count(stacked([totalled, last_minute.read()])))
@@ -72,7 +72,7 @@ def views_stream_app(
             CATEGORY_WINDOWS_TOPIC: _window_messages(counted),
         }
         for topic, messages in outputs.items():
-            runner.output_feed(store, topic, feeds).publish(messages, f"views-{number}")
+            runner.output_feed(store, topic, feeds).publish(messages, label)
 
         newest = windowed.agg(F.max("appended_at")).scalar()
         recent = windowed.where(F.col("appended_at") > newest - F.lit(WINDOW))

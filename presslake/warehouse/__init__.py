@@ -1,7 +1,12 @@
 """Loading, partitioning, auditing and exporting the relational tables."""
 
 from presslake.warehouse.assembly import article_document_assembly
-from presslake.warehouse.audit import constraint_audit, export_row_counts, news_table_profile
+from presslake.warehouse.audit import (
+    constraint_audit,
+    export_row_counts,
+    news_table_profile,
+    show_table,
+)
 from presslake.warehouse.cache import article_cache_snapshot, cache_leaderboard
 from presslake.warehouse.live_counters import live_counter_merge
 from presslake.warehouse.load import news_warehouse_load
@@ -19,6 +24,7 @@ __all__ = [
     "monthly_partition_load",
     "news_table_profile",
     "news_warehouse_load",
+    "show_table",
     "summary_leaders",
     "summary_tables_refresh",
 ]

@@ -109,3 +109,8 @@ def export_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in EXPORTS
     )
+
+
+def show_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current rows of any export or stored table, such as a quarantine or a mart."""
+    return read_table(spark, folder, name)

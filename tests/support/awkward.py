@@ -14,6 +14,7 @@ TICK = timedelta(microseconds=1)
 WIDE_ID = 9_000_000_000
 
 CATEGORY_NAMES = [*STANDARD_CATEGORIES.values(), "general"]
+SOURCE_NAMES = ["Ovrelun Wire", "Daily", "daily", "Ärger", "Idle", "Daily"]
 TITLES = [
     "Revolutionary technology wins",
     " revolutionary TECHNOLOGY wins\t",
@@ -130,7 +131,7 @@ class _Site(random.Random):
     def categories(self):
         return [
             {"category_id": number, "category_name": name, "description": self.mostly(name * 2)}
-            for number, name in enumerate(CATEGORY_NAMES, 1)
+            for number, name in enumerate([*CATEGORY_NAMES, "technology"], 1)
         ]
 
     def sources(self):
@@ -141,7 +142,7 @@ class _Site(random.Random):
                 "country": self.pick("UK", "USA", None),
                 "reliability": self.pick(9, 8, None),
             }
-            for number, name in enumerate(["Ovrelun Wire", "Daily", "daily", "Ärger", "Idle"], 1)
+            for number, name in enumerate(SOURCE_NAMES, 1)
         ]
 
     def tags(self):
@@ -171,8 +172,8 @@ class _Site(random.Random):
                 "news_id": number,
                 "title": self.pick(*[self.title()] * 12, "📰" * 255, "t" * 256),
                 "body": self.choice(BODIES),
-                "category_id": self.pick(1, 2, 3, 3, 3, 7, 99, None),
-                "source_id": self.pick(1, 1, 2, 2, 3, 4, 99, None),
+                "category_id": self.pick(1, 2, 3, 3, 3, 7, 9, 99, None),
+                "source_id": self.pick(1, 1, 2, 2, 3, 4, 6, 99, None),
                 "author_id": self.pick(*range(1, 14), *[WIDE_ID] * 8, 99, None),
                 "publish_date": self.moment(),
                 "url": self.pick(None, "", "u" * 501, *[f"/{self.randrange(150)}"] * 8),

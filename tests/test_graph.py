@@ -37,9 +37,9 @@ def test_the_newest_registration_gives_an_author_their_employer(spark, tmp_path)
 
 
 def test_the_load_reports_a_repeated_node_key(spark, tmp_path):
-    twins = [{"category_id": number, "category_name": "twin"} for number in (1, 2)]
-    data_dir = write_exports(tmp_path, **dict.fromkeys(EXPORTS, ()) | {"categories": twins})
-    with pytest.raises(ValueError, match="Category 'twin'"):
+    twins = [{"news_id": 7, "title": title} for title in "ab"]
+    data_dir = write_exports(tmp_path, **dict.fromkeys(EXPORTS, ()) | {"news": twins})
+    with pytest.raises(ValueError, match="Article '7'"):
         graph.graph_load(spark, data_dir)
 
 

@@ -151,8 +151,11 @@ def test_the_view_application_publishes_each_view_once_on_each_topic(spark, awkw
 
 def test_views_flow_through_the_totals_topic_into_the_table(spark, tmp_path, out_dir):
     messages = [message(0, 0.000001), message(1, 5, article=2), message(2, 9.5)]
-    data_dir, feeds = write_exports(tmp_path, topic_messages=messages), str(tmp_path / "topics")
-    streaming.views_stream_app(spark, data_dir, feeds=feeds)
+    feeds = str(tmp_path / "topics")
+    # Two unrelated runs share the topic, and both deliver a first batch.
+    for instalment in (messages[:1], messages[1:]):
+        data_dir = write_exports(tmp_path, topic_messages=instalment)
+        streaming.views_stream_app(spark, data_dir, feeds=feeds)
     expected = [(1, 2, 0, messages[2]["appended_at"]), (2, 1, 0, messages[1]["appended_at"])]
     assert_rows(streaming.sink_view_totals(spark, feeds, out_dir), expected)
 
