@@ -35,6 +35,7 @@ def category_views_forecast(
         )
     )
     slope = F.col("moment") / (months * (months**2 - 1) // 6)
+    next_month = (F.col("total_views") * (months - 1) + 3 * F.col("moment")) / (months**2 - months)
     return (
         read_table(spark, data_dir, "categories")
         .select("category_name")
@@ -45,6 +46,6 @@ def category_views_forecast(
             "category_name",
             "total_views",
             slope.alias("monthly_trend"),
-            (F.col("total_views") / months + slope * (months + 1) / 2).alias("forecast_views"),
+            next_month.alias("forecast_views"),
         )
     )

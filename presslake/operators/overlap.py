@@ -1,9 +1,11 @@
 """The pairs of sets with the largest overlap: exact, but without pairing all owners of an item.
 
 This is a top-k set similarity join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE
-2006; Xiao, Wang, Lin and Shang, ICDE 2009).
+2006; Xiao, Wang, Lin and Shang, ICDE 2009) and a bitmap filter (Sandes, Teodoro and Melo, 2017).
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from presslake.sources.scratch import materialized
 
 # How many of the largest sets are compared to learn an overlap that the winners must reach.
 _PROBED_SETS = 64
+# How many candidates the first pass compares.
+_TAILS_IN_FIRST_PASS = 20_000
 # The candidates that start with one item are compared in shards of about this many.
 _SHARD_SIZE = 500
 
@@ -25,42 +29,55 @@ def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
     of items must fit in a row; the number of owners of an item is not limited.
     """
     sets = materialized(_rarest_first(materialized(memberships)))
-    floor = _overlap_floor(sets, limit)
-    pairs = _compared(_tails(sets, floor, limit)).where(F.col("overlap") >= floor)
-    best = (
+    floor = _overlap_reached(_best(_among_largest(sets), limit), limit)
+    tails = _tails(sets, floor, limit)
+    # Long tails go first. What they find raises the floor, until no shorter tail can matter.
+    for length in _falling_lengths(tails):
+        length = max(length, floor)
+        best = materialized(_best(_compared(tails.where(F.col("length") >= length), floor), limit))
+        floor = max(floor, _overlap_reached(best, limit))
+        if floor >= length:
+            break
+    return best
+
+
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    """The leading ordered pairs, from rows that may state a pair's overlap too low or twice."""
+    both_orders = "inline(array(struct(first, second), struct(second AS first, first AS second)))"
+    return (
         pairs.groupBy("first", "second")
         .agg(F.max("overlap").alias("overlap"))
-        .select(F.inline(F.array(_pair("first", "second"), _pair("second", "first"))), "overlap")
+        .selectExpr(both_orders, "overlap")
+        .orderBy(F.desc("overlap"), "first", "second")
+        .limit(limit)
     )
-    return best.orderBy(F.desc("overlap"), "first", "second").limit(limit)
 
 
-def _pair(first: str, second: str) -> Column:
-    return F.struct(F.col(first).alias("first"), F.col(second).alias("second"))
+def _overlap_reached(best: DataFrame, limit: int) -> int:
+    """An overlap that ``limit`` pairs are known to reach, so that no lower one can win."""
+    overlaps = [pair.overlap for pair in best.collect()]
+    return min(overlaps) if len(overlaps) == limit > 0 else 1
 
 
 def _rarest_first(memberships: DataFrame) -> DataFrame:
-    """Each owner's ``items`` in one common order, from the rarest item to the most popular."""
+    """Each owner's ``items`` as numbers, in one common order from rarest to most popular."""
     popularity = memberships.groupBy("item").agg(F.count("*").alias("owners"))
-    ordered = F.sort_array(F.collect_list(F.struct("owners", "item")))["item"]
-    return attach(memberships, popularity, ["item"]).groupBy("owner").agg(ordered.alias("items"))
+    coded = materialized(popularity.withColumn("code", F.monotonically_increasing_id()))
+    ordered = F.sort_array(F.collect_list(F.struct("owners", "code")))["code"]
+    return attach(memberships, coded, ["item"]).groupBy("owner").agg(ordered.alias("items"))
 
 
-def _overlap_floor(sets: DataFrame, limit: int) -> int:
-    """An overlap that ``limit`` ordered pairs are known to reach, so that no lower one can win."""
+def _among_largest(sets: DataFrame) -> DataFrame:
+    """The overlaps within a fixed number of the largest sets."""
     largest = sets.orderBy(F.desc(F.size("items")), "owner").limit(_PROBED_SETS)
     held = largest.select("owner", F.explode("items").alias("item"))
-    needed = (limit + 1) // 2
-    overlaps = (
+    return (
         held.toDF("first", "item")
         .join(held.toDF("second", "item"), "item")
         .where(F.col("first") < F.col("second"))
         .groupBy("first", "second")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(needed)
+        .agg(F.count("*").alias("overlap"))
     )
-    return overlaps[-1]["count"] if 0 < needed == len(overlaps) else 1
 
 
 def _tails(sets: DataFrame, floor: int, limit: int) -> DataFrame:
@@ -79,21 +96,45 @@ def _tails(sets: DataFrame, floor: int, limit: int) -> DataFrame:
         )
     )
     contenders = top_per_group(tails, ["tail"], ["owner"], limit + 1)
-    return materialized(contenders.select("owner", "item", "tail"))
+    signature = F.expr("aggregate(tail, 0L, (bits, item) -> bits ^ shiftleft(1L, hash(item)))")
+    return materialized(contenders.withColumns({"length": F.size("tail"), "bits": signature}))
+
+
+def _falling_lengths(tails: DataFrame) -> Iterator[int]:
+    """Least lengths that each admit about twice as many tails as the one before, down to all."""
+    admitted, wanted = 0, _TAILS_IN_FIRST_PASS
+    for length, count in sorted(tails.groupBy("length").count().collect(), reverse=True):
+        admitted += count
+        if admitted >= wanted:
+            yield length
+            wanted = 2 * admitted
+    yield 1
+
 
+def _compared(tails: DataFrame, floor: int) -> DataFrame:
+    """The tails that start with the same item and overlap by at least ``floor``.
 
-def _compared(tails: DataFrame) -> DataFrame:
-    """The overlap of the tails that start with the same item, spread over shards if many do."""
+    A bit in which two signatures differ stands for an item that only one of the tails has. That
+    rules out most pairs within the join, before their items are looked at.
+    """
     shards = tails.groupBy("item").agg(F.ceil(F.count("*") / _SHARD_SIZE).alias("shards"))
     sized = attach(tails, shards, ["item"])
-    in_one_shard = sized.select("item", F.pmod(F.xxhash64("owner"), "shards"), "owner", "tail")
-    in_every_shard = sized.select(
-        "item", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "owner", "tail"
-    )
+
+    def side(name: str, shard: Column) -> DataFrame:
+        placed = sized.select("item", shard.alias("shard"), "owner", "tail", "bits")
+        return placed.toDF("item", "shard", name, f"{name}_tail", f"{name}_bits")
+
+    # Few rows make much work here, so the join must not be merged into a few tasks.
+    tasks = int(tails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_one_shard = side("first", F.pmod(F.xxhash64("owner"), "shards"))
+    in_every_shard = side("second", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    unshared = F.bit_count(F.col("first_bits").bitwiseXOR(F.col("second_bits")))
+    may_reach_floor = F.size("first_tail") + F.size("second_tail") - unshared >= 2 * floor
     overlap = F.size(F.array_intersect("first_tail", "second_tail")).cast("bigint")
     return (
-        in_one_shard.toDF("item", "shard", "first", "first_tail")
-        .join(in_every_shard.toDF("item", "shard", "second", "second_tail"), ["item", "shard"])
-        .where(F.col("first") < F.col("second"))
+        in_one_shard.repartition(tasks, "item", "shard")
+        .join(in_every_shard, ["item", "shard"])
+        .where(may_reach_floor & (F.col("first") < F.col("second")))
         .select("first", "second", overlap.alias("overlap"))
+        .where(F.col("overlap") >= floor)
     )

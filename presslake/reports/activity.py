@@ -84,7 +84,7 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_watch(
-    spark: SparkSession, data_dir: str, pattern: str = "B%", as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, pattern: str = "%technology%", as_of: datetime = AS_OF
 ) -> DataFrame:
     """How many articles need a look: their title is ``LIKE`` a pattern, or they are brand new."""
     matching = F.col("title").like(pattern)

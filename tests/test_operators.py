@@ -147,6 +147,8 @@ def random_sets(seed, owners, size, vocabulary):
 )
 def test_top_overlaps_equal_comparing_all_pairs(spark, monkeypatch, sets, limit):
     monkeypatch.setattr(overlap, "_SHARD_SIZE", 4)
+    monkeypatch.setattr(overlap, "_PROBED_SETS", 6)
+    monkeypatch.setattr(overlap, "_TAILS_IN_FIRST_PASS", 150)
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
     found = overlap.top_overlapping_pairs(spark.createDataFrame(rows, "owner int, item int"), limit)
     pairs = [(a, b, len(sets[a] & sets[b])) for a, b in itertools.permutations(range(len(sets)), 2)]
