@@ -19,12 +19,17 @@ from presslake.sources.store import Store
 from presslake.sources.tables import read_table
 
 AUTHOR_STATS = "author_stats"
+AUTHOR_DOCUMENTS = "author_documents"
 AUTHOR_TOTALS = "author_totals"
 CATEGORY_CATALOGUE = "category_catalogue"
 
 
 def author_stats_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild each author's totals, categories and document ids, and the category catalogue."""
+    """Rebuild each author's totals, categories and document ids, and the category catalogue.
+
+    The document ids are stored with one row each, so an author may have any number. Only the
+    returned frame gathers them in an array, and only if that column is read.
+    """
     store = Store(spark, out_dir)
     documents = open_collection(store, data_dir).read()
     first_named = F.when(F.isnotnull("author.name"), F.col("doc_id"))
@@ -33,7 +38,6 @@ def author_stats_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         author_email(),
         author_name=F.min_by("author.name", first_named),
         categories=category_list(),
-        doc_ids=F.sort_array(F.collect_list("doc_id")),
     ).select(
         "author_email",
         "author_name",
@@ -44,13 +48,16 @@ def author_stats_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         half_away.whole("total_views", "articles_count").alias("avg_views_per_article"),
         half_away.percent("total_likes", "total_views", 2).alias("avg_engagement_rate"),
         "categories",
-        "doc_ids",
     )
+    links = store.table(AUTHOR_DOCUMENTS)
     store.commit(
         store.table(AUTHOR_STATS).replace(stats),
+        links.replace(_signed(documents).select(author_email(), "doc_id")),
         store.table(CATEGORY_CATALOGUE).replace(_catalogue(documents)),
     )
-    return store.table(AUTHOR_STATS).read()
+    doc_ids = F.sort_array(F.collect_list("doc_id")).alias("doc_ids")
+    gathered = links.read().groupBy("author_email").agg(doc_ids)
+    return store.table(AUTHOR_STATS).read().join(gathered, "author_email", "left")
 
 
 def category_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,5 @@ def saved_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches(documents: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     """One row per filter and document that meets it, from a single scan for all filters."""
-    tested = documents.select(
-        names_where(filters).alias("met"), "doc_id", "title", "metrics.views"
-    )
-    return tested.select(F.explode("met").alias("filter_name"), "doc_id", "title", "views")
+    name = F.explode(names_where(filters)).alias("filter_name")
+    return documents.select(name, "doc_id", "title", "metrics.views")

@@ -1,13 +1,16 @@
 """The acceptance checks of the document store."""
 
+import logging
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.documents.collection import publish_day, published_from
 from presslake.functions.text import occurrences
 from presslake.operators.joins import stacked
+from presslake.sources.schemas import EXPORTS
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
@@ -19,19 +22,21 @@ MIN_RECORDS = 500
 PROBE_WORD = "technology"
 _MUST_BE_ZERO = ("missing_title_hashes", "repeated_title_hashes")
 
+log = logging.getLogger(__name__)
+
 
 def store_health_scorecard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Ten checks that the store is filled, free of duplicates and able to serve the site.
 
-    Every check is measured and judged on its own, so one that fails hides no other. The
-    scorecard is stored together with the number of passed checks.
+    Every check is measured on its own, so one that fails hides no other; a missing
+    table counts as an empty one. The scorecard is stored with the number of passed checks.
     """
     figures = _figures(
-        read_table(spark, data_dir, "article_docs"),
-        read_table(spark, data_dir, "news_comments"),
-        read_table(spark, data_dir, "categories"),
+        _table_or_nothing(spark, data_dir, "article_docs"),
+        _table_or_nothing(spark, data_dir, "news_comments"),
+        _table_or_nothing(spark, data_dir, "categories"),
     )
     name, observed = F.col("check_name"), F.col("observed")
     passed = (
@@ -48,6 +53,16 @@ def store_health_scorecard(
     return store.table(SCORECARD).read()
 
 
+def _table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("%s has no table %s", data_dir, name)
+        return spark.createDataFrame([], EXPORTS[name])
+
+
 def _figures(documents: DataFrame, comments: DataFrame, categories: DataFrame) -> DataFrame:
     always = F.lit(True)
     active = documents.where("metadata.is_active")

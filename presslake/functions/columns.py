@@ -31,7 +31,9 @@ def incremented(counter: ColumnOrName, amount: ColumnOrName) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*[F.when(met, name) for name, met in conditions.items()]))
+    # Unlike array_compact, array_remove keeps the conditions in generated code.
+    names = [F.when(met, name).otherwise("") for name, met in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def with_fields(struct: str, schema: StructType, **values: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The pairs of sets with the largest overlap: exact, but without pairing all owners of an item.
+"""The exact pairs of sets with the largest overlap, comparing only sets that can still win.
 
 This is a top-k set similarity join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE
 2006; Xiao, Wang, Lin and Shang, ICDE 2009) and a bitmap filter (Sandes, Teodoro and Melo, 2017).
@@ -124,7 +124,7 @@ def _compared(tails: DataFrame, floor: int) -> DataFrame:
         placed = sized.select("item", shard.alias("shard"), "owner", "tail", "bits")
         return placed.toDF("item", "shard", name, f"{name}_tail", f"{name}_bits")
 
-    # Few rows make much work here, so the join must not be merged into a few tasks.
+    # Few rows make much work here, so the join is neither broadcast nor coalesced.
     tasks = int(tails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_one_shard = side("first", F.pmod(F.xxhash64("owner"), "shards"))
     in_every_shard = side("second", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
@@ -133,7 +133,7 @@ def _compared(tails: DataFrame, floor: int) -> DataFrame:
     overlap = F.size(F.array_intersect("first_tail", "second_tail")).cast("bigint")
     return (
         in_one_shard.repartition(tasks, "item", "shard")
-        .join(in_every_shard, ["item", "shard"])
+        .join(in_every_shard.hint("merge"), ["item", "shard"])
         .where(may_reach_floor & (F.col("first") < F.col("second")))
         .select("first", "second", overlap.alias("overlap"))
         .where(F.col("overlap") >= floor)

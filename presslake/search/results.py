@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presslake.documents.collection import active_documents
 from presslake.functions.columns import total
 from presslake.functions.ratios import half_even
-from presslake.operators.joins import attach, stacked
+from presslake.operators.joins import attach
 from presslake.operators.top import top, top_per_group
 from presslake.search.scoring import EDITORIAL_WEIGHTS, SITE_WEIGHTS, Search, hits
 from presslake.sources.scratch import materialized
@@ -16,11 +16,10 @@ from presslake.sources.tables import read_table
 
 SNIPPET_LENGTH = 200
 
-# The editors' saved searches: the search text, and tags of which a document must have one.
 SAVED_SEARCHES = {
-    "phrase": ('"revolutionary technology"', ()),
-    "exclusion": ("technology -politics", ()),
-    "tagged": ("sports football", ("sports", "football")),
+    "phrase": Search.from_text('"revolutionary technology"'),
+    "exclusion": Search.from_text("technology -politics"),
+    "tagged": Search.from_text("sports football", tags=["sports", "football"]),
 }
 
 
@@ -39,13 +38,9 @@ def search_with_operators(
 
     Without a text, all saved searches are run.
     """
-    searches = SAVED_SEARCHES if text is None else {text: (text, tags)}
-    return stacked(
-        _editorial_hits(spark, data_dir, *search).select(
-            F.lit(name).alias("search_name"), "doc_id", "title", "category", "score"
-        )
-        for name, search in searches.items()
-    )
+    searches = SAVED_SEARCHES if text is None else {text: Search.from_text(text, tags)}
+    matches = hits(read_table(spark, data_dir, "article_docs"), searches, EDITORIAL_WEIGHTS)
+    return matches.select("search_name", "doc_id", "title", "category", "score")
 
 
 def search_category_summary(
@@ -93,14 +88,13 @@ def search_results_page(
         documents = documents.where(F.col("category") == category)
     if source is not None:
         documents = documents.where(F.col("outlet.name") == source)
+    snippet = F.substring("body", 1, SNIPPET_LENGTH).alias("snippet")
+    shown = ["doc_id", "title", "category", "metrics.views", "score", snippet]
     if term:
-        scored = hits(documents, Search.from_text(term), SITE_WEIGHTS)
+        scored = hits(documents, {term: Search.from_text(term)}, SITE_WEIGHTS)
+        matches = materialized(scored.select(shown))
     else:
-        scored = documents.withColumn("score", F.lit(0).cast("bigint"))
-    snippet = F.substring("body", 1, SNIPPET_LENGTH).alias("snippet")
-    matches = materialized(
-        scored.select("doc_id", "title", "category", "metrics.views", "score", snippet)
-    )
+        matches = documents.withColumn("score", F.lit(0).cast("bigint")).select(shown)
 
     order, skipped = [F.desc("views"), "doc_id"], (page - 1) * page_size
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skipped
@@ -113,10 +107,6 @@ def search_results_page(
     )
 
 
-def _editorial_hits(
-    spark: SparkSession, data_dir: str, text: str, tags: Sequence[str] = ()
-) -> DataFrame:
+def _editorial_hits(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
     documents = read_table(spark, data_dir, "article_docs")
-    if tags:
-        documents = documents.where(F.arrays_overlap("metadata.tags", F.lit(list(tags))))
-    return hits(documents, Search.from_text(text), EDITORIAL_WEIGHTS)
+    return hits(documents, {text: Search.from_text(text)}, EDITORIAL_WEIGHTS)

@@ -1,7 +1,7 @@
 """What a search asks for, and how well a document answers it.
 
 A document scores its field's weight for every occurrence of a search term as a whole word.
-Scores are computed within each row, so a search is a scan without a shuffle.
+Scores are computed within each row, so any number of searches take one scan and no shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +29,18 @@ _MINUS_WORD = re.compile(r"(?<!\S)-\S+")
 
 @dataclass(frozen=True)
 class Search:
-    """Any of ``terms`` must occur, all of ``phrases`` must, and none of ``excluded`` may."""
+    """Any of ``terms`` must occur, all of ``phrases`` must, and none of ``excluded`` may.
+
+    If there are ``tags``, a document must also carry one of them, spelled exactly so.
+    """
 
     terms: frozenset[str]
     phrases: tuple[str, ...] = ()
     excluded: frozenset[str] = frozenset()
+    tags: tuple[str, ...] = ()
 
     @classmethod
-    def from_text(cls, text: str) -> Search:
+    def from_text(cls, text: str, tags: Collection[str] = ()) -> Search:
         """Read a search box: words, "quoted phrases", whose words also score, and -minus words."""
         phrases = [phrase for phrase in _QUOTED.findall(text) if phrase]
         unquoted = _QUOTED.sub(" ", text)
@@ -44,17 +48,33 @@ class Search:
             terms=frozenset(split_words(" ".join([_MINUS_WORD.sub(" ", unquoted), *phrases]))),
             phrases=tuple(phrase.lower() for phrase in phrases),
             excluded=frozenset(split_words(" ".join(_MINUS_WORD.findall(unquoted)))),
+            tags=tuple(tags),
         )
 
+    def score(self, weights: Mapping[str, int]) -> Column:
+        """A document's score over the weighted fields; 0 if it does not match."""
+        conditions = [_contains(weights, phrase) for phrase in self.phrases]
+        if self.tags:
+            conditions.append(F.arrays_overlap(_LIST_FIELDS["tags"], F.lit(list(self.tags))))
+        if self.excluded:
+            conditions.append(_points(self.excluded, weights) == 0)
+        points = _points(self.terms, weights)
+        return F.when(reduce(and_, conditions, points > 0), points).otherwise(0)
+
 
-def hits(documents: DataFrame, search: Search, weights: Mapping[str, int]) -> DataFrame:
-    """The documents that match a search in the weighted fields, with their ``score``."""
-    for phrase in search.phrases:
-        documents = documents.where(_contains(weights, phrase))
-    matches = _with_score(documents, "score", search.terms, weights).where("score > 0")
-    if not search.excluded:
-        return matches
-    return _with_score(matches, "veto", search.excluded, weights).where("veto = 0").drop("veto")
+def hits(
+    documents: DataFrame, searches: Mapping[str, Search], weights: Mapping[str, int]
+) -> DataFrame:
+    """Each document once per search that it matches, with ``search_name`` and ``score``."""
+    scores = F.map_from_arrays(
+        F.lit(list(searches)), F.array(*[search.score(weights) for search in searches.values()])
+    )
+    # No filter is pushed below an outer generator, so no document is scored twice.
+    return (
+        documents.withColumn("scores", scores)
+        .select(*documents.columns, F.explode_outer("scores").alias("search_name", "score"))
+        .where(F.col("score") > 0)
+    )
 
 
 def field_texts(documents: DataFrame, weights: Mapping[str, int]) -> DataFrame:
@@ -68,16 +88,11 @@ def field_texts(documents: DataFrame, weights: Mapping[str, int]) -> DataFrame:
     return documents.select("doc_id", F.inline(F.array(*fields)))
 
 
-def _with_score(
-    documents: DataFrame, name: str, terms: Collection[str], weights: Mapping[str, int]
-) -> DataFrame:
-    points = [
+def _points(terms: Collection[str], weights: Mapping[str, int]) -> Column:
+    return sum(
         occurrences(_text(field), terms).cast("bigint") * weight
         for field, weight in weights.items()
-    ]
-    scored = documents.withColumn(name, reduce(add, points))
-    # The generator keeps a filter from being pushed down, which would score each hit twice.
-    return scored.withColumn(name, F.explode(F.array(name)))
+    )
 
 
 def _text(field: str) -> Column:

@@ -1,9 +1,13 @@
 """Reading the site's exports: ``<data_dir>/<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from presslake.sources.schemas import EXPORTS
 
+# Session settings with this prefix become options of every stream source.
+STREAM_OPTION_PREFIX = "spark.presslake.stream."
+
 
 class SchemaMismatch(ValueError):
     """Data does not have the columns and types that were declared for it."""
@@ -30,4 +34,14 @@ def read_checked_export(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def stream_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An export as a stream that starts with its oldest file and follows new ones."""
     # The file source takes a plain path for a folder; a pattern may also match a single file.
-    return spark.readStream.schema(EXPORTS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark).schema(EXPORTS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader with the session's stream options, such as a limit on the size of a micro-batch."""
+    options = {
+        setting.removeprefix(STREAM_OPTION_PREFIX): value
+        for setting, value in spark.conf.getAll.items()
+        if setting.startswith(STREAM_OPTION_PREFIX)
+    }
+    return spark.readStream.options(**options)

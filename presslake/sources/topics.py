@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.times import in_utc
-from presslake.sources.exports import stream_export
+from presslake.sources.exports import stream_export, stream_reader
 from presslake.sources.files import Location
 from presslake.sources.schemas import STRING, record
 
@@ -24,7 +24,7 @@ def stream_topics(spark: SparkSession, address: str, topics: Sequence[str] = ())
     """The messages of some topics, or of all, as a stream from the earliest offset."""
     if str(address).startswith(KAFKA_SCHEME):
         chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": r".*\.events"}
-        reader = spark.readStream.format("kafka").options(**_brokers(address), **chosen)
+        reader = stream_reader(spark).format("kafka").options(**_brokers(address), **chosen)
         return from_kafka_records(reader.load(startingOffsets="earliest", includeHeaders=True))
     messages = stream_export(spark, address, "topic_messages")
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
@@ -84,7 +84,7 @@ class FileFeed:
 
     def stream(self) -> DataFrame:
         """All messages, past and future."""
-        return self._folder.spark.readStream.schema(_FEED_MESSAGE).parquet(self._deliveries)
+        return stream_reader(self._folder.spark).schema(_FEED_MESSAGE).parquet(self._deliveries)
 
     def read(self) -> DataFrame:
         """The messages delivered so far."""

@@ -14,6 +14,7 @@ from presslake.sources.topics import json_messages, stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import EVENT, event_field
 
+# The topic that takes the letters, and the table into which they are loaded from there.
 DEAD_LETTER_TOPIC = "news.events.dlq"
 DEAD_LETTER_LOG = "dead_letter_log"
 

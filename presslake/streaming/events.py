@@ -11,6 +11,7 @@ from presslake.functions.columns import ColumnOrName, or_else
 from presslake.site import STANDARD_CATEGORIES
 from presslake.sources import schemas
 
+# The topics that the site's producers write, and the types of event that they send.
 ARTICLES_TOPIC = "news.articles.events"
 VIEWS_TOPIC = "news.views.events"
 REACTIONS_TOPIC = "news.reactions.events"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
-from presslake.operators.joins import attach, unseen
+from presslake.operators.joins import attach, lookup, stacked
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
@@ -53,9 +53,8 @@ def first_hour_engagement_stream(
     carried = store.table(OPEN_EVENTS, initial=stream.schema)
 
     def handle(batch: DataFrame, _: str) -> list[Change]:
-        batch = materialized(batch)
-        articles = materialized(_open_articles(batch, carried.read(), results.read()))
-        known = batch.unionByName(carried.read())
+        known = stacked([materialized(batch), carried.read().withColumn("is_carried", F.lit(True))])
+        articles = materialized(_open_articles(known, results.read()))
         horizon = known.agg(F.max("appended_at") - F.lit(grace)).scalar()
         time, hour_end = F.col("appended_at"), F.col("published_at") + F.lit(FIRST_HOUR)
         in_hour = (time >= F.col("published_at")) & (time < hour_end)
@@ -73,21 +72,25 @@ def first_hour_engagement_stream(
     return results.read()
 
 
-def _open_articles(batch: DataFrame, carried: DataFrame, results: DataFrame) -> DataFrame:
-    """The first publication of each article that is new, or whose hour was still open."""
+def _open_articles(known: DataFrame, results: DataFrame) -> DataFrame:
+    """The first publication of each article that is new, or whose hour was still open.
 
-    def publications(rows: DataFrame) -> DataFrame:
-        published = rows.where(F.col("event_type") == events.PUBLISHED)
-        return published.select("article_id", F.col("appended_at").alias("published_at"))
-
-    key = ["article_id", "published_at"]
-    still_open = results.join(publications(carried).distinct(), key, "left_semi").select(*key)
-    closed = results.join(still_open, "article_id", "left_anti")
+    An hour is open for as long as the publication that began it is among the carried events.
+    """
+    time = F.col("appended_at")
+    publications = known.where(F.col("event_type") == events.PUBLISHED)
+    recorded = lookup(results, publications, "article_id").select(
+        "article_id", F.col("published_at").alias("recorded_at")
+    )
     return (
-        unseen(publications(batch), closed, "article_id")
-        .unionByName(still_open)
-        .groupBy("article_id")
-        .agg(F.min("published_at").alias("published_at"))
+        publications.groupBy("article_id")
+        .agg(
+            F.min(time).alias("published_at"),
+            F.min(F.when(F.col("is_carried"), time)).alias("carried_at"),
+        )
+        .join(recorded, "article_id", "left")
+        .where(F.isnull("recorded_at") | (F.col("recorded_at") == F.col("carried_at")))
+        .select("article_id", "published_at")
     )
 
 

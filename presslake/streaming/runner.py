@@ -11,6 +11,7 @@ from presslake.sources.scratch import short_lived_scratch
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import Feed, open_feed
 
+# How often a micro-batch is tried before its stream fails, and the first pause in between.
 WRITE_ATTEMPTS = 3
 FIRST_RETRY_SECONDS = 2.0
 

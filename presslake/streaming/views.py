@@ -22,10 +22,12 @@ from presslake.sources.topics import json_messages, stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import event_field
 
+# The topics that the application writes.
 ENRICHED_VIEWS_TOPIC = "news.enriched.views"
 VIEW_TOTALS_TOPIC = "news.stats.article-views"
 CATEGORY_WINDOWS_TOPIC = "news.stats.category-windows"
 
+# The tables that it keeps.
 COUNTED_VIEWS = "counted_views"
 VIEW_TOTALS = "view_totals"
 LAST_MINUTE = "views_of_last_minute"

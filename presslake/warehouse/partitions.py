@@ -15,6 +15,8 @@ from presslake.sources.tables import read_table
 
 MONTHLY_ARTICLES = "news_by_month"
 PARTITION_USAGE = "news_partition_usage"
+
+# The partition for all articles that are published from a certain date on.
 CATCH_ALL = "news_future"
 CATCH_ALL_FROM = datetime(2025, 1, 1)
 

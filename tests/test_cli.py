@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +22,11 @@ def test_every_job_has_a_help_text(capsys):
         assert "usage: presslake" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_job():
+    listing = Path(__file__).parents[1].joinpath("docs/jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == set(cli.jobs())
+
+
 def test_options_take_the_types_of_the_parameters():
     parser = cli.command_line()
     week = parser.parse_args("top_articles_of_week in --as-of 2024-02-03 --limit 4".split())

@@ -13,7 +13,7 @@ from presslake import documents
 from presslake.documents import authors, backfills, bulk_write, duplicates, facets, health, intake
 from presslake.documents.collection import COLLECTION
 from presslake.documents.maintenance import MAINTENANCE_LOG
-from presslake.plans.measure import scans
+from presslake.plans.measure import plan_text, scans
 from presslake.site import AS_OF
 from presslake.sources.exports import read_export
 from tests.support import replay
@@ -213,6 +213,26 @@ def test_the_scorecard_is_stored_with_its_score(spark, awkward_dir, out_dir, sto
     assert 0 < passed < 10
 
 
+def test_a_missing_table_fails_only_its_own_checks(spark, awkward_dir, tmp_path):
+    data_dir = write_exports(tmp_path, article_docs=export_rows(awkward_dir, "article_docs"))
+    complete = documents.store_health_scorecard(spark, awkward_dir)
+    changed = documents.store_health_scorecard(spark, data_dir).exceptAll(complete)
+    assert_rows(changed.select("check_name", "passed"), [("size", False), ("categories", False)])
+
+
+@pytest.mark.parametrize(
+    "job, array",
+    [
+        (documents.author_stats_build, "doc_ids"),
+        (documents.duplicate_article_removal, "removed_ids"),
+    ],
+)
+def test_no_group_is_gathered_unless_its_array_is_read(spark, awkward_dir, job, array):
+    result = job(spark, awkward_dir)
+    assert "collect_list" in plan_text(result)
+    assert "collect_list" not in plan_text(result.drop(array))
+
+
 def test_a_listing_of_one_category_is_part_of_the_full_one(spark, awkward_dir):
     full = documents.top_articles_listing(spark, awkward_dir)
     part = full.where("listing = 'category' AND category = 'sports' AND place <= 3").collect()

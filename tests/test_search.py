@@ -5,7 +5,7 @@ import math
 import pytest
 
 from presslake import search
-from presslake.plans.measure import scans
+from presslake.plans.measure import plan_text, scans
 from presslake.search import relevance
 from presslake.search.index import look_up_terms
 from presslake.search.scoring import Search
@@ -41,6 +41,13 @@ def test_operators_combine_and_a_phrase_spans_no_two_entries(spark, tmp_path):
     assert_rows(found.select("doc_id", "score"), [(0, 6)])
 
 
+def test_the_saved_searches_share_one_scan_and_shuffle_nothing(spark, sample_dir):
+    searches = search.search_with_operators(spark, sample_dir)
+    (scan,) = scans(searches)
+    assert "topics" not in scan.read_schema
+    assert "Exchange" not in plan_text(searches)
+
+
 def test_pages_follow_each_other_and_end(spark, awkward_dir):
     def page(number, size):
         filters = {"term": None, "category": "technology", "source": "Daily"}

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from presslake import streaming
 from presslake.plans.measure import scans
+from presslake.sources.exports import STREAM_OPTION_PREFIX
 from presslake.sources.store import Store
 from presslake.sources.topics import open_feed
 from presslake.streaming import (
@@ -99,6 +100,18 @@ def test_batch_boundaries_and_stops_change_nothing(
         assert_matches_sql(result, SQL_FILES[job.__name__], data_dir)
 
 
+def test_a_backlog_is_worked_through_in_batches_of_the_configured_size(
+    spark, awkward_dir, tmp_path, out_dir, setting
+):
+    setting(f"{STREAM_OPTION_PREFIX}maxFilesPerTrigger", "1")
+    messages = export_rows(awkward_dir, "topic_messages")
+    for first in range(4):
+        data_dir = write_exports(tmp_path, topic_messages=messages[first::4])
+    counters = streaming.article_counters_consumer(spark, data_dir, out_dir)
+    assert_matches_sql(counters, SQL_FILES["article_counters_consumer"], data_dir)
+    assert Store(spark, out_dir).version == 4
+
+
 def test_the_dead_letter_log(spark, data_dir):
     log = streaming.dead_letter_log_stream(spark, data_dir)
     assert_matches_sql(log.drop("failed_at"), SQL_FILES["dead_letters"], data_dir)
