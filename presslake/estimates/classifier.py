@@ -1,7 +1,7 @@
 """Proposing a category from an article's wording, with naive Bayes over hashed words.
 
 Training is one pass that sums word counts per category, and the model's size is fixed by the
-number of hash buckets, so neither grows with the number of articles.
+number of hash buckets. The complement variant keeps large categories from drowning small ones.
 """
 
 from uuid import uuid4
@@ -58,7 +58,8 @@ def category_classifier(
 
 def train(articles: DataFrame) -> PipelineModel | None:
     """A model from ``title``, ``body`` and ``actual_category``; none if there are no articles."""
-    names = sorted(name for (name,) in articles.select("actual_category").distinct().collect())
+    categories = articles.select("actual_category").distinct()
+    names = sorted(name for (name,) in categories.collect())
     if not names:
         return None
     label = F.array_position(F.lit(names), F.col("actual_category")) - 1

@@ -103,6 +103,7 @@ def _tails(sets: DataFrame, floor: int, limit: int) -> DataFrame:
 def _falling_lengths(tails: DataFrame) -> Iterator[int]:
     """Least lengths that each admit about twice as many tails as the one before, down to all."""
     admitted, wanted = 0, _TAILS_IN_FIRST_PASS
+    # There are no more lengths than the vocabulary has items.
     for length, count in sorted(tails.groupBy("length").count().collect(), reverse=True):
         admitted += count
         if admitted >= wanted:

@@ -38,8 +38,7 @@ class MonthlyArticles:
     def load(self, news: DataFrame) -> None:
         """Replace the whole table. Every month from the earliest article's gets a partition."""
         (earliest,) = news.agg(F.min("publish_date")).first()
-        names = [CATCH_ALL] if self.has_catch_all else []
-        month = month_start(earliest or self._catch_all_from)
+        names, month = [], month_start(earliest or self._catch_all_from)
         while month < self._catch_all_from:
             names.append(self._name_of(month))
             month = add_months(month, 1)
@@ -90,8 +89,12 @@ class MonthlyArticles:
         return self.table.read().where(F.col(_PARTITION) == CATCH_ALL).drop(_PARTITION)
 
     def _replace(self, news: DataFrame, drop: list[str], ensure: list[str]) -> None:
-        caught = (F.col("publish_date") >= at(self._catch_all_from)) & F.lit(self.has_catch_all)
-        placed = news.withColumn(_PARTITION, F.when(caught, CATCH_ALL).otherwise(_monthly_name()))
+        partition = _monthly_name()
+        if self.has_catch_all:
+            is_late = F.col("publish_date") >= at(self._catch_all_from)
+            partition = F.when(is_late, CATCH_ALL).otherwise(partition)
+            ensure = [*ensure, CATCH_ALL]
+        placed = news.withColumn(_PARTITION, partition)
         self._store.commit(self.table.replace_partitions(placed, drop, ensure))
 
 

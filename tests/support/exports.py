@@ -16,7 +16,10 @@ def write_exports(folder: Path, **tables: Sequence[dict]) -> str:
         export = folder / f"{name}.parquet"
         export.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(EXPORTS[name]))
-        pq.write_table(table, export / f"{len(list(export.iterdir())):04d}.parquet")
+        # A running stream must not see the file before it is complete.
+        draft = folder / f"{name}.draft"
+        pq.write_table(table, draft)
+        draft.rename(export / f"{len(list(export.iterdir())):04d}.parquet")
     return str(folder)
 
 

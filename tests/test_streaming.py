@@ -2,6 +2,8 @@
 
 import json
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from operator import itemgetter
 
@@ -118,6 +120,32 @@ def test_the_dead_letter_log(spark, data_dir):
     assert log.where("failed_at IS NULL").isEmpty()
 
 
+def test_a_running_dead_letter_log_follows_new_files_and_stops_as_one(spark, tmp_path, out_dir):
+    def log_reaches(count):
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not running.done():
+            log = Store(spark, out_dir).table(dead_letters.DEAD_LETTER_LOG)
+            if log.exists and log.read().count() == count:
+                return True
+            time.sleep(0.2)
+        return False
+
+    unreadable = [message(offset, 0) | {"msg_value": None} for offset in range(2)]
+    data_dir = write_exports(tmp_path, topic_messages=unreadable[:1])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            streaming.dead_letter_log_stream, spark, data_dir, out_dir, every="1 second"
+        )
+        # Each message fails in both groups.
+        first_logged = log_reaches(2)
+        write_exports(tmp_path, topic_messages=unreadable[1:])
+        second_logged = log_reaches(4)
+        spark.streams.active[0].stop()
+    assert first_logged and second_logged
+    assert running.result().count() == 4
+    assert not spark.streams.active
+
+
 def test_the_consumer_groups_write_the_same_dead_letters(spark, awkward_dir, out_dir):
     for group in ("notifications-group", "analytics-group"):
         streaming.run_consumer_group(spark, awkward_dir, out_dir, group)

@@ -77,6 +77,11 @@ def test_loading_a_month_of_the_catch_all_keeps_its_other_months(monthly, news):
     assert ids(monthly) == [0, 1, 2, 3, 4]
 
 
+def test_a_table_that_starts_with_one_month_has_its_catch_all(spark, awkward_dir):
+    spread = warehouse.monthly_partition_load(spark, awkward_dir, month=datetime(2024, 3, 1))
+    assert_rows(spread.drop("row_count"), [("news_2024_03", 100.0), ("news_future", 0.0)])
+
+
 def test_a_partition_is_created_only_if_none_takes_the_month(monthly):
     months = [datetime(2022, 12, 1), datetime(2022, 12, 9), datetime(2024, 11, 1), AS_OF]
     assert [monthly.create_partition(month) for month in months] == [True, False, False, False]
