@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
-from presslake.operators.joins import stacked
+from presslake.operators.joins import attach_salted, crowded_keys, stacked
 from presslake.sources.scratch import materialized
 
-# A pass of three jumps makes every pointer reach four times as far.
-_JUMPS_PER_PASS = 3
-
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for each row of ``node`` and ``parent``.
 
     A node has at most one link, and a parent without a link of its own is a root. Nodes that
     lie on a loop or lead into one get no row. Each node holds a pointer to an ancestor and
-    jumps along that ancestor's pointer, so a chain of length n takes about log4(n) passes.
-    Only unfinished nodes jump, and a pass that finishes none leaves nothing but loops.
+    jumps along that ancestor's pointer, so a chain of length n takes about log2(n) passes.
+    Only unfinished nodes jump, those with a popular ancestor spread over many tasks, and a pass
+    that finishes none leaves nothing but loops.
     """
     pointers = materialized(
         links.select(
@@ -31,9 +29,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     while True:
         unfinished = pointers.where(~F.col("finished"))
         onward = stacked([unfinished, *finished]).toDF("ancestor", "next", "further", "ends")
-        for _ in range(_JUMPS_PER_PASS):
-            unfinished = _jump(unfinished, onward)
-        pointers = materialized(unfinished)
+        pointers = materialized(_jump(unfinished, onward))
         finished.append(pointers.where("finished"))
         some, every = pointers.agg(F.bool_or("finished"), F.bool_and("finished")).first()
         if every or not some:
@@ -41,7 +37,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 
 def _jump(pointers: DataFrame, onward: DataFrame) -> DataFrame:
-    return pointers.join(onward, "ancestor", "left").select(
+    return attach_salted(pointers, onward, ["ancestor"]).select(
         "node",
         F.coalesce("next", "ancestor").alias("ancestor"),
         (F.col("depth") + or_else("further", 0)).alias("depth"),
@@ -62,10 +58,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         merged = find_roots(links).select("node", F.col("root").alias("component"))
         merges.append(merged)
-        remaining = _undirected(_relabelled(_relabelled(remaining, "high", merged), "low", merged))
+        remaining = _undirected(_relabelled(remaining, ["high", "low"], merged))
     components = merges.pop()
     for earlier in reversed(merges[1:]):
-        followed = _relabelled(earlier, "component", components)
+        followed = _relabelled(earlier, ["component"], components)
         components = materialized(followed.unionByName(components))
     return components
 
@@ -76,7 +72,11 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return materialized(ordered.where(F.col("high") != F.col("low")).distinct())
 
 
-def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by the node it was merged into, if any."""
-    joined = rows.join(merges.toDF(column, "_merged_into"), column, "left")
-    return joined.withColumn(column, F.coalesce("_merged_into", column)).select(*rows.columns)
+def _relabelled(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
+    """``rows`` with each node in ``columns`` replaced by the node it was merged into, if any."""
+    result = rows
+    for column in columns:
+        targets = merges.toDF(column, "_merged_into")
+        joined = attach_salted(result, targets, [column], crowded=crowded_keys(rows, [column]))
+        result = joined.withColumn(column, F.coalesce("_merged_into", column)).select(*rows.columns)
+    return result

@@ -5,14 +5,22 @@ from a shuffle. A side that was just grouped by the join key needs no further sh
 everyday "aggregate, then join back" would send all rows of a hot key to one task. The joins here
 compare keys null-safely. Spark then partitions by another expression, shuffles the small grouped
 side anew, and can split. Whether to broadcast a side is left to Spark's check of its size.
+
+Adaptive execution goes by compressed bytes, so it can overlook a hot key in narrow rows that
+compress well. ``attach_salted`` counts rows instead and does the splitting itself.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Only this many keys are salted, which bounds their broadcast. Any other key holds less than
+# this fraction of the rows, and so does each salt of the largest key.
+_MOST_SALTED_KEYS = _MOST_SALTS = 4096
+_ROWS_PER_SALT = 16
+
 
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``facts``, which has one row per key. A null key matches a null key."""
@@ -21,6 +29,36 @@ def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The most frequent keys, ready to broadcast, with the number of ``_salts`` each deserves."""
+    wanted = F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")
+    crowded = rows.groupBy(*key).agg(wanted).where(F.col("_salts") > 1)
+    largest = crowded.orderBy(F.desc("_salts"), *key).limit(_MOST_SALTED_KEYS)
+    return F.broadcast(largest.withColumn("_salts", F.least("_salts", F.lit(_MOST_SALTS))))
+
+
+def attach_salted(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    crowded: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``attach``, with the rows of frequent keys dealt out over copies of their facts.
+
+    ``rows`` is read once more to find those keys, unless ``crowded`` names them.
+    """
+    crowded = crowded_keys(rows, key) if crowded is None else crowded
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return attach(side, crowded, key).withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copies = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(dealt, copies, [*key, "_salt"], how).drop("_salt")
+
+
 def within(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``keys``."""
     return attach(rows, keys.select(*key), key, "left_semi")
