@@ -27,6 +27,8 @@ from presslake.session import build_session
 
 JOB_PACKAGES = (reports, warehouse, documents, marts, search, graph, streaming, estimates, plans)
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _CONVERTERS = {
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
@@ -37,16 +39,16 @@ _CONVERTERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name."""
     return {name: getattr(package, name) for package in JOB_PACKAGES for name in package.__all__}
 
 
-def command_line() -> argparse.ArgumentParser:
+def command_line(offered: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="presslake", description="Run one analytics job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -56,13 +58,14 @@ def command_line() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run the job that the command line names, and print or save its result."""
-    options = vars(command_line().parse_args(arguments))
+    offered = offered or jobs()
+    options = vars(command_line(offered).parse_args(arguments))
     name, rows, folder = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("presslake").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"presslake {name}"), **options)
+    result = offered[name](build_session(f"presslake {name}"), **options)
     if folder:
         result.write.parquet(folder)
     else:

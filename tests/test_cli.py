@@ -15,7 +15,7 @@ def shared_session(spark, monkeypatch):
 
 
 def test_every_job_has_a_help_text(capsys):
-    parser = cli.command_line()
+    parser = cli.command_line(cli.jobs())
     for arguments in (["--help"], *([name, "--help"] for name in cli.jobs())):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args(arguments)
@@ -28,7 +28,7 @@ def test_the_documentation_lists_every_job():
 
 
 def test_options_take_the_types_of_the_parameters():
-    parser = cli.command_line()
+    parser = cli.command_line(cli.jobs())
     week = parser.parse_args("top_articles_of_week in --as-of 2024-02-03 --limit 4".split())
     assert (week.data_dir, week.as_of, week.limit) == ("in", datetime(2024, 2, 3), 4)
     assert parser.parse_args("search_with_operators in --tags a b".split()).tags == ["a", "b"]
