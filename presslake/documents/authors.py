@@ -12,7 +12,7 @@ from presslake.documents.collection import (
 )
 from presslake.functions.columns import or_else, total
 from presslake.functions.ratios import half_away
-from presslake.operators.joins import lookup, unseen
+from presslake.operators.joins import unseen
 from presslake.operators.top import first_per_group
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
@@ -85,9 +85,7 @@ def article_publish_author_upsert(
     )
     published = materialized(first_per_group(_signed(offered), ["doc_id"], ["write_id"]))
     added = _author_totals(published, "received_at")
-    earlier = lookup(totals.read(), added, "author_email").withColumn(
-        "last_article_date", F.lit(None)
-    )
+    earlier = totals.matching(added).withColumn("last_article_date", F.lit(None))
     raised = (
         added.unionByName(earlier)
         .groupBy("author_email")

@@ -124,14 +124,12 @@ def daily_author_figures(documents: DataFrame) -> DataFrame:
     )
 
 
-def author_scores(documents: DataFrame) -> DataFrame:
-    """All-time totals, rates and a score per author, of documents that carry ``AUTHOR_KEY``."""
+def with_overall_score(totals: DataFrame) -> DataFrame:
+    """Add the rates and the score to authors' all-time totals and ``unique_tags_count``."""
     return (
-        _with_tag_count(document_totals(documents, *AUTHOR_KEY), documents, AUTHOR_KEY)
-        .withColumn("engagement_rate", _per_100_views("total_likes", 3))
+        totals.withColumn("engagement_rate", _per_100_views("total_likes", 3))
         .withColumn("virality_rate", _per_100_views("total_shares", 3))
         .withColumn("author_score", half_even.weighted_sum(OVERALL_SCORE_WEIGHTS, 2))
-        .drop("unique_tags_count")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # HDFS refuses to rename onto an existing name, but a local disk does not.
 _RENAMING = Lock()
@@ -38,11 +38,6 @@ class Location:
         """The names of the entries of this folder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The entry of this folder that sorts last among those matching a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._path)
-        return self / matches[len(matches) - 1].getPath().getName() if matches else None
-
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -74,6 +69,15 @@ class Location:
             raise OSError(f"could not rename {self.uri} to {target.uri}")
         return renamed
 
+    def write_once(self, name: str, rows: DataFrame) -> Location:
+        """A Parquet table in this folder. It appears whole, and only the first call writes it."""
+        target = self / name
+        if not target.exists():
+            draft = self / f"draft-{uuid4().hex}"
+            rows.write.parquet(draft.uri)
+            draft.publish_as(target)
+        return target
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder that is removed when the application ends, or on request."""

@@ -1,11 +1,13 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.sources.files import Location, TemporaryFolder
@@ -50,3 +52,11 @@ def materialized(rows: DataFrame) -> DataFrame:
     table = f"{new_scratch_folder(rows.sparkSession).uri}/rows"
     rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
+def side_by_side(spark: SparkSession, writes: Iterable[Callable]) -> list:
+    """Run independent writes at the same time, as the caller would, and return their results."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheriting(write)) for write in writes]
+    return [write.result() for write in started]

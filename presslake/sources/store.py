@@ -16,30 +16,28 @@ change the same table, the second fails to commit.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from presslake.operators.joins import without
-from presslake.operators.top import first_per_group
+from presslake.operators.joins import stacked, within, without
 from presslake.sources.exports import SchemaMismatch
 from presslake.sources.files import Location
-from presslake.sources.scratch import new_scratch_folder
+from presslake.sources.scratch import materialized, new_scratch_folder, side_by_side
 
-# This many parts of one generation are merged into one, so that a table which a stream has
-# changed n times is read from about log(n) folders.
-PARTS_PER_MERGE = 16
+# A keyed table is partitioned by a hash of its key into buckets of about this size.
+BUCKET_BYTES = 32 << 20
 
 _NO_COMMIT = {"version": 0, "tables": {}, "marks": {}}
 _PART = "store_part"
-_DELETED = "store_deleted"
+_BUCKET = "key_bucket"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {
@@ -69,13 +67,17 @@ class Store:
         self.spark = spark
         self.folder = Location(spark, folder) if folder else new_scratch_folder(spark)
         self._commits = self.folder / "_commits"
-        newest = self._commits.last_match("*.json")
-        self._adopt(json.loads(newest.read_text()) if newest else _NO_COMMIT)
+        self._adopt(_NO_COMMIT)
+        self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the commits of others."""
-        while (following := self._next_commit()).exists():
-            self._adopt(json.loads(following.read_text()))
+        """Catch up with the newest commit. Commits are numbered without gaps, so none is listed."""
+        ahead = 1
+        while self._commit_file(ahead).exists():
+            ahead *= 2
+        newer = bisect_left(range(1, ahead), True, key=lambda n: not self._commit_file(n).exists())
+        if newer:
+            self._adopt(json.loads(self._commit_file(newer).read_text()))
 
     def table(self, name: str, **layout: Any) -> Table:
         """A table, stored or not. See ``Table`` for the layout; a stored one remembers its own."""
@@ -83,12 +85,8 @@ class Store:
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes side by side, then make them and the marks visible together."""
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                change.table: pool.submit(inheritable_thread_target(self.spark)(change.write))
-                for change in changes
-            }
-        self._publish({name: write.result() for name, write in writes.items()}, marks or {})
+        entries = side_by_side(self.spark, [change.write for change in changes])
+        self._publish({change.table: entry for change, entry in zip(changes, entries)}, marks or {})
 
     def unused_folders(self) -> list[str]:
         """The parts that the newest commit does not list, for a retention job to remove.
@@ -118,13 +116,13 @@ class Store:
             }
             draft = self._commits / f"{uuid4().hex}.draft"
             draft.write_text(json.dumps(state))
-            if draft.publish_as(self._next_commit()):
+            if draft.publish_as(self._commit_file(1)):
                 return self._adopt(state)
             self.refresh()
         raise ConflictingCommit(f"another writer changed one of {[*entries, *marks]} meanwhile")
 
-    def _next_commit(self) -> Location:
-        return self._commits / f"{self.version + 1:012d}.json"
+    def _commit_file(self, ahead: int) -> Location:
+        return self._commits / f"{self.version + ahead:012d}.json"
 
     def _adopt(self, state: dict) -> None:
         self.version: int = state["version"]
@@ -137,8 +135,9 @@ class Table:
     """One table of a store. The methods that change it return a ``Change`` to commit.
 
     ``initial`` is what the table holds before its first commit: rows, or a schema for none.
-    ``key`` allows upserts; null is a key value like any other. ``partition_by`` gives each
-    value of a column its own folder, and ``sort_by`` orders the rows within each file.
+    ``key`` allows upserts and lookups, and partitions the table by its hash; null is a key value
+    like any other. Without a key, ``partition_by`` gives each value of a column its own folder.
+    ``sort_by`` orders the rows within each file. Reading a table is always a plain scan.
     """
 
     store: Store
@@ -153,21 +152,45 @@ class Table:
     def exists(self) -> bool:
         return self.name in self.store.entries
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame goes on showing them whatever is committed later."""
+    @property
+    def part_count(self) -> int:
+        """The number of folders that the table is read from."""
+        return len(self._parts)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, whatever is committed later."""
         if not self.exists:
             return self._initial_rows()
-        schema, parts = self._schema, self._parts
-        if not self.key or len(parts) == 1:
-            return self._scan(schema, parts).select(*schema.names)
-        changes = self._scan_changes(schema, parts[1:])
-        unchanged = without(self._scan(schema, parts[:1]), changes, self.key)
-        return unchanged.unionByName(changes.where(F.isnull(_DELETED))).select(*schema.names)
+        parts = [p for p in self._parts if partitions is None or p["partition"] in partitions]
+        if not parts:
+            return self._no_rows(self._schema)
+        stored, base = StructType([*self._schema]).add(_PART, "string"), self._folder.uri
+        rows = self.store.spark.read.load(
+            # Spark escapes every other character of its path patterns when it names a partition.
+            [f"{base}/{part['folder']}".replace("}", r"\}") for part in parts],
+            format=self.file_format,
+            schema=stored.add(_BUCKET, "long") if self._buckets else stored,
+            basePath=base,
+            **_FORMAT_OPTIONS[self.file_format],
+        )
+        if partitions is not None:
+            rows = rows.where(F.col(self._partition_column).cast("string").isin(*partitions))
+        return rows.select(*self._schema.names)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of some keys, from just their buckets. ``keys`` is read twice."""
+        wanted = keys.select(*self.key).distinct()
+        rows = self.read(self._buckets_of(wanted) if self._buckets else None)
+        return within(rows, wanted, self.key)
 
     def partitions(self) -> dict[str, Location]:
-        """The folder of each partition of a table that is written by ``replace_partitions``."""
+        """The newest folder of each partition."""
         return {part["partition"]: self._folder / part["folder"] for part in self._parts}
 
+    def partition_names(self) -> set[str]:
+        """The values of the partition column, as the folders spell them."""
+        return {part["partition"] for part in self._parts}
+
     def size_in_bytes(self) -> int:
         """The size of the files that the table is now read from."""
         return sum((self._folder / part["folder"]).size_in_bytes() for part in self._parts)
@@ -179,17 +202,36 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Change:
         """Put ``rows`` in the place of all there is."""
-        return self._change(rows.schema, lambda: [self._write(rows)])
+        return Change(self.name, lambda: self._written(rows))
 
     def append(self, rows: DataFrame) -> Change:
         """Add ``rows``, writing only them."""
-        return self._extend(rows)
+        rows = self._conformed(rows)
+        if self._needs_rewrite:
+            return self.replace(self.read().unionByName(rows))
+        return Change(self.name, lambda: self._written(rows, self._parts))
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> Change:
-        """Store ``rows``, one per key, and remove the other keys that ``deleted`` lists."""
+        """Store ``rows``, one per key, and remove the other keys that ``deleted`` lists.
+
+        Spark rewrites the buckets that hold those keys. A table that has outgrown its buckets is
+        rewritten whole, into more of them.
+        """
         if not self.key:
             raise ValueError(f"table {self.name} has no key to upsert by")
-        return self._extend(rows, deleted)
+        rows = self._conformed(rows)
+        if not self._parts and not self._needs_rewrite:
+            return self.replace(rows)
+
+        def write() -> dict:
+            changed, buckets = materialized(rows), self._fitting_buckets()
+            keys = stacked(each.select(*self.key) for each in (changed, deleted) if each is not None)
+            touched = self._buckets_of(keys) if buckets == self._buckets else None
+            kept = [] if touched is None else self._parts_outside(touched)
+            merged = without(self.read(touched), keys, self.key).unionByName(changed)
+            return self._written(merged, kept, buckets)
+
+        return Change(self.name, write)
 
     def replace_partitions(
         self, rows: DataFrame, drop: Collection[str] = (), ensure: Collection[str] = ()
@@ -200,19 +242,12 @@ class Table:
         created empty if they are missing. Partition values must be usable as folder names.
         """
 
-        def write() -> list[dict]:
-            folder, prefix = self._write(rows)["folder"], f"{self.partition_by}="
-            parts = {p["partition"]: p for p in self._parts if p["partition"] not in drop}
-            names = (self._folder / folder).names()
-            filled = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-            empty = set(ensure) - filled - set(parts)
-            for value in filled | empty:
-                parts[value] = {"folder": f"{folder}/{prefix}{value}", "partition": value}
-            for value in empty:
-                (self._folder / parts[value]["folder"]).make_folder()
-            return [parts[value] for value in sorted(parts)]
+        def write() -> dict:
+            new = self._write(rows, ensure=set(ensure) - (self.partition_names() - set(drop)))
+            kept = self._parts_outside({*drop, *(part["partition"] for part in new)})
+            return self._entry(rows, sorted(kept + new, key=lambda part: part["partition"]))
 
-        return self._change(rows.schema, write)
+        return Change(self.name, write)
 
     @property
     def _folder(self) -> Location:
@@ -226,16 +261,56 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromJson(self.store.entries[self.name]["schema"])
 
+    @property
+    def _buckets(self) -> int:
+        """The number of buckets that the table is stored in; 0 if it is not stored by key."""
+        return self.store.entries[self.name]["buckets"] if self.exists else 0
+
+    @property
+    def _partition_column(self) -> str | None:
+        return _BUCKET if self.key else self.partition_by
+
+    @property
+    def _needs_rewrite(self) -> bool:
+        """Whether there are rows that do not yet lie in this store as the layout wants them."""
+        if self.exists:
+            return bool(self.key) and not self._buckets
+        return isinstance(self.initial, DataFrame)
+
+    def _parts_outside(self, partitions: Collection[str]) -> list[dict]:
+        return [part for part in self._parts if part["partition"] not in partitions]
+
+    def _bucket(self, schema: StructType, buckets: int) -> Column:
+        key = [F.col(name).cast(schema[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*key), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+    def _buckets_of(self, keys: DataFrame) -> set[str]:
+        if self._buckets == 1:
+            return self.partition_names()
+        found = keys.select(self._bucket(self._schema, self._buckets)).distinct().collect()
+        return {str(bucket) for (bucket,) in found}
+
+    def _fitting_buckets(self) -> int:
+        """Keys spread evenly, so one bucket tells whether they have grown to twice their size."""
+        if not self._buckets:
+            return 1
+        one = [part for part in self._parts if part["partition"] == self._parts[0]["partition"]]
+        growth = sum((self._folder / part["folder"]).size_in_bytes() for part in one) / BUCKET_BYTES
+        return ceil(self._buckets * growth) if growth > 2 else self._buckets
+
     def _initial_rows(self) -> DataFrame:
         if self.initial is None:
             raise LookupError(f"{self.store.folder.uri} holds no table {self.name}")
-        if isinstance(self.initial, DataFrame):
-            return self.initial
+        return self.initial if isinstance(self.initial, DataFrame) else self._no_rows(self.initial)
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
         # The limit tells the optimizer that there are no rows, so it drops joins with them.
-        return self.store.spark.createDataFrame([], self.initial).limit(0)
+        return self.store.spark.createDataFrame([], schema).limit(0)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, missing ones null. Anything else is refused."""
+        if not self.exists and self.initial is None:
+            return rows
         schema = self._schema if self.exists else self._initial_rows().schema
         declared = {field.name: field.dataType.simpleString() for field in schema}
         given = dict(rows.dtypes)
@@ -248,67 +323,40 @@ class Table:
             ]
         )
 
-    def _change(self, schema: StructType, write_parts: Callable[[], list[dict]]) -> Change:
+    def _written(self, rows: DataFrame, kept: Sequence[dict] = (), buckets: int = 0) -> dict:
+        """Write ``rows``, and describe the table that they make together with the parts kept."""
+        if not self.key:
+            return self._entry(rows, [*kept, *self._write(rows)])
+        buckets = buckets or self._buckets or 1
+        new = self._write(rows.withColumn(_BUCKET, self._bucket(rows.schema, buckets)), buckets > 1)
+        return self._entry(rows, [*kept, *new], buckets)
+
+    def _entry(self, rows: DataFrame, parts: list[dict], buckets: int = 0) -> dict:
         layout = {
             "key": list(self.key),
             "partition_by": self.partition_by,
             "sort_by": list(self.sort_by),
             "file_format": self.file_format,
         }
-        entry = {"schema": schema.jsonValue(), "layout": layout}
-        return Change(self.name, lambda: entry | {"parts": write_parts()})
-
-    def _extend(self, rows: DataFrame, deleted: DataFrame | None = None) -> Change:
-        if self.exists or self.initial is not None:
-            rows = self._conformed(rows)
-        if not self.exists and not isinstance(self.initial, DataFrame):
-            return self.replace(rows)
-        schema = rows.schema
-        if deleted is not None:
-            tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-
-        def write() -> list[dict]:
-            first, *later = self._parts or [self._write(self._initial_rows())]
-            later.append(self._write(rows))
-            while (
-                len(later) >= PARTS_PER_MERGE
-                and later[-PARTS_PER_MERGE]["generation"] == later[-1]["generation"]
-            ):
-                merged = self._scan_changes(schema, later[-PARTS_PER_MERGE:]).drop(_PART)
-                later[-PARTS_PER_MERGE:] = [self._write(merged, later[-1]["generation"] + 1)]
-            return [first, *later]
-
-        return self._change(schema, write)
-
-    def _write(self, rows: DataFrame, generation: int = 0) -> dict:
-        folder = f"{_PART}={self.store.version + 1:012d}-{uuid4().hex}"
-        partitioning = [self.partition_by] if self.partition_by else []
-        if partitioning:
+        schema = rows.schema.jsonValue()
+        return {"schema": schema, "layout": layout, "parts": parts, "buckets": buckets}
+
+    def _write(self, rows: DataFrame, gather: bool = True, ensure: Collection[str] = ()) -> list:
+        """Write a new folder. It is one part, or one per partition that has rows or is ensured."""
+        name, column = f"{_PART}={self.store.version + 1:012d}-{uuid4().hex}", self._partition_column
+        folder, partitioning = self._folder / name, [column] if column else []
+        if column and gather:
             # Rebalancing gathers a small partition in one task and splits a large one over many.
-            rows = rows.hint("rebalance", *partitioning)
+            rows = rows.hint("rebalance", column)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(partitioning).save((self._folder / folder).uri)
-        return {"folder": folder, "generation": generation}
-
-    def _scan(self, schema: StructType, parts: Sequence[dict]) -> DataFrame:
-        stored = StructType([*schema]).add(_PART, "string")
-        if self.key:
-            stored.add(_DELETED, "boolean")
-        base = self._folder.uri
-        return self.store.spark.read.load(
-            [f"{base}/{part['folder']}" for part in parts],
-            format=self.file_format,
-            schema=stored,
-            basePath=base,
-            **_FORMAT_OPTIONS[self.file_format],
-        )
-
-    def _scan_changes(self, schema: StructType, parts: Sequence[dict]) -> DataFrame:
-        """The rows of some parts; with a key, only the newest row or tombstone of each."""
-        rows = self._scan(schema, parts)
-        if self.key and len(parts) > 1:
-            return first_per_group(rows, self.key, [F.desc(_PART)])
-        return rows
+        writer.partitionBy(partitioning).save(folder.uri)
+        if not column:
+            return [{"folder": name}]
+        prefix = f"{column}="
+        filled = {entry.removeprefix(prefix) for entry in folder.names() if entry.startswith(prefix)}
+        for value in set(ensure) - filled:
+            (folder / f"{prefix}{value}").make_folder()
+        values = sorted(filled.union(ensure))
+        return [{"folder": f"{name}/{prefix}{value}", "partition": value} for value in values]

@@ -5,29 +5,36 @@ on the class path. Any other address is a folder.
 """
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.functions.columns import or_else
 from presslake.functions.times import in_utc
 from presslake.sources.exports import stream_export, stream_reader
 from presslake.sources.files import Location
-from presslake.sources.schemas import STRING, record
+from presslake.sources.schemas import EXPORTS, STRING, record
 
 KAFKA_SCHEME = "kafka://"
 
-_FEED_MESSAGE = record(msg_key=STRING, msg_value=STRING)
+_HEADERS = EXPORTS["topic_messages"]["headers"].dataType
+_FEED_MESSAGE = record(msg_key=STRING, msg_value=STRING, headers=_HEADERS)
 
 
-def stream_topics(spark: SparkSession, address: str, topics: Sequence[str] = ()) -> DataFrame:
-    """The messages of some topics, or of all, as a stream from the earliest offset."""
+def stream_topics(spark: SparkSession, address: str, topics: Sequence[str] | str) -> DataFrame:
+    """The messages of the topics in a list, or of all whose whole name matches a pattern.
+
+    The stream starts at the earliest offset, and either choice means the same at any address.
+    """
+    is_pattern = isinstance(topics, str)
     if str(address).startswith(KAFKA_SCHEME):
-        chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": r".*\.events"}
+        chosen = {"subscribePattern": topics} if is_pattern else {"subscribe": ",".join(topics)}
         reader = stream_reader(spark).format("kafka").options(**_brokers(address), **chosen)
         return from_kafka_records(reader.load(startingOffsets="earliest", includeHeaders=True))
     messages = stream_export(spark, address, "topic_messages")
-    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+    if is_pattern:
+        return messages.where(or_else("topic", "").rlike(rf"\A(?:{topics})\z"))
+    return messages.where(F.col("topic").isin(*topics))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -51,14 +58,21 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame, delivery: str) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, with the delivery's name in a header."""
-    header = F.struct(F.lit("delivery").alias("key"), F.lit(delivery.encode()).alias("value"))
-    return messages.select(
+    return _delivered(messages, delivery).select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
-        F.array(header).alias("headers"),
+        F.col("headers").cast("array<struct<key: string, value: binary>>"),
     )
 
 
+def _delivered(messages: DataFrame, delivery: str) -> DataFrame:
+    """Messages with the ``headers`` that they bring, if any, and one that names the delivery."""
+    own = F.col("headers") if "headers" in messages.columns else F.lit(None).cast(_HEADERS)
+    named = F.array(F.struct(F.lit("delivery"), F.lit(delivery))).cast(_HEADERS)
+    headers = F.coalesce(F.concat(own, named), named)
+    return messages.select("msg_key", "msg_value", headers.alias("headers"))
+
+
 def json_messages(rows: DataFrame, key: Column, /, **members: Column) -> DataFrame:
     """One message per row: a JSON object of ``members``, null ones included, under ``key``."""
     value = F.struct(*[column.alias(name) for name, column in members.items()])
@@ -76,11 +90,7 @@ class FileFeed:
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Add messages under a name. A second delivery of the same name does nothing."""
-        target = self._folder / f"delivery-{delivery}"
-        if not target.exists():
-            draft = self._folder / f"draft-{uuid4().hex}"
-            messages.write.parquet(draft.uri)
-            draft.publish_as(target)
+        self._folder.write_once(f"delivery-{delivery}", _delivered(messages, delivery))
 
     def stream(self) -> DataFrame:
         """All messages, past and future."""

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.documents.collection import author_email, author_name, published_from
-from presslake.functions.columns import or_else
+from presslake.functions.columns import or_else, total
 from presslake.functions.times import now
-from presslake.marts.authors import AUTHOR_KEY, author_scores
-from presslake.operators.joins import lookup, upserted, within, without
+from presslake.marts.authors import AUTHOR_KEY, with_overall_score
+from presslake.operators.joins import attach, stacked
 from presslake.operators.top import first_per_group
 from presslake.sources.exports import stream_export
 from presslake.sources.scratch import materialized
@@ -19,44 +19,60 @@ from presslake.streaming import runner
 
 AUTHOR_SCORE_MART = "author_score_mart"
 DOCUMENT_VERSIONS = "author_score_documents"
+AUTHOR_TAGS = "author_score_tags"
 
 SCORED_SINCE = datetime(2024, 1, 1)
 
+_TAG_KEY = (*AUTHOR_KEY, "tag")
+_SUMMED_METRICS = {
+    "total_views": "views",
+    "total_likes": "likes",
+    "total_shares": "shares",
+    "total_comments": "comments_count",
+}
+
 
 def author_mart_change_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Build the mart of totals and scores per author, then follow the changes to the documents.
 
-    Beside the mart lies the newest version of each document, cut down to what the mart needs.
-    A micro-batch recomputes only the authors who gain or lose a version. Versions carry their
-    ``change_id`` and deleted documents stay as such, so changes may come twice or late.
+    Beside the mart lie the newest version of each document, cut down to what the mart needs, and
+    the number of each author's documents per tag. A micro-batch takes its documents' old versions
+    out of these sums and puts the new ones in, so it reads no other document of their authors.
+    Versions carry their ``change_id`` and deleted documents stay as such, so changes may come
+    twice or late.
     """
     store = Store(spark, out_dir)
     versions = store.table(DOCUMENT_VERSIONS, key=["doc_id"])
+    tags = store.table(AUTHOR_TAGS, key=_TAG_KEY)
     mart = store.table(AUTHOR_SCORE_MART, key=AUTHOR_KEY)
     if not mart.exists:
         exported = read_table(spark, data_dir, "article_docs")
         first = _versions(exported, F.lit(None).cast("bigint")).where("is_scored")
-        store.commit(versions.replace(first), mart.replace(_mart_rows(first)))
+        used = materialized(_tag_steps(_signed(first, 1)))
+        built = _mart_rows(_steps(_signed(first, 1)), used.withColumn("unique_tags_count", F.lit(1)))
+        store.commit(versions.replace(first), tags.replace(used), mart.replace(built))
 
     def handle(batch: DataFrame, _: str) -> list[Change]:
         changes = materialized(batch)
-        stored = materialized(lookup(versions.read(), changes, "doc_id"))
+        stored = materialized(versions.matching(changes))
         newest = materialized(
             first_per_group(changes.unionByName(stored), ["doc_id"], [F.desc("change_id")])
         )
-        authors = stored.unionByName(newest).where("is_scored").select(*AUTHOR_KEY).distinct()
-        documents = upserted(within(versions.read(), authors, AUTHOR_KEY), newest, ["doc_id"])
-        rows = materialized(_mart_rows(documents.where("is_scored")))
+        signed = _signed(newest, 1).unionByName(_signed(stored, -1))
+        tag_steps = materialized(_tag_steps(signed))
+        tagged = materialized(_tag_counts(tag_steps, tags.matching(tag_steps)))
+        rows = materialized(_mart_rows(_steps(signed), tagged, mart.matching(signed)))
         return [
             versions.upsert(newest),
-            mart.upsert(rows, deleted=without(authors, rows, AUTHOR_KEY)),
+            tags.upsert(tagged.where("uses > 0").drop("unique_tags_count"), deleted=tagged),
+            mart.upsert(rows.where("articles_count > 0"), deleted=rows),
         ]
 
     stream = _changed_versions(stream_export(spark, data_dir, "doc_changes"))
     runner.run(stream, store, AUTHOR_SCORE_MART, handle, every)
-    return mart.read().drop("refreshed_at")
+    return mart.read().drop("unique_tags_count", "refreshed_at")
 
 
 def _changed_versions(changes: DataFrame) -> DataFrame:
@@ -84,5 +100,32 @@ def _versions(documents: DataFrame, change_id: Column) -> DataFrame:
     )
 
 
-def _mart_rows(versions: DataFrame) -> DataFrame:
-    return author_scores(versions).withColumn("refreshed_at", now())
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    return versions.where("is_scored").withColumn("sign", F.lit(sign))
+
+
+def _steps(signed: DataFrame) -> DataFrame:
+    """What each version adds to its author's sums, or takes from them."""
+    sign = F.col("sign")
+    amounts = [(sign * F.col("metrics")[of]).alias(name) for name, of in _SUMMED_METRICS.items()]
+    return signed.select(*AUTHOR_KEY, sign.alias("articles_count"), *amounts)
+
+
+def _tag_steps(signed: DataFrame) -> DataFrame:
+    uses = signed.withColumn("tag", F.explode("metadata.tags")).where(F.isnotnull("tag"))
+    return uses.groupBy(*_TAG_KEY).agg(F.sum("sign").alias("uses")).where("uses <> 0")
+
+
+def _tag_counts(steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``uses`` after the steps, and what that adds to the author's ``unique_tags_count``."""
+    before = or_else("before", 0)
+    after = before + F.col("uses")
+    gained = ((after > 0).cast("int") - (before > 0).cast("int")).alias("unique_tags_count")
+    both = attach(steps, stored.withColumnRenamed("uses", "before"), _TAG_KEY)
+    return both.select(*_TAG_KEY, gained, after.alias("uses"))
+
+
+def _mart_rows(*summands: DataFrame) -> DataFrame:
+    names = ("articles_count", *_SUMMED_METRICS, "unique_tags_count")
+    sums = stacked(summands).groupBy(*AUTHOR_KEY).agg(*[total(name).alias(name) for name in names])
+    return with_overall_score(sums).withColumn("refreshed_at", now())

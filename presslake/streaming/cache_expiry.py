@@ -1,7 +1,5 @@
 """How long articles stay in a cache whose entries expire an hour after their last write."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +10,14 @@ from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import event_field
+from presslake.streaming.history import HOUR, earliest, hours, with_hour
 
-ENDED_LIFETIMES = "cache_lifetimes"
-LIVE_ENTRIES = "cache_live_entries"
+LIFETIMES = "cache_lifetimes"
 
-_SCHEMA = "cache_key string, cached_at timestamp_ntz, expires_at timestamp_ntz, write_count bigint"
+_SCHEMA = f"""
+    cache_key string, cached_at timestamp_ntz, expires_at timestamp_ntz, write_count bigint,
+    {HOUR} string
+"""
 
 
 def cache_expiry_stream(
@@ -24,26 +25,25 @@ def cache_expiry_stream(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
-    grace: timedelta = events.ARRIVAL_GRACE,
+    topics: str = events.INPUT_TOPICS,
 ) -> DataFrame:
     """Every stay of an article in the cache, which each publication and view of it prolongs.
 
-    Only live entries are carried from batch to batch. An entry is moved to the table of ended
-    lifetimes and forgotten once the stream is ``grace`` past its expiry. The result also shows
-    the entries that are still live.
+    The lifetimes are laid out by the hour of their expiry. A batch rewrites only those that were
+    still live at its earliest write, so expired entries are forgotten, unless a lagging partition
+    brings a write from their time. ``topics`` is a pattern for the names of the topics to read.
     """
     store = Store(spark, out_dir)
-    ended = store.table(ENDED_LIFETIMES, initial=_SCHEMA)
-    live = store.table(LIVE_ENTRIES, initial=_SCHEMA)
+    lifetimes = store.table(LIFETIMES, initial=_SCHEMA, partition_by=HOUR)
 
     def handle(writes: DataFrame, _: str) -> list[Change]:
-        stays = materialized(_merged(_stretches(writes).unionByName(live.read())))
-        last_write = stays.agg(F.max("expires_at") - F.lit(CACHE_LIFETIME)).scalar()
-        is_over = F.col("expires_at") <= last_write - F.lit(grace)
-        return [ended.append(stays.where(is_over)), live.replace(stays.where(~is_over))]
+        stretches = materialized(_stretches(writes))
+        live = hours(lifetimes, earliest(stretches, "cached_at"))
+        stays = _merged(stretches.unionByName(lifetimes.read(live).drop(HOUR)))
+        return [lifetimes.replace_partitions(with_hour(stays, "expires_at"), drop=live)]
 
     stream = (
-        events.readable_events(stream_topics(spark, data_dir))
+        events.readable_events(stream_topics(spark, data_dir, topics))
         .where(event_field("eventType").isin(events.PUBLISHED, events.VIEWED))
         .select(
             F.concat(F.lit(CACHE_KEY_PREFIX), event_field("entityId")).alias("cache_key"),
@@ -52,7 +52,7 @@ def cache_expiry_stream(
         .where(F.isnotnull("cache_key"))
     )
     runner.run(stream, store, "cache_expiry", handle, every)
-    return ended.read().unionByName(live.read())
+    return lifetimes.read().drop(HOUR)
 
 
 def _stretches(writes: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from presslake.functions import strict_json
 from presslake.functions.times import at, iso_text
-from presslake.operators.joins import lookup
 from presslake.sources.schemas import BIGINT, STRING, TIME, record
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import Feed, json_messages
 from presslake.streaming import runner
-from presslake.streaming.consumers import counter_table
+from presslake.streaming.consumers import COUNTER_SCHEMA, counter_table
+from presslake.streaming.history import RunningTable
 from presslake.streaming.views import VIEW_TOTALS_TOPIC
 
 EXPORTED_COUNTERS_TOPIC = "db.article_counters"
@@ -39,24 +39,15 @@ def sink_view_totals(
     Records without a numeric article id or without a total are set aside.
     """
     store = Store(spark, out_dir)
-    table = counter_table(store, SUNK_TOTALS)
+    newest = {name: F.max_by(name, "view_count") for name in ("view_count", "like_count", "updated_at")}
+    table = RunningTable(store, SUNK_TOTALS, COUNTER_SCHEMA, ["article_id"], **newest)
 
     def handle(batch: DataFrame, _: str) -> list[Change]:
         batch = materialized(batch)
         is_sound = F.isnotnull("article_id") & F.isnotnull("view_count")
-        records = batch.where(is_sound).drop("msg_key", "msg_value")
-        newest = (
-            records.withColumn("like_count", F.lit(0))
-            .unionByName(lookup(table.read(), records, "article_id"))
-            .groupBy("article_id")
-            .agg(
-                F.max("view_count").alias("view_count"),
-                F.sum("like_count").alias("like_count"),
-                F.max_by("updated_at", "view_count").alias("updated_at"),
-            )
-        )
+        records = table.combined(batch.where(is_sound).drop("msg_key", "msg_value"))
         rejected = batch.where(~is_sound).select("msg_key", "msg_value")
-        return [table.upsert(newest), store.table(REJECTED_TOTALS).append(rejected)]
+        return [table.upsert(records), store.table(REJECTED_TOTALS).append(rejected)]
 
     stream = _as_counter_rows(runner.output_feed(store, VIEW_TOTALS_TOPIC, feeds).stream())
     runner.run(stream, store, SUNK_TOTALS, handle, every)
@@ -70,8 +61,10 @@ def _as_counter_rows(messages: DataFrame) -> DataFrame:
     return strict_json.with_json_object(messages, "msg_value", "record").select(
         F.when(article.rlike(_ARTICLE_ID), article.try_cast("bigint")).alias("article_id"),
         total.alias("view_count"),
+        F.lit(0).cast("bigint").alias("like_count"),
         time.alias("updated_at"),
-        *messages.columns,
+        "msg_key",
+        "msg_value",
     )
 
 

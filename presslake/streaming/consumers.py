@@ -1,11 +1,10 @@
 """The two consumer groups. Both set failing messages aside as dead letters and go on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.joins import lookup
 from presslake.sources.scratch import materialized
-from presslake.sources.store import Change, Store, Table
+from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.dead_letters import (
@@ -16,18 +15,22 @@ from presslake.streaming.dead_letters import (
     failures,
 )
 from presslake.streaming.events import event_field, parsed_messages
+from presslake.streaming.history import RunningTable
 
 NOTIFICATIONS = "notifications"
 ARTICLE_COUNTERS = "article_counters"
 
-_COUNTER_SCHEMA = (
-    "article_id bigint, view_count bigint, like_count bigint, updated_at timestamp_ntz"
-)
+COUNTER_SCHEMA = "article_id bigint, view_count bigint, like_count bigint, updated_at timestamp_ntz"
+
+
+def counter_table(store: Store) -> RunningTable:
+    """The views and likes per article. Each batch appends what it adds to them."""
+    return RunningTable(store, ARTICLE_COUNTERS, COUNTER_SCHEMA, ["article_id"], **_added_up())
 
 
-def counter_table(store: Store, name: str = ARTICLE_COUNTERS) -> Table:
-    """A table of views and likes per article."""
-    return store.table(name, initial=_COUNTER_SCHEMA, key=["article_id"])
+def _added_up() -> dict[str, Column]:
+    sums = {name: F.sum(name) for name in ("view_count", "like_count")}
+    return sums | {"updated_at": F.max("updated_at")}
 
 
 def publish_notifications_consumer(
@@ -77,9 +80,11 @@ def article_counters_consumer(
     letters = runner.output_feed(store, DEAD_LETTER_TOPIC, feeds)
 
     def handle(batch: DataFrame, label: str) -> list[Change]:
-        batch = materialized(batch)
-        letters.publish(dead_letters(batch), label)
-        return [add_to_counters(counters, batch)]
+        # Sound messages have no failures to tell them apart, so they shrink to a row per article.
+        totals = [total.alias(name) for name, total in _added_up().items()]
+        reduced = materialized(batch.groupBy("article_id", "failures").agg(*totals))
+        letters.publish(dead_letters(reduced), label)
+        return [add_to_counters(counters, reduced)]
 
     stream = counter_events(stream_topics(spark, data_dir, ANALYTICS_GROUP.topics))
     runner.run(stream, store, ANALYTICS_GROUP.name, handle, every)
@@ -87,36 +92,21 @@ def article_counters_consumer(
 
 
 def counter_events(messages: DataFrame) -> DataFrame:
-    """What the analytics group needs to know of each message."""
+    """What each message adds to which article, if to any, and its failures. Article 0 is none."""
+    kind, article = event_field("eventType"), F.nullifzero(event_field("payload.articleId"))
     return parsed_messages(messages).select(
-        event_field("payload.articleId").alias("article_id"),
-        event_field("eventType").alias("event_type"),
-        "appended_at",
+        F.when(kind.isin(events.VIEWED, events.LIKED), article).alias("article_id"),
+        (kind == events.VIEWED).cast("bigint").alias("view_count"),
+        (kind == events.LIKED).cast("bigint").alias("like_count"),
+        F.col("appended_at").alias("updated_at"),
         failures(ANALYTICS_GROUP),
     )
 
 
-def add_to_counters(counters: Table, batch: DataFrame) -> Change:
-    """The upsert that adds a batch of ``counter_events``. An article id of 0 means none."""
-    kind = F.col("event_type")
-    added = (
-        batch.where(kind.isin(events.VIEWED, events.LIKED) & (F.col("article_id") != 0))
-        .select(
-            "article_id",
-            (kind == events.VIEWED).cast("bigint").alias("view_count"),
-            (kind == events.LIKED).cast("bigint").alias("like_count"),
-            F.col("appended_at").alias("updated_at"),
-        )
-    )
-    return counters.upsert(
-        added.unionByName(lookup(counters.read(), added, "article_id"))
-        .groupBy("article_id")
-        .agg(
-            F.sum("view_count").alias("view_count"),
-            F.sum("like_count").alias("like_count"),
-            F.max("updated_at").alias("updated_at"),
-        )
-    )
+def add_to_counters(counters: RunningTable, batch: DataFrame) -> Change:
+    """The upsert that adds a batch of ``counter_events``."""
+    counted = batch.where(F.isnotnull("article_id")).drop("failures")
+    return counters.upsert(counters.combined(counted))
 
 
 def run_consumer_group(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from presslake.functions import strict_json
 from presslake.functions.times import iso_text, now
-from presslake.operators.top import first_per_group
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import json_messages, stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import EVENT, event_field
+from presslake.streaming.history import RunningTable
 
 # The topic that takes the letters, and the table into which they are loaded from there.
 DEAD_LETTER_TOPIC = "news.events.dlq"
@@ -105,18 +105,19 @@ def dead_letter_log_stream(
     """
     store = Store(spark, out_dir)
     topic = runner.output_feed(store, DEAD_LETTER_TOPIC, feeds)
-    failed = events.parsed_messages(stream_topics(spark, data_dir)).select(
-        failures(NOTIFICATIONS_GROUP, ANALYTICS_GROUP)
-    )
+    groups = NOTIFICATIONS_GROUP, ANALYTICS_GROUP
+    read = sorted({name for group in groups for name in group.topics})
+    failed = events.parsed_messages(stream_topics(spark, data_dir, read)).select(failures(*groups))
     entries = _log_entries(topic.stream())
-    log = store.table(DEAD_LETTER_LOG, initial=entries.schema, key=_LETTER_KEY)
+    first = {name: F.min_by(name, "failed_at") for name in entries.drop(*_LETTER_KEY).columns}
+    log = RunningTable(store, DEAD_LETTER_LOG, entries.schema, _LETTER_KEY, **first)
 
     def wrap(batch: DataFrame, label: str) -> list[Change]:
         topic.publish(dead_letters(batch), label)
         return []
 
     def load(batch: DataFrame, _: str) -> list[Change]:
-        return [log.upsert(first_per_group(batch, _LETTER_KEY, ["failed_at"]))]
+        return [log.upsert(log.combined(batch))]
 
     wrapping = runner.start(failed, Store(spark, store.folder.uri), "dead_letters", wrap, every)
     if every:

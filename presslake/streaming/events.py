@@ -1,6 +1,5 @@
 """The site's topics and the events on them."""
 
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,9 @@ ARTICLES_TOPIC = "news.articles.events"
 VIEWS_TOPIC = "news.views.events"
 REACTIONS_TOPIC = "news.reactions.events"
 
+# Every topic but those that this library's own jobs write, whose messages must not count again.
+INPUT_TOPICS = r"(?!news\.enriched\.|news\.stats\.|news\.events\.dlq$|db\.article_counters$).*"
+
 PUBLISHED = "ArticlePublished"
 VIEWED = "ArticleViewed"
 LIKED = "ArticleLiked"
@@ -27,9 +29,6 @@ EVENT_TYPES = (PUBLISHED, VIEWED, LIKED, SHARED, DELETED)
 POSITION = ("topic", "partition_no", "msg_offset")
 ARRIVAL_ORDER = ("appended_at", *POSITION)
 
-# How far the reading of one partition may lag behind another's without changing a result.
-ARRIVAL_GRACE = timedelta(minutes=5)
-
 # The variant column that holds a parsed message; null if the message is no JSON object.
 EVENT = "event"
 UNKNOWN = "unknown"

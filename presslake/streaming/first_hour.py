@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
-from presslake.operators.joins import attach, lookup, stacked
+from presslake.operators.joins import attach
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import event_field
+from presslake.streaming.history import HOUR, RunningTable, hours, with_hour
 
 FIRST_HOURS = "first_hour_engagement"
-OPEN_EVENTS = "first_hour_open_events"
+CANDIDATE_EVENTS = "first_hour_candidate_events"
 
 FIRST_HOUR = timedelta(seconds=3600)
 
@@ -29,17 +30,18 @@ def first_hour_engagement_stream(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
-    grace: timedelta = events.ARRIVAL_GRACE,
+    topics: str = events.INPUT_TOPICS,
 ) -> DataFrame:
     """Keep a table of the distinct views and likes in the hour after each first publication.
 
     An article has a row from the moment it is published, and the row grows during its hour.
-    Between batches only two kinds of events are kept: those of hours that may still grow, and
-    those of the last ``grace``, whose publication may yet come from a slower partition.
+    Spark's state store holds each article's earliest publication. Events that are not known to
+    be too late are laid out by the hour, and a batch recounts only the first hours that it adds
+    to or moves. So partitions may lag by any time. ``topics`` is a pattern for the topics to read.
     """
     store = Store(spark, out_dir)
     stream = (
-        events.readable_events(stream_topics(spark, data_dir))
+        events.readable_events(stream_topics(spark, data_dir, topics))
         .select(
             event_field("payload.articleId").alias("article_id"),
             event_field("eventType").alias("event_type"),
@@ -49,51 +51,33 @@ def first_hour_engagement_stream(
         .where(F.isnotnull("article_id"))
         .where(F.col("event_type").isin(events.PUBLISHED, *_COUNTED.values()))
     )
-    results = store.table(FIRST_HOURS, initial=_SCHEMA, key=["article_id"])
-    carried = store.table(OPEN_EVENTS, initial=stream.schema)
-
-    def handle(batch: DataFrame, _: str) -> list[Change]:
-        known = stacked([materialized(batch), carried.read().withColumn("is_carried", F.lit(True))])
-        articles = materialized(_open_articles(known, results.read()))
-        horizon = known.agg(F.max("appended_at") - F.lit(grace)).scalar()
-        time, hour_end = F.col("appended_at"), F.col("published_at") + F.lit(FIRST_HOUR)
-        in_hour = (time >= F.col("published_at")) & (time < hour_end)
-        relevant = materialized(
-            attach(known, articles, ["article_id"])
-            .withColumn("is_open", (in_hour & (hour_end > horizon)) | (time >= horizon))
-            .where(in_hour | F.col("is_open"))
-        )
+    time, published_at = F.col("appended_at"), F.col("published_at")
+    hour_end = published_at + F.lit(FIRST_HOUR)
+    in_hour = (time >= published_at) & (time < hour_end)
+    # A publication can only move to an earlier time, and the counts of one can only rise.
+    outdated = F.struct(published_at, -sum(map(F.col, _COUNTED)))
+    current = {name: F.min_by(name, outdated) for name in ("published_at", *_COUNTED)}
+    results = RunningTable(store, FIRST_HOURS, _SCHEMA, ["article_id"], **current)
+    hourly = with_hour(stream, "appended_at")
+    candidates = store.table(CANDIDATE_EVENTS, initial=hourly.schema, partition_by=HOUR)
+
+    def handle(batch: DataFrame, publications: DataFrame, _: str) -> list[Change]:
+        dated = attach(batch, publications, ["article_id"])
+        articles = materialized(dated.where(in_hour).select(*publications.columns).distinct())
+        since, until = articles.agg(F.min(published_at), F.max(hour_end)).first()
+        known = batch.unionByName(candidates.read(hours(candidates, since, until) if since else ()))
+        counted = attach(known, articles, ["article_id"], "inner").where(in_hour)
         return [
-            results.upsert(_counts(articles, relevant.where(in_hour))),
-            carried.replace(relevant.where("is_open").select(*batch.columns)),
+            results.upsert(_counts(articles, counted)),
+            candidates.append(dated.where(or_else(time < hour_end, True)).drop("published_at")),
         ]
 
-    runner.run(stream, store, FIRST_HOURS, handle, every)
+    first = F.min(F.when(F.col("event_type") == events.PUBLISHED, time)).alias("published_at")
+    state = stream.groupBy("article_id").agg(first)
+    runner.run_with_state(hourly, state, store, FIRST_HOURS, handle, every)
     return results.read()
 
 
-def _open_articles(known: DataFrame, results: DataFrame) -> DataFrame:
-    """The first publication of each article that is new, or whose hour was still open.
-
-    An hour is open for as long as the publication that began it is among the carried events.
-    """
-    time = F.col("appended_at")
-    publications = known.where(F.col("event_type") == events.PUBLISHED)
-    recorded = lookup(results, publications, "article_id").select(
-        "article_id", F.col("published_at").alias("recorded_at")
-    )
-    return (
-        publications.groupBy("article_id")
-        .agg(
-            F.min(time).alias("published_at"),
-            F.min(F.when(F.col("is_carried"), time)).alias("carried_at"),
-        )
-        .join(recorded, "article_id", "left")
-        .where(F.isnull("recorded_at") | (F.col("recorded_at") == F.col("carried_at")))
-        .select("article_id", "published_at")
-    )
-
-
 def _counts(articles: DataFrame, in_hour: DataFrame) -> DataFrame:
     kind = F.col("event_type")
     counts = (

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.times import from_epoch_millis
-from presslake.operators.joins import unseen
+from presslake.operators.joins import within
 from presslake.operators.top import first_per_group
-from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import ARRIVAL_ORDER, event_field
+from presslake.streaming.history import remembered
 
 LANDED_EVENTS = "events"
 INVALID_MESSAGES = "invalid_messages"
@@ -43,31 +43,35 @@ OPTIONAL_FIELDS = {
 
 
 def event_schema_ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    topics: str = events.INPUT_TOPICS,
 ) -> DataFrame:
     """Append each valid event once to a table laid out by day, and return the landed events.
 
-    A resend is recognised by the ids already in the table, so no watermark limits how late it
-    may come. Invalid messages are quarantined with the reason, and every micro-batch records
-    how many messages it landed, dropped as resent and refused.
+    A resend is recognised by the ids in Spark's state store, and no watermark limits how late it
+    may come. Invalid messages are quarantined with the reason, and every micro-batch records how
+    many messages it landed, dropped as resent and refused. ``topics`` is a pattern for the topics.
     """
     store = Store(spark, out_dir)
-    stream = checked_events(stream_topics(spark, data_dir))
+    stream = checked_events(stream_topics(spark, data_dir, topics))
     schema = stream.drop("reason", "raw_text").schema
     landed = store.table(LANDED_EVENTS, initial=schema, partition_by="event_day")
 
-    def handle(batch: DataFrame, label: str) -> list[Change]:
-        batch = materialized(batch)
+    def handle(batch: DataFrame, new_ids: DataFrame, label: str) -> list[Change]:
         valid = batch.where(F.isnull("reason")).select(*schema.names)
-        fresh = unseen(valid, landed.read(), "event_id")
+        first_messages = first_per_group(valid, ["event_id"], ARRIVAL_ORDER)
         invalid = batch.where(F.isnotnull("reason")).select(*ARRIVAL_ORDER, "raw_text", "reason")
         return [
-            landed.append(first_per_group(fresh, ["event_id"], ARRIVAL_ORDER)),
+            landed.append(within(first_messages, new_ids, ["event_id"])),
             store.table(INVALID_MESSAGES).append(invalid),
-            store.table(INGEST_COUNTS).append(_counts(batch, fresh, label)),
+            store.table(INGEST_COUNTS).append(_counts(batch, new_ids, label)),
         ]
 
-    runner.run(stream, store, "event_schema_ingest", handle, every)
+    seen = remembered(stream.where(F.isnull("reason")), ["event_id"])
+    runner.run_with_state(stream, seen.where("is_new"), store, "event_schema_ingest", handle, every)
     return landed.read().select(
         "event_id", "event_type", "event_time", "article_id", *OPTIONAL_FIELDS
     )
@@ -101,10 +105,10 @@ def checked_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _counts(batch: DataFrame, fresh: DataFrame, label: str) -> DataFrame:
+def _counts(batch: DataFrame, new_ids: DataFrame, label: str) -> DataFrame:
     return (
         batch.agg(F.count("*").alias("messages"), F.count("reason").alias("invalid"))
-        .withColumn("landed", fresh.agg(F.count_distinct("event_id")).scalar())
+        .withColumn("landed", new_ids.agg(F.count("*")).scalar())
         .withColumn("resent", F.col("messages") - F.col("invalid") - F.col("landed"))
         .withColumn("batch", F.lit(label))
     )

@@ -5,9 +5,10 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslake.sources.scratch import short_lived_scratch
+from presslake.sources.scratch import materialized, short_lived_scratch
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import Feed, open_feed
 
@@ -71,6 +72,30 @@ def run(
     start(stream, store, name, handle, every, output_mode).awaitTermination()
 
 
+def run_with_state(
+    stream: DataFrame,
+    state: DataFrame,
+    store: Store,
+    name: str,
+    handle: Callable[[DataFrame, DataFrame, str], Sequence[Change]],
+    every: str | None = None,
+) -> None:
+    """Like ``run``, with a running aggregate of the stream that lives in Spark's state store.
+
+    ``handle`` gets a batch, the new state of the keys in it, and its label. Both are already
+    stored and may be read many times. So a batch learns all that it needs of the stream's history
+    without reading any of it, and no watermark makes the state forget a key.
+    """
+    rows, updates = stream.select(F.struct("*").alias("row")), state.select(F.struct("*").alias("state"))
+
+    def split(batch: DataFrame, label: str) -> Sequence[Change]:
+        both = materialized(batch)
+        own, changed = (both.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in both.columns)
+        return handle(own, changed, label)
+
+    run(rows.unionByName(updates, allowMissingColumns=True), store, name, split, every, "update")
+
+
 def run_together(*queries: StreamingQuery) -> None:
     """Wait until one of some endless queries is stopped or fails, and stop the others with it."""
     try:

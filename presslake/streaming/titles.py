@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from presslake.documents import requests
 from presslake.functions.hashing import title_hash
-from presslake.operators.joins import attach, lookup, stacked, unseen
+from presslake.operators.joins import attach, stacked, within
 from presslake.sources.exports import stream_export
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store
 from presslake.sources.tables import read_table
 from presslake.streaming import runner
+from presslake.streaming.history import remembered
 
-KNOWN_TITLES = "known_titles"
+STORED_TITLES = "stored_titles"
 ADMITTED_ARTICLES = "admitted_articles"
 REFUSED_ARTICLES = "refused_articles"
 TITLE_OUTCOMES = "title_outcomes"
@@ -26,30 +27,21 @@ def title_dedup_stream(
     """Admit each inserted article unless its normalized title is stored or was seen before.
 
     Returns the outcome of every request. The hashes of the collection's titles and of all
-    admitted ones are kept in a table, so a title is remembered for ever and across restarts.
+    requested ones are kept in Spark's state store, and so are the ids of the requests. Both are
+    remembered for ever and across restarts, and a batch looks up only its own.
     """
     store = Store(spark, out_dir)
-    known = store.table(KNOWN_TITLES)
     outcomes = store.table(TITLE_OUTCOMES, initial=_OUTCOME_SCHEMA)
-    if not known.exists:
-        hashes = read_table(spark, data_dir, "article_docs").select(
-            title_hash("title").alias("title_hash"), F.lit("stored_before").alias("known_as")
-        )
-        known.rebuild(hashes.dropna().distinct())
 
-    def handle(batch: DataFrame, _: str) -> list[Change]:
-        batch = materialized(batch)
-        pending = unseen(batch.drop("request"), outcomes.read(), "write_id")
-        decided = materialized(_with_outcome(pending, known.read()))
+    def handle(batch: DataFrame, state: DataFrame, _: str) -> list[Change]:
+        decided = materialized(_with_outcome(batch.drop("request").distinct(), state))
         is_admitted = F.col("outcome") == "admitted"
-        new_titles = decided.where(is_admitted).select("title_hash")
         texts = batch.select("write_id", "request").dropDuplicates(["write_id"])
         documents = requests.parsed(decided.where(is_admitted).join(texts, "write_id")).select(
             "write_id", *requests.requested_document()
         )
         return [
             outcomes.append(decided),
-            known.append(new_titles.withColumn("known_as", F.lit("seen_before"))),
             store.table(ADMITTED_ARTICLES).append(
                 documents.withColumn("title_hash", title_hash("title"))
             ),
@@ -65,19 +57,38 @@ def title_dedup_stream(
         .where(title.isNotNull())
         .select("write_id", "doc_id", title_hash(title).alias("title_hash"), "request")
     )
-    runner.run(stream, store, "title_dedup", handle, every)
+    # A row of the state stands for a title or for a request, and has null for the other.
+    sightings = [
+        stream.select("title_hash", F.col("write_id").alias("asked_by")),
+        stream.select("write_id", F.col("write_id").alias("asked_by")),
+        _stored_titles(store, data_dir).withColumn("is_stored", F.lit(True)),
+    ]
+    known = remembered(
+        stacked(sightings),
+        ["title_hash", "write_id"],
+        is_stored=F.bool_or("is_stored"),
+        first_write=F.min("asked_by"),
+    )
+    asked = known.where(F.isnotnull("first_write"))
+    runner.run_with_state(stream, asked, store, "title_dedup", handle, every)
     return outcomes.read()
 
 
-def _with_outcome(inserts: DataFrame, known: DataFrame) -> DataFrame:
-    """Decide a batch from one summary row per title, however many requests share the title."""
-    titles = (
-        stacked([inserts.select("title_hash", "write_id"), lookup(known, inserts, "title_hash")])
-        .groupBy("title_hash")
-        .agg(F.min("write_id").alias("first_write"), F.max("known_as").alias("known_as"))
-    )
-    is_first = F.col("write_id") == F.col("first_write")
-    in_batch = F.when(is_first, "admitted").otherwise("seen_before")
-    return attach(inserts.distinct(), titles, ["title_hash"]).select(
-        *inserts.columns, F.coalesce("known_as", in_batch).alias("outcome")
+def _stored_titles(store: Store, data_dir: str) -> DataFrame:
+    """The titles that the collection had at the first start, as a stream of one batch."""
+    documents = read_table(store.spark, data_dir, "article_docs")
+    hashes = documents.select(title_hash("title").alias("title_hash")).dropna()
+    folder = (store.folder / STORED_TITLES).write_once("hashes", hashes)
+    return store.spark.readStream.schema(hashes.schema).parquet(folder.uri)
+
+
+def _with_outcome(inserts: DataFrame, state: DataFrame) -> DataFrame:
+    """Decide the new requests from one row of state per title, however many share the title."""
+    pending = within(inserts, state.where(F.isnull("title_hash") & F.col("is_new")), ["write_id"])
+    titles = state.where(F.isnotnull("title_hash")).drop("write_id")
+    outcome = (
+        F.when(F.col("is_stored"), "stored_before")
+        .when(F.col("is_new") & (F.col("write_id") == F.col("first_write")), "admitted")
+        .otherwise("seen_before")
     )
+    return attach(pending, titles, ["title_hash"]).select(*inserts.columns, outcome.alias("outcome"))

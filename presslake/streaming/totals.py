@@ -18,6 +18,7 @@ from presslake.sources.store import Change, Store
 from presslake.sources.topics import stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import event_field, readable_events
+from presslake.streaming.history import RunningTable, remembered
 
 LIKE_TOTALS = "like_totals"
 VIEW_LEADERBOARD = "view_leaderboard"
@@ -34,7 +35,7 @@ def like_totals_stream(
     """Keep a table of the number of reactions to each article, whatever their kind."""
     reactions = readable_events(stream_topics(spark, data_dir, [events.REACTIONS_TOPIC]))
     totals = reactions.groupBy(events.article_key()).agg(F.count("*").alias("total_likes"))
-    return _kept_current(Store(spark, out_dir), LIKE_TOTALS, totals, ["article_key"], every)
+    return _kept_current(Store(spark, out_dir), LIKE_TOTALS, totals, every)
 
 
 def category_minute_windows_stream(
@@ -59,14 +60,13 @@ def category_minute_windows_stream(
             F.col("count").alias("window_count"),
         )
     )
-    key = ["category_id", "window_start"]
-    return _kept_current(Store(spark, out_dir), CATEGORY_WINDOWS, windows, key, every)
+    return _kept_current(Store(spark, out_dir), CATEGORY_WINDOWS, windows, every)
 
 
-def _kept_current(
-    store: Store, name: str, counts: DataFrame, key: list[str], every: str | None
-) -> DataFrame:
-    table = store.table(name, initial=counts.schema, key=key)
+def _kept_current(store: Store, name: str, counts: DataFrame, every: str | None) -> DataFrame:
+    """Store a running count, the last column. It only rises, so the highest is the current one."""
+    *key, count = counts.columns
+    table = RunningTable(store, name, counts.schema, key, **{count: F.max(count)})
     runner.run(counts, store, name, lambda changed, _: [table.upsert(changed)], every, "update")
     return table.read()
 
@@ -93,16 +93,8 @@ def view_leaderboard_stream(
     """
     store = Store(spark, out_dir)
     board = store.table(VIEW_LEADERBOARD, initial=_LEADERBOARD_SCHEMA)
-    # All rows of a micro-batch share one timestamp, which tells an article's first batch.
-    totals = (
-        readable_events(stream_topics(spark, data_dir, [events.VIEWS_TOPIC]))
-        .select(events.article_key(), F.current_timestamp().alias("batch_time"))
-        .groupBy("article_key")
-        .agg(
-            F.count("*").alias("total_views"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
+    views = readable_events(stream_topics(spark, data_dir, [events.VIEWS_TOPIC]))
+    totals = remembered(views.select(events.article_key()), ["article_key"], total_views=F.count("*"))
 
     def handle(changed: DataFrame, _: str) -> list[Change]:
         return [board.replace(_next_board(board.read(), materialized(changed), limit))]

@@ -2,46 +2,50 @@
 
 Every view is answered with its article's total so far and its category's views of the last
 minute. Per-key state functions would send all views of a popular article or category through
-one task. Instead each micro-batch is numbered by the sliced window operators, and continues
-from two small tables: the totals per article and the views of the last minute.
+one task. Instead each micro-batch is numbered by the sliced window operators, against the totals
+in Spark's state store and the stored views from a minute before its own earliest one.
+
+When partitions are read in step, that is the last minute. A partition that lags reaches further
+back, and the views that were counted without it are then corrected and published again. So the
+result never depends on how the input was cut into batches.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.functions.columns import or_else
 from presslake.functions.ratios import half_even
-from presslake.functions.times import iso_text, now
-from presslake.operators.joins import attach, lookup, stacked
+from presslake.functions.times import at, iso_text, now
+from presslake.operators.joins import attach, stacked
 from presslake.operators.ordered import numbered, sums_of_last_period
-from presslake.sources.scratch import materialized
+from presslake.sources.scratch import materialized, side_by_side
 from presslake.sources.store import Change, Store
 from presslake.sources.topics import json_messages, stream_topics
 from presslake.streaming import events, runner
 from presslake.streaming.events import event_field
+from presslake.streaming.history import HOUR, earliest, hours, with_hour
 
 # The topics that the application writes.
 ENRICHED_VIEWS_TOPIC = "news.enriched.views"
 VIEW_TOTALS_TOPIC = "news.stats.article-views"
 CATEGORY_WINDOWS_TOPIC = "news.stats.category-windows"
 
-# The tables that it keeps.
+# The tables that it keeps: every view as first counted, and the counts that late views raised.
 COUNTED_VIEWS = "counted_views"
-VIEW_TOTALS = "view_totals"
-LAST_MINUTE = "views_of_last_minute"
+CORRECTED_VIEWS = "corrected_views"
 
 WINDOW = timedelta(seconds=60)
 WINDOW_TYPE = "trailing-1min"
 
-_ORDER = ("appended_at", "partition_no", "msg_offset")
-_LAST_MINUTE_SCHEMA = (
-    "category_id bigint, appended_at timestamp_ntz, partition_no bigint, msg_offset bigint"
-)
-_COUNTED_SCHEMA = """
+_POSITION = ("partition_no", "msg_offset")
+_ORDER = ("appended_at", *_POSITION)
+_COUNTS = ("total_views", "window_count")
+_COUNTED_SCHEMA = f"""
     partition_no bigint, msg_offset bigint, article_key string, category_id bigint,
-    category_label string, engagement_score double, total_views bigint, window_count bigint
+    category_label string, engagement_score double, total_views bigint, window_count bigint,
+    appended_at timestamp_ntz, {HOUR} string
 """
 
 
@@ -57,39 +61,35 @@ def views_stream_app(
     Returns one row per view handled so far, with all that was published about it.
     """
     store = Store(spark, out_dir)
-    counted_views = store.table(COUNTED_VIEWS, initial=_COUNTED_SCHEMA)
-    last_minute = store.table(LAST_MINUTE, initial=_LAST_MINUTE_SCHEMA)
-    totals = store.table(
-        VIEW_TOTALS, initial="article_key string, total_views bigint", key=["article_key"]
-    )
-
-    def handle(batch: DataFrame, label: str) -> list[Change]:
-        views = materialized(batch)
-        totalled = with_total_views(views.drop("msg_value"), totals.read())
-        windowed = materialized(_with_window_count(stacked([totalled, last_minute.read()])))
-        counted = windowed.where(F.isnotnull("article_key"))
+    tables = counted, corrected = [
+        store.table(name, initial=_COUNTED_SCHEMA, partition_by=HOUR)
+        for name in (COUNTED_VIEWS, CORRECTED_VIEWS)
+    ]
+
+    def handle(views: DataFrame, totals: DataFrame, label: str) -> list[Change]:
+        since = earliest(views, "appended_at")
+        recent = _current(*[table.read(hours(table, since - WINDOW)) for table in tables])
+        changed = materialized(_recounted(views.drop("msg_value", "headers"), recent, totals, since))
         outputs = {
             ENRICHED_VIEWS_TOPIC: _enriched_messages(views),
-            VIEW_TOTALS_TOPIC: total_messages(counted),
-            CATEGORY_WINDOWS_TOPIC: _window_messages(counted),
+            VIEW_TOTALS_TOPIC: total_messages(changed),
+            CATEGORY_WINDOWS_TOPIC: _window_messages(changed),
         }
-        for topic, messages in outputs.items():
-            runner.output_feed(store, topic, feeds).publish(messages, label)
-
-        newest = windowed.agg(F.max("appended_at")).scalar()
-        recent = windowed.where(F.col("appended_at") > newest - F.lit(WINDOW))
-        labelled = counted.withColumn("category_label", events.category_label())
+        deliveries = [
+            partial(runner.output_feed(store, topic, feeds).publish, messages, label)
+            for topic, messages in outputs.items()
+        ]
+        side_by_side(spark, deliveries)
+        rows = with_hour(changed, "appended_at").withColumn("category_label", events.category_label())
         return [
-            counted_views.append(labelled.drop("appended_at")),
-            last_minute.replace(recent.select("category_id", *_ORDER)),
-            totals.upsert(
-                counted.groupBy("article_key").agg(F.max("total_views").alias("total_views"))
-            ),
+            counted.append(rows.where(F.isnull("before")).drop("before")),
+            corrected.append(rows.where(F.isnotnull("before")).drop("before")),
         ]
 
     stream = scored_views(stream_topics(spark, data_dir, [events.VIEWS_TOPIC]))
-    runner.run(stream, store, "views_stream_app", handle, every)
-    return counted_views.read()
+    running_totals = stream.groupBy("article_key").agg(F.count("*").alias("views_so_far"))
+    runner.run_with_state(stream, running_totals, store, "views_stream_app", handle, every)
+    return _current(counted.read(), corrected.read()).drop("appended_at", HOUR)
 
 
 def scored_views(messages: DataFrame) -> DataFrame:
@@ -102,17 +102,33 @@ def scored_views(messages: DataFrame) -> DataFrame:
         events.category_id(),
         half_even.ratio(likes, views, 4).alias("engagement_score"),
         "msg_value",
+        "headers",
     )
 
 
-def with_total_views(views: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``total_views``: the article's views up to this one, counting on from ``totals``."""
-    earlier = lookup(totals, views, "article_key").withColumnRenamed("total_views", "earlier")
+def _current(counted: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Late views only ever raise a count, so the highest is the current one."""
+    raised = corrected.groupBy(*_POSITION).agg(*[F.max(c).alias(f"raised_{c}") for c in _COUNTS])
     return (
-        attach(numbered(views, ["article_key"], _ORDER, "total_views"), earlier, ["article_key"])
-        .withColumn("total_views", F.col("total_views") + or_else("earlier", 0))
-        .drop("earlier")
+        counted.join(raised, list(_POSITION), "left")
+        .withColumns({name: F.coalesce(f"raised_{name}", name) for name in _COUNTS})
+        .select(*counted.columns)
+    )
+
+
+def _recounted(views: DataFrame, recent: DataFrame, totals: DataFrame, since: datetime) -> DataFrame:
+    """The counts of new views, and of the stored ones that had other counts ``before``.
+
+    An article's newest view has its total so far, and the views before it count down from that.
+    """
+    time, counts = F.col("appended_at"), F.struct(*_COUNTS)
+    stored = recent.where(time > at(since - WINDOW)).select(*views.columns, counts.alias("before"))
+    placed = numbered(stacked([views, stored]), ["article_key"], list(map(F.desc, _ORDER)), "place")
+    total = F.coalesce(F.col("views_so_far") - F.col("place") + 1, "before.total_views")
+    totalled = attach(placed, totals, ["article_key"]).select(
+        *stored.columns, total.alias("total_views")
     )
+    return _with_window_count(totalled).where((time >= at(since)) & ~F.equal_null("before", counts))
 
 
 def total_messages(views: DataFrame) -> DataFrame:
@@ -143,20 +159,30 @@ def _window_messages(views: DataFrame) -> DataFrame:
 
 
 def _enriched_messages(views: DataFrame) -> DataFrame:
-    additions = F.struct(
-        F.lit(True).alias("enriched"),
-        events.category_label().alias("categoryLabel"),
-        F.col("engagement_score").alias("engagementScore"),
-        iso_text(now()).alias("processedAt"),
+    enriched = _with_members(
+        F.col("msg_value"),
+        enriched=F.lit(True),
+        categoryLabel=events.category_label(),
+        engagementScore=F.col("engagement_score"),
+        processedAt=iso_text(now()),
     )
-    enriched = _with_members(F.col("msg_value"), F.to_json(additions))
-    return views.select(F.col("article_key").alias("msg_key"), enriched.alias("msg_value"))
-
-
-def _with_members(json_object: Column, more: Column) -> Column:
-    """The text of one JSON object, byte for byte, followed by the members of another."""
-    after_closing_brace = F.length(F.substring_index(json_object, "}", -1))
-    opened = F.left(json_object, F.length(json_object) - after_closing_brace - 1)
-    extended = F.concat(opened, F.lit(","), F.substr(more, F.lit(2)))
-    has_members = json_object.contains('"')
-    return F.when(has_members, extended).otherwise(more)
+    key = F.col("article_key").alias("msg_key")
+    return views.select(key, enriched.alias("msg_value"), "headers")
+
+
+def _with_members(json_object: Column, **members: Column) -> Column:
+    """A JSON object with some members set. It stays byte for byte unless it had one of them."""
+    more = F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]))
+
+    def extended(text: Column) -> Column:
+        after_closing_brace = F.length(F.substring_index(text, "}", -1))
+        opened = F.left(text, F.length(text) - after_closing_brace - 1)
+        has_members = text.contains('"')
+        return F.when(has_members, F.concat(opened, F.lit(","), F.substr(more, F.lit(2)))).otherwise(more)
+
+    # Looking for the names, or for an escape that might hide one, spares most objects the parser.
+    suspect = F.greatest(*[json_object.contains(clue) for clue in (*members, "\\u00")])
+    clashes = suspect & F.arrays_overlap(F.json_object_keys(json_object), F.lit(list(members)))
+    parsed = F.from_json(json_object, "map<string, variant>")
+    others = F.to_json(F.map_filter(parsed, lambda name, _: ~name.isin(*members)))
+    return F.when(clashes & F.isnotnull(parsed), extended(others)).otherwise(extended(json_object))
