@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import incremented
-from presslake.operators.joins import lookup, stacked, unseen, within
+from presslake.operators.joins import stacked, unseen, upserted, within, without
 from presslake.operators.top import first_per_group
 from presslake.sources.scratch import materialized
-from presslake.sources.store import Store
+from presslake.sources.store import Change, Store, Table
 from presslake.sources.tables import read_table
 from presslake.streaming import events
 from presslake.streaming.events import ARRIVAL_ORDER, event_field, readable_events
+from presslake.warehouse.load import ARTICLES
 
-LIVE_ARTICLES = "live_news"
 MERGED_EVENTS = "live_news_merged_events"
 ORPHANED_EVENTS = "live_news_orphaned_events"
+TOUCHED_ARTICLES = "live_news_touched_articles"
 
+_MERGED_SCHEMA = "event_id string"
+_TOUCHED_SCHEMA = "news_id bigint, touched_at timestamp_ntz"
 _COUNTERS = {
     "views_count": events.VIEWED,
     "likes_count": events.LIKED,
@@ -26,32 +29,52 @@ _COUNTERS = {
 def live_counter_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert published articles, add views, likes and shares, and deactivate deleted articles.
 
-    The stored table starts from the ``news`` export with its counters widened to 64 bits.
-    Events of unknown articles are set aside. The ids of handled events are committed with the
-    articles, so merging a log again, or one that overlaps it, adds only what is new.
+    The job changes the stored ``news`` table, which starts from the export, and widens its
+    counters to 64 bits. Events of unknown articles are set aside until their article appears.
+    The ids of applied events are committed with the articles, so merging a log again, or one that
+    overlaps it, adds only what is new.
     """
     store = Store(spark, out_dir)
-    news = read_table(spark, data_dir, "news")
-    widened = news.withColumns({name: F.col(name).cast("bigint") for name in _COUNTERS})
-    articles = store.table(LIVE_ARTICLES, initial=widened, key=["news_id"])
-    merged = store.table(MERGED_EVENTS, initial="event_id string")
-
-    log = materialized(_distinct_events(read_table(spark, data_dir, "topic_messages")))
-    fresh = unseen(log, merged.read(), "event_id")
+    articles = store.table(ARTICLES, initial=read_table(spark, data_dir, "news"), key=["news_id"])
+    merged = store.table(MERGED_EVENTS, initial=_MERGED_SCHEMA)
+    touched = store.table(TOUCHED_ARTICLES, initial=_TOUCHED_SCHEMA, key=["news_id"])
+
+    log = _usable_events(read_table(spark, data_dir, "topic_messages"))
+    orphans = store.table(ORPHANED_EVENTS, initial=log.schema)
+    offered = first_per_group(log.unionByName(orphans.read()), ["event_id"], ARRIVAL_ORDER)
+    fresh = unseen(materialized(offered), merged.read(), "event_id")
     effects = materialized(_effects(fresh))
-    current = lookup(articles.read(), effects, "news_id")
-    unknown = effects.join(current, "news_id", "left_anti")
+    current = _widened(articles.matching(effects))
+    unknown = materialized(effects.join(current, "news_id", "left_anti"))
     published = F.isnotnull("published_at")
-    touched = stacked([current, _new_articles(unknown.where(published))])
+    changed = materialized(
+        _applied(
+            stacked([current, _new_articles(unknown.where(published))]),
+            effects.join(touched.matching(effects), "news_id", "left"),
+        )
+    )
     store.commit(
-        articles.upsert(_applied(touched, effects)),
-        merged.append(fresh.select("event_id")),
-        store.table(ORPHANED_EVENTS).append(within(fresh, unknown.where(~published), ["news_id"])),
+        _stored(articles, changed.drop("touched_at")),
+        touched.upsert(changed.select("news_id", "touched_at")),
+        merged.append(without(fresh, unknown.where(~published), ["news_id"]).select("event_id")),
+        orphans.replace(within(fresh, unknown.where(~published), ["news_id"])),
     )
     return articles.read().select("news_id", "title", *_COUNTERS, "is_active", "updated_at")
 
 
-def _distinct_events(messages: DataFrame) -> DataFrame:
+def _widened(news: DataFrame) -> DataFrame:
+    return news.withColumns({name: F.col(name).cast("bigint") for name in _COUNTERS})
+
+
+def _stored(articles: Table, changed: DataFrame) -> Change:
+    """An upsert, or the first time a rewrite that also widens the other articles' counters."""
+    before = articles.read()
+    if before.dtypes == changed.dtypes:
+        return articles.upsert(changed)
+    return articles.replace(upserted(_widened(before), changed, articles.key))
+
+
+def _usable_events(messages: DataFrame) -> DataFrame:
     event_type = event_field("eventType")
     article = F.struct(
         event_field("payload.title", "Unknown").alias("title"),
@@ -61,7 +84,7 @@ def _distinct_events(messages: DataFrame) -> DataFrame:
         event_field("payload.authorId").alias("author_id"),
         event_field("payload.url").alias("url"),
     )
-    usable = (
+    return (
         readable_events(messages)
         .select(
             *ARRIVAL_ORDER,
@@ -73,7 +96,6 @@ def _distinct_events(messages: DataFrame) -> DataFrame:
         .dropna(subset=["event_id", "news_id"])
         .where(F.col("event_type").isin(*events.EVENT_TYPES))
     )
-    return first_per_group(usable, ["event_id"], ARRIVAL_ORDER)
 
 
 def _effects(log: DataFrame) -> DataFrame:
@@ -104,9 +126,12 @@ def _new_articles(effects: DataFrame) -> DataFrame:
 
 
 def _applied(articles: DataFrame, effects: DataFrame) -> DataFrame:
+    """The articles afterwards, with ``touched_at``: the time of the latest event of any run."""
+    latest = F.greatest("changed_at", "inserted_at", "touched_at")
     changes = {name: incremented(name, f"added_{name}") for name in _COUNTERS} | {
         "is_active": F.when(F.col("deleted"), False).otherwise(F.col("is_active")),
-        "updated_at": F.coalesce(F.greatest("changed_at", "inserted_at"), "updated_at"),
+        "updated_at": F.coalesce(latest, "updated_at"),
+        "touched_at": latest,
     }
     changed = articles.join(effects, "news_id").withColumns(changes)
-    return changed.select(*articles.columns).drop("inserted_at")
+    return changed.select(*articles.columns, "touched_at").drop("inserted_at")
