@@ -6,7 +6,7 @@ from presslake.marts.authors import (
     author_day_mart_refresh,
 )
 from presslake.marts.daily import daily_category_listing, daily_category_mart
-from presslake.marts.inventory import mart_inventory
+from presslake.marts.inventory import mart_inventory, mart_source_check
 
 __all__ = [
     "author_category_day_mart",
@@ -15,4 +15,5 @@ __all__ = [
     "daily_category_listing",
     "daily_category_mart",
     "mart_inventory",
+    "mart_source_check",
 ]

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ AUTHOR_DAY_MART = "author_day_mart"
 
 AUTHOR_KEY = ("author_email", "author_name")
 MERGED_PERIOD = timedelta(days=30)
+FULL_MART_SINCE = datetime(2023, 1, 1)
 
 # What each figure adds to an author's score in the daily and in the all-time mart.
 DAY_SCORE_WEIGHTS = {
@@ -69,7 +70,7 @@ def author_category_day_mart(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    since: datetime = datetime(2023, 1, 1),
+    since: datetime = FULL_MART_SINCE,
 ) -> DataFrame:
     """Rebuild the full mart of figures and a score per day, author and category.
 
@@ -136,19 +137,23 @@ def with_overall_score(totals: DataFrame) -> DataFrame:
 def author_day_mart_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge the last 30 days of documents into the mart of totals per author and day."""
+    """Merge the last 30 days of documents into the mart of totals per author and day.
+
+    The period starts at midnight, whatever the time of the run, so only whole days are replaced.
+    """
+    since = datetime.combine(as_of - MERGED_PERIOD, time.min)
     documents = read_table(spark, data_dir, "article_docs")
-    return merge_author_days(Store(spark, out_dir), documents, as_of)
+    return merge_author_days(Store(spark, out_dir), documents, since)
 
 
-def merge_author_days(store: Store, documents: DataFrame, as_of: datetime) -> DataFrame:
-    """Upsert the daily totals of the 30 days before ``as_of``, and return the whole mart.
+def merge_author_days(store: Store, documents: DataFrame, since: datetime) -> DataFrame:
+    """Upsert the daily totals of the documents from ``since`` on, and return the whole mart.
 
     Older days stay, so the mart grows into a history. ``merge_action`` tells what this run did
     to a row: 'inserted', 'replaced' or 'kept'. A repeated run replaces its own rows.
     """
     key = [*AUTHOR_KEY, "publish_day"]
-    recent = documents.where(published_from(as_of - MERGED_PERIOD))
+    recent = documents.where(published_from(since))
     run = store.version + 1
     days = document_totals(
         recent, author_email(), author_name(), publish_day(), categories=category_list()

@@ -9,13 +9,14 @@ from presslake.documents.collection import active_documents, document_totals, pu
 from presslake.sources.store import Store
 
 DAILY_CATEGORY_MART = "daily_category_mart"
+DAILY_MART_SINCE = datetime(2024, 1, 1)
 
 
 def daily_category_mart(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    since: datetime = datetime(2024, 1, 1),
+    since: datetime = DAILY_MART_SINCE,
 ) -> DataFrame:
     """Rebuild the totals of active documents per day and category."""
     totals = document_totals(active_documents(spark, data_dir, since), publish_day(), "category")

@@ -1,12 +1,14 @@
-"""An inventory of the batch marts."""
+"""An inventory of the batch marts, and their check against the documents."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.functions.columns import total
+from presslake.documents.collection import publish_day, published_from
+from presslake.functions.columns import names_where, total
 from presslake.marts import authors, daily
 from presslake.operators.joins import stacked
 from presslake.sources.store import Store
+from presslake.sources.tables import read_table
 
 _BUILDERS = {
     authors.AUTHOR_CATEGORY_MART: authors.author_category_mart,
@@ -18,11 +20,7 @@ _BUILDERS = {
 
 def mart_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the marts that the store lacks, then count each mart's rows, documents and views."""
-    store = Store(spark, out_dir)
-    for name, build in _BUILDERS.items():
-        if not store.table(name).exists:
-            build(spark, data_dir, store.folder.uri)
-    store.refresh()
+    store = _with_all_marts(spark, data_dir, out_dir)
     return stacked(
         store.table(name)
         .read()
@@ -34,3 +32,54 @@ def mart_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         )
         for name in _BUILDERS
     )
+
+
+def mart_source_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the documents and views in each mart with those of its source, day by day.
+
+    Marts that the store lacks are built first. The all-time mart has one row, without a day, and
+    the merged mart answers for the days from its first one on. ``matches`` is false where a mart
+    is stale or damaged. The documents are read once for all marts.
+    """
+    store = _with_all_marts(spark, data_dir, out_dir)
+    in_marts = stacked(
+        store.table(name).read().withColumn("mart_name", F.lit(name)) for name in _BUILDERS
+    ).withColumnsRenamed({"articles_count": "mart_articles", "total_views": "mart_views"})
+
+    active = F.col("metadata.is_active")
+    viewed = active & (F.col("metrics.views") > 0)
+    (first_day,) = store.table(authors.AUTHOR_DAY_MART).read().agg(F.min("publish_day")).first()
+    covering = {
+        authors.AUTHOR_CATEGORY_MART: active,
+        authors.AUTHOR_CATEGORY_DAY_MART: viewed & published_from(authors.FULL_MART_SINCE),
+        authors.AUTHOR_DAY_MART: publish_day() >= F.lit(first_day),
+        daily.DAILY_CATEGORY_MART: active & published_from(daily.DAILY_MART_SINCE),
+    }
+    has_days = F.col("mart_name") != authors.AUTHOR_CATEGORY_MART
+    in_source = (
+        read_table(spark, data_dir, "article_docs")
+        .withColumn("mart_name", F.explode(names_where(covering)))
+        .select(
+            "mart_name",
+            F.when(has_days, publish_day()).alias("publish_day"),
+            F.lit(1).alias("source_articles"),
+            F.col("metrics.views").alias("source_views"),
+        )
+    )
+    figures = ("mart_articles", "source_articles", "mart_views", "source_views")
+    return (
+        stacked([in_marts, in_source])
+        .groupBy("mart_name", "publish_day")
+        .agg(*[total(name).alias(name) for name in figures])
+        .withColumn("matches", F.expr("mart_articles = source_articles AND mart_views = source_views"))
+        .orderBy("matches", "mart_name", "publish_day")
+    )
+
+
+def _with_all_marts(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
+    store = Store(spark, out_dir)
+    for name, build in _BUILDERS.items():
+        if not store.table(name).exists:
+            build(spark, data_dir, store.folder.uri)
+    store.refresh()
+    return store
