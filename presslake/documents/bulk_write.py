@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from presslake.documents import requests
 from presslake.documents.collection import open_collection
-from presslake.functions.columns import incremented, with_fields
-from presslake.operators.joins import attach, lookup, stacked, unseen, with_membership
+from presslake.functions.columns import incremented, or_else, with_fields
+from presslake.operators.counters import WIDE, overflowing
+from presslake.operators.joins import attach, stacked, unseen, with_membership
 from presslake.operators.ordered import latest_before
 from presslake.sources.schemas import BIGINT, METRICS
 from presslake.sources.scratch import materialized
-from presslake.sources.store import Store
+from presslake.sources.store import Store, Table
 from presslake.sources.tables import read_table
 
 OPERATIONS = ("insert", "replace", "increment", "upsert", "delete")
@@ -24,7 +25,9 @@ WRITE_OUTCOMES = "bulk_write_outcomes"
 WRITE_COUNTS = "bulk_write_counts"
 FAILED_WRITES = "bulk_write_failures"
 
-_ERRORS = ("unreadable_request", "duplicate_id")
+_ERRORS = ("unreadable_request", "duplicate_id", "counter_overflow")
+_TEXTS = ("title", "category")
+_COUNTERS = ("views", "likes")
 _STARTS_AFRESH = ("inserted", "upserted", "replaced", "deleted")
 
 
@@ -39,12 +42,12 @@ def article_bulk_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     ledger = store.table(WRITE_OUTCOMES, initial="write_id bigint, doc_id bigint, outcome string")
     pending = unseen(read_table(spark, data_dir, "doc_writes"), ledger.read(), "write_id")
 
-    decided = materialized(write_outcomes(pending, collection.read()))
+    decided = write_outcomes(pending, collection)
     effects = materialized(_net_effects(decided))
     failed = decided.where(F.col("outcome").isin(*_ERRORS))
     store.commit(
         collection.upsert(
-            _changed_documents(collection.read(), pending, effects),
+            _changed_documents(collection, pending, effects),
             deleted=effects.where(F.col("start") == "deleted"),
         ),
         ledger.append(decided.select("write_id", "doc_id", "outcome")),
@@ -58,33 +61,36 @@ def article_bulk_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def write_outcomes(doc_writes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each write once, with its ``outcome`` and the fields that it patches."""
+def write_outcomes(doc_writes: DataFrame, collection: Table) -> DataFrame:
+    """Each write once, with its ``outcome``, the fields that it patches and what they were."""
+    traced = materialized(_with_earlier_values(_with_existence(_parsed(doc_writes), collection)))
+    increments = traced.where((F.col("op") == "increment") & (F.col("outcome") == "patched"))
+    too_large = overflowing(increments, ["doc_id", "run_id"], "write_id", _COUNTERS)
+    outcome = F.when(F.col("overflows"), "counter_overflow").otherwise(F.col("outcome"))
+    return with_membership(traced, too_large, "write_id", "overflows").withColumn("outcome", outcome)
+
+
+def _parsed(doc_writes: DataFrame) -> DataFrame:
+    op = F.col("op")
+    is_whole, sets_texts = op.isin("insert", "replace"), op.isin("insert", "replace", "upsert")
+    fields = {f"new_{name}": F.when(sets_texts, requests.requested(name)) for name in _TEXTS}
+    for name in _COUNTERS:
+        fields[f"new_{name}"] = F.when(is_whole, requests.requested(f"metrics.{name}", BIGINT))
+        fields[f"added_{name}"] = F.when(op == "increment", requests.requested(name, BIGINT))
+    fields["readable"] = requests.is_readable() | (op == "delete")
+    writes = requests.parsed(doc_writes.where(op.isin(*OPERATIONS))).withColumns(fields)
+    return materialized(writes.select("write_id", "doc_id", "op", *fields).distinct())
+
+
+def _with_existence(writes: DataFrame, collection: Table) -> DataFrame:
+    """Add the ``stored`` values, and the ``outcome`` that follows from the document's existence."""
     op = F.col("op")
-    writes = materialized(
-        requests.parsed(doc_writes.where(op.isin(*OPERATIONS)))
-        .select(
-            "write_id",
-            "doc_id",
-            "op",
-            (requests.is_readable() | (op == "delete")).alias("readable"),
-            *[
-                F.when(op == "upsert", requests.requested(name)).alias(f"new_{name}")
-                for name in ("title", "category")
-            ],
-            *[
-                F.when(op == "increment", requests.requested(name, BIGINT)).alias(f"added_{name}")
-                for name in ("views", "likes")
-            ],
-        )
-        .distinct()
-    )
     exists_afterwards = F.when(op == "delete", False).when(
         F.col("readable") & op.isin("insert", "upsert"), True
     )
-    traced = latest_before(writes, ["doc_id"], ["write_id"], exists_afterwards, "left_in_place")
-    traced = with_membership(traced, lookup(documents, writes, "doc_id"), "doc_id", "stored")
-    exists = F.coalesce("left_in_place", "stored")
+    traced = latest_before(writes, ["doc_id"], ["write_id"], left_in_place=exists_afterwards)
+    values = F.struct(*_TEXTS, *[f"metrics.{name}" for name in _COUNTERS]).alias("stored")
+    exists = F.coalesce("left_in_place", F.isnotnull("stored"))
     outcome = (
         F.when(~F.col("readable"), "unreadable_request")
         .when(op == "insert", F.when(exists, "duplicate_id").otherwise("inserted"))
@@ -93,16 +99,33 @@ def write_outcomes(doc_writes: DataFrame, documents: DataFrame) -> DataFrame:
         .when(op == "replace", "replaced")
         .otherwise("patched")
     )
-    return traced.select(*writes.columns, outcome.alias("outcome"))
+    stored = collection.matching(writes).select("doc_id", values)
+    return attach(traced, stored, ["doc_id"]).withColumn("outcome", outcome)
+
+
+def _with_earlier_values(decided: DataFrame) -> DataFrame:
+    """Add the ``old_`` texts, and the run of patches that a write is in with its ``start_`` counts."""
+    afresh, patched = F.col("outcome").isin(*_STARTS_AFRESH), F.col("outcome") == "patched"
+    settings = {
+        f"set_{name}": F.when(afresh | (patched & F.isnotnull(f"new_{name}")), F.array(f"new_{name}"))
+        for name in _TEXTS + _COUNTERS
+    }
+    run_id = F.when(afresh, F.array("write_id"))
+    traced = latest_before(decided, ["doc_id"], ["write_id"], run_id=run_id, **settings)
+    earlier = {
+        f"{prefix}_{name}": F.coalesce(f"set_{name}", F.array(f"stored.{name}"))[0]
+        for prefix, names in (("old", _TEXTS), ("start", _COUNTERS))
+        for name in names
+    }
+    return traced.withColumns(earlier | {"run_id": or_else("run_id", [])}).drop("stored", *settings)
 
 
 def write_counts(decided: DataFrame) -> DataFrame:
-    """One row of counts. A matched write is modifying unless it sets nothing and adds nothing."""
+    """One row of counts. A replacement always modifies; a patch does if it changes a value."""
     outcome = F.col("outcome")
-    changes_something = (
-        F.coalesce("new_title", "new_category").isNotNull()
-        | (F.col("added_views") != 0)
-        | (F.col("added_likes") != 0)
+    changes_something = F.greatest(
+        *[F.isnotnull(f"new_{name}") & ~F.equal_null(f"new_{name}", f"old_{name}") for name in _TEXTS],
+        *[F.col(f"added_{name}") != 0 for name in _COUNTERS],
     )
     counted = {
         "inserted": outcome == "inserted",
@@ -134,18 +157,18 @@ def _net_effects(decided: DataFrame) -> DataFrame:
                 F.max_by(name, F.when(F.isnotnull(name), write_id)).alias(name)
                 for name in ("new_title", "new_category")
             ],
-            *[F.sum(name).alias(name) for name in ("added_views", "added_likes")],
+            *[F.sum(F.col(name).cast(WIDE)).alias(name) for name in ("added_views", "added_likes")],
         )
     )
 
 
-def _changed_documents(documents: DataFrame, writes: DataFrame, effects: DataFrame) -> DataFrame:
+def _changed_documents(collection: Table, writes: DataFrame, effects: DataFrame) -> DataFrame:
     start = F.col("start")
     sent_whole = effects.where(start.isin("inserted", "replaced"))
     whole_writes = writes.join(sent_whole.select(F.col("start_id").alias("write_id")), "write_id")
     versions = stacked(
         [
-            lookup(documents, effects.where(start.isNull()), "doc_id"),
+            collection.matching(effects.where(start.isNull())),
             requests.parsed(whole_writes.distinct()).select(*requests.requested_document()),
             effects.where(start == "upserted").select("doc_id"),
         ]
@@ -153,8 +176,8 @@ def _changed_documents(documents: DataFrame, writes: DataFrame, effects: DataFra
     counted = with_fields(
         "metrics",
         METRICS,
-        views=incremented("metrics.views", "added_views"),
-        likes=incremented("metrics.likes", "added_likes"),
+        views=incremented("metrics.views", "added_views").cast("bigint"),
+        likes=incremented("metrics.likes", "added_likes").cast("bigint"),
     )
     is_counted = F.coalesce("added_views", "added_likes").isNotNull()
     patches = {
@@ -162,4 +185,4 @@ def _changed_documents(documents: DataFrame, writes: DataFrame, effects: DataFra
         "category": F.coalesce("new_category", "category"),
         "metrics": F.when(is_counted, counted).otherwise(F.col("metrics")),
     }
-    return versions.join(effects, "doc_id").withColumns(patches).select(*documents.columns)
+    return versions.join(effects, "doc_id").withColumns(patches).select(*collection.read().columns)

@@ -55,23 +55,26 @@ def numbered(
 
 
 def latest_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **values: Column
 ) -> DataFrame:
-    """Add the last non-null ``value`` of the group's earlier rows, in ascending ``order``."""
-    valued = rows.withColumn(name, value)
+    """Add, under each name, the last non-null value of the group's earlier rows by ``order``."""
+    valued = rows.withColumns(values)
     sliced = _sliced(valued, group, order)
-    latest = F.last(name, ignorenulls=True)
+    carried = {name: f"_carry_{name}" for name in values}
+    last_of_slice = [F.max_by(n, F.when(F.isnotnull(n), F.struct(*order))).alias(n) for n in values]
+    latest = {name: F.last(name, ignorenulls=True) for name in values}
+    earlier = _earlier_slices(group)
     carries = (
         sliced.groupBy(_SLICE, *group)
-        .agg(F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name))
-        .select(_SLICE, *group, latest.over(_earlier_slices(group)).alias("_carry"))
-        .where(F.isnotnull("_carry"))
+        .agg(*last_of_slice)
+        .select(_SLICE, *group, *[latest[name].over(earlier).alias(carried[name]) for name in values])
+        .dropna("all", subset=list(carried.values()))
     )
     before = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn(name, latest.over(before))
+    local = sliced.withColumns({name: latest[name].over(before) for name in values})
     return (
         attach(local, F.broadcast(carries), [_SLICE, *group])
-        .withColumn(name, F.coalesce(name, "_carry"))
+        .withColumns({name: F.coalesce(name, carried[name]) for name in values})
         .select(*valued.columns)
     )
 
@@ -80,7 +83,7 @@ def previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add the value that ``column`` has in the row directly before, even if that is null."""
-    boxed = latest_before(rows, group, order, F.struct(column), name)
+    boxed = latest_before(rows, group, order, **{name: F.struct(column)})
     return boxed.withColumn(name, F.col(name)[column])
 
 

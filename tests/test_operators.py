@@ -60,7 +60,7 @@ def test_previous_equals_lag(frame):
 
 def test_latest_value_is_carried_across_slices_without_any(frame, readings):
     rare = F.when(F.col("id").isin(5, 250), F.col("id"))
-    found = ordered.latest_before(frame, [], ["id"], rare, "latest").select("id", "latest")
+    found = ordered.latest_before(frame, [], ["id"], latest=rare).select("id", "latest")
     assert_rows(found, [(n, 250 if n > 250 else 5 if n > 5 else None) for n, *_ in readings])
 
 
