@@ -5,11 +5,13 @@ This is a top-k set similarity join with prefix filtering (Chaudhuri, Ganti and
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.joins import attach
+from presslake.operators.joins import attach, stacked, within, without
+from presslake.operators.ordered import numbered
 from presslake.operators.top import top_per_group
 from presslake.sources.scratch import materialized
 
@@ -17,8 +19,12 @@ from presslake.sources.scratch import materialized
 _PROBED_SETS = 64
 # How many candidates the first pass compares.
 _TAILS_IN_FIRST_PASS = 20_000
-# The candidates that start with one item are compared in shards of about this many.
+# The candidates of a block are compared in shards of about this many.
 _SHARD_SIZE = 500
+# Shuffling one more candidate costs about as much as this many comparisons.
+_CANDIDATE_COST = 200
+# A set's bitmap has a bit for every item of a vocabulary that fits this many 64-bit words.
+_MOST_WORDS = 32
 
 
 def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
@@ -28,21 +34,25 @@ def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
     smaller ``first``, then ``second``. An owner's items are held in one array, so the vocabulary
     of items must fit in a row; the number of owners of an item is not limited.
     """
-    sets = materialized(_rarest_first(materialized(memberships)))
+    memberships = materialized(memberships)
+    popularity = materialized(memberships.groupBy("item").count())
+    words = max(1, ceil(popularity.count() / 64))
+    sets = materialized(_rarest_first(memberships, popularity, min(words, _MOST_WORDS)))
     floor = _overlap_reached(_best(_among_largest(sets), limit), limit)
     tails = _tails(sets, floor, limit)
     # Long tails go first. What they find raises the floor, until no shorter tail can matter.
     for length in _falling_lengths(tails):
         length = max(length, floor)
-        best = materialized(_best(_compared(tails.where(F.col("length") >= length), floor), limit))
+        pairs = _compared(_blocks(tails.where(F.col("length") >= length), floor), sets, floor)
+        best = materialized(_best(pairs if words <= _MOST_WORDS else _recounted(pairs, sets), limit))
         floor = max(floor, _overlap_reached(best, limit))
         if floor >= length:
             break
-    return best
+    return best.orderBy(F.desc("overlap"), "first", "second")
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:
-    """The leading ordered pairs, from rows that may state a pair's overlap too low or twice."""
+    """The leading ordered pairs, from rows that may state a pair more than once."""
     both_orders = "inline(array(struct(first, second), struct(second AS first, first AS second)))"
     return (
         pairs.groupBy("first", "second")
@@ -59,12 +69,17 @@ def _overlap_reached(best: DataFrame, limit: int) -> int:
     return min(overlaps) if len(overlaps) == limit > 0 else 1
 
 
-def _rarest_first(memberships: DataFrame) -> DataFrame:
-    """Each owner's ``items`` as numbers, in one common order from rarest to most popular."""
-    popularity = memberships.groupBy("item").agg(F.count("*").alias("owners"))
-    coded = materialized(popularity.withColumn("code", F.monotonically_increasing_id()))
-    ordered = F.sort_array(F.collect_list(F.struct("owners", "code")))["code"]
-    return attach(memberships, coded, ["item"]).groupBy("owner").agg(ordered.alias("items"))
+def _rarest_first(memberships: DataFrame, popularity: DataFrame, words: int) -> DataFrame:
+    """Each owner's ``items`` as numbers that rise with their popularity, and as a bitmap."""
+    coded = numbered(popularity, [], ["count", "item"], "code")
+    items = F.sort_array(F.collect_list((F.col("code") - 1).cast("int"))).alias("items")
+    bit = "shiftleft(1L, int(code - 1))"
+    bitmap = [
+        F.expr(f"bit_xor(if((code - 1) div 64 % {words} = {word}, {bit}, 0L)) AS word_{word}")
+        for word in range(words)
+    ]
+    sets = attach(memberships, coded, ["item"]).groupBy("owner")
+    return sets.agg(items, F.count("*").alias("size"), *bitmap)
 
 
 def _among_largest(sets: DataFrame) -> DataFrame:
@@ -96,8 +111,7 @@ def _tails(sets: DataFrame, floor: int, limit: int) -> DataFrame:
         )
     )
     contenders = top_per_group(tails, ["tail"], ["owner"], limit + 1)
-    signature = F.expr("aggregate(tail, 0L, (bits, item) -> bits ^ shiftleft(1L, hash(item)))")
-    return materialized(contenders.withColumns({"length": F.size("tail"), "bits": signature}))
+    return materialized(contenders.withColumn("length", F.size("tail")))
 
 
 def _falling_lengths(tails: DataFrame) -> Iterator[int]:
@@ -112,30 +126,81 @@ def _falling_lengths(tails: DataFrame) -> Iterator[int]:
     yield 1
 
 
-def _compared(tails: DataFrame, floor: int) -> DataFrame:
-    """The tails that start with the same item and overlap by at least ``floor``.
+def _blocks(tails: DataFrame, floor: int) -> DataFrame:
+    """Rows of ``owner`` and ``block`` such that two sets that reach ``floor`` share a block.
 
-    A bit in which two signatures differ stands for an item that only one of the tails has. That
-    rules out most pairs within the join, before their items are looked at.
+    A block stands for the first items that its sets share. A crowded one is split by the next
+    shared item as long as the floor promises one, and the smaller blocks cost less to compare.
     """
-    shards = tails.groupBy("item").agg(F.ceil(F.count("*") / _SHARD_SIZE).alias("shards"))
-    sized = attach(tails, shards, ["item"])
+    owners = F.col("count")
+    rest = F.slice("tail", 2, F.size("tail")).alias("rest")
+    candidates, settled = tails.select("owner", F.array("item").alias("block"), rest), []
+    for depth in range(1, floor):
+        crowded = candidates.groupBy("block").count().where(owners > 2 * _SHARD_SIZE)
+        if crowded.isEmpty():
+            break
+        crowded = materialized(crowded)
+        finer = _split(within(candidates, crowded, ["block"]), floor - depth).groupBy("block").count()
+        costs = finer.groupBy(F.slice("block", 1, depth).alias("block")).agg(
+            F.sum(owners * (owners / 2 + _CANDIDATE_COST)).alias("cost")
+        )
+        cheaper = materialized(crowded.join(costs, "block").where(F.col("cost") < owners * (owners / 2)))
+        settled.append(without(candidates, cheaper, ["block"]))
+        candidates = _split(within(candidates, cheaper, ["block"]), floor - depth)
+    return stacked([*settled, candidates]).select("owner", F.xxhash64("block").alias("block"))
+
+
+def _split(candidates: DataFrame, missing: int) -> DataFrame:
+    """A candidate for each further item that leaves enough of the set for the ``missing`` ones."""
+    starts = F.slice("rest", 1, F.size("rest") - missing + 1)
+    return candidates.select("*", F.posexplode(starts).alias("skipped", "item")).select(
+        "owner",
+        F.array_append("block", F.col("item")).alias("block"),
+        F.slice("rest", F.col("skipped") + 2, F.size("rest")).alias("rest"),
+    )
+
+
+def _compared(blocks: DataFrame, sets: DataFrame, floor: int) -> DataFrame:
+    """The owners of a block whose bitmaps allow an overlap of ``floor``, with that overlap.
+
+    A bit in which two bitmaps differ stands for an item that only one of the sets has. Where
+    every item has its own bit that gives the overlap exactly, and otherwise too high.
+    """
+    shards = blocks.groupBy("block").agg(F.ceil(F.count("*") / _SHARD_SIZE).alias("shards"))
+    crowded = materialized(shards.where("shards > 1"))
+    home = F.pmod(F.xxhash64("owner"), F.coalesce("shards", F.lit(1))).alias("home")
+    bitmaps = sets.drop("items")
+    placed = attach(blocks, crowded, ["block"]).select("block", home, "owner").join(bitmaps, "owner")
 
     def side(name: str, shard: Column) -> DataFrame:
-        placed = sized.select("item", shard.alias("shard"), "owner", "tail", "bits")
-        return placed.toDF("item", "shard", name, f"{name}_tail", f"{name}_bits")
+        own = [F.col(column).alias(f"{name}_{column}") for column in ("home", *bitmaps.columns)]
+        return placed.select("block", shard.alias("shard"), *own)
 
     # Few rows make much work here, so the join is neither broadcast nor coalesced.
-    tasks = int(tails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_one_shard = side("first", F.pmod(F.xxhash64("owner"), "shards"))
-    in_every_shard = side("second", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    unshared = F.bit_count(F.col("first_bits").bitwiseXOR(F.col("second_bits")))
-    may_reach_floor = F.size("first_tail") + F.size("second_tail") - unshared >= 2 * floor
-    overlap = F.size(F.array_intersect("first_tail", "second_tail")).cast("bigint")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at_home = side("a", F.col("home")).repartition(tasks, "block", "shard")
+    visiting = side("b", F.explode(F.sequence(F.lit(0), "home"))).hint("merge")
+    unshared = " + ".join(f"bit_count(a_{c} ^ b_{c})" for c in sets.columns if c.startswith("word_"))
+    return (
+        at_home.join(visiting, ["block", "shard"])
+        .where(f"a_size + b_size - ({unshared}) >= {2 * floor}")
+        .where("a_home < b_home OR a_owner < b_owner")
+        .selectExpr(
+            "least(a_owner, b_owner) AS first",
+            "greatest(a_owner, b_owner) AS second",
+            f"(a_size + b_size - ({unshared})) div 2 AS overlap",
+        )
+    )
+
+
+def _recounted(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The true overlaps of pairs, for a vocabulary whose items have to share bits."""
+    items = sets.select("owner", "items")
+    overlap = F.size(F.array_intersect("first_items", "second_items")).cast("bigint")
     return (
-        in_one_shard.repartition(tasks, "item", "shard")
-        .join(in_every_shard.hint("merge"), ["item", "shard"])
-        .where(may_reach_floor & (F.col("first") < F.col("second")))
+        pairs.select("first", "second")
+        .distinct()
+        .join(items.toDF("first", "first_items"), "first")
+        .join(items.toDF("second", "second_items"), "second")
         .select("first", "second", overlap.alias("overlap"))
-        .where(F.col("overlap") >= floor)
     )
