@@ -1,10 +1,12 @@
 """The experiment that tells whether laying the documents out by category and views pays."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.documents.filters import saved_filters
-from presslake.plans.measure import examined
+from presslake.plans.measure import examined, timed_in_turns, verdict
 from presslake.plans.speedups import before_and_after
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
@@ -14,18 +16,19 @@ FILTER_TIMINGS = "experiment_filter_timings"
 
 _TIMING_SCHEMA = """
     filter_name string, is_tuned boolean, documents_found bigint, documents_read bigint,
-    execution_time_ms bigint
+    execution_time_ms bigint, verdict string
 """
 
 
 def document_layout_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
     """For each saved filter, the documents read and the time taken before and after tuning.
 
     The tuned copy has a folder per category and is sorted by views, which lets a filter on
     either skip files and row groups much as an index would. The job fails if a filter finds
-    another number of documents there.
+    another number of documents there. Each time is the median of ``runs`` warm runs, and a
+    difference that may be noise has the verdict 'same'.
     """
     store = Store(spark, out_dir)
     plain = read_table(spark, data_dir, "article_docs")
@@ -34,10 +37,12 @@ def document_layout_comparison(
 
     measured = []
     for name, condition in saved_filters().items():
-        before, after = examined(plain.where(condition)), examined(tuned.where(condition))
-        if before[0] != after[0]:
-            raise RuntimeError(f"{name} finds {before[0]} documents, but {after[0]} once tuned")
-        measured += [(name, False, *before), (name, True, *after)]
+        queries = (partial(examined, copy.where(condition)) for copy in (plain, tuned))
+        before, after = timed_in_turns(*queries, runs)
+        if before.answer[0] != after.answer[0]:
+            raise RuntimeError(f"{name} finds {before.answer[0]}, but {after.answer[0]} once tuned")
+        for is_tuned, timing in ((False, before), (True, after)):
+            measured.append((name, is_tuned, *timing.answer, timing.median, verdict(before, after)))
     timings = store.table(FILTER_TIMINGS).rebuild(spark.createDataFrame(measured, _TIMING_SCHEMA))
 
     is_tuned, read = F.col("is_tuned"), F.col("documents_read")
@@ -45,4 +50,6 @@ def document_layout_comparison(
         F.max(F.when(~is_tuned, read)).alias("read_before"),
         F.max(F.when(is_tuned, read)).alias("read_after"),
     )
-    return documents.join(before_and_after(timings, ["filter_name"], is_tuned), "filter_name")
+    times = before_and_after(timings, ["filter_name"], is_tuned).drop("verdict")
+    verdicts = timings.where(is_tuned).select("filter_name", "verdict")
+    return documents.join(times, "filter_name").join(verdicts, "filter_name")

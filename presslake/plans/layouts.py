@@ -1,16 +1,16 @@
 """The experiment that tells whether partitioning the articles by month pays."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.functions.ratios import half_away
 from presslake.functions.times import at, month_label, now
 from presslake.operators.joins import stacked
-from presslake.plans.measure import scans, timed
-from presslake.plans.speedups import before_and_after, verdict_counts
+from presslake.plans.measure import examined, scans, timed_in_turns, verdict
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
 from presslake.warehouse.audit import profile
@@ -22,12 +22,15 @@ EXPERIMENT_RESULTS = "experiment_results"
 
 # Partitions with fewer rows than this on average cost more to keep than they save.
 MIN_ROWS_PER_PARTITION = 1000
+# A selection gains from the partitions if it then reads less than this share of the rows.
+GAINING_SHARE = 0.5
 
 _MONTH = "publish_month"
 _RESULT_SCHEMA = """
     test_name string, table_type string, rows_returned bigint, earliest_date timestamp_ntz,
     latest_date timestamp_ntz, categories_count bigint, sources_count bigint,
-    execution_time_ms bigint, query_condition string, partitions_pruned boolean
+    execution_time_ms bigint, query_condition string, partitions_pruned boolean, rows_read bigint,
+    verdict string
 """
 
 
@@ -70,33 +73,53 @@ SELECTIONS = {
 
 
 def partition_layout_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
     """Profile and time the same selections on a plain and on a month-partitioned copy.
 
-    The job fails if the copies ever disagree. Each time is the best of ``runs``. The results
-    are appended, with their conditions, to the experiment table.
+    The job fails if the copies ever disagree. Each time is the median of ``runs`` warm runs. The
+    results are appended, with their conditions, to the experiment table.
     """
     results = _experiment(Store(spark, out_dir), data_dir, runs)
-    return results.drop("query_condition", "partitions_pruned")
+    return results.drop("query_condition", "partitions_pruned", "rows_read", "verdict")
 
 
 def partition_experiment_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
-    """Run the experiment and sum it up: speed-ups, partitions, stored size and what to do."""
+    """Run the experiment and sum it up: speed-ups, partitions, stored size and what to do.
+
+    A speed-up that may be noise reads 'same'. The advice rests on the rows that each selection
+    read, which unlike its time are the same in every run.
+    """
     store = Store(spark, out_dir)
     results = _experiment(store, data_dir, runs)
-    comparison = before_and_after(results, ["test_name"], F.col("table_type") == "partitioned")
+    comparison = results.groupBy("test_name", "verdict").agg(
+        *[
+            F.max(F.when(F.col("table_type") == copy, F.col(figure))).alias(f"{copy}_{unit}")
+            for copy in ("normal", "partitioned")
+            for unit, figure in (("ms", "execution_time_ms"), ("rows", "rows_read"))
+        ]
+    )
     plain, partitioned = store.table(PLAIN_COPY), store.table(PARTITIONED_COPY)
     usage = partition_usage(partitioned.read().groupBy(_MONTH).agg(F.count("*").alias("row_count")))
 
-    times = F.format_string("%s: %d ms plain, %d ms by month", "verdict", "before_ms", "after_ms")
-    pays = F.when(F.col("any_faster"), "partition by month for the selections that got faster")
+    test = F.col("test_name")
+    times = F.format_string("%s: %d ms plain, %d by month", "verdict", "normal_ms", "partitioned_ms")
+    reads = F.format_string("%d rows plain, %d by month", "normal_rows", "partitioned_rows")
+    gains = F.col("partitioned_rows") < GAINING_SHARE * F.col("normal_rows")
+    gaining = comparison.where(gains).agg(F.sort_array(F.collect_list(test)).alias("tests"))
+    pays = F.when(
+        F.size("tests") > 0, F.concat(F.lit("partition by month for "), F.array_join("tests", ", "))
+    )
     large_enough = F.when(F.col("avg_rows") > MIN_ROWS_PER_PARTITION, "months are large enough")
     return stacked(
         [
-            _findings(comparison, _finding("speedup", F.col("test_name"), F.col("speedup"), times)),
+            _findings(
+                comparison,
+                _finding("speedup", test, half_away.ratio("normal_ms", "partitioned_ms", 2), times),
+                _finding("read", test, half_away.ratio("partitioned_rows", "normal_rows", 4), reads),
+            ),
             _findings(
                 usage,
                 _finding("layout", "partitions", F.col("total_partitions")),
@@ -112,12 +135,12 @@ def partition_experiment_report(
                 ),
             ),
             _findings(
-                verdict_counts(comparison),
+                gaining,
                 _finding(
                     "recommendation",
-                    "faster_selections",
-                    F.col("faster_tests"),
-                    pays.otherwise("keep the plain table: no selection got faster"),
+                    "selections_that_read_less",
+                    F.size("tests"),
+                    pays.otherwise("keep the plain table: no selection reads much less"),
                 ),
             ),
         ]
@@ -132,17 +155,20 @@ def _experiment(store: Store, data_dir: str, runs: int) -> DataFrame:
     store.commit(plain.replace(news), partitioned.replace(by_month))
     copies = {"normal": plain.read(), "partitioned": partitioned.read()}
 
+    def answer(selection: Selection, copy: DataFrame) -> tuple:
+        return profile(selection.of(copy, categories)).first()
+
     measured = []
     for test, selection in SELECTIONS.items():
-        answers = set()
-        for table_type, copy in copies.items():
-            selected = selection.of(copy, categories)
-            answer, milliseconds = timed(partial(profile, selected), runs)
-            pruned = any(scan.partition_filters for scan in scans(selected))
-            measured.append((test, table_type, *answer, milliseconds, str(selection), pruned))
-            answers.add(answer)
-        if len(answers) > 1:
-            raise RuntimeError(f"the two copies disagree on {test}: {answers}")
+        timings = timed_in_turns(*(partial(answer, selection, copy) for copy in copies.values()), runs)
+        if timings[0].answer != timings[1].answer:
+            raise RuntimeError(f"the two copies disagree on {test}: {timings}")
+        for (table_type, copy), timing in zip(copies.items(), timings):
+            pruned = any(scan.partition_filters for scan in scans(selection.of(copy, categories)))
+            # The category is found by a join, which takes no part in what the scan skips.
+            _, read = examined(replace(selection, category=None).of(copy, categories))
+            details = (timing.median, str(selection), pruned, read, verdict(*timings))
+            measured.append((test, table_type, *timing.answer, *details))
 
     results = store.spark.createDataFrame(measured, _RESULT_SCHEMA)
     log, experiment = store.table(EXPERIMENT_RESULTS), store.version

@@ -4,8 +4,12 @@ import re
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from statistics import median
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+
+# Two times count as the same unless they differ by more than this share of the longer one.
+NOISE_MARGIN = 0.2
 
 
 @dataclass(frozen=True)
@@ -37,21 +41,48 @@ def scans(rows: DataFrame) -> list[Scan]:
     ]
 
 
-def timed(query: Callable[[], DataFrame], runs: int = 1) -> tuple[Row, int]:
-    """The row of a one-row query, and the milliseconds of its fastest run, planning included."""
-    times = []
-    for _ in range(runs):
-        started = time.perf_counter()
-        (row,) = query().collect()
-        times.append(time.perf_counter() - started)
-    return row, int(min(times) * 1000)
+@dataclass(frozen=True)
+class Timing:
+    """The answer of a query, and the milliseconds of each timed run."""
 
+    answer: tuple
+    runs: list[int]
 
-def examined(selection: DataFrame) -> tuple[int, int, int]:
-    """Run a plain selection: the rows it returns, the rows it reads, and its milliseconds."""
-    execution = selection.select()._jdf.queryExecution()
+    @property
+    def median(self) -> int:
+        return round(median(self.runs))
+
+
+def timed_in_turns(
+    before: Callable[[], tuple], after: Callable[[], tuple], runs: int
+) -> tuple[Timing, Timing]:
+    """Time two forms of a query. Each runs once to warm up, and then they take turns to go first."""
+    turns = [(query, Timing(tuple(query()), [])) for query in (before, after)]
+    for run in range(runs):
+        for query, timing in reversed(turns) if run % 2 else turns:
+            timing.runs.append(milliseconds(query))
+    return turns[0][1], turns[1][1]
+
+
+def milliseconds(query: Callable[[], tuple]) -> int:
+    """The time of one run, planning included."""
     started = time.perf_counter()
+    query()
+    return round((time.perf_counter() - started) * 1000)
+
+
+def verdict(before: Timing, after: Timing) -> str:
+    """'faster' or 'slower' if the medians are clearly apart and the runs do not overlap."""
+    if after.median < (1 - NOISE_MARGIN) * before.median and max(after.runs) < min(before.runs):
+        return "faster"
+    if before.median < (1 - NOISE_MARGIN) * after.median and max(before.runs) < min(after.runs):
+        return "slower"
+    return "same"
+
+
+def examined(selection: DataFrame) -> tuple[int, int]:
+    """Run a plain selection: the rows it returns and the rows it reads."""
+    execution = selection.select()._jdf.queryExecution()
     returned = execution.toRdd().count()
-    milliseconds = int((time.perf_counter() - started) * 1000)
     scan = execution.executedPlan().collectLeaves().head()
-    return returned, scan.metrics().apply("numOutputRows").value(), milliseconds
+    return returned, scan.metrics().apply("numOutputRows").value()
