@@ -7,7 +7,7 @@ from presslake.documents.collection import open_collection
 from presslake.functions.columns import or_else, with_fields
 from presslake.functions.hashing import content_hash, hash_kind, title_hash
 from presslake.functions.ratios import half_away
-from presslake.operators.joins import attach
+from presslake.operators.joins import attach, lookup
 from presslake.sources.schemas import METRICS
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
@@ -55,10 +55,12 @@ def comment_link_backfill(
     Its ``engagement_rate`` becomes likes plus comments per 100 views.
     """
     collection = open_collection(Store(spark, out_dir), data_dir)
+    comments = read_table(spark, data_dir, "news_comments").select(
+        F.col("article_title").alias("title"), "comment_id"
+    )
     ids_per_title = (
-        read_table(spark, data_dir, "news_comments")
-        .where(F.isnotnull("article_title"))
-        .groupBy(F.col("article_title").alias("title"))
+        lookup(comments, collection.read(), "title")
+        .groupBy("title")
         .agg(F.sort_array(F.collect_list("comment_id")).alias("linked"))
     )
     ids = or_else("linked", [])

@@ -41,7 +41,8 @@ def most_liked_discussions(spark: SparkSession, data_dir: str, limit: int = 15)
         .agg(F.count_distinct("user_name").alias("unique_commenters"))
     )
     mean_likes = half_even.ratio("total_comment_likes", "total_comments", 2)
-    return leaders.join(commenters, "title").withColumn("avg_likes_per_comment", mean_likes)
+    listed = leaders.join(commenters, "title").orderBy(*most_liked).limit(limit)
+    return listed.withColumn("avg_likes_per_comment", mean_likes)
 
 
 def embedded_comment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ SCORE = "health_score"
 
 MIN_RECORDS = 500
 PROBE_WORD = "technology"
+_CHECKED_TABLES = ("article_docs", "news_comments", "categories")
 _MUST_BE_ZERO = ("missing_title_hashes", "repeated_title_hashes")
 
 log = logging.getLogger(__name__)
@@ -30,18 +31,21 @@ def store_health_scorecard(
 ) -> DataFrame:
     """Ten checks that the store is filled, free of duplicates and able to serve the site.
 
-    Every check is measured on its own, so one that fails hides no other; a missing
-    table counts as an empty one. The scorecard is stored with the number of passed checks.
+    Every check is measured on its own, so one that fails hides no other. A missing table counts
+    as an empty one, but nothing passes for want of it. The scorecard is stored with the number
+    of passed checks.
     """
+    found = {name: _table_if_there(spark, data_dir, name) for name in _CHECKED_TABLES}
     figures = _figures(
-        _table_or_nothing(spark, data_dir, "article_docs"),
-        _table_or_nothing(spark, data_dir, "news_comments"),
-        _table_or_nothing(spark, data_dir, "categories"),
+        *[
+            spark.createDataFrame([], EXPORTS[name]) if table is None else table
+            for name, table in found.items()
+        ]
     )
     name, observed = F.col("check_name"), F.col("observed")
     passed = (
         F.when(name == "size", observed >= MIN_RECORDS)
-        .when(name.isin(*_MUST_BE_ZERO), observed == 0)
+        .when(name.isin(*_MUST_BE_ZERO), (observed == 0) & (found["article_docs"] is not None))
         .otherwise(observed > 0)
     )
     scorecard = materialized(figures.withColumn("passed", passed))
@@ -53,14 +57,14 @@ def store_health_scorecard(
     return store.table(SCORECARD).read()
 
 
-def _table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _table_if_there(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     try:
         return read_table(spark, data_dir, name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         log.warning("%s has no table %s", data_dir, name)
-        return spark.createDataFrame([], EXPORTS[name])
+        return None
 
 
 def _figures(documents: DataFrame, comments: DataFrame, categories: DataFrame) -> DataFrame:

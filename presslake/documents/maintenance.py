@@ -27,13 +27,13 @@ def category_mass_update(
 ) -> DataFrame:
     """Raise two counters and set the reading level of a category's active documents.
 
-    The number of matched documents is logged. The category and ``as_of`` identify the update,
-    and a store takes each update once, so a retry does not raise the counters again.
+    The number of matched documents is logged. All parameters together identify the update, and a
+    store takes each update once, so a retry with the same ``as_of`` raises no counter again.
     """
     store = Store(spark, out_dir)
     collection = open_collection(store, data_dir)
     matched = or_else((F.col("category") == category) & F.col("metadata.is_active"), False)
-    update = f"mass_update {category} {as_of.isoformat()}"
+    update = f"mass_update {category, added_views, added_comments, reading_level, str(as_of)}"
     if update not in store.marks:
         documents = collection.read()
         metrics = with_fields(

@@ -21,9 +21,10 @@ STOP_WORDS = frozenset(
 # A y that acts as a consonant is written Y while the rules run.
 _VOWEL = "[aeiouy]"
 _CONSONANT = "[^aeiouy]"
-_HAS_VOWEL = f".*{_VOWEL}.*"
-_MEASURE_1 = f".*{_VOWEL}{_CONSONANT}.*"
-_MEASURE_2 = f".*{_VOWEL}{_CONSONANT}.*{_VOWEL}{_CONSONANT}.*"
+# Possessive runs leave a pattern one way to match, so its time is linear in any word's length.
+_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}.*"
+_MEASURE_1 = f"{_CONSONANT}*+{_VOWEL}++{_CONSONANT}.*"
+_MEASURE_2 = f"{_CONSONANT}*+{_VOWEL}++{_CONSONANT}++{_VOWEL}++{_CONSONANT}.*"
 _SHORT_STEM = f"{_CONSONANT}+{_VOWEL}[^aeiouywxY]"
 
 # Suffixes and what replaces them in the second and third step, and those the fourth removes.
@@ -65,11 +66,11 @@ _RESIDUAL_SUFFIXES = (
 
 
 def stem(word: ColumnOrName) -> Column:
-    """The stem of a lower-case word. Anything but 3 to 40 English letters is its own stem."""
+    """The stem of a lower-case word. Anything but 3 or more English letters is its own stem."""
     stemmed = word = as_column(word)
     for pattern, replacement in _rules():
         stemmed = F.regexp_replace(stemmed, pattern, replacement)
-    return F.when(word.rlike("^[a-z]{3,40}$"), stemmed).otherwise(word)
+    return F.when(word.rlike("^[a-z]{3,}$"), stemmed).otherwise(word)
 
 
 def _rules() -> list[tuple[str, str]]:

@@ -109,22 +109,24 @@ def top_sources_of_rated_authors(
         per_name.join(F.broadcast(winners), "source_name")
         .groupBy(*winners.columns)
         .agg(F.sort_array(F.collect_set("author_name")).alias("author_names"))
+        .orderBy(F.desc("avg_views"), "source_name")
+        .limit(limit)
     )
 
 
 def graph_busiest_authors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The people with the most articles over all their registrations; better read ones first."""
     graph = NewsGraph(spark, data_dir)
+    busiest = [F.desc("articles_count"), F.desc("avg_views"), "author_email"]
     leaders = (
         graph.articles_with("Author")
         .groupBy("author_email")
         .agg(F.count("*").alias("articles_count"), F.avg("views_count").alias("avg_views"))
-        .orderBy(F.desc("articles_count"), F.desc("avg_views"), "author_email")
+        .orderBy(*busiest)
         .limit(limit)
     )
-    return graph.authors.join(F.broadcast(leaders), "author_email").select(
-        "author_email", "author_name", "articles_count", "avg_views"
-    )
+    named = graph.authors.join(F.broadcast(leaders), "author_email").orderBy(*busiest).limit(limit)
+    return named.select("author_email", "author_name", "articles_count", "avg_views")
 
 
 def graph_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,4 +176,6 @@ def graph_article_cards(spark: SparkSession, data_dir: str, limit: int = 10) ->
             "author_name",
             or_else("tags", []).alias("tags"),
         )
+        .orderBy(F.desc("views_count"), "news_id")
+        .limit(limit)
     )

@@ -59,6 +59,6 @@ def top_qualifying(
     size = limit * _SHORTLIST_FACTOR
     shortlist = materialized(rows.orderBy(*order).limit(size))
     leaders = materialized(qualify(shortlist).orderBy(*order).limit(limit))
-    if leaders.count() == limit or shortlist.count() < size:
-        return leaders
-    return materialized(qualify(rows).orderBy(*order).limit(limit))
+    if leaders.count() < limit and shortlist.count() == size:
+        leaders = materialized(qualify(rows).orderBy(*order).limit(limit))
+    return leaders.orderBy(*order).limit(limit)

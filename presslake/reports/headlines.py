@@ -28,9 +28,9 @@ def most_viewed_articles(spark: SparkSession, data_dir: str, limit: int = 10) ->
     """The most viewed active articles of all time, with their category if they have one."""
     active = read_table(spark, data_dir, "news").where("is_active")
     leaders = active.orderBy(_most_viewed()).limit(limit)
-    return leaders.join(read_table(spark, data_dir, "categories"), "category_id", "left").select(
-        *_HEADLINE, "views_count", "likes_count", "category_name"
-    )
+    named = leaders.join(read_table(spark, data_dir, "categories"), "category_id", "left")
+    shown = named.select(*_HEADLINE, "views_count", "likes_count", "category_name")
+    return shown.orderBy(_most_viewed()).limit(limit)
 
 
 def top_articles_of_week(
@@ -89,6 +89,8 @@ def latest_articles_feed(spark: SparkSession, data_dir: str, limit: int = 15) ->
         _with_tag_list(spark, data_dir, newest)
         .join(authors, "author_id", "left")
         .select(*_HEADLINE, *_NAMES, "tag_list")
+        .orderBy(_newest())
+        .limit(limit)
     )
 
 
@@ -112,7 +114,8 @@ def top_recent_article_cards(
     """Cards with category, source, author and tags for the most viewed recent articles."""
     news = _filed(spark, data_dir, news_since(spark, data_dir, as_of - timedelta(days=days)))
     leaders = top_qualifying(news, _most_viewed(), limit, partial(_signed, spark, data_dir))
-    return _with_tag_list(spark, data_dir, leaders.select(*_HEADLINE, "views_count", *_NAMES))
+    cards = _with_tag_list(spark, data_dir, leaders.select(*_HEADLINE, "views_count", *_NAMES))
+    return cards.orderBy(_most_viewed()).limit(limit)
 
 
 def top_commented_article_cards(
@@ -138,7 +141,8 @@ def top_commented_article_cards(
 
     filed = _filed(spark, data_dir, news)
     leaders = top_qualifying(filed, _most_viewed(), limit, signed_and_commented)
-    return _with_tag_list(spark, data_dir, leaders).select(
+    cards = _with_tag_list(spark, data_dir, leaders).orderBy(_most_viewed()).limit(limit)
+    return cards.select(
         *_HEADLINE,
         "views_count",
         "likes_count",

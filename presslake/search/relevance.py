@@ -33,6 +33,7 @@ def search_stemmed_relevance(
         numbered(scores, [], [F.desc("score"), "doc_id"], "place")
         .join(documents, "doc_id")
         .select("place", "doc_id", "title", "category", "score", "matched_stems")
+        .orderBy("place")
     )
 
 

@@ -38,8 +38,11 @@ def search_with_operators(
 
     Without a text, all saved searches are run.
     """
-    searches = SAVED_SEARCHES if text is None else {text: Search.from_text(text, tags)}
-    matches = hits(read_table(spark, data_dir, "article_docs"), searches, EDITORIAL_WEIGHTS)
+    documents = read_table(spark, data_dir, "article_docs")
+    if tags:
+        documents = documents.where(F.arrays_overlap("metadata.tags", F.lit(list(tags))))
+    searches = SAVED_SEARCHES if text is None else {text: Search.from_text(text)}
+    matches = hits(documents, searches, EDITORIAL_WEIGHTS)
     return matches.select("search_name", "doc_id", "title", "category", "score")
 
 

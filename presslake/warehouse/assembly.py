@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
+from presslake.operators.joins import within
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
 
@@ -33,8 +34,9 @@ def article_document_assembly(
         .groupBy("news_id")
         .agg(F.sort_array(F.collect_set("tag_name")).alias("tags"))
     )
+    news = read_table(spark, data_dir, "news")
     comments = (
-        read_table(spark, data_dir, "news_comments")
+        within(read_table(spark, data_dir, "news_comments"), news, ["news_id"])
         .groupBy("news_id")
         .agg(F.sort_array(F.collect_list("comment_id")).alias("comment_ids"))
     )
@@ -46,8 +48,7 @@ def article_document_assembly(
     }
     metrics = [or_else(count, 0).cast("bigint").alias(name) for name, count in counts.items()]
     documents = (
-        read_table(spark, data_dir, "news")
-        .join(bylines, "author_id", "left")
+        news.join(bylines, "author_id", "left")
         .join(tags, "news_id", "left")
         .join(comments, "news_id", "left")
         .join(read_table(spark, data_dir, "categories"), "category_id", "left")
