@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.graph.model import NODE_KEYS, NewsGraph
-from presslake.operators.joins import stacked
+from presslake.graph.stored import edge_table, node_table, open_graph
+from presslake.operators.joins import stacked, within, without
+from presslake.sources.scratch import materialized
 from presslake.sources.store import Change, Store, Table
 
-EDGES = "graph_edges"
 CENSUS = "graph_census"
 
 # The property by which each kind of node is shown.
@@ -21,24 +22,28 @@ _CAPTIONS = {
     "Article": "title",
 }
 
-
-def node_table(store: Store, label: str) -> Table:
-    """The stored nodes of one label."""
-    return store.table(f"graph_{label.lower()}_nodes", key=[NODE_KEYS[label]])
+# The edges of which a node has at most one: that node's label, and the end at which it stands.
+_SINGLE_EDGES = {
+    "WORKS_FOR": ("Author", "from_key"),
+    "WROTE": ("Article", "to_key"),
+    "PUBLISHED_IN": ("Article", "from_key"),
+    "IN_CATEGORY": ("Article", "from_key"),
+}
 
 
 def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all nodes and edges into the stored graph by their keys, and list what it then holds.
 
     Loading the same data again adds nothing. The load first checks that node keys are unique. It
-    stores the number of nodes per label, of edges per type, and both totals.
+    stores the number of nodes per label, of edges per type, and both totals. An author's new
+    employer, like an article's new author, source or category, takes the place of the old one.
     """
     store, graph = Store(spark, out_dir), NewsGraph(spark, data_dir)
-    edges = store.table(EDGES, key=["edge_type", "from_key", "to_key"])
+    edges = edge_table(store)
     _require_unique_keys(graph.nodes())
     store.commit(
         *[_merge(node_table(store, label), nodes) for label, nodes in graph.nodes().items()],
-        _merge(edges, graph.edges()),
+        _merge_edges(edges, graph),
     )
     stored = elements({label: node_table(store, label).read() for label in NODE_KEYS}, edges.read())
     store.table(CENSUS).rebuild(census(stored))
@@ -46,8 +51,8 @@ def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def graph_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many nodes of each label and edges of each type the exports make, and both totals."""
-    graph = NewsGraph(spark, data_dir)
+    """How many nodes of each label and edges of each type the graph has, and both totals."""
+    graph = open_graph(spark, data_dir)
     return census(elements(graph.nodes(), graph.edges()))
 
 
@@ -73,6 +78,23 @@ def _merge(table: Table, rows: DataFrame) -> Change:
     return table.upsert(rows.exceptAll(table.read()) if table.exists else rows)
 
 
+def _merge_edges(table: Table, graph: NewsGraph) -> Change:
+    """Like ``_merge``, and the loaded nodes lose the single edges that they no longer have."""
+    if not table.exists:
+        return table.replace(graph.edges())
+    stored, edges = table.read(), materialized(graph.edges())
+    superseded = stacked(
+        within(
+            stored.where(F.col("edge_type") == edge_type),
+            graph.nodes()[label].select(F.col(NODE_KEYS[label]).cast("string").alias(end)),
+            [end],
+        )
+        for edge_type, (label, end) in _SINGLE_EDGES.items()
+    )
+    stale = materialized(without(superseded, edges, table.key))
+    return table.upsert(edges.exceptAll(stored), deleted=stale)
+
+
 def _listed(nodes: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(
         rows.select(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from presslake.functions.columns import ColumnOrName, a_number, as_column, or_else, total
 from presslake.functions.ratios import half_away
-from presslake.graph.model import NODE_KEYS, NewsGraph
+from presslake.graph.model import NODE_KEYS
+from presslake.graph.stored import open_graph
 from presslake.operators.joins import stacked
 from presslake.sources.scratch import materialized
 
@@ -18,7 +19,7 @@ def graph_pattern_lookups(
     source: str = "Ovrelun Wire",
 ) -> DataFrame:
     """The answers to the standard one-hop questions, each a node's key, a caption and a figure."""
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     article = ("news_id", "title", "views_count")
     categorized = graph.articles_with("Category")
     in_category = categorized.where(F.col("category_name") == category)
@@ -65,7 +66,7 @@ def source_staff_ratings(spark: SparkSession, data_dir: str, limit: int = 5) ->
 
     Means are compared at nine decimals, so that the order of adding floats decides no tie.
     """
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     finite_rating = F.when(F.abs("rating") < float("inf"), F.col("rating"))
     return (
         graph.works_for.join(graph.authors, "author_email")
@@ -87,7 +88,7 @@ def top_sources_of_rated_authors(
 
     Names are gathered only for the winning sources.
     """
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     per_name = materialized(
         graph.articles_with("Source", "Author")
         .where(F.col("views_count") > views_above)
@@ -116,7 +117,7 @@ def top_sources_of_rated_authors(
 
 def graph_busiest_authors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The people with the most articles over all their registrations; better read ones first."""
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     busiest = [F.desc("articles_count"), F.desc("avg_views"), "author_email"]
     leaders = (
         graph.articles_with("Author")
@@ -131,7 +132,7 @@ def graph_busiest_authors(spark: SparkSession, data_dir: str, limit: int = 10) -
 
 def graph_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many articles lead to each category and source node, and the views they bring."""
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     return stacked(
         graph.articles_with(label)
         .groupBy(F.lit(label).alias("label"), F.col(NODE_KEYS[label]).alias("node_key"))
@@ -143,7 +144,7 @@ def graph_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_latest_articles(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The newest articles, active or not, that lead to both a category and a source."""
     return (
-        NewsGraph(spark, data_dir)
+        open_graph(spark, data_dir)
         .articles_with("Category", "Source")
         .select("news_id", "title", "category_name", "source_name", "publish_date")
         .orderBy(F.desc("publish_date"), "news_id")
@@ -153,7 +154,7 @@ def graph_latest_articles(spark: SparkSession, data_dir: str, limit: int = 15) -
 
 def graph_article_cards(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most viewed articles with an author, a category and a source, and any tags they have."""
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     leaders = materialized(
         graph.articles_with("Category", "Source", "Author")
         .orderBy(F.desc("views_count"), "news_id")

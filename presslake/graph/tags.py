@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.graph.model import EDGE_TYPES, NewsGraph
+from presslake.graph.stored import open_graph
 from presslake.operators.joins import attach
 from presslake.operators.overlap import top_overlapping_pairs
 from presslake.operators.paths import count_paths
@@ -26,7 +27,7 @@ def authors_linked_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     Two authors are linked by a tag if both have a row for it. This states every link in one row
     per author and tag, where listing the pairs would take the square of a tag's authors.
     """
-    usage = materialized(tag_usage(NewsGraph(spark, data_dir)))
+    usage = materialized(tag_usage(open_graph(spark, data_dir)))
     shared = (
         usage.groupBy("tag_name")
         .agg((F.count("*") - 1).alias("linked_authors"))
@@ -37,7 +38,7 @@ def authors_linked_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_pairs_by_common_tags(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ordered pairs of authors who have the most tags in common, counted exactly."""
-    usage = tag_usage(NewsGraph(spark, data_dir)).select(
+    usage = tag_usage(open_graph(spark, data_dir)).select(
         F.col("author_email").alias("owner"), F.col("tag_name").alias("item")
     )
     return top_overlapping_pairs(usage, limit).toDF("author1", "author2", "common_tags")
@@ -47,14 +48,14 @@ def author_tag_paths(
     spark: SparkSession, data_dir: str, min_length: int = 2, max_length: int = 4
 ) -> DataFrame:
     """The number of directed paths of each length from every author to every tag."""
-    edges = NewsGraph(spark, data_dir).edges()
+    edges = open_graph(spark, data_dir).edges()
     paths = count_paths(edges, "Author", "Tag", min_length, max_length, EDGE_TYPES.values())
     return paths.withColumnsRenamed({"from_key": "author_email", "to_key": "tag_name"})
 
 
 def top_tag_article_lists(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The tags with the most articles, with one row for each of those articles."""
-    graph = NewsGraph(spark, data_dir)
+    graph = open_graph(spark, data_dir)
     tagged = materialized(graph.has_tag)
     winners = (
         tagged.groupBy("tag_name")

@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 from presslake import graph
 from presslake.graph import load
 from presslake.graph.model import NewsGraph
+from presslake.graph.stored import EDGES
 from presslake.operators.paths import count_paths
 from presslake.sources.schemas import EXPORTS
 from tests.support.compare import assert_rows
@@ -16,9 +17,9 @@ def test_a_second_load_adds_nothing(spark, awkward_dir, out_dir, stored):
     first = graph.graph_load(spark, awkward_dir, out_dir).collect()
     assert_rows(graph.graph_load(spark, awkward_dir, out_dir), first)
     assert_rows(stored(load.CENSUS), graph.graph_census(spark, awkward_dir).collect())
-    assert_rows(stored(load.EDGES), NewsGraph(spark, awkward_dir).edges().collect())
+    assert_rows(stored(EDGES), NewsGraph(spark, awkward_dir).edges().collect())
 
-    from_stored_edges = count_paths(stored(load.EDGES), "Author", "Tag", 2, 4)
+    from_stored_edges = count_paths(stored(EDGES), "Author", "Tag", 2, 4)
     assert_rows(from_stored_edges, graph.author_tag_paths(spark, awkward_dir).collect())
 
 
