@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from presslake.documents.collection import active_documents, document_totals
 from presslake.functions.columns import total
 from presslake.functions.ratios import half_even
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 
@@ -34,13 +34,14 @@ def faceted_overview(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     days: int = 30,
 ) -> DataFrame:
     """Recent active documents by source, by category, by both, by views and in total.
 
     The facets are also stored together as one nested JSON report.
     """
+    as_of = as_of or present()
     rows = materialized(facets(active_documents(spark, data_dir, as_of - timedelta(days=days))))
     Store(spark, out_dir).table(OVERVIEW, file_format="json").rebuild(_nested(rows))
     return rows

@@ -13,7 +13,7 @@ from presslake.documents.collection import (
 )
 from presslake.functions.ratios import half_even, zero_unless_positive
 from presslake.operators.top import top, top_per_group
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.scratch import materialized
 
 
@@ -72,9 +72,10 @@ def category_teasers(
 
 
 def recent_category_stats(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Views, likes and engagement of the recent active documents per category."""
+    as_of = as_of or present()
     documents = active_documents(spark, data_dir, as_of - timedelta(days=days))
     totals = document_totals(documents, "category", avg_views=half_even.mean("metrics.views", 2))
     return totals.select(

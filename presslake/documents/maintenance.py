@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presslake.documents.collection import open_collection
 from presslake.functions.columns import incremented, or_else, with_fields
 from presslake.functions.times import at, now
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.schemas import METRICS
 from presslake.sources.store import Change, Store
 
@@ -23,13 +23,14 @@ def category_mass_update(
     added_views: int = 10,
     added_comments: int = 1,
     reading_level: str = "advanced",
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Raise two counters and set the reading level of a category's active documents.
 
     The number of matched documents is logged. All parameters together identify the update, and a
     store takes each update once, so a retry with the same ``as_of`` raises no counter again.
     """
+    as_of = as_of or present()
     store = Store(spark, out_dir)
     collection = open_collection(store, data_dir)
     matched = or_else((F.col("category") == category) & F.col("metadata.is_active"), False)

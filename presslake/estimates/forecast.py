@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from presslake.functions.times import add_months, at, month_start
 from presslake.reports.measures import categorized_since
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.tables import read_table
 
 
 def category_views_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = 12
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, months: int = 12
 ) -> DataFrame:
     """The least-squares trend of each category's views over full months, and the next month's.
 
     With the months numbered symmetrically around 0, the fit needs only two integer sums per
     category. Empty months add nothing to either, and equal months give a slope of exactly 0.
     """
+    as_of = as_of or present()
     if months < 2:
         raise ValueError("a trend needs at least two months")
     end = month_start(as_of)

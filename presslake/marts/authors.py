@@ -19,7 +19,7 @@ from presslake.documents.collection import (
 from presslake.functions.columns import or_else
 from presslake.functions.ratios import half_even, zero_unless_positive
 from presslake.operators.joins import attach
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
 
@@ -135,12 +135,13 @@ def with_overall_score(totals: DataFrame) -> DataFrame:
 
 
 def author_day_mart_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Merge the last 30 days of documents into the mart of totals per author and day.
 
     The period starts at midnight, whatever the time of the run, so only whole days are replaced.
     """
+    as_of = as_of or present()
     since = datetime.combine(as_of - MERGED_PERIOD, time.min)
     documents = read_table(spark, data_dir, "article_docs")
     return merge_author_days(Store(spark, out_dir), documents, since)

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months, at
 from presslake.reports.measures import article_totals, grand_total, mean_views, news_since
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.tables import read_table
 
 
 def weekly_publication_stats(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Articles and views per week of the last three months.
 
     Weeks are ISO week numbers within calendar years, so the week of New Year has two rows.
     """
+    as_of = as_of or present()
     news = news_since(spark, data_dir, add_months(as_of, -3))
     year = F.year("publish_date").alias("publish_year")
     week = F.weekofyear("publish_date").alias("publish_week")
@@ -32,9 +33,10 @@ def weekly_publication_stats(
 
 
 def hourly_publication_share(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """How half a year of articles spreads over the hours of the day, and how well each does."""
+    as_of = as_of or present()
     news = news_since(spark, data_dir, add_months(as_of, -6))
     share = half_away.percent("articles_count", grand_total("articles_count"), 2)
     return article_totals(news, F.hour("publish_date").alias("hour_of_day")).select(
@@ -45,8 +47,9 @@ def hourly_publication_share(
     )
 
 
-def monthly_activity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def monthly_activity(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Articles and views per month of the last year."""
+    as_of = as_of or present()
     return _per_month(news_since(spark, data_dir, add_months(as_of, -12)))
 
 
@@ -84,9 +87,10 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_watch(
-    spark: SparkSession, data_dir: str, pattern: str = "%technology%", as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, pattern: str = "%technology%", as_of: datetime | None = None
 ) -> DataFrame:
     """How many articles need a look: their title is ``LIKE`` a pattern, or they are brand new."""
+    as_of = as_of or present()
     matching = F.col("title").like(pattern)
     recent = F.col("created_at") > at(as_of - timedelta(hours=1))
     return read_table(spark, data_dir, "news").agg(

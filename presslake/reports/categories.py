@@ -17,7 +17,7 @@ from presslake.reports.measures import (
     news_since,
     totals_per,
 )
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.tables import read_table
 
 
@@ -35,8 +35,9 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_category_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_category_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Articles, views, likes and shares per category and week of the last three months."""
+    as_of = as_of or present()
     news = categorized_since(spark, data_dir, add_months(as_of, -3))
     monday = F.trunc("publish_date", "week").alias("week_start")
     return article_totals(news, monday, "category_name").select(
@@ -51,9 +52,10 @@ def weekly_category_stats(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def category_activity_last_month(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The last month's articles and views of every category, so that silent ones show too."""
+    as_of = as_of or present()
     totals = article_totals(news_since(spark, data_dir, add_months(as_of, -1)), "category_id")
     return (
         read_table(spark, data_dir, "categories")
@@ -69,9 +71,10 @@ def category_activity_last_month(
 
 
 def category_last_day_activity(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Active articles of the last 24 hours per category, for the monitoring screen."""
+    as_of = as_of or present()
     news = categorized_since(spark, data_dir, as_of - timedelta(hours=24)).where("is_active")
     return article_totals(news, "category_name").select(
         "category_name",
@@ -83,11 +86,12 @@ def category_last_day_activity(
     )
 
 
-def category_kpi_board(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def category_kpi_board(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The category dashboard for the last three months.
 
     A category's market share is its part of all views, those of uncategorized articles included.
     """
+    as_of = as_of or present()
     news = categorized_since(spark, data_dir, add_months(as_of, -3), how="left")
     share = half_away.percent("total_views", grand_total("total_views"), 1)
     totals = article_totals(news, "category_name").withColumn("views_market_share", share)
@@ -104,12 +108,13 @@ def category_kpi_board(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def category_growth_trends(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """How each category's articles and views changed from month to month over half a year.
 
     A month is compared with the category's latest earlier month that has articles.
     """
+    as_of = as_of or present()
     news = categorized_since(spark, data_dir, add_months(as_of, -6))
     month = F.trunc("publish_date", "month").alias("month")
     by_month = Window.partitionBy("category_name").orderBy("month")

@@ -16,7 +16,7 @@ from presslake.operators.ordered import (
 )
 from presslake.reports.authors import named_authors
 from presslake.reports.measures import news_since
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.scratch import materialized
 from presslake.sources.tables import read_table
 
@@ -86,9 +86,10 @@ def author_previous_article_diff(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def views_moving_average(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """The views of recent articles, smoothed over the last seven articles and seven days."""
+    as_of = as_of or present()
     articles = news_since(spark, data_dir, as_of - timedelta(days=days)).select(
         "news_id", "publish_date", "views_count"
     )

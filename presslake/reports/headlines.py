@@ -15,7 +15,7 @@ from presslake.functions.times import add_months, at
 from presslake.operators.top import top_qualifying
 from presslake.reports.authors import named_authors
 from presslake.reports.measures import news_since
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.scratch import materialized
 from presslake.sources.tables import read_table
 
@@ -34,9 +34,10 @@ def most_viewed_articles(spark: SparkSession, data_dir: str, limit: int = 10) ->
 
 
 def top_articles_of_week(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = 20
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, limit: int = 20
 ) -> DataFrame:
     """The most viewed categorized articles of the last seven days."""
+    as_of = as_of or present()
     news = news_since(spark, data_dir, as_of - timedelta(days=7))
     categorized = news.join(read_table(spark, data_dir, "categories"), "category_id")
     leaders = categorized.orderBy(_most_viewed()).limit(limit)
@@ -46,11 +47,12 @@ def top_articles_of_week(
 def top_articles_of_month(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     views_above: int = 1000,
     limit: int = 10,
 ) -> DataFrame:
     """The last month's most viewed articles with category, source and likes per 100 views."""
+    as_of = as_of or present()
     news = news_since(spark, data_dir, add_months(as_of, -1))
     popular = _filed(spark, data_dir, news.where(F.col("views_count") > views_above))
     leaders = popular.orderBy(_most_viewed()).limit(limit)
@@ -68,9 +70,10 @@ def top_articles_of_month(
 
 
 def latest_bylines(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: int = 10
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, limit: int = 10
 ) -> DataFrame:
     """Who wrote the newest articles of the last month, and in which category."""
+    as_of = as_of or present()
     categorized = (
         news_since(spark, data_dir, add_months(as_of, -1))
         .join(read_table(spark, data_dir, "categories"), "category_id")
@@ -109,9 +112,10 @@ def latest_tagged_articles(spark: SparkSession, data_dir: str, limit: int = 15)
 
 
 def top_recent_article_cards(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30, limit: int = 10
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30, limit: int = 10
 ) -> DataFrame:
     """Cards with category, source, author and tags for the most viewed recent articles."""
+    as_of = as_of or present()
     news = _filed(spark, data_dir, news_since(spark, data_dir, as_of - timedelta(days=days)))
     leaders = top_qualifying(news, _most_viewed(), limit, partial(_signed, spark, data_dir))
     cards = _with_tag_list(spark, data_dir, leaders.select(*_HEADLINE, "views_count", *_NAMES))
@@ -122,10 +126,11 @@ def top_commented_article_cards(
     spark: SparkSession,
     data_dir: str,
     since: datetime = datetime(2023, 1, 1),
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     limit: int = 10,
 ) -> DataFrame:
     """Full cards, comment figures included, for the most viewed articles that have comments."""
+    as_of = as_of or present()
     news = news_since(spark, data_dir, since).where(F.col("publish_date") <= at(as_of))
 
     def signed_and_commented(articles: DataFrame) -> DataFrame:

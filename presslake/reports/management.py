@@ -9,7 +9,7 @@ from presslake.functions.columns import total
 from presslake.functions.ratios import half_away
 from presslake.functions.times import add_months
 from presslake.reports.measures import article_totals, engagement_rate, news_since
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.scratch import materialized
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
@@ -19,13 +19,14 @@ DASHBOARD_JSON = "management_dashboard"
 
 
 def management_summary_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """One row with the last month's totals, its most viewed category and its busiest source.
 
     The report is also stored as a list of metrics for people and as one JSON object for
     dashboards.
     """
+    as_of = as_of or present()
     summary = materialized(
         summarize(
             news_since(spark, data_dir, add_months(as_of, -1)),

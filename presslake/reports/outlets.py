@@ -15,7 +15,7 @@ from presslake.reports.measures import (
     news_since,
     totals_per,
 )
-from presslake.site import AS_OF
+from presslake.site import present
 from presslake.sources.tables import read_table
 
 
@@ -54,11 +54,12 @@ def source_efficiency(spark: SparkSession, data_dir: str, min_articles: int = 11
 def source_engagement_ranking(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     min_articles: int = 10,
     limit: int = 15,
 ) -> DataFrame:
     """The sources whose articles of the last year earned the most likes per view."""
+    as_of = as_of or present()
     news = news_since(spark, data_dir, add_months(as_of, -12))
     return (
         totals_per(news, read_table(spark, data_dir, "sources"), "source_id")
@@ -79,9 +80,10 @@ def source_engagement_ranking(
 
 
 def source_weekly_market_share(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each source's last seven days, with its share of all articles, sourced or not."""
+    as_of = as_of or present()
     news = news_since(spark, data_dir, as_of - timedelta(days=7))
     sources = read_table(spark, data_dir, "sources")
     known_id = F.when(F.isnotnull("source_name"), F.col("source_id")).alias("source_id")

@@ -1,9 +1,10 @@
 """Facts about the news site that several jobs share."""
 
-from datetime import datetime, timedelta
+import os
+from datetime import datetime, timedelta, timezone
 
-# The moment that jobs take for "now" unless they are given another ``as_of``.
-AS_OF = datetime(2025, 3, 15)
+# The environment variable that stops the clock at a UTC time, for working on old exports.
+PRESENT_VARIABLE = "PRESSLAKE_NOW"
 
 # The standard categories by id. Documents are validated and events labelled against these.
 STANDARD_CATEGORIES = {
@@ -22,3 +23,9 @@ STEP_STATUSES = ("started", "completed", "failed")
 # The key of an article in the cache, and how long its entry lives after it was last written.
 CACHE_KEY_PREFIX = "article:"
 CACHE_LIFETIME = timedelta(seconds=3600)
+
+
+def present() -> datetime:
+    """The UTC time that jobs take for "now" unless they are given an ``as_of``."""
+    fixed = os.environ.get(PRESENT_VARIABLE)
+    return datetime.fromisoformat(fixed) if fixed else datetime.now(timezone.utc).replace(tzinfo=None)

@@ -9,7 +9,7 @@ from presslake.functions.columns import or_else
 from presslake.functions.times import at, iso_text
 from presslake.operators.joins import stacked
 from presslake.operators.top import top
-from presslake.site import AS_OF, CACHE_KEY_PREFIX, CACHE_LIFETIME
+from presslake.site import CACHE_KEY_PREFIX, CACHE_LIFETIME, present
 from presslake.sources.store import Store
 from presslake.sources.tables import read_table
 
@@ -21,13 +21,14 @@ _VIEWS_SUFFIX = ":views"
 
 
 def article_cache_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store a new cache snapshot and return each article as a reader of the cache would see it.
 
     An article gets a JSON entry that expires after an hour, a view counter that never expires,
     and a score on the leaderboard. The snapshot replaces the previous one as a whole.
     """
+    as_of = as_of or present()
     store = Store(spark, out_dir)
     _take_snapshot(store, data_dir, as_of)
     articles = store.table(ENTRIES).read().where(F.isnotnull("expires_at"))
@@ -48,13 +49,14 @@ def cache_leaderboard(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     limit: int = 10,
 ) -> DataFrame:
     """The top of the cached leaderboard, each article with its JSON entry unless that expired.
 
     A snapshot is taken first if the store has none.
     """
+    as_of = as_of or present()
     store = Store(spark, out_dir)
     if not store.table(LEADERBOARD).exists:
         _take_snapshot(store, data_dir, as_of)

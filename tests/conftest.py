@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 
 from presslake.session import build_session
+from presslake.site import PRESENT_VARIABLE
 from presslake.sources.schemas import EXPORTS
 from presslake.sources.store import Store
 from tests.support.awkward import awkward_exports
-from tests.support.exports import write_exports
+from tests.support.exports import AS_OF, write_exports
+
+os.environ[PRESENT_VARIABLE] = AS_OF.isoformat()
 
 # Settings that treat small data like large: all shuffle partitions stay, nothing is broadcast.
 MANY_TASKS = {

@@ -7,8 +7,9 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from presslake.site import AS_OF, STANDARD_CATEGORIES
+from presslake.site import STANDARD_CATEGORIES
 from presslake.streaming import events
+from tests.support.exports import AS_OF
 
 TICK = timedelta(microseconds=1)
 WIDE_ID = 9_000_000_000

@@ -1,6 +1,7 @@
 """Writing and reading exports without Spark."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from presslake.sources.schemas import EXPORTS
 
+# The moment at which the sample exports were taken.
+AS_OF = datetime(2025, 3, 15)
+
 
 def write_exports(folder: Path, **tables: Sequence[dict]) -> str:
     """Add a file of rows to each named export, absent fields as null; return the data folder."""

@@ -14,11 +14,10 @@ from presslake.documents import authors, backfills, bulk_write, duplicates, face
 from presslake.documents.collection import COLLECTION
 from presslake.documents.maintenance import MAINTENANCE_LOG
 from presslake.plans.measure import plan_text, scans
-from presslake.site import AS_OF
 from presslake.sources.exports import read_export
 from tests.support import replay
 from tests.support.compare import assert_rows
-from tests.support.exports import export_rows, write_exports
+from tests.support.exports import AS_OF, export_rows, write_exports
 from tests.support.faults import stopped
 
 

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslake import warehouse
-from presslake.site import AS_OF
 from presslake.sources.exports import SchemaMismatch, read_export
 from presslake.sources.store import Store
 from presslake.warehouse import audit, cache, live_counters, load, partitions, summaries
 from tests.support.compare import SQL_FILES, assert_matches_sql, assert_rows
-from tests.support.exports import export_rows, write_exports
+from tests.support.exports import AS_OF, export_rows, write_exports
 from tests.support.faults import stopped
 
 
