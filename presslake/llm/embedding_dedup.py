@@ -109,8 +109,8 @@ def _findings(
         partial(_screen, quantiser.max_distance),
         f"{tables.select('tile').schema.toDDL()}, is_probe boolean, code array<int>",
     )
-    with_vectors = attach_salted(coded, summoned.select("*", "tile.bucket.label"), ["label", "code"], "inner")
-    entries = with_vectors.select(
+    places = summoned.select("*", "tile.bucket.label")
+    entries = attach_salted(coded, places, ["label", "code"], "inner").select(
         F.col("tile").alias("bucket"),
         "is_probe",
         F.struct("node", "copies", "code", "embedding").alias("item"),

@@ -42,7 +42,8 @@ class RandomnessModel:
         """The log-likelihood ratio in bits per character; above 0 speaks for a random string."""
         listed = ",".join(f"{ratio:.4f}" for ratio in self.log_ratios)
         ratios = F.split(F.lit(listed), ",").cast("array<double>")
-        bits = F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + ratios[step])
+        steps = _transitions(token)
+        bits = F.aggregate(steps, F.lit(0.0), lambda total, step: total + ratios[step])
         return bits / F.greatest(F.length(token), F.lit(1))
 
 
@@ -61,5 +62,7 @@ def _probabilities(counts: list[int]) -> list[float]:
     prior = [_SMOOTHING * seen / sum(sightings) for seen in sightings]
     rows = (counts[start : start + _STATES] for start in range(0, len(counts), _STATES))
     return [
-        (count + extra) / (sum(row) + _SMOOTHING) for row in rows for count, extra in zip(row, prior)
+        (count + extra) / (sum(row) + _SMOOTHING) for row in rows for count, extra in zip(
+            row, prior
+        )
     ]

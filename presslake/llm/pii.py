@@ -54,7 +54,9 @@ def pseudonymise(docs: DataFrame, secret: str, inverse: bool = False) -> DataFra
         outcomes = (
             F.when(
                 value.rlike(f"^(?:{kind.pattern})$"),
-                F.struct(F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("new")),
+                F.struct(
+                    F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("new")
+                ),
             )
             for kind in KINDS
         )
@@ -194,7 +196,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
     """A day becomes another in the same layout: year-month-day, day.month.year, month/day/year."""
 
     def by_layout(dashes: Column, points: Column, slashes: Column) -> Column:
-        return F.when(value.contains("-"), dashes).when(value.contains("."), points).otherwise(slashes)
+        other = F.when(value.contains("."), points).otherwise(slashes)
+        return F.when(value.contains("-"), dashes).otherwise(other)
 
     def moved(day: Column) -> Column:
         number = F.datediff(day, F.lit(_FIRST_DAY))

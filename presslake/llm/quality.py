@@ -7,7 +7,7 @@ costs a mask operation per document and no second reading.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def mask_of(rules: Iterable[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document for any ``fatal`` rule, or for more than ``tolerated`` of the ``minor``."""
+    """Rejects a document for any ``fatal`` rule, or for over ``tolerated`` ``minor`` ones."""
 
     fatal: tuple[str, ...]
     minor: tuple[str, ...] = ()
@@ -86,7 +86,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
-    """The ledger with the ``policy``, its verdict ``kept`` and the names of all ``failed_rules``."""
+    """The ledger with the ``policy``, its verdict ``kept`` and the ``failed_rules`` by name."""
     bits = F.col("failure_bits")
     failed = names_where({rule: bits.bitwiseAND(mask_of([rule])) != 0 for rule in RULES})
     return ledger.withColumns(
@@ -163,7 +163,7 @@ def _measured(text: Column) -> Column:
         return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
     with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bound(matches(text, WORD), lambda words: bound(with_words, lambda ls: measures(words, ls)))
+    return bound(matches(text, WORD), lambda words: bound(with_words, partial(measures, words)))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:

@@ -156,7 +156,9 @@ def _write(folder: str, moment: str, file_bytes: int, batches: Batches) -> Batch
         with files.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20) as archive:
             archive.write(records.info_record(name, moment))
             for batch in chain([first], slices):
-                entries = [_append(archive, row, moment) | {"file": name} for row in batch.to_pylist()]
+                entries = [
+                    _append(archive, row, moment) | {"file": name} for row in batch.to_pylist()
+                ]
                 yield pa.RecordBatch.from_pylist(entries, _INDEX)
                 if archive.tell() >= file_bytes:
                     break

@@ -18,7 +18,8 @@ def prose(seed, words):
     """Made-up words that no other seed shares a passage with."""
     draw = random.Random(seed)
     letters = string.ascii_lowercase
-    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(words)) + "."
+    made_up = ("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(words))
+    return " ".join(made_up) + "."
 
 
 def odd_documents():
@@ -56,7 +57,8 @@ def frame(spark, rows, **types):
 
 def sample_rows(folder, table, *columns):
     """Some columns of a sample table as tuples."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    found = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return list(zip(*found.to_pydict().values()))
 
 
 def write_documents(folder, rows):

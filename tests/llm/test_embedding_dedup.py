@@ -18,7 +18,7 @@ def vectors_frame(spark, rows):
 def searched_and_true(spark, vectors, labels, **options):
     vectors = vectors.astype(np.float32)
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = near_duplicate_vectors(vectors_frame(spark, rows), **options).orderBy("vec_id").collect()
+    found = sorted(near_duplicate_vectors(vectors_frame(spark, rows), **options).collect())
     linked = (itq.unit(vectors) @ itq.unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     return found, linked
@@ -57,7 +57,9 @@ def test_odd_vectors_link_with_nothing(spark):
     expected = Counter((vec_id, 0, vec_id, True) for vec_id, _, _ in [*rows, (None, good, 1)])
     rows += [(None, good, 1), (1, good, 1), (1, good, 1), (2, [1e30, 2e30, 3e30], 1)]
     rows += [(40, [5.0], 1), (41, [1e-30], 1)]
-    expected.update([(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (40, 1, 40, True), (41, 1, 40, False)])
+    expected.update(
+        [(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (40, 1, 40, True), (41, 1, 40, False)]
+    )
     assert bag(near_duplicate_vectors(vectors_frame(spark, rows))) == expected
     assert near_duplicate_vectors(vectors_frame(spark, [])).collect() == []
 
@@ -67,7 +69,8 @@ def test_the_learnt_rotation_balances_the_bits_and_lowers_the_error():
     points = random.standard_normal((2000, 16)) * np.geomspace(3, 0.1, 16)
     turned = points @ itq.learnt_rotation(points, random)
     assert np.abs((turned > 0).mean(axis=0) - 0.5).max() < 0.05
-    assert np.square(np.sign(turned) - turned).sum() < np.square(np.sign(points) - points).sum() / 1.5
+    before, after = (np.square(np.sign(each) - each).sum() for each in (points, turned))
+    assert after < before / 1.5
 
 
 @pytest.mark.parametrize("sample", [np.ones((1, 1)), np.eye(2), np.eye(64)])

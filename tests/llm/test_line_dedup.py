@@ -53,7 +53,9 @@ def test_a_passage_in_most_documents_stays_in_the_first_only(spark, many_tasks):
 
 
 def test_just_the_repeated_lines_of_the_sample_go(spark, sample_dir):
-    removed = dict(jobs.deduplicated_lines(spark, sample_dir).select("doc_id", "removed_lines").collect())
+    removed = dict(
+        jobs.deduplicated_lines(spark, sample_dir).select("doc_id", "removed_lines").collect()
+    )
     seen = set()
     for doc_id, text in sorted(sample_rows(sample_dir, "documents", "doc_id", "text")):
         lines = [line.strip() for line in text.split("\n")]

@@ -35,9 +35,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == left.keys()
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize(
+    ("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES)
+)
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
-    extra = {column: F.lit(None).cast("bigint") for column in ("n_chars", "removed_lines", "pii_kinds")}
+    extra = {
+        column: F.lit(None).cast("bigint") for column in ("n_chars", "removed_lines", "pii_kinds")
+    }
     docs = frame(spark, odd_documents()).withColumns(extra)
     result = materialized(stage(spark, docs, "unused"))
     if name == "best_fit_packing":

@@ -46,7 +46,9 @@ def test_measurements_equal_plain_counting(spark, corpus, tmp_path):
     loops = ["a " * 8, "a " * 9, "a b c " * 30_000, "x\n \nx\n \nx \n", *FAILING.values()]
     docs = corpus + list(enumerate(loops, 5000))
     rows = jobs.quality_verdicts(spark, write_documents(tmp_path, docs)).collect()
-    assert Counter(row[:7] for row in rows) == Counter((i, *plain_measures(t or "")) for i, t in docs)
+    assert Counter(row[:7] for row in rows) == Counter(
+        (i, *plain_measures(t or "")) for i, t in docs
+    )
     assert not any(row.kept and row.base_failed for row in rows)
 
 
@@ -56,7 +58,9 @@ def test_each_rule_sets_its_own_bit_and_policies_differ(spark):
     rows = quality.apply_policy(ledger).collect()
     assert [row.failed_rules for row in rows] == [*[[rule] for rule in quality.RULES], []]
     assert [row.failure_bits for row in rows] == [*[1 << bit for bit in range(len(FAILING))], 0]
-    rejected = {v: quality.apply_policy(ledger, v).where("not kept").count() for v in quality.POLICIES}
+    rejected = {
+        v: quality.apply_policy(ledger, v).where("not kept").count() for v in quality.POLICIES
+    }
     assert rejected == {"v1": 2, "v2": 7, "v3": 8}
 
 
@@ -76,7 +80,9 @@ def test_ablations_count_what_each_rule_alone_costs(spark):
 
 
 def test_verdicts_agree_with_the_labels_and_ablations_need_no_texts(spark, sample_dir, out_dir):
-    kept = dict(jobs.quality_verdicts(spark, sample_dir, out_dir).select("doc_id", "kept").collect())
+    kept = dict(
+        jobs.quality_verdicts(spark, sample_dir, out_dir).select("doc_id", "kept").collect()
+    )
     labels = sample_rows(sample_dir, "labels", "doc_id", "quality", "toxic")
     language = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     clean = [kept[i] for i, good, toxic in labels if good and not toxic]

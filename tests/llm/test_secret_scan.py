@@ -49,7 +49,9 @@ def test_known_shapes_equal_a_plain_search_and_prose_adds_none(spark, corpus, tm
     result = jobs.secret_findings(spark, write_documents(tmp_path, docs))
     assert_native_and_local(result)
     rows = result.collect()
-    found = Counter((*row[:-1], re.sub(r",?random:\d+:\d+", "", row.spans).lstrip(",")) for row in rows)
+    found = Counter(
+        (*row[:-1], re.sub(r",?random:\d+:\d+", "", row.spans).lstrip(",")) for row in rows
+    )
     assert found == Counter((doc_id, *plain_findings(text)) for doc_id, text in docs)
     assert not [row for row in rows if "random" in row.spans and 100 <= (row.doc_id or 0) < 5000]
 
@@ -73,6 +75,8 @@ def test_the_model_adds_spans_outside_the_known_shapes(spark, model):
 
 
 def test_odd_rows_and_an_empty_table(spark, model, tmp_path):
-    ids = bag(find_secrets(frame(spark, odd_documents()), model).where("spans is not null"), "doc_id")
+    ids = bag(
+        find_secrets(frame(spark, odd_documents()), model).where("spans is not null"), "doc_id"
+    )
     assert ids == Counter((doc_id,) for doc_id, _ in odd_documents())
     assert jobs.secret_findings(spark, write_documents(tmp_path, [])).collect() == []

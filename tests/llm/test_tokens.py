@@ -27,7 +27,9 @@ vocabulary = cache(Vocabulary.load)
 @cache
 def library(file):
     content = vocabulary(file).content
-    return SentencePieceProcessor(model_proto=content) if file == PIECES else Tokenizer.from_buffer(content)
+    if file == PIECES:
+        return SentencePieceProcessor(model_proto=content)
+    return Tokenizer.from_buffer(content)
 
 
 def plain_ids(file, text):
@@ -128,9 +130,13 @@ def test_every_capacity_binds_and_the_weights_choose():
 def test_shards_make_whole_sequences_even_of_one_repeated_row(spark, many_tasks):
     capacity = packing.Capacity(tokens=64, documents=4, attention=2500)
     docs = odd_documents()[:11] + [(7, "the same row again")] * 600
-    pieces = packing.cut_into_pieces(frame(spark, docs), vocabulary(BYTES), 2, capacity.longest_piece)
+    pieces = packing.cut_into_pieces(
+        frame(spark, docs), vocabulary(BYTES), 2, capacity.longest_piece
+    )
     built = packing.sequences(packing.pack(pieces, capacity, pieces_per_shard=100)).collect()
-    assert sum(len(row.ids) for row in built) == sum(4 * len(plain_ids(BYTES, t)) + 4 for _, t in docs)
+    assert sum(len(row.ids) for row in built) == sum(
+        4 * len(plain_ids(BYTES, t)) + 4 for _, t in docs
+    )
     for row in built:
         assert len(row.ids) == 4 * sum(row.lengths) <= 4 * 64
         assert len(row.doc_ids) <= 4 and sum(length**2 for length in row.lengths) <= 2500
@@ -143,5 +149,7 @@ def test_packing_carries_clashing_columns_and_takes_an_empty_table(spark):
         return typed.drop("length").withColumnRenamed("size", "length")
 
     placed = packing.pack(pieces([(1, 0, 5), (None, None, None)]))
-    assert bag(placed, "doc_id", "shard", "offset") == Counter([(1, "shard", 0), (None, "shard", 5)])
+    assert bag(placed, "doc_id", "shard", "offset") == Counter(
+        [(1, "shard", 0), (None, "shard", 5)]
+    )
     assert packing.pack(pieces([])).collect() == []

@@ -39,7 +39,9 @@ def expected_records(pages):
         ids = [i for i, _, other in pages if (other or "") == (html or "") and i is not None]
         first, payload = min(ids, default=None), (html or "").encode()
         kind = ("response", None) if page_id == first else ("revisit", first)
-        records[page_id, len(payload), b32encode(hashlib.sha1(payload).digest()).decode(), *kind] += 1
+        records[
+            page_id, len(payload), b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        ] += 1
     return records
 
 
