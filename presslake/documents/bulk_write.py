@@ -67,7 +67,8 @@ def write_outcomes(doc_writes: DataFrame, collection: Table) -> DataFrame:
     increments = traced.where((F.col("op") == "increment") & (F.col("outcome") == "patched"))
     too_large = overflowing(increments, ["doc_id", "run_id"], "write_id", _COUNTERS)
     outcome = F.when(F.col("overflows"), "counter_overflow").otherwise(F.col("outcome"))
-    return with_membership(traced, too_large, "write_id", "overflows").withColumn("outcome", outcome)
+    marked = with_membership(traced, too_large, "write_id", "overflows")
+    return marked.withColumn("outcome", outcome)
 
 
 def _parsed(doc_writes: DataFrame) -> DataFrame:
@@ -104,10 +105,12 @@ def _with_existence(writes: DataFrame, collection: Table) -> DataFrame:
 
 
 def _with_earlier_values(decided: DataFrame) -> DataFrame:
-    """Add the ``old_`` texts, and the run of patches that a write is in with its ``start_`` counts."""
+    """Add the ``old_`` texts, and each write's run of patches with its ``start_`` counts."""
     afresh, patched = F.col("outcome").isin(*_STARTS_AFRESH), F.col("outcome") == "patched"
     settings = {
-        f"set_{name}": F.when(afresh | (patched & F.isnotnull(f"new_{name}")), F.array(f"new_{name}"))
+        f"set_{name}": F.when(
+            afresh | (patched & F.isnotnull(f"new_{name}")), F.array(f"new_{name}")
+        )
         for name in _TEXTS + _COUNTERS
     }
     run_id = F.when(afresh, F.array("write_id"))
@@ -124,7 +127,10 @@ def write_counts(decided: DataFrame) -> DataFrame:
     """One row of counts. A replacement always modifies; a patch does if it changes a value."""
     outcome = F.col("outcome")
     changes_something = F.greatest(
-        *[F.isnotnull(f"new_{name}") & ~F.equal_null(f"new_{name}", f"old_{name}") for name in _TEXTS],
+        *[
+            F.isnotnull(f"new_{name}") & ~F.equal_null(f"new_{name}", f"old_{name}")
+            for name in _TEXTS
+        ],
         *[F.col(f"added_{name}") != 0 for name in _COUNTERS],
     )
     counted = {

@@ -69,7 +69,9 @@ class StoredGraph(NewsGraph):
 
     def _links(self, edge_type: str, *properties: str) -> DataFrame:
         ends = [
-            F.col(end).try_cast("bigint" if label == "Article" else "string").alias(NODE_KEYS[label])
+            F.col(end).try_cast("bigint" if label == "Article" else "string").alias(
+                NODE_KEYS[label]
+            )
             for end, label in zip(("from_key", "to_key"), EDGE_TYPES[edge_type])
         ]
         return self.edges().where(F.col("edge_type") == edge_type).select(*ends, *properties)

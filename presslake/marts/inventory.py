@@ -71,7 +71,9 @@ def mart_source_check(spark: SparkSession, data_dir: str, out_dir: str | None =
         stacked([in_marts, in_source])
         .groupBy("mart_name", "publish_day")
         .agg(*[total(name).alias(name) for name in figures])
-        .withColumn("matches", F.expr("mart_articles = source_articles AND mart_views = source_views"))
+        .withColumn(
+            "matches", F.expr("mart_articles = source_articles AND mart_views = source_views")
+        )
         .orderBy("matches", "mart_name", "publish_day")
     )
 

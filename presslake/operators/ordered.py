@@ -67,7 +67,9 @@ def latest_before(
     carries = (
         sliced.groupBy(_SLICE, *group)
         .agg(*last_of_slice)
-        .select(_SLICE, *group, *[latest[name].over(earlier).alias(carried[name]) for name in values])
+        .select(
+            _SLICE, *group, *[latest[name].over(earlier).alias(carried[name]) for name in values]
+        )
         .dropna("all", subset=list(carried.values()))
     )
     before = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, -1)

@@ -44,7 +44,9 @@ def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
     for length in _falling_lengths(tails):
         length = max(length, floor)
         pairs = _compared(_blocks(tails.where(F.col("length") >= length), floor), sets, floor)
-        best = materialized(_best(pairs if words <= _MOST_WORDS else _recounted(pairs, sets), limit))
+        best = materialized(
+            _best(pairs if words <= _MOST_WORDS else _recounted(pairs, sets), limit)
+        )
         floor = max(floor, _overlap_reached(best, limit))
         if floor >= length:
             break
@@ -140,11 +142,16 @@ def _blocks(tails: DataFrame, floor: int) -> DataFrame:
         if crowded.isEmpty():
             break
         crowded = materialized(crowded)
-        finer = _split(within(candidates, crowded, ["block"]), floor - depth).groupBy("block").count()
-        costs = finer.groupBy(F.slice("block", 1, depth).alias("block")).agg(
-            F.sum(owners * (owners / 2 + _CANDIDATE_COST)).alias("cost")
+        costs = (
+            _split(within(candidates, crowded, ["block"]), floor - depth)
+            .groupBy("block")
+            .count()
+            .groupBy(F.slice("block", 1, depth).alias("block"))
+            .agg(F.sum(owners * (owners / 2 + _CANDIDATE_COST)).alias("cost"))
+        )
+        cheaper = materialized(
+            crowded.join(costs, "block").where(F.col("cost") < owners * (owners / 2))
         )
-        cheaper = materialized(crowded.join(costs, "block").where(F.col("cost") < owners * (owners / 2)))
         settled.append(without(candidates, cheaper, ["block"]))
         candidates = _split(within(candidates, cheaper, ["block"]), floor - depth)
     return stacked([*settled, candidates]).select("owner", F.xxhash64("block").alias("block"))
@@ -170,7 +177,7 @@ def _compared(blocks: DataFrame, sets: DataFrame, floor: int) -> DataFrame:
     crowded = materialized(shards.where("shards > 1"))
     home = F.pmod(F.xxhash64("owner"), F.coalesce("shards", F.lit(1))).alias("home")
     bitmaps = sets.drop("items")
-    placed = attach(blocks, crowded, ["block"]).select("block", home, "owner").join(bitmaps, "owner")
+    placed = attach(blocks, crowded, ["block"]).select("*", home).join(bitmaps, "owner")
 
     def side(name: str, shard: Column) -> DataFrame:
         own = [F.col(column).alias(f"{name}_{column}") for column in ("home", *bitmaps.columns)]
@@ -180,7 +187,9 @@ def _compared(blocks: DataFrame, sets: DataFrame, floor: int) -> DataFrame:
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at_home = side("a", F.col("home")).repartition(tasks, "block", "shard")
     visiting = side("b", F.explode(F.sequence(F.lit(0), "home"))).hint("merge")
-    unshared = " + ".join(f"bit_count(a_{c} ^ b_{c})" for c in sets.columns if c.startswith("word_"))
+    unshared = " + ".join(
+        f"bit_count(a_{c} ^ b_{c})" for c in sets.columns if c.startswith("word_")
+    )
     return (
         at_home.join(visiting, ["block", "shard"])
         .where(f"a_size + b_size - ({unshared}) >= {2 * floor}")

@@ -105,7 +105,9 @@ def partition_experiment_report(
     usage = partition_usage(partitioned.read().groupBy(_MONTH).agg(F.count("*").alias("row_count")))
 
     test = F.col("test_name")
-    times = F.format_string("%s: %d ms plain, %d by month", "verdict", "normal_ms", "partitioned_ms")
+    times = F.format_string(
+        "%s: %d ms plain, %d by month", "verdict", "normal_ms", "partitioned_ms"
+    )
     reads = F.format_string("%d rows plain, %d by month", "normal_rows", "partitioned_rows")
     gains = F.col("partitioned_rows") < GAINING_SHARE * F.col("normal_rows")
     gaining = comparison.where(gains).agg(F.sort_array(F.collect_list(test)).alias("tests"))
@@ -118,7 +120,9 @@ def partition_experiment_report(
             _findings(
                 comparison,
                 _finding("speedup", test, half_away.ratio("normal_ms", "partitioned_ms", 2), times),
-                _finding("read", test, half_away.ratio("partitioned_rows", "normal_rows", 4), reads),
+                _finding(
+                    "read", test, half_away.ratio("partitioned_rows", "normal_rows", 4), reads
+                ),
             ),
             _findings(
                 usage,
@@ -160,7 +164,9 @@ def _experiment(store: Store, data_dir: str, runs: int) -> DataFrame:
 
     measured = []
     for test, selection in SELECTIONS.items():
-        timings = timed_in_turns(*(partial(answer, selection, copy) for copy in copies.values()), runs)
+        timings = timed_in_turns(
+            *(partial(answer, selection, copy) for copy in copies.values()), runs
+        )
         if timings[0].answer != timings[1].answer:
             raise RuntimeError(f"the two copies disagree on {test}: {timings}")
         for (table_type, copy), timing in zip(copies.items(), timings):

@@ -56,7 +56,7 @@ class Timing:
 def timed_in_turns(
     before: Callable[[], tuple], after: Callable[[], tuple], runs: int
 ) -> tuple[Timing, Timing]:
-    """Time two forms of a query. Each runs once to warm up, and then they take turns to go first."""
+    """Time two forms of a query. After a run each to warm up, they take turns to go first."""
     turns = [(query, Timing(tuple(query()), [])) for query in (before, after)]
     for run in range(runs):
         for query, timing in reversed(turns) if run % 2 else turns:

@@ -47,7 +47,9 @@ def hourly_publication_share(
     )
 
 
-def monthly_activity(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def monthly_activity(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Articles and views per month of the last year."""
     as_of = as_of or present()
     return _per_month(news_since(spark, data_dir, add_months(as_of, -12)))

@@ -35,7 +35,9 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_category_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def weekly_category_stats(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Articles, views, likes and shares per category and week of the last three months."""
     as_of = as_of or present()
     news = categorized_since(spark, data_dir, add_months(as_of, -3))
@@ -86,7 +88,9 @@ def category_last_day_activity(
     )
 
 
-def category_kpi_board(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def category_kpi_board(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The category dashboard for the last three months.
 
     A category's market share is its part of all views, those of uncategorized articles included.

@@ -112,7 +112,11 @@ def latest_tagged_articles(spark: SparkSession, data_dir: str, limit: int = 15)
 
 
 def top_recent_article_cards(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    days: int = 30,
+    limit: int = 10,
 ) -> DataFrame:
     """Cards with category, source, author and tags for the most viewed recent articles."""
     as_of = as_of or present()

@@ -27,5 +27,6 @@ CACHE_LIFETIME = timedelta(seconds=3600)
 
 def present() -> datetime:
     """The UTC time that jobs take for "now" unless they are given an ``as_of``."""
-    fixed = os.environ.get(PRESENT_VARIABLE)
-    return datetime.fromisoformat(fixed) if fixed else datetime.now(timezone.utc).replace(tzinfo=None)
+    if fixed := os.environ.get(PRESENT_VARIABLE):
+        return datetime.fromisoformat(fixed)
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -225,7 +225,9 @@ class Table:
 
         def write() -> dict:
             changed, buckets = materialized(rows), self._fitting_buckets()
-            keys = stacked(each.select(*self.key) for each in (changed, deleted) if each is not None)
+            keys = stacked(
+                each.select(*self.key) for each in (changed, deleted) if each is not None
+            )
             touched = self._buckets_of(keys) if buckets == self._buckets else None
             kept = [] if touched is None else self._parts_outside(touched)
             merged = without(self.read(touched), keys, self.key).unionByName(changed)
@@ -343,7 +345,8 @@ class Table:
 
     def _write(self, rows: DataFrame, gather: bool = True, ensure: Collection[str] = ()) -> list:
         """Write a new folder. It is one part, or one per partition that has rows or is ensured."""
-        name, column = f"{_PART}={self.store.version + 1:012d}-{uuid4().hex}", self._partition_column
+        name = f"{_PART}={self.store.version + 1:012d}-{uuid4().hex}"
+        column = self._partition_column
         folder, partitioning = self._folder / name, [column] if column else []
         if column and gather:
             # Rebalancing gathers a small partition in one task and splits a large one over many.
@@ -355,7 +358,9 @@ class Table:
         if not column:
             return [{"folder": name}]
         prefix = f"{column}="
-        filled = {entry.removeprefix(prefix) for entry in folder.names() if entry.startswith(prefix)}
+        filled = {
+            entry.removeprefix(prefix) for entry in folder.names() if entry.startswith(prefix)
+        }
         for value in set(ensure) - filled:
             (folder / f"{prefix}{value}").make_folder()
         values = sorted(filled.union(ensure))

@@ -51,7 +51,9 @@ def author_mart_change_stream(
         exported = read_table(spark, data_dir, "article_docs")
         first = _versions(exported, F.lit(None).cast("bigint")).where("is_scored")
         used = materialized(_tag_steps(_signed(first, 1)))
-        built = _mart_rows(_steps(_signed(first, 1)), used.withColumn("unique_tags_count", F.lit(1)))
+        built = _mart_rows(
+            _steps(_signed(first, 1)), used.withColumn("unique_tags_count", F.lit(1))
+        )
         store.commit(versions.replace(first), tags.replace(used), mart.replace(built))
 
     def handle(batch: DataFrame, _: str) -> list[Change]:

@@ -39,7 +39,9 @@ def sink_view_totals(
     Records without a numeric article id or without a total are set aside.
     """
     store = Store(spark, out_dir)
-    newest = {name: F.max_by(name, "view_count") for name in ("view_count", "like_count", "updated_at")}
+    newest = {
+        name: F.max_by(name, "view_count") for name in ("view_count", "like_count", "updated_at")
+    }
     table = RunningTable(store, SUNK_TOTALS, COUNTER_SCHEMA, ["article_id"], **newest)
 
     def handle(batch: DataFrame, _: str) -> list[Change]:

@@ -34,7 +34,9 @@ class RunningTable:
     """
 
     def __init__(
-        self, store: Store, name: str, schema: StructType | str, key: Sequence[str], **combine: Column
+        self, store: Store, name: str, schema: StructType | str, key: Sequence[
+            str
+        ], **combine: Column
     ) -> None:
         self._table = store.table(name, initial=schema)
         self._key, self._combine = key, combine

@@ -86,7 +86,8 @@ def run_with_state(
     stored and may be read many times. So a batch learns all that it needs of the stream's history
     without reading any of it, and no watermark makes the state forget a key.
     """
-    rows, updates = stream.select(F.struct("*").alias("row")), state.select(F.struct("*").alias("state"))
+    rows = stream.select(F.struct("*").alias("row"))
+    updates = state.select(F.struct("*").alias("state"))
 
     def split(batch: DataFrame, label: str) -> Sequence[Change]:
         both = materialized(batch)

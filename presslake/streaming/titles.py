@@ -91,4 +91,6 @@ def _with_outcome(inserts: DataFrame, state: DataFrame) -> DataFrame:
         .when(F.col("is_new") & (F.col("write_id") == F.col("first_write")), "admitted")
         .otherwise("seen_before")
     )
-    return attach(pending, titles, ["title_hash"]).select(*inserts.columns, outcome.alias("outcome"))
+    return attach(pending, titles, ["title_hash"]).select(
+        *inserts.columns, outcome.alias("outcome")
+    )

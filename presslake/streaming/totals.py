@@ -94,7 +94,9 @@ def view_leaderboard_stream(
     store = Store(spark, out_dir)
     board = store.table(VIEW_LEADERBOARD, initial=_LEADERBOARD_SCHEMA)
     views = readable_events(stream_topics(spark, data_dir, [events.VIEWS_TOPIC]))
-    totals = remembered(views.select(events.article_key()), ["article_key"], total_views=F.count("*"))
+    totals = remembered(
+        views.select(events.article_key()), ["article_key"], total_views=F.count("*")
+    )
 
     def handle(changed: DataFrame, _: str) -> list[Change]:
         return [board.replace(_next_board(board.read(), materialized(changed), limit))]

@@ -69,7 +69,9 @@ def views_stream_app(
     def handle(views: DataFrame, totals: DataFrame, label: str) -> list[Change]:
         since = earliest(views, "appended_at")
         recent = _current(*[table.read(hours(table, since - WINDOW)) for table in tables])
-        changed = materialized(_recounted(views.drop("msg_value", "headers"), recent, totals, since))
+        changed = materialized(
+            _recounted(views.drop("msg_value", "headers"), recent, totals, since)
+        )
         outputs = {
             ENRICHED_VIEWS_TOPIC: _enriched_messages(views),
             VIEW_TOTALS_TOPIC: total_messages(changed),
@@ -80,7 +82,9 @@ def views_stream_app(
             for topic, messages in outputs.items()
         ]
         side_by_side(spark, deliveries)
-        rows = with_hour(changed, "appended_at").withColumn("category_label", events.category_label())
+        rows = with_hour(changed, "appended_at").withColumn(
+            "category_label", events.category_label()
+        )
         return [
             counted.append(rows.where(F.isnull("before")).drop("before")),
             corrected.append(rows.where(F.isnotnull("before")).drop("before")),
@@ -116,7 +120,9 @@ def _current(counted: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
-def _recounted(views: DataFrame, recent: DataFrame, totals: DataFrame, since: datetime) -> DataFrame:
+def _recounted(
+    views: DataFrame, recent: DataFrame, totals: DataFrame, since: datetime
+) -> DataFrame:
     """The counts of new views, and of the stored ones that had other counts ``before``.
 
     An article's newest view has its total so far, and the views before it count down from that.
@@ -177,8 +183,9 @@ def _with_members(json_object: Column, **members: Column) -> Column:
     def extended(text: Column) -> Column:
         after_closing_brace = F.length(F.substring_index(text, "}", -1))
         opened = F.left(text, F.length(text) - after_closing_brace - 1)
+        both = F.concat(opened, F.lit(","), F.substr(more, F.lit(2)))
         has_members = text.contains('"')
-        return F.when(has_members, F.concat(opened, F.lit(","), F.substr(more, F.lit(2)))).otherwise(more)
+        return F.when(has_members, both).otherwise(more)
 
     # Looking for the names, or for an escape that might hide one, spares most objects the parser.
     suspect = F.greatest(*[json_object.contains(clue) for clue in (*members, "\\u00")])

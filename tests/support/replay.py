@@ -51,22 +51,31 @@ def bulk_write(data_dir: str) -> tuple[list[tuple], Counter]:
         elif op == "upsert":
             counts["matched" if exists else "upserted"] += 1
             document = documents.setdefault(target, dict.fromkeys(kinds))
-            for name in ("title", "category"):
-                if field(request, name, str) is not None:
-                    document[name] = request[name]
+            given = {name: field(request, name, str) for name in ("title", "category")}
+            patch = {
+                name: text for name, text in given.items() if text not in (None, document[name])
+            }
+            counts["modified"] += exists and bool(patch)
+            document.update(patch)
         elif op != "insert" and not exists:
             counts["unmatched"] += 1
         elif op == "delete":
             counts["deleted"] += 1
             del documents[target]
         elif op == "increment":
-            counts["matched"] += 1
-            for name in ("views", "likes"):
-                if field(request, name, int) is not None:
-                    path = f"metrics.{name}"
-                    documents[target][path] = (documents[target][path] or 0) + request[name]
+            given = {f"metrics.{name}": field(request, name, int) for name in ("views", "likes")}
+            raised = {
+                path: (documents[target][path] or 0) + amount
+                for path, amount in given.items()
+                if amount is not None
+            }
+            if all(-(2**63) <= value < 2**63 for value in raised.values()):
+                counts.update(matched=1, modified=any(given.values()))
+                documents[target].update(raised)
+            else:
+                counts["failed"] += 1
         else:
-            counts["matched" if exists else "inserted"] += 1
+            counts.update(["matched", "modified"] if exists else ["inserted"])
             documents[target] = {path: field(request, path, kind) for path, kind in kinds.items()}
     return [(doc_id, *document.values()) for doc_id, document in documents.items()], counts
 

@@ -13,6 +13,7 @@ from presslake import documents
 from presslake.documents import authors, backfills, bulk_write, duplicates, facets, health, intake
 from presslake.documents.collection import COLLECTION
 from presslake.documents.maintenance import MAINTENANCE_LOG
+from presslake.operators import counters
 from presslake.plans.measure import plan_text, scans
 from presslake.sources.exports import read_export
 from tests.support import replay
@@ -32,11 +33,44 @@ def test_bulk_write_equals_applying_the_writes_one_by_one(spark, data_dir, out_d
     expected, counts = replay.bulk_write(data_dir)
     assert_rows(documents.article_bulk_write(spark, data_dir, out_dir), expected)
     reported = stored(bulk_write.WRITE_COUNTS).first().asDict()
-    assert reported.pop("modified") <= reported["matched"]
     assert Counter(reported) == counts
     assert stored(bulk_write.FAILED_WRITES).count() == counts["failed"]
 
 
+def test_an_overflow_fails_alone_and_an_idle_upsert_modifies_nothing(
+    spark, tmp_path, out_dir, stored, monkeypatch
+):
+    monkeypatch.setattr(counters, "_STEPS_PER_PASS", 3)
+    most = 2**63 - 1
+    asked = [(1, "increment", {"views": views, "likes": 1}) for views in (most, 1, -9, most, 4, 3)]
+    asked += [(2, "upsert", {"title": title}) for title in ("same", "new", "new")]
+    asked += [(2, "replace", {"metrics": {"likes": -most}}), (2, "increment", {"likes": -2})]
+    asked += [(2, "increment", {"likes": most})] * 2
+    writes = [
+        {"write_id": number, "doc_id": doc_id, "op": op, "request": json.dumps(request)}
+        for number, (doc_id, op, request) in enumerate(asked)
+    ]
+    collection = [{"doc_id": 1, "metrics": {"views": 5}}, {"doc_id": 2, "title": "same"}]
+    data_dir = write_exports(tmp_path, article_docs=collection, doc_writes=writes)
+    result = documents.article_bulk_write(spark, data_dir, out_dir)
+    assert_rows(result, [(1, None, None, most, 4), (2, None, None, None, most)])
+    failed = stored(bulk_write.FAILED_WRITES).select("write_id", "error")
+    assert_rows(failed, [(number, "counter_overflow") for number in (0, 4, 10)])
+    assert_rows(stored(bulk_write.WRITE_COUNTS).select("matched", "modified"), [(10, 8)])
+
+
+def test_another_mass_update_of_the_same_category_takes_effect(spark, tmp_path, out_dir):
+    document = {"doc_id": 1, "category": "technology", "metadata": {"is_active": True}}
+    data_dir = write_exports(tmp_path, article_docs=[document])
+    for added in (10, 500, 500):
+        result = documents.category_mass_update(spark, data_dir, out_dir, added_views=added)
+    assert result.first().views == 510
+
+
+def test_no_health_check_passes_without_its_input(spark, tmp_path):
+    assert documents.store_health_scorecard(spark, str(tmp_path)).where("passed").isEmpty()
+
+
 def test_label_append_equals_applying_the_writes_one_by_one(spark, data_dir):
     assert_rows(documents.article_label_append(spark, data_dir), replay.label_append(data_dir))
 

@@ -152,6 +152,11 @@ def test_stems_are_those_of_the_published_examples(spark):
     assert evaluate(spark, words, stem("x")) == list(stems)
 
 
+def test_words_of_any_length_are_stemmed(spark):
+    long = "ab" * 20_000
+    assert evaluate(spark, [f"{long}ations", f"{long}ing"], stem("x")) == [long, long]
+
+
 def test_adding_months_stops_at_the_end_of_a_short_month():
     assert times.add_months(datetime(2024, 3, 31, 5), -1) == datetime(2024, 2, 29, 5)
     assert times.add_months(datetime(2025, 1, 15), -13) == datetime(2023, 12, 15)

@@ -1,5 +1,7 @@
 """Loading the graph and importing tag colors."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -9,7 +11,7 @@ from presslake.graph.model import NewsGraph
 from presslake.graph.stored import EDGES
 from presslake.operators.paths import count_paths
 from presslake.sources.schemas import EXPORTS
-from tests.support.compare import assert_rows
+from tests.support.compare import SQL_FILES, assert_matches_sql, assert_rows
 from tests.support.exports import write_exports
 
 
@@ -37,6 +39,24 @@ def test_the_newest_registration_gives_an_author_their_employer(spark, tmp_path)
     assert_rows(edges.select("edge_type", "to_key", "since", "role"), expected)
 
 
+def test_a_change_of_employer_leaves_one_edge(spark, tmp_path, out_dir):
+    sources = [{"source_id": 1, "source_name": "Old"}, {"source_id": 2, "source_name": "New"}]
+    write_exports(tmp_path, **dict.fromkeys(EXPORTS, ()) | {"sources": sources})
+    for number in (1, 2):
+        registration = {"author_id": number, "source_id": number, "email": "a@site.example"}
+        loaded = graph.graph_load(spark, write_exports(tmp_path, authors=[registration]), out_dir)
+    assert_rows(loaded.where("element = 'WORKS_FOR'").select("to_key"), [("New",)])
+
+
+def test_the_stored_graph_alone_answers_every_question(spark, awkward_dir, out_dir):
+    def check(name):
+        assert_matches_sql(getattr(graph, name)(spark, out_dir), SQL_FILES[name], awkward_dir)
+
+    graph.graph_load(spark, awkward_dir, out_dir)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(check, set(graph.__all__) - {"graph_load", "import_tag_colors"}))
+
+
 def test_the_load_reports_a_repeated_node_key(spark, tmp_path):
     twins = [{"news_id": 7, "title": title} for title in "ab"]
     data_dir = write_exports(tmp_path, **dict.fromkeys(EXPORTS, ()) | {"news": twins})

@@ -7,7 +7,7 @@ import pytest
 from presslake import marts
 from presslake.marts import authors, daily
 from tests.support.compare import assert_rows
-from tests.support.exports import write_exports
+from tests.support.exports import export_rows, write_exports
 from tests.support.faults import stopped
 
 
@@ -70,3 +70,28 @@ def test_the_daily_listing_reads_the_stored_mart(spark, tmp_path, empty_dir, out
     assert views(limit=1) == [5]
     assert views(category="a") == [1, 9]
     assert views(category="a", day=date(2025, 1, 1)) == [9]
+
+
+def test_runs_at_noon_leave_every_day_whole(spark, tmp_path, out_dir):
+    day = [document("2025-01-10T08", 100), document("2025-01-10T20", 100)]
+    data_dir = write_exports(tmp_path, article_docs=day)
+    for noon in (datetime(2025, 2, number, 12) for number in (8, 9, 10)):
+        mart = marts.author_day_mart_refresh(spark, data_dir, out_dir, noon)
+    assert_rows(mart.select("articles_count", "total_views"), [(2, 200)])
+
+
+def test_the_check_finds_where_a_mart_differs_from_its_source(
+    spark, awkward_dir, tmp_path, out_dir
+):
+    data_dir = write_exports(tmp_path, article_docs=export_rows(awkward_dir, "article_docs"))
+    checked = marts.mart_source_check(spark, data_dir, out_dir).collect()
+    assert all(row.matches for row in checked) and len({row.mart_name for row in checked}) == 4
+    write_exports(tmp_path, article_docs=[document("2023-05-05", 7)])
+    differing = marts.mart_source_check(spark, data_dir, out_dir).where("NOT matches")
+    assert_rows(
+        differing.selectExpr("mart_name", "publish_day", "source_views - mart_views"),
+        [
+            (authors.AUTHOR_CATEGORY_MART, None, 7),
+            (authors.AUTHOR_CATEGORY_DAY_MART, date(2023, 5, 5), 7),
+        ],
+    )

@@ -16,6 +16,7 @@ from presslake.operators.paths import count_paths
 from presslake.operators.top import top_per_group, top_qualifying
 from presslake.plans.measure import plan_text
 from tests.support.compare import assert_rows
+from tests.support.metrics import largest_share_of_a_shuffle, logged_tasks
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -119,6 +120,16 @@ def test_roots_of_a_long_chain_next_to_loops(spark):
     assert_rows(found, [(node, 0, node) for node, _ in chain])
 
 
+def test_no_task_gets_the_third_of_all_nodes_that_share_a_root(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "16")
+    node = F.col("id")
+    parent = F.when(node % 3 > 0, -node).when(node % 2 == 0, 0).otherwise(6)
+    links = spark.range(1, 30_000).select(node.alias("node"), parent.alias("parent"))
+    with logged_tasks(spark, tmp_path / "log") as stages:
+        assert connected_components(links).where("component = 0").count() == 9_999
+    assert largest_share_of_a_shuffle(stages, least_rows=5_000) < 0.15
+
+
 def test_components_of_shuffled_paths_and_a_star(spark):
     nodes = random.Random(5).sample(range(400), 400)
     groups = [nodes[:250], nodes[250:252], nodes[252:300], nodes[300:]]
@@ -147,6 +158,8 @@ def random_sets(seed, owners, size, vocabulary):
 )
 def test_top_overlaps_equal_comparing_all_pairs(spark, monkeypatch, sets, limit):
     monkeypatch.setattr(overlap, "_SHARD_SIZE", 4)
+    monkeypatch.setattr(overlap, "_CANDIDATE_COST", 0)
+    monkeypatch.setattr(overlap, "_MOST_WORDS", 2)
     monkeypatch.setattr(overlap, "_PROBED_SETS", 6)
     monkeypatch.setattr(overlap, "_TAILS_IN_FIRST_PASS", 150)
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
@@ -155,6 +168,23 @@ def test_top_overlaps_equal_comparing_all_pairs(spark, monkeypatch, sets, limit)
     assert_rows(found, sorted((p for p in pairs if p[2]), key=lambda p: (-p[2], p))[:limit])
 
 
+def test_crowded_blocks_are_split_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_SHARD_SIZE", 4)
+    monkeypatch.setattr(overlap, "_CANDIDATE_COST", 1)
+    chance = random.Random(4)
+    sets = [[0, *sorted(chance.sample(range(1, 200), 4))] for _ in range(300)]
+    tails = spark.createDataFrame(
+        [
+            (owner, 0, items) for owner, items in enumerate(sets)
+        ], "owner int, item int, tail array<int>"
+    )
+    blocks = overlap._blocks(tails, floor=3).groupBy("block").agg(F.collect_set("owner")).collect()
+    met = {pair for _, owners in blocks for pair in itertools.combinations(sorted(owners), 2)}
+    pairs = list(itertools.combinations(range(300), 2))
+    assert met >= {(a, b) for a, b in pairs if len({*sets[a]} & {*sets[b]}) >= 3}
+    assert len(met) < len(pairs) / 10
+
+
 def test_paths_in_a_graph_with_cycles_use_no_edge_twice(spark):
     chance = random.Random(8)
     nodes = [(label, str(key)) for label in ("start", "middle", "end") for key in range(2)]

@@ -5,14 +5,14 @@ from collections import Counter
 import pytest
 
 from presslake import documents, plans
-from presslake.plans import layouts, tuning
+from presslake.plans import layouts, measure, tuning
 from presslake.sources.store import Store
 from tests.support.compare import SQL_FILES, assert_matches_sql, assert_rows
 from tests.support.exports import export_rows
 
 
 def test_both_layouts_give_the_right_answers_and_only_dates_prune(spark, data_dir, out_dir, stored):
-    results = plans.partition_layout_comparison(spark, data_dir, out_dir)
+    results = plans.partition_layout_comparison(spark, data_dir, out_dir, runs=1)
     assert_matches_sql(results.drop("execution_time_ms"), SQL_FILES["selection_profiles"], data_dir)
     assert results.where("execution_time_ms >= 0").count() == 8
     pruned = stored(layouts.EXPERIMENT_RESULTS).where("partitions_pruned AND rows_returned > 0")
@@ -23,7 +23,7 @@ def test_both_layouts_give_the_right_answers_and_only_dates_prune(spark, data_di
 
 
 def test_the_closing_report_adds_an_experiment_and_sums_it_up(spark, awkward_dir, out_dir, stored):
-    plans.partition_layout_comparison(spark, awkward_dir, out_dir)
+    plans.partition_layout_comparison(spark, awkward_dir, out_dir, runs=1)
     report = plans.partition_experiment_report(spark, awkward_dir, out_dir).collect()
     assert stored(layouts.EXPERIMENT_RESULTS).count() == 16
     assert {row.subject for row in report if row.section == "speedup"} == set(layouts.SELECTIONS)
@@ -34,6 +34,28 @@ def test_the_closing_report_adds_an_experiment_and_sums_it_up(spark, awkward_dir
     assert findings["most_rows_per_partition"].figure == max(months.values())
     assert findings["partitioned_bytes"].figure > 0
     assert "too small" in findings["mean_rows_per_partition"].conclusion
+    advice = findings["selections_that_read_less"].conclusion
+    assert advice == "partition by month for complex_filter, date_range"
+
+
+@pytest.mark.parametrize(
+    "before, after, expected",
+    [
+        ([100, 104, 98], [90, 93, 88], "same"),
+        ([100, 300, 110], [60, 70, 140], "same"),
+        ([100, 120, 110], [40, 45, 80], "faster"),
+        ([40, 45, 80], [100, 120, 110], "slower"),
+    ],
+)
+def test_only_a_clear_difference_in_time_counts(monkeypatch, before, after, expected):
+    times, calls = {"before": iter(before), "after": iter(after)}, []
+
+    def query(side):
+        return lambda: calls.append(side[0]) or (side,)
+
+    monkeypatch.setattr(measure, "milliseconds", lambda run: next(times[run()[0]]))
+    assert measure.verdict(*measure.timed_in_turns(query("before"), query("after"), 3)) == expected
+    assert "".join(calls) == "ba" + "baabba"
 
 
 def test_logged_steps_show_in_the_progress(spark, empty_dir, out_dir, stored):

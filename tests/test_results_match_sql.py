@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from presslake.cli import jobs
 from presslake.plans.measure import plan_text
@@ -12,11 +13,29 @@ from tests.support.compare import SQL_FILES, assert_matches_sql
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = plan_text(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def check(name, spark, data_dir):
     result = jobs()[name](spark, data_dir)
     assert_matches_sql(result, SQL_FILES[name], data_dir)
-    plan = plan_text(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked_too():
+    """A job that stores its result returns a bare scan, so its real plans are those it writes."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_scalable(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
 
 
 @pytest.fixture(scope="module")

@@ -22,6 +22,16 @@ def test_reading_a_search_text():
     )
 
 
+def test_tags_narrow_the_saved_searches_too(spark, tmp_path):
+    documents = [
+        {"doc_id": n, "title": "technology", "metadata": {"tags": [tag]}} for n, tag in enumerate(
+            "ab"
+        )
+    ]
+    data_dir = write_exports(tmp_path, article_docs=documents)
+    assert_rows(search.search_with_operators(spark, data_dir, tags=["b"]).select("doc_id"), [(1,)])
+
+
 def test_case_order_and_repetition_of_terms_do_not_matter(spark, awkward_dir):
     usual = search.search_ranked_terms(spark, awkward_dir, "technology AI", limit=8).collect()
     assert_rows(search.search_ranked_terms(spark, awkward_dir, "ai, TECHNOLOGY ai", 8), usual)

@@ -1,5 +1,6 @@
 """The store, the feeds and the scratch space."""
 
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from presslake.plans.measure import plan_text, scans
 from presslake.sources import scratch, store, topics
 from presslake.sources.exports import SchemaMismatch, read_checked_export
 from presslake.sources.schemas import EXPORTS
@@ -28,8 +30,10 @@ def test_declared_schemas_are_those_of_the_sample_exports(spark, sample_dir, nam
     read_checked_export(spark, sample_dir, name)
 
 
-def test_upserts_and_deletes_survive_merging_parts(spark, out_dir, stored, pairs, monkeypatch):
-    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+def test_upserts_and_deletes_hold_while_the_buckets_split(
+    spark, out_dir, stored, pairs, monkeypatch
+):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 300)
     expected = {None: "first", 0: "first", 1: "first", 9: "first"}
     table = Store(spark, out_dir).table("t", initial=pairs(*expected.items()), key=["id"])
     for step, (put, dropped) in enumerate([(2, 0), (None, 2), (0, 1), (3, None), (3, 7), (1, 0)]):
@@ -37,16 +41,33 @@ def test_upserts_and_deletes_survive_merging_parts(spark, out_dir, stored, pairs
         expected[put] = f"v{step}"
         expected.pop(dropped, None)
         assert_rows(stored("t"), expected.items())
-    assert len(table.store.entries["t"]["parts"]) == 3
 
 
-def test_appends_to_a_partitioned_table_are_merged_without_loss(spark, pairs, monkeypatch):
-    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+def test_a_keyed_table_is_a_plain_scan_and_a_key_costs_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 40_000)
+    rows = spark.range(10_000).withColumn("word", F.md5(F.col("id").cast("string")))
+    table = Store(spark).table("t", key=["id"])
+    changed = rows.limit(1).withColumn("word", F.lit("x"))
+    table.rebuild(rows)
+    table.store.commit(table.upsert(rows.limit(1)))
+    before = {folder.uri for folder in table.partitions().values()}
+    table.store.commit(table.upsert(changed))
+    after = {folder.uri for folder in table.partitions().values()}
+    assert len(before) > 4 and len(after - before) == 1
+
+    assert not re.search("Join|Window|Exchange", plan_text(table.read()))
+    found = table.matching(spark.range(1).select(F.col("id").cast("int")))
+    assert "key_bucket" in scans(found)[0].partition_filters
+    assert (found.collect(), table.read().count()) == ([(0, "x")], 10_000)
+
+
+def test_appends_to_a_partitioned_table_can_be_read_by_partition(spark, pairs):
     table = Store(spark).table("t", partition_by="word")
-    rows = [(1, "a"), (1, "a"), (2, None), (3, "b")]
+    rows = [(1, "a"), (1, "a"), (2, None), (3, "{b}, [c]*")]
     for row in rows:
         table.store.commit(table.append(pairs(row)))
     assert_rows(table.read(), rows)
+    assert_rows(table.read({"a"}), rows[:2])
 
 
 def test_a_commit_with_a_failing_write_changes_nothing(spark, out_dir, stored, pairs):
@@ -105,7 +126,10 @@ def test_a_delivery_appears_whole_and_once(spark, out_dir):
         feed.publish(messages, "two")
     for _ in range(2):
         feed.publish(messages.where("msg_key = '1'"), "two")
-    assert_rows(feed.read(), [("0", '{"n":0,"gap":null}'), ("1", '{"n":1,"gap":null}')])
+    first, second = [("delivery", "one")], [("delivery", "two")]
+    assert_rows(
+        feed.read(), [("0", '{"n":0,"gap":null}', first), ("1", '{"n":1,"gap":null}', second)]
+    )
 
 
 def test_messages_keep_key_value_and_headers_on_their_way_through_kafka_rows(spark):

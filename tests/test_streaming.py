@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from presslake import streaming
 from presslake.plans.measure import scans
+from presslake.sources import store
 from presslake.sources.exports import STREAM_OPTION_PREFIX
 from presslake.sources.store import Store
 from presslake.sources.topics import open_feed
@@ -31,6 +32,7 @@ from presslake.streaming import (
 from tests.support.compare import SQL_FILES, assert_matches_sql, assert_rows
 from tests.support.exports import export_rows, write_exports
 from tests.support.faults import stopped
+from tests.support.metrics import logged_tasks, rows_read_and_written
 from tests.support.replay import json_object
 
 NOON = datetime(2025, 3, 13, 12)
@@ -41,7 +43,7 @@ STREAM_ORDER = {
 }
 
 
-def message(offset, seconds, event_type=events.VIEWED, article=1):
+def message(offset, seconds, event_type=events.VIEWED, article=1, partition=0):
     event = {
         "eventId": f"e{offset}",
         "eventType": event_type,
@@ -50,7 +52,7 @@ def message(offset, seconds, event_type=events.VIEWED, article=1):
     }
     return {
         "topic": events.VIEWS_TOPIC,
-        "partition_no": 0,
+        "partition_no": partition,
         "msg_offset": offset,
         "appended_at": NOON + timedelta(seconds=seconds),
         "msg_value": json.dumps(event),
@@ -60,7 +62,7 @@ def message(offset, seconds, event_type=events.VIEWED, article=1):
 def published(spark, out_dir, topic):
     """The keys and decoded values on a topic that a job wrote."""
     messages = open_feed(spark, f"{out_dir}/feeds", topic).read().collect()
-    return [(key, json.loads(value)) for key, value in messages]
+    return [(key, json.loads(value)) for key, value, _ in messages]
 
 
 @pytest.mark.parametrize(
@@ -241,11 +243,11 @@ def test_each_counter_change_is_exported_once(spark, tmp_path, out_dir, when):
 def test_a_failing_write_is_tried_three_times(spark, tmp_path, out_dir, monkeypatch, failures):
     commit, attempts = Store.commit, []
 
-    def flaky(store, *changes, **marks):
-        attempts.append(store)
+    def flaky(tables, *changes, **marks):
+        attempts.append(tables)
         if len(attempts) <= failures:
             raise OSError("made-up outage")
-        commit(store, *changes, **marks)
+        commit(tables, *changes, **marks)
 
     monkeypatch.setattr(Store, "commit", flaky)
     monkeypatch.setattr(runner, "FIRST_RETRY_SECONDS", 0)
@@ -297,12 +299,133 @@ def test_a_write_at_the_instant_of_expiry_starts_a_new_lifetime(spark, tmp_path,
         data_dir = write_exports(tmp_path, topic_messages=[message(offset, seconds)])
         lifetimes = streaming.cache_expiry_stream(spark, data_dir, out_dir)
     assert [row.write_count for row in lifetimes.orderBy("cached_at").collect()] == [2, 1, 1]
-    assert stored(cache_expiry.LIVE_ENTRIES).count() == 1
+    assert stored(cache_expiry.LIFETIMES).count() == 3
 
 
-def test_a_first_hour_spans_batches_and_is_then_forgotten(spark, tmp_path, out_dir, stored):
+def test_a_lagging_write_joins_a_lifetime_that_seemed_over(spark, tmp_path, out_dir, stored):
+    for messages in ([message(0, 0), message(1, 9000, article=2)], [message(0, 3500, partition=1)]):
+        streaming.cache_expiry_stream(
+            spark, write_exports(tmp_path, topic_messages=messages), out_dir
+        )
+    lifetime = stored(cache_expiry.LIFETIMES).where("cache_key = 'article:1'")
+    assert_rows(lifetime.select("expires_at", "write_count"), [(NOON + timedelta(seconds=7100), 2)])
+
+
+def test_a_view_two_seconds_late_corrects_the_next_one(spark, tmp_path, out_dir, stored):
+    for messages in ([message(0, 0), message(1, 61)], [message(2, 59, partition=1)]):
+        data_dir = write_exports(tmp_path, topic_messages=messages)
+        counted = streaming.views_stream_app(spark, data_dir, out_dir)
+    columns = ["msg_offset", "total_views", "window_count"]
+    assert_rows(counted.select(columns), [(0, 1, 1), (2, 2, 2), (1, 3, 2)])
+    assert_rows(stored(views.CORRECTED_VIEWS).select(columns), [(1, 3, 2)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streaming.cache_expiry_stream,
+        streaming.first_hour_engagement_stream,
+        streaming.views_stream_app,
+    ],
+)
+def test_partitions_that_lag_by_days_change_nothing(spark, awkward_dir, tmp_path, out_dir, job):
+    messages = export_rows(awkward_dir, "topic_messages")
+    for lag in range(3):
+        lagging = [each for each in messages if each["partition_no"] % 3 == lag]
+        result = job(spark, write_exports(tmp_path, topic_messages=lagging), out_dir)
+    assert_matches_sql(result, SQL_FILES[job.__name__], awkward_dir)
+
+
+def test_an_event_that_was_enriched_before_gets_each_member_once(spark, tmp_path, out_dir):
+    headers = [{"header_key": "origin", "header_value": "app"}]
+    again = {"msg_value": '{"enriched": 0, "n": [1.5, null], "gap": null}', "headers": headers}
+    data_dir = write_exports(tmp_path, topic_messages=[message(0, 0) | again])
+    streaming.views_stream_app(spark, data_dir, out_dir)
+    sent = open_feed(spark, f"{out_dir}/feeds", views.ENRICHED_VIEWS_TOPIC).read().first()
+    members = json.loads(sent.msg_value, object_pairs_hook=list)
+    assert members[:3] == [("n", [1.5, None]), ("gap", None), ("enriched", True)]
+    assert [header.header_key for header in sent.headers] == ["origin", "delivery"]
+
+
+def test_a_pattern_chooses_the_topics_and_own_output_is_left_out(spark, tmp_path):
+    topics = [
+        "anything", events.VIEWS_TOPIC, views.ENRICHED_VIEWS_TOPIC, dead_letters.DEAD_LETTER_TOPIC
+    ]
+    messages = [message(offset, 0) | {"topic": topic} for offset, topic in enumerate(topics)]
+    data_dir = write_exports(tmp_path, topic_messages=messages)
+    assert streaming.cache_expiry_stream(spark, data_dir).first().write_count == 2
+    assert streaming.cache_expiry_stream(spark, data_dir, topics="any.*").first().write_count == 1
+
+
+def history(first, last):
+    """Made-up input for every stream: ten new articles an hour, each published and viewed."""
+    numbers, names = ("categoryId", "sourceId", "authorId"), ("categoryName", "sourceName")
+    payload = dict.fromkeys(numbers, 1) | dict.fromkeys((*names, "title", "publishDate"), "x")
+    envelope = {"timestamp": 0, "source": "x", "metadata": {"correlationId": "x"}}
+    tables = {"topic_messages": [], "doc_writes": [], "doc_changes": [], "article_docs": []}
+    for n in range(first, last):
+        for step, kind in enumerate((events.PUBLISHED, events.VIEWED)):
+            sent = message(2 * n + step, 360 * n + step, kind, article=n + 1)
+            event = json.loads(sent["msg_value"]) | envelope
+            event["payload"] |= payload
+            tables["topic_messages"].append(sent | {"msg_value": json.dumps(event)})
+        request = json.dumps({"title": str(n)})
+        tables["doc_writes"].append({"write_id": n, "op": "insert", "request": request})
+        document = {
+            "author": {"email": "one"}, "metadata": {"is_active": True, "publish_date": NOON}
+        }
+        change = {
+            "change_id": n, "doc_id": n, "operation_type": "insert", "full_document": document
+        }
+        tables["doc_changes"].append(change)
+    return tables
+
+
+def views_into_their_sink(spark, data_dir, out_dir):
+    streaming.views_stream_app(spark, data_dir, out_dir)
+    streaming.sink_view_totals(spark, f"{out_dir}/feeds", out_dir)
+
+
+@pytest.mark.parametrize(
+    "job, short_history",
+    [
+        (streaming.article_counters_consumer, 30),
+        (streaming.author_mart_change_stream, 5000),
+        (streaming.cache_expiry_stream, 30),
+        (streaming.event_schema_ingest_stream, 30),
+        (streaming.first_hour_engagement_stream, 30),
+        (streaming.title_dedup_stream, 30),
+        (views_into_their_sink, 30),
+    ],
+)
+def test_a_batch_costs_no_more_after_a_tenfold_history(
+    spark, tmp_path, monkeypatch, job, short_history
+):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 20_000)
+
+    def run(length, first, last):
+        folder = tmp_path / str(length)
+        job(spark, write_exports(folder, **history(first, last)), str(folder / "out"))
+
+    def catch_up(length):
+        run(length, 0, length)
+        if job is streaming.author_mart_change_stream:
+            # The first upsert after a large load splits the table into buckets.
+            run(length, 0, 1)
+
+    lengths, costs = (short_history, 10 * short_history), []
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(catch_up, lengths))
+    for length in lengths:
+        with logged_tasks(spark, tmp_path / f"log-{length}") as stages:
+            run(length, length, length + 1)
+        costs.append(rows_read_and_written(stages))
+    assert 0 < costs[1] < 2 * costs[0]
+
+
+def test_a_first_hour_spans_batches_and_later_events_are_not_kept(spark, tmp_path, out_dir, stored):
     instalments = [
-        [message(0, -1), message(1, 0), message(2, 10)],
+        [message(0, -1), message(1, 0), message(2, 10), message(9, 400)],
         [message(3, 0, events.PUBLISHED)],
         [message(2, 20), message(4, 3599.999999, events.LIKED), message(5, 3600)],
         [message(6, 9000, article=2)],
@@ -311,8 +434,8 @@ def test_a_first_hour_spans_batches_and_is_then_forgotten(spark, tmp_path, out_d
     for messages in instalments:
         data_dir = write_exports(tmp_path, topic_messages=messages)
         result = streaming.first_hour_engagement_stream(spark, data_dir, out_dir)
-    assert_rows(result, [(1, NOON, 2, 1)])
-    assert_rows(stored(first_hour.OPEN_EVENTS).select("event_id"), [("e7",), ("e8",)])
+    assert_rows(result, [(1, NOON, 3, 1)])
+    assert stored(first_hour.CANDIDATE_EVENTS).where("event_id IN ('e5', 'e7', 'e8')").isEmpty()
 
 
 def test_the_leaderboard_reports_while_it_runs_and_when_it_ends(spark, tmp_path):

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from presslake import warehouse
+from presslake import reports, warehouse
 from presslake.sources.exports import SchemaMismatch, read_export
 from presslake.sources.store import Store
 from presslake.warehouse import audit, cache, live_counters, load, partitions, summaries
@@ -138,7 +138,7 @@ def test_only_counters_outlive_a_snapshots_hour(spark, awkward_dir, empty_dir, o
 def test_a_growing_log_is_merged_once_per_event(spark, awkward_dir, tmp_path, out_dir, stored):
     messages = export_rows(awkward_dir, "topic_messages")
     early = [m for m in messages if m["appended_at"] < AS_OF - timedelta(hours=12)]
-    late = [m for m in messages if m not in early and "ArticlePublished" not in str(m["msg_value"])]
+    late = [m for m in messages if m not in early]
     data_dir = write_exports(tmp_path, news=export_rows(awkward_dir, "news"), topic_messages=early)
     warehouse.live_counter_merge(spark, data_dir, out_dir)
     write_exports(tmp_path, topic_messages=late)
@@ -149,7 +149,34 @@ def test_a_growing_log_is_merged_once_per_event(spark, awkward_dir, tmp_path, ou
 
     kept = ["news_id", "body", "category_id", "url", "publish_date"]
     exported = read_export(spark, data_dir, "news").select(kept)
-    assert exported.exceptAll(stored(live_counters.LIVE_ARTICLES).select(kept)).isEmpty()
+    assert exported.exceptAll(stored(load.ARTICLES).select(kept)).isEmpty()
     orphans = stored(live_counters.ORPHANED_EVENTS)
     assert orphans.join(merged, "news_id").isEmpty()
     assert orphans.count() == orphans.select(F.count_distinct("event_id")).first()[0] > 0
+
+
+def test_reports_see_the_merge_and_a_view_waits_for_its_article(spark, tmp_path):
+    def merge(*happenings):
+        messages = [
+            {
+                "appended_at": AS_OF + timedelta(seconds=second),
+                "msg_value": json.dumps(
+                    {"eventId": str(second), "eventType": kind, "payload": {"articleId": article}}
+                ),
+            }
+            for second, kind, article in happenings
+        ]
+        write_exports(tmp_path, topic_messages=messages)
+        return warehouse.live_counter_merge(spark, data_dir, data_dir)
+
+    news = [
+        {"news_id": n, "title": "t", "body": "b", "views_count": 5, "publish_date": AS_OF}
+        for n in (1, 2)
+    ]
+    data_dir = write_exports(tmp_path, news=news, **dict.fromkeys(load.DIMENSIONS, ()))
+    warehouse.news_warehouse_load(spark, data_dir, data_dir)
+    merge((7, "ArticleViewed", 1), (8, "ArticleDeleted", 2), (9, "ArticleViewed", 3))
+    merged = merge((1, "ArticlePublished", 3), (2, "ArticleViewed", 1))
+    listed = reports.most_viewed_articles(spark, data_dir).select("news_id", "views_count")
+    assert listed.collect() == [(1, 7), (3, 1)]
+    assert [row.updated_at.second for row in merged.orderBy("news_id").collect()] == [7, 8, 9]
