@@ -10,11 +10,13 @@ import hashlib
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib.metadata import version
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -30,10 +32,13 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _LARGEST_FILE_BYTES = 64 << 20
-_SEPARATORS = " \n"
+# A word may end before a blank that follows anything visible, or a mark that follows a letter.
+_BLANKS = " \n"
+_MARKS = string.punctuation.replace("'", "")
 _SQUEEZE_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 1000
 _LONGEST_REMEMBERED_BYTES = 48
 # A byte that UTF-8 never uses marks the first word of a text, which tokenizers treat specially.
 _OPENING = b"\xff"
@@ -74,8 +79,8 @@ class Vocabulary:
 class WordwiseEncoder:
     """Encodes texts word by word, and remembers the ids of a bounded number of words.
 
-    A text is cut only before a separator that follows a visible character, and only at the
-    separators across which the tokenizer joins nothing. So the ids are those of the whole text.
+    A text is cut only before the ``separators``, those blanks and marks that the tokenizer never
+    joins to the word before them. So the ids are those of the whole text.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], separators: str) -> None:
@@ -99,11 +104,14 @@ class WordwiseEncoder:
         last, second, third = (content.take(places - back, mode="clip") for back in (1, 2, 3))
         # White space beyond ASCII has two bytes that start with C2, or three with E1 to E3.
         maybe_blank = (last <= 0x20) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-        return places[~maybe_blank & (last != _OPENING[0])]
+        after_visible = ~maybe_blank & (last != _OPENING[0])
+        after_letter = np.isin(last, list(string.ascii_letters.encode()), kind="table")
+        return places[np.where(content[places] <= 0x20, after_visible, after_letter)]
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # Frequent words are met early, so the older ones are worth more.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         packed = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         encoded = self._encode([_standing_alone(words[place]) for place in missing])
@@ -128,29 +136,33 @@ def library_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
     if vocabulary.library == "sentencepiece":
         model = SentencePieceProcessor(model_proto=vocabulary.content)
         pieces = "\0".join(map(model.id_to_piece, range(len(model)))).replace("▁", " ")
-        separators = [blank for blank in _SEPARATORS if not re.search(rf"[^\0- ]{blank}", pieces)]
-        return WordwiseEncoder(
-            lambda texts: model.encode(texts, num_threads=1), "".join(separators)
-        )
+        separators = [blank for blank in _BLANKS if not re.search(rf"[^\0- ]{blank}", pieces)]
+        separators += [mark for mark in _MARKS if not re.search(rf"[A-Za-z]\{mark}", pieces)]
+        return WordwiseEncoder(partial(model.encode, num_threads=1), "".join(separators))
     tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordwiseEncoder(
-        lambda texts: (tokenizer.encode(text, add_special_tokens=False).ids for text in texts),
-        word_separators(tokenizer),
-    )
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+    def encode(texts: list[str]) -> Iterable[list[int]]:
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[start : start + _WORDS_PER_CALL]
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
+
+    return WordwiseEncoder(encode, word_separators(tokenizer))
 
 
 def word_separators(tokenizer: Tokenizer) -> str:
-    """The blanks before which a tokenizer ends a word of letters, digits or punctuation."""
+    """The blanks and marks before which a tokenizer ends a word, and that no added token holds."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(
-        token.rstrip or re.search(r"\s", token.content) for token in added
-    ):
+    if tokenizer.pre_tokenizer is None or any(token.rstrip for token in added):
         return ""
 
-    def ends_word(visible: str, blank: str) -> bool:
-        (_, (_, end)), *_ = tokenizer.pre_tokenizer.pre_tokenize_str(visible + blank + visible)
-        return end == 1
+    def ends_word(last: str, separator: str) -> bool:
+        (_, (_, end)), *_ = tokenizer.pre_tokenizer.pre_tokenize_str(last + separator + last)
+        return end == 1 and not any(separator in token.content for token in added)
 
-    return "".join(blank for blank in _SEPARATORS if all(ends_word(c, blank) for c in "a1."))
+    blanks = [blank for blank in _BLANKS if all(ends_word(last, blank) for last in "a1.")]
+    return "".join(blanks + [mark for mark in _MARKS if ends_word("a", mark)])

@@ -19,7 +19,7 @@ from presslake.llm.vocabularies import Vocabulary, library_encoder
 from tests.llm.support import bag, frame, odd_documents
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*"ab1.'s   \n\n\t\r\x1f\x85\xa0 ▁　́é漢😀", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"ab1.,!_=<|'s   \n\n\t\r\x1f\x85\xa0 ▁　́é漢😀", "<|endoftext|>", "<s>"]
 
 vocabulary = cache(Vocabulary.load)
 
