@@ -31,15 +31,16 @@ def identity(id_column: str, *content: str) -> Column:
 
 
 def with_decisions(
-    rows: DataFrame, key: Column, decisions: DataFrame, how: str = "left"
+    rows: DataFrame, key: Column, decisions: DataFrame, how: str = "left", often_few: bool = False
 ) -> DataFrame:
     """Join wide rows, each wrapped into the struct ``row``, to narrow decisions by their ``key``.
 
-    The decisions are stored first, so that their true size is known. Within the session's
-    broadcast limit the wide rows do not move. Beyond it they are shuffled once but not sorted.
+    The wide rows are shuffled once but not sorted. Decisions on a share of all rows grow with the
+    corpus and are never broadcast. Those that are ``often_few`` are if their stored size is within
+    the session's limit, and the wide rows then do not move.
     """
     decisions = materialized(decisions)
-    if not _fits_broadcast(decisions):
+    if not (often_few and _fits_broadcast(decisions)):
         decisions = decisions.hint("shuffle_hash")
     wrapped = rows.select(F.struct("*").alias("row"), key.alias("key"))
     return attach(wrapped, decisions, ["key"], how)

@@ -51,7 +51,8 @@ def without_near_duplicates(
     tallies = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     surplus = materialized(tallies.where(~F.col("stays") | (F.col("count") > 1)))
     single = with_decisions(docs, key, surplus.select("key"), "left_anti")
-    repeated = with_decisions(docs, key, surplus.where("stays").select("key"), "left_semi")
+    twins = surplus.where("stays").select("key")
+    repeated = with_decisions(docs, key, twins, "left_semi", often_few=True)
     return single.unionByName(repeated.dropDuplicates(["key"])).select("row.*")
 
 

@@ -68,7 +68,8 @@ def _normalised(text: Column, vocabulary: Vocabulary) -> Column:
 def _encoded(contents: DataFrame, misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The count of each miss. Its text is fetched by id, so that copies never meet in a task."""
     key = F.struct("doc_id", "content_digest")
-    chosen = with_decisions(contents, key, misses.select(key.alias("key")), "left_semi")
+    wanted = misses.select(key.alias("key"))
+    chosen = with_decisions(contents, key, wanted, "left_semi", often_few=True)
     texts = chosen.select("row.content_digest", "row.content")
     return _one_per_digest(map_batches(texts, partial(_count, vocabulary), _CACHE_COLUMNS))
 

@@ -68,7 +68,8 @@ def write_archive(
     )
     key = F.struct("page_id", F.unhex(F.sha1("payload")).alias("digest"))
     large = payloads.where(F.length("payload") >= min_revisit_bytes)
-    decided = with_decisions(payloads, key, _revisits(large.select(key.alias("key"), "url")))
+    revisits = _revisits(large.select(key.alias("key"), "url"))
+    decided = with_decisions(payloads, key, revisits, often_few=True)
     moment = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write, (home / "records").full_uri, moment, file_bytes)
     index = map_batches(decided.select("row.*", "original"), write, _columns(_INDEX))
