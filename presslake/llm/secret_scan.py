@@ -16,7 +16,7 @@ from presslake.llm.markov import RandomnessModel
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose matches are secrets if its ``group`` has ``min_length`` characters."""
+    """A pattern whose ``group``, with which it ends, is a secret if it is long enough."""
 
     kind: str
     pattern: str
@@ -57,8 +57,8 @@ view window worker write
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5) -> DataFrame:
     """``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``, by start and then by kind.
 
-    Places are in code points and ends are exclusive. A span of a known shape is the whole match,
-    for an assignment with its name. A token of 16 or more characters with a letter among them is
+    Places are in code points and ends are exclusive. A span covers the secret itself, so of an
+    assignment only the value. A token of 16 or more characters with a letter among them is
     added as ``random`` if it scores over ``min_bits`` and lies in no other span.
 
     Each row is scanned whole and on its own, whatever its id or its repeats. A null or empty text
@@ -67,11 +67,12 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5)
     text = whole_text()
 
     def of_shape(shape: Shape) -> Column:
-        return F.filter(
-            located_matches(text, shape.pattern),
-            lambda found: F.length(F.regexp_extract(found["value"], shape.pattern, shape.group))
-            >= shape.min_length,
-        )
+        def secret(found: Column) -> Column:
+            length = F.length(F.regexp_extract(found["value"], shape.pattern, shape.group))
+            return found.withField("start", found["end"] - length)
+
+        secrets = F.transform(located_matches(text, shape.pattern), secret)
+        return F.filter(secrets, lambda each: each["end"] - each["start"] >= shape.min_length)
 
     def labelled(found: Column, rank: int, kind: str) -> Column:
         return F.transform(

@@ -30,7 +30,7 @@ TRICKY = [
 
 def plain_findings(text):
     spans = sorted(
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -71,7 +71,7 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
 def test_the_model_adds_spans_outside_the_known_shapes(spark, model):
     text = "é getConnectionManagerFactory xq7Zp2LmW9vKd4RtY8bN3c token=xq7Zp2LmW9vKd4RtY8bN3c"
     spans = find_secrets(frame(spark, [(1, text)]), model).first().spans
-    assert list(map(tuple, spans)) == [("random", 30, 52), ("assign", 53, 81)]
+    assert list(map(tuple, spans)) == [("random", 30, 52), ("assign", 59, 81)]
 
 
 def test_odd_rows_and_an_empty_table(spark, model, tmp_path):
