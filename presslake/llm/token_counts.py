@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from presslake.llm.corpus import whole_text, with_decisions
 from presslake.llm.tasks import Batches, map_batches, small_slices
 from presslake.llm.vocabularies import TOKEN_ID, Vocabulary, library_encoder
-from presslake.operators.joins import attach_salted
+from presslake.operators.joins import attach_salted, stacked
 from presslake.sources.files import Location
 from presslake.sources.scratch import materialized, new_scratch_folder
 
@@ -46,16 +46,17 @@ def count_tokens(
         _normalised(whole_text(), vocabulary).alias("content"),
     ).withColumn("content_digest", F.unhex(F.sha2("content", 256)))
     digests = materialized(contents.drop("content"))
-    wanted = digests.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id"))
-    stored = _one_per_digest(spark.read.schema(_CACHE_COLUMNS).parquet(cache.uri))
-    looked_up = materialized(wanted.join(stored, "content_digest", "left"))
+    wanted = materialized(digests.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id")))
+    # While the wanted digests are few enough to broadcast, the cache is scanned but not shuffled.
+    stored = spark.read.schema(_CACHE_COLUMNS).parquet(cache.uri)
+    hits = materialized(_one_per_digest(stored.join(wanted, "content_digest", "left_semi")))
 
-    fresh = materialized(_encoded(contents, looked_up.where(F.isnull("n_tokens")), vocabulary))
+    misses = wanted.join(hits, "content_digest", "left_anti")
+    fresh = materialized(_encoded(contents, misses, vocabulary))
     if not fresh.isEmpty():
         fresh.write.mode("append").parquet(cache.uri)
 
-    hits = looked_up.where(F.isnotnull("n_tokens")).drop("doc_id").withColumn("cached", F.lit(True))
-    counts = hits.unionByName(fresh.withColumn("cached", F.lit(False)))
+    counts = stacked(rows.withColumn("cached", F.lit(rows is hits)) for rows in (hits, fresh))
     counted = attach_salted(digests, counts, ["content_digest"])
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
 
