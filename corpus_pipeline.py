@@ -14,7 +14,7 @@ from presslake.llm.line_dedup import remove_repeated_blocks
 from presslake.llm.pii import pseudonymise
 from presslake.llm.quality import keep_passing
 from presslake.llm.simhash import without_near_duplicates
-from presslake.sources.scratch import materialized
+from presslake.sources.scratch import new_scratch_folder, short_lived_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. No documents give an empty result.
 
     Each stage is written as Parquet to the shared folder and read back, so a lost executor costs
-    only its tasks of the stage at hand.
+    only its tasks of the stage at hand. No more than two copies of the corpus lie there at a time.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = new_scratch_folder(spark)
+        with short_lived_scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet((folder / name).uri)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.schema(result.schema).parquet((folder / name).uri), folder
     return docs
 
 
