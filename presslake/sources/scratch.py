@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.sources.files import Location, TemporaryFolder
+from presslake.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def new_scratch_folder(spark: SparkSession) -> Location:
+def new_scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """An empty folder within the shared one. It lasts until the application ends."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     if cleanup := _cleanup.get():
