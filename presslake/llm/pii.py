@@ -232,7 +232,12 @@ KINDS = (
         _NUMBER.format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"),
         _iban,
     ),
-    Kind("date", _NUMBER.format(rf"{_YEAR}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}"), _date),
+    Kind(
+        "date",
+        _NUMBER.format(rf"{_YEAR}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}")
+        + rf"|(?<![0-9A-Za-z]){_YEAR}-\d\d-\d\d(?=T\d)",
+        _date,
+    ),
     Kind("ssn", _NUMBER.format(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip_address", _NUMBER.format(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
     Kind(

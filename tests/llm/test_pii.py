@@ -72,6 +72,11 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({datetime.strptime(pseudonyms[day], how) for day, how in layouts.items()}) == 1
 
 
+def test_the_day_of_a_timestamp_is_a_date(spark, pseudonyms):
+    hidden = pseudonymise(frame(spark, [(1, "1984-02-29T10:30")]), "key").first()
+    assert hidden.text == pseudonyms["1984-02-29"] + "T10:30"
+
+
 def test_only_the_same_secret_restores_the_text(spark):
     text = " ".join([*VALUES, LOOK_ALIKES] * 200)
     hidden = pseudonymise(frame(spark, [(1, text)]), "key").first()
