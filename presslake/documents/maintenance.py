@@ -27,10 +27,9 @@ def category_mass_update(
 ) -> DataFrame:
     """Raise two counters and set the reading level of a category's active documents.
 
-    The number of matched documents is logged. All parameters together identify the update, and a
-    store takes each update once, so a retry with the same ``as_of`` raises no counter again.
+    The number of matched documents is logged. The parameters as given identify the update, and a
+    store takes each once, so a retry raises nothing twice. To repeat one, give another ``as_of``.
     """
-    as_of = as_of or present()
     store = Store(spark, out_dir)
     collection = open_collection(store, data_dir)
     matched = or_else((F.col("category") == category) & F.col("metadata.is_active"), False)
@@ -44,9 +43,8 @@ def category_mass_update(
             comments_count=incremented("metrics.comments_count", F.lit(added_comments)),
         )
         metadata = F.col("metadata").withField("reading_level", F.lit(reading_level))
-        changed = updated(
-            documents, matched, metrics=metrics, metadata=metadata, updated_at=at(as_of)
-        )
+        stamp = at(as_of or present())
+        changed = updated(documents, matched, metrics=metrics, metadata=metadata, updated_at=stamp)
         store.commit(
             collection.replace(changed),
             _logged(store, update, documents.where(matched)),

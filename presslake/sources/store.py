@@ -93,13 +93,12 @@ class Store:
 
         They are replaced versions and the remains of failed runs, or of runs still going on.
         """
-        used = {
-            f"{name}/{part['folder'].partition('/')[0]}"
-            for name, entry in self.entries.items()
-            for part in entry["parts"]
+        used = {f"{name}/{p['folder']}" for name, t in self.entries.items() for p in t["parts"]}
+        parents = {*self.entries, *(folder.rpartition("/")[0] for folder in used)}
+        found = {
+            f"{at}/{name}" for at in parents for name in (self.folder / at).names() if "=" in name
         }
-        found = (f"{name}/{part}" for name in self.entries for part in (self.folder / name).names())
-        return [f"{self.folder.uri}/{part}" for part in found if part not in used]
+        return [f"{self.folder.uri}/{folder}" for folder in sorted(found - used - parents)]
 
     def _publish(self, entries: Mapping[str, dict], marks: Mapping[str, Any]) -> None:
         """Publish the next commit, or a later one as long as others changed only other things."""

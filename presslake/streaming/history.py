@@ -42,9 +42,10 @@ class RunningTable:
         self._key, self._combine = key, combine
 
     def combined(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
+        """One row per key, with the table's columns."""
         values = [aggregate.alias(name) for name, aggregate in self._combine.items()]
-        return rows.groupBy(*self._key).agg(*values).select(*rows.columns)
+        own = [name for name in rows.columns if name in (*self._key, *self._combine)]
+        return rows.groupBy(*self._key).agg(*values).select(own)
 
     def upsert(self, rows: DataFrame) -> Change:
         """Insert ``rows``, one per key, or combine them with what their keys already have."""

@@ -54,6 +54,7 @@ def test_a_keyed_table_is_a_plain_scan_and_a_key_costs_one_bucket(spark, monkeyp
     table.store.commit(table.upsert(changed))
     after = {folder.uri for folder in table.partitions().values()}
     assert len(before) > 4 and len(after - before) == 1
+    assert before.intersection(table.store.unused_folders()) == before - after
 
     assert not re.search("Join|Window|Exchange", plan_text(table.read()))
     found = table.matching(spark.range(1).select(F.col("id").cast("int")))

@@ -116,6 +116,17 @@ def test_a_backlog_is_worked_through_in_batches_of_the_configured_size(
     assert Store(spark, out_dir).version == 4
 
 
+def test_a_running_table_is_rewritten_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr("presslake.streaming.history.BATCHES_PER_REWRITE", 2)
+    tables = Store(spark)
+    counters = consumers.counter_table(tables)
+    one_view = spark.createDataFrame([(1, 1, 0, NOON)], consumers.COUNTER_SCHEMA).coalesce(1)
+    for _ in range(4):
+        tables.commit(counters.upsert(one_view))
+    assert_rows(counters.read(), [(1, 4, 0, NOON)])
+    assert tables.table(consumers.ARTICLE_COUNTERS).part_count == 2
+
+
 def test_the_dead_letter_log(spark, data_dir):
     log = streaming.dead_letter_log_stream(spark, data_dir)
     assert_matches_sql(log.drop("failed_at"), SQL_FILES["dead_letters"], data_dir)
