@@ -5,7 +5,6 @@ This is a top-k set similarity join with prefix filtering (Chaudhuri, Ganti and
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,8 @@ _TAILS_IN_FIRST_PASS = 20_000
 _SHARD_SIZE = 500
 # Shuffling one more candidate costs about as much as this many comparisons.
 _CANDIDATE_COST = 200
-# A set's bitmap has a bit for every item of a vocabulary that fits this many 64-bit words.
-_MOST_WORDS = 32
+# The most 64-bit words in a set's bitmap. With more, the JVM would no longer compile the join.
+_MOST_WORDS = 16
 
 
 def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
@@ -36,17 +35,15 @@ def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
     """
     memberships = materialized(memberships)
     popularity = materialized(memberships.groupBy("item").count())
-    words = max(1, ceil(popularity.count() / 64))
-    sets = materialized(_rarest_first(memberships, popularity, min(words, _MOST_WORDS)))
+    words = min(popularity.count() // 64 + 1, _MOST_WORDS)
+    sets = materialized(_rarest_first(memberships, popularity, words))
     floor = _overlap_reached(_best(_among_largest(sets), limit), limit)
     tails = _tails(sets, floor, limit)
     # Long tails go first. What they find raises the floor, until no shorter tail can matter.
     for length in _falling_lengths(tails):
         length = max(length, floor)
         pairs = _compared(_blocks(tails.where(F.col("length") >= length), floor), sets, floor)
-        best = materialized(
-            _best(pairs if words <= _MOST_WORDS else _recounted(pairs, sets), limit)
-        )
+        best = materialized(_best(_recounted(pairs, sets), limit))
         floor = max(floor, _overlap_reached(best, limit))
         if floor >= length:
             break
@@ -54,11 +51,10 @@ def top_overlapping_pairs(memberships: DataFrame, limit: int) -> DataFrame:
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:
-    """The leading ordered pairs, from rows that may state a pair more than once."""
+    """The leading ordered pairs, from one row per unordered pair."""
     both_orders = "inline(array(struct(first, second), struct(second AS first, first AS second)))"
     return (
-        pairs.groupBy("first", "second")
-        .agg(F.max("overlap").alias("overlap"))
+        pairs.where(F.col("overlap") > 0)
         .selectExpr(both_orders, "overlap")
         .orderBy(F.desc("overlap"), "first", "second")
         .limit(limit)
@@ -117,14 +113,15 @@ def _tails(sets: DataFrame, floor: int, limit: int) -> DataFrame:
 
 
 def _falling_lengths(tails: DataFrame) -> Iterator[int]:
-    """Least lengths that each admit about twice as many tails as the one before, down to all."""
+    """Least lengths that each admit several times as many tails as the one before, down to all."""
     admitted, wanted = 0, _TAILS_IN_FIRST_PASS
     # There are no more lengths than the vocabulary has items.
-    for length, count in sorted(tails.groupBy("length").count().collect(), reverse=True):
-        admitted += count
-        if admitted >= wanted:
+    counts = dict(tails.groupBy("length").count().collect())
+    for length in sorted(counts, reverse=True):
+        admitted += counts[length]
+        if wanted <= admitted <= sum(counts.values()) / 3:
             yield length
-            wanted = 2 * admitted
+            wanted = 4 * admitted
     yield 1
 
 
@@ -135,10 +132,14 @@ def _blocks(tails: DataFrame, floor: int) -> DataFrame:
     shared item as long as the floor promises one, and the smaller blocks cost less to compare.
     """
     owners = F.col("count")
+    pairs = owners * (owners / 2)
     rest = F.slice("tail", 2, F.size("tail")).alias("rest")
     candidates, settled = tails.select("owner", F.array("item").alias("block"), rest), []
     for depth in range(1, floor):
-        crowded = candidates.groupBy("block").count().where(owners > 2 * _SHARD_SIZE)
+        # A block is worth a look if its pairs cost more than merely making the finer candidates.
+        making = F.sum(F.size("rest") - (floor - depth) + 1) * _CANDIDATE_COST
+        sizes = candidates.groupBy("block").agg(F.count("*").alias("count"), making.alias("making"))
+        crowded = sizes.where((owners > _SHARD_SIZE) & (F.col("making") < pairs))
         if crowded.isEmpty():
             break
         crowded = materialized(crowded)
@@ -147,11 +148,9 @@ def _blocks(tails: DataFrame, floor: int) -> DataFrame:
             .groupBy("block")
             .count()
             .groupBy(F.slice("block", 1, depth).alias("block"))
-            .agg(F.sum(owners * (owners / 2 + _CANDIDATE_COST)).alias("cost"))
-        )
-        cheaper = materialized(
-            crowded.join(costs, "block").where(F.col("cost") < owners * (owners / 2))
+            .agg(F.sum(pairs + owners * _CANDIDATE_COST).alias("cost"))
         )
+        cheaper = materialized(crowded.join(costs, "block").where(F.col("cost") < pairs))
         settled.append(without(candidates, cheaper, ["block"]))
         candidates = _split(within(candidates, cheaper, ["block"]), floor - depth)
     return stacked([*settled, candidates]).select("owner", F.xxhash64("block").alias("block"))
@@ -168,47 +167,42 @@ def _split(candidates: DataFrame, missing: int) -> DataFrame:
 
 
 def _compared(blocks: DataFrame, sets: DataFrame, floor: int) -> DataFrame:
-    """The owners of a block whose bitmaps allow an overlap of ``floor``, with that overlap.
+    """The pairs of owners in a block whose bitmaps allow an overlap of ``floor``.
 
-    A bit in which two bitmaps differ stands for an item that only one of the sets has. Where
-    every item has its own bit that gives the overlap exactly, and otherwise too high.
+    A bit in which two bitmaps differ stands for an item that only one of the sets has. That rules
+    out nearly all pairs within the join, before their items are looked at.
     """
     shards = blocks.groupBy("block").agg(F.ceil(F.count("*") / _SHARD_SIZE).alias("shards"))
     crowded = materialized(shards.where("shards > 1"))
     home = F.pmod(F.xxhash64("owner"), F.coalesce("shards", F.lit(1))).alias("home")
-    bitmaps = sets.drop("items")
+    bitmaps, words = sets.drop("items"), sets.drop("items", "owner", "size").columns
     placed = attach(blocks, crowded, ["block"]).select("*", home).join(bitmaps, "owner")
 
     def side(name: str, shard: Column) -> DataFrame:
-        own = [F.col(column).alias(f"{name}_{column}") for column in ("home", *bitmaps.columns)]
+        # Columns that cannot be null keep the generated code short.
+        own = [F.col(column).alias(f"{name}_{column}") for column in ("home", "owner")]
+        own += [F.expr(f"coalesce({column}, 0L) AS {name}_{column}") for column in ("size", *words)]
         return placed.select("block", shard.alias("shard"), *own)
 
     # Few rows make much work here, so the join is neither broadcast nor coalesced.
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at_home = side("a", F.col("home")).repartition(tasks, "block", "shard")
     visiting = side("b", F.explode(F.sequence(F.lit(0), "home"))).hint("merge")
-    unshared = " + ".join(
-        f"bit_count(a_{c} ^ b_{c})" for c in sets.columns if c.startswith("word_")
-    )
+    unshared = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in words)
     return (
         at_home.join(visiting, ["block", "shard"])
         .where(f"a_size + b_size - ({unshared}) >= {2 * floor}")
         .where("a_home < b_home OR a_owner < b_owner")
-        .selectExpr(
-            "least(a_owner, b_owner) AS first",
-            "greatest(a_owner, b_owner) AS second",
-            f"(a_size + b_size - ({unshared})) div 2 AS overlap",
-        )
+        .selectExpr("least(a_owner, b_owner) AS first", "greatest(a_owner, b_owner) AS second")
     )
 
 
 def _recounted(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The true overlaps of pairs, for a vocabulary whose items have to share bits."""
+    """Each pair once, with its true overlap."""
     items = sets.select("owner", "items")
     overlap = F.size(F.array_intersect("first_items", "second_items")).cast("bigint")
     return (
-        pairs.select("first", "second")
-        .distinct()
+        pairs.distinct()
         .join(items.toDF("first", "first_items"), "first")
         .join(items.toDF("second", "second_items"), "second")
         .select("first", "second", overlap.alias("overlap"))
