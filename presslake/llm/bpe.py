@@ -10,7 +10,7 @@ Unicode tables must be its own, and none of the merging or decoding.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache, partial
 from heapq import heappop, heappush
 from itertools import chain, pairwise
@@ -46,10 +46,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     counts as empty and has no ids, and no text is truncated. Rows with a null or repeated id each
     get their row, other columns are ignored, and an empty table gives an empty result.
     """
-    _checked_spec(vocabulary)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    encoded = map_batches(texts, partial(_encode, vocabulary), "doc_id bigint, ids binary")
-    return encoded.withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("bigint"))
+    return _over_texts(docs, vocabulary, _encode, "ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,6 +60,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(rows, partial(_decode, vocabulary), f"{rows.schema.toDDL()}, decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker per task where the two would take two."""
+    return _over_texts(docs, vocabulary, _encode_and_decode, "ids binary, decoded string")
+
+
+def _over_texts(docs: DataFrame, vocabulary: Vocabulary, step: Callable, columns: str) -> DataFrame:
+    _checked_spec(vocabulary)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    encoded = map_batches(texts, partial(step, vocabulary), f"doc_id bigint, {columns}")
+    return encoded.withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("bigint"))
+
+
 class Merges:
     """The merges of a vocabulary in the order of their rank, each as left, right and merged id."""
 
@@ -201,3 +210,7 @@ def _decode(vocabulary: Vocabulary, batches: Batches) -> Batches:
         )
         texts = [raw.decode(errors="replace") for raw in pc.binary_join(tokens, joint).to_pylist()]
         yield batch.append_column("decoded", pa.array(texts, pa.string()))
+
+
+def _encode_and_decode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    return _decode(vocabulary, _encode(vocabulary, batches))

@@ -156,8 +156,7 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json"
 ) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both."""
-    vocabulary = Vocabulary.load(tokenizer)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir), Vocabulary.load(tokenizer)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
