@@ -1,5 +1,6 @@
 """The property graph of authors, articles, tags, categories and sources."""
 
+from presslake.graph.crosscheck import stored_graph_crosscheck
 from presslake.graph.load import graph_census, graph_load
 from presslake.graph.lookups import (
     graph_article_cards,
@@ -31,6 +32,7 @@ __all__ = [
     "graph_pattern_lookups",
     "import_tag_colors",
     "source_staff_ratings",
+    "stored_graph_crosscheck",
     "top_sources_of_rated_authors",
     "top_tag_article_lists",
 ]

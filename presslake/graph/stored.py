@@ -48,11 +48,11 @@ class StoredGraph(NewsGraph):
 
     @cached_property
     def works_for(self) -> DataFrame:
-        return self._links("WORKS_FOR", "since", "role")
+        return self.links("WORKS_FOR", "since", "role")
 
     @cached_property
     def has_tag(self) -> DataFrame:
-        return self._links("HAS_TAG")
+        return self.links("HAS_TAG")
 
     @property
     def tag_links(self) -> DataFrame:
@@ -61,13 +61,14 @@ class StoredGraph(NewsGraph):
     def articles_with(self, *labels: str) -> DataFrame:
         articles = self.articles
         for label in labels:
-            articles = articles.join(self._links(_EDGE_OF_ARTICLE[label]), "news_id")
+            articles = articles.join(self.links(_EDGE_OF_ARTICLE[label]), "news_id")
         return articles
 
     def edges(self) -> DataFrame:
         return edge_table(self.store).read()
 
-    def _links(self, edge_type: str, *properties: str) -> DataFrame:
+    def links(self, edge_type: str, *properties: str) -> DataFrame:
+        """The edges of one type, with their ends under the key columns of their nodes."""
         ends = [
             F.col(end).try_cast("bigint" if label == "Article" else "string").alias(
                 NODE_KEYS[label]

@@ -11,6 +11,7 @@ from presslake.graph.model import NewsGraph
 from presslake.graph.stored import EDGES
 from presslake.operators.paths import count_paths
 from presslake.sources.schemas import EXPORTS
+from presslake.sources.store import Store
 from tests.support.compare import SQL_FILES, assert_matches_sql, assert_rows
 from tests.support.exports import write_exports
 
@@ -53,8 +54,33 @@ def test_the_stored_graph_alone_answers_every_question(spark, awkward_dir, out_d
         assert_matches_sql(getattr(graph, name)(spark, out_dir), SQL_FILES[name], awkward_dir)
 
     graph.graph_load(spark, awkward_dir, out_dir)
+    with_other_input = {"graph_load", "import_tag_colors", "stored_graph_crosscheck"}
     with ThreadPoolExecutor(max_workers=6) as pool:
-        list(pool.map(check, set(graph.__all__) - {"graph_load", "import_tag_colors"}))
+        list(pool.map(check, set(graph.__all__) - with_other_input))
+
+
+def test_a_lost_edge_and_a_merged_author_show_as_disagreements(spark, tmp_path, out_dir, caplog):
+    person = {"last_name": "B", "email": "a@site.example"}
+    tables = dict.fromkeys(EXPORTS, ()) | {
+        "authors": [person | {"author_id": n, "first_name": f"A{n}"} for n in (1, 2)],
+        "news": [{"news_id": n, "author_id": n, "title": "t"} for n in (1, 2, 3)],
+        "tags": [{"tag_id": 1, "tag_name": "ai"}],
+        "news_tags": [{"news_id": 2, "tag_id": 1}] * 2,
+    }
+    data_dir = write_exports(tmp_path, **tables)
+    with caplog.at_level("INFO", "presslake"):
+        checked = graph.stored_graph_crosscheck(spark, data_dir, out_dir)
+    assert_rows(
+        checked.select("news_id", "author_name", "table_author_name", "tags", "agrees"),
+        [(1, "A2 B", "A1 B", [], False), (2, "A2 B", "A2 B", ["ai"], True)]
+        + [(3, None, None, [], True)],
+    )
+    assert "2 articles agree with the tables and 1 disagree" in caplog.text
+
+    edges = Store(spark, out_dir).table(EDGES)
+    edges.rebuild(edges.read().where("edge_type <> 'HAS_TAG'"))
+    checked = graph.stored_graph_crosscheck(spark, data_dir, out_dir)
+    assert_rows(checked.where("agrees").select("news_id"), [(3,)])
 
 
 def test_the_load_reports_a_repeated_node_key(spark, tmp_path):
