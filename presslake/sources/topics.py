@@ -4,7 +4,7 @@ An address of the form ``kafka://host:port`` names a cluster and needs Spark's K
 on the class path. Any other address is a folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, delivery: str) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink, with the delivery's name in a header."""
+def to_kafka_records(messages: DataFrame, delivery: str | None) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink, with the delivery's name, if given, in a header."""
     return _delivered(messages, delivery).select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
@@ -65,10 +65,16 @@ def to_kafka_records(messages: DataFrame, delivery: str) -> DataFrame:
     )
 
 
-def _delivered(messages: DataFrame, delivery: str) -> DataFrame:
+def constant_headers(values: Mapping[str, str]) -> Column:
+    """A ``headers`` column with the same entries for every message."""
+    entries = [F.struct(F.lit(key), F.lit(value)) for key, value in values.items()]
+    return F.array(*entries).cast(_HEADERS)
+
+
+def _delivered(messages: DataFrame, delivery: str | None) -> DataFrame:
     """Messages with the ``headers`` that they bring, if any, and one that names the delivery."""
     own = F.col("headers") if "headers" in messages.columns else F.lit(None).cast(_HEADERS)
-    named = F.array(F.struct(F.lit("delivery"), F.lit(delivery))).cast(_HEADERS)
+    named = constant_headers({"delivery": delivery} if delivery else {})
     headers = F.coalesce(F.concat(own, named), named)
     return messages.select("msg_key", "msg_value", headers.alias("headers"))
 
@@ -88,9 +94,13 @@ class FileFeed:
     def __init__(self, folder: Location) -> None:
         self._folder = folder
 
-    def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Add messages under a name. A second delivery of the same name does nothing."""
-        self._folder.write_once(f"delivery-{delivery}", _delivered(messages, delivery))
+    def publish(self, messages: DataFrame, delivery: str, named: bool = True) -> None:
+        """Add messages under a name. A second delivery of the same name does nothing.
+
+        If ``named``, each message gets a header that names the delivery.
+        """
+        delivered = _delivered(messages, delivery if named else None)
+        self._folder.write_once(f"delivery-{delivery}", delivered)
 
     def stream(self) -> DataFrame:
         """All messages, past and future."""
@@ -111,15 +121,21 @@ class KafkaFeed:
     def __init__(self, spark: SparkSession, address: str, topic: str) -> None:
         self._spark, self._address, self._topic = spark, address, topic
 
-    def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send messages, each with a header that names the delivery."""
-        records = to_kafka_records(messages, delivery)
+    def publish(self, messages: DataFrame, delivery: str, named: bool = True) -> None:
+        """Send messages; if ``named``, each with a header that names the delivery."""
+        records = to_kafka_records(messages, delivery if named else None)
         records.write.save(format="kafka", topic=self._topic, **_brokers(self._address))
 
     def stream(self) -> DataFrame:
         """All messages, past and future."""
         return stream_topics(self._spark, self._address, [self._topic]).select(*_FEED_MESSAGE.names)
 
+    def read(self) -> DataFrame:
+        """The messages that the topic now holds."""
+        reader = self._spark.read.format("kafka").options(**_brokers(self._address))
+        records = reader.load(subscribe=self._topic, includeHeaders=True)
+        return from_kafka_records(records).select(*_FEED_MESSAGE.names)
+
 
 Feed = FileFeed | KafkaFeed
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.documents.changes import changed_versions
 from presslake.documents.collection import author_email, author_name, published_from
 from presslake.functions.columns import or_else, total
 from presslake.functions.times import now
@@ -72,23 +73,11 @@ def author_mart_change_stream(
             mart.upsert(rows.where("articles_count > 0"), deleted=rows),
         ]
 
-    stream = _changed_versions(stream_export(spark, data_dir, "doc_changes"))
-    runner.run(stream, store, AUTHOR_SCORE_MART, handle, every)
+    feed = changed_versions(stream_export(spark, data_dir, "doc_changes"))
+    runner.run(_versions(feed, F.col("change_id")), store, AUTHOR_SCORE_MART, handle, every)
     return mart.read().drop("unique_tags_count", "refreshed_at")
 
 
-def _changed_versions(changes: DataFrame) -> DataFrame:
-    """A version per change that deletes a document or carries one; others say nothing."""
-    operation = F.col("operation_type")
-    stores = operation.isin("insert", "update", "replace") & F.isnotnull("full_document")
-    documents = (
-        changes.where(stores | (operation == "delete"))
-        .withColumn("document", F.when(stores, F.col("full_document")))
-        .select("doc_id", "change_id", "document.*")
-    )
-    return _versions(documents, F.col("change_id"))
-
-
 def _versions(documents: DataFrame, change_id: Column) -> DataFrame:
     is_scored = F.col("metadata.is_active") & published_from(SCORED_SINCE)
     return documents.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.functions.times import iso_text
+from presslake.operators.joins import stacked
 from presslake.sources.store import Change, Store, Table
 
 # The partition column of tables that are laid out by the hour, such as "2025-03-13T09".
@@ -34,9 +35,12 @@ class RunningTable:
     """
 
     def __init__(
-        self, store: Store, name: str, schema: StructType | str, key: Sequence[
-            str
-        ], **combine: Column
+        self,
+        store: Store,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        **combine: Column,
     ) -> None:
         self._table = store.table(name, initial=schema)
         self._key, self._combine = key, combine
@@ -70,6 +74,12 @@ def hours(table: Table, since: datetime, until: datetime = datetime.max) -> set[
     return {hour for hour in table.partition_names() if first <= hour <= last}
 
 
+def hours_in(*frames: DataFrame) -> set[str]:
+    """The partitions in which some rows lie, by their column ``HOUR``."""
+    found = stacked(rows.select(HOUR) for rows in frames).dropna().distinct()
+    return {hour for (hour,) in found.collect()}
+
+
 def earliest(rows: DataFrame, time: str) -> datetime:
     """How far back some rows reach; the end of time if there are none."""
     return rows.agg(F.min(time)).first()[0] or datetime.max
