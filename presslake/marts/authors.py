@@ -29,6 +29,7 @@ AUTHOR_CATEGORY_DAY_LEADERS = "author_category_day_leaders"
 AUTHOR_DAY_MART = "author_day_mart"
 
 AUTHOR_KEY = ("author_email", "author_name")
+AUTHOR_DAY_KEY = (*AUTHOR_KEY, "publish_day")
 MERGED_PERIOD = timedelta(days=30)
 FULL_MART_SINCE = datetime(2023, 1, 1)
 
@@ -147,18 +148,23 @@ def author_day_mart_refresh(
     return merge_author_days(Store(spark, out_dir), documents, since)
 
 
+def author_days(documents: DataFrame, since: datetime) -> DataFrame:
+    """The totals and ``categories`` per author and day of the documents from ``since`` on."""
+    recent = documents.where(published_from(since))
+    return document_totals(
+        recent, author_email(), author_name(), publish_day(), categories=category_list()
+    )
+
+
 def merge_author_days(store: Store, documents: DataFrame, since: datetime) -> DataFrame:
     """Upsert the daily totals of the documents from ``since`` on, and return the whole mart.
 
     Older days stay, so the mart grows into a history. ``merge_action`` tells what this run did
     to a row: 'inserted', 'replaced' or 'kept'. A repeated run replaces its own rows.
     """
-    key = [*AUTHOR_KEY, "publish_day"]
-    recent = documents.where(published_from(since))
+    key = AUTHOR_DAY_KEY
     run = store.version + 1
-    days = document_totals(
-        recent, author_email(), author_name(), publish_day(), categories=category_list()
-    ).select(
+    days = author_days(documents, since).select(
         *key,
         "articles_count",
         "total_views",

@@ -34,7 +34,7 @@ def mart_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def mart_source_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mart_totals_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the documents and views in each mart with those of its source, day by day.
 
     Marts that the store lacks are built first. The all-time mart has one row, without a day, and

@@ -84,10 +84,10 @@ def test_the_check_finds_where_a_mart_differs_from_its_source(
     spark, awkward_dir, tmp_path, out_dir
 ):
     data_dir = write_exports(tmp_path, article_docs=export_rows(awkward_dir, "article_docs"))
-    checked = marts.mart_source_check(spark, data_dir, out_dir).collect()
+    checked = marts.mart_totals_check(spark, data_dir, out_dir).collect()
     assert all(row.matches for row in checked) and len({row.mart_name for row in checked}) == 4
     write_exports(tmp_path, article_docs=[document("2023-05-05", 7)])
-    differing = marts.mart_source_check(spark, data_dir, out_dir).where("NOT matches")
+    differing = marts.mart_totals_check(spark, data_dir, out_dir).where("NOT matches")
     assert_rows(
         differing.selectExpr("mart_name", "publish_day", "source_views - mart_views"),
         [
@@ -95,3 +95,24 @@ def test_the_check_finds_where_a_mart_differs_from_its_source(
             (authors.AUTHOR_CATEGORY_DAY_MART, date(2023, 5, 5), 7),
         ],
     )
+
+
+def test_each_row_of_the_day_mart_gets_its_verdict(spark, tmp_path, out_dir, caplog):
+    days = ["2025-03-01", "2025-03-02", "2025-03-03", "2025-03-04"]
+    earlier = write_exports(tmp_path / "then", article_docs=[document(day, 1) for day in days[:3]])
+    marts.author_day_mart_refresh(spark, earlier, out_dir)
+    now = [document(days[0], 1), document(days[1], 1, "sports"), document(days[3], 1)]
+    data_dir = write_exports(tmp_path / "now", article_docs=[*now, document("2020-01-01", 1)])
+    with caplog.at_level("INFO", "presslake"):
+        checked = marts.check_author_day_mart(spark, data_dir, out_dir)
+    verdicts = [row.verdict for row in checked.orderBy("publish_day").collect()]
+    assert verdicts == ["ok", "stale", "orphaned", "missing"]
+    assert "'mart_rows': 3" in caplog.text and "'documents': 4" in caplog.text
+
+
+def test_the_check_says_that_a_mart_is_empty(spark, empty_dir, tmp_path, out_dir, caplog):
+    marts.author_day_mart_refresh(spark, empty_dir, out_dir)
+    data_dir = write_exports(tmp_path, article_docs=[document("2020-01-01", 1)])
+    checked = marts.check_author_day_mart(spark, data_dir, out_dir)
+    assert_rows(checked.select("verdict"), [("missing",)])
+    assert "is empty" in caplog.text
