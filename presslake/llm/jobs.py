@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.llm import bpe, packing, quality, secret_scan, warc
+from presslake.llm import bpe, lexicon, packing, quality, secret_scan, warc
 from presslake.llm.corpus import read_corpus_table
 from presslake.llm.embedding_dedup import near_duplicate_vectors
 from presslake.llm.line_dedup import remove_repeated_blocks
@@ -14,6 +14,7 @@ from presslake.llm.pii import pseudonymise
 from presslake.llm.simhash import near_duplicate_groups
 from presslake.llm.token_counts import count_tokens
 from presslake.llm.vocabularies import Vocabulary
+from presslake.sources.files import Location
 from presslake.sources.scratch import new_scratch_folder
 from presslake.sources.store import Store
 
@@ -115,6 +116,15 @@ def quality_ablations(
     return quality.ablations(ledger, policy)
 
 
+def abusive_words(docs: DataFrame, data_dir: str) -> list[str]:
+    """The built-in list and, if the folder has ``labels``, the words learned from them."""
+    spark = docs.sparkSession
+    if not (Location(spark, data_dir) / "labels.parquet").exists():
+        return lexicon.ABUSIVE_WORDS
+    learned = lexicon.learn_abusive_words(docs, read_corpus_table(spark, data_dir, "labels"))
+    return sorted({*lexicon.ABUSIVE_WORDS, *learned})
+
+
 def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.98) -> DataFrame:
     """Each vector's number of near copies within its label, and the smallest id among them."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine)
@@ -169,7 +179,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
-    return store.table(_LEDGER).rebuild(quality.build_ledger(_documents(spark, data_dir)))
+    docs = _documents(spark, data_dir)
+    return store.table(_LEDGER).rebuild(quality.build_ledger(docs, abusive_words(docs, data_dir)))
 
 
 JOBS = (

@@ -5,7 +5,7 @@ Policies and ablations then work on the narrow ledger alone, so trying another p
 costs a mask operation per document and no second reading.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from presslake.functions.columns import names_where
 from presslake.llm.corpus import whole_text
 from presslake.llm.expressions import BLANKS, WORD, bound, matches, total
+from presslake.llm.lexicon import ABUSIVE_WORDS, letter_runs
 
 _WINDOW_WORDS = 8
 
-# English insults and profanities. A text is abusive if it is dense with them, not for using one.
-_ABUSIVE_WORDS = """
-asshole bastard bitch clown cunt disgusting dumb dumbass fuck fucking idiot idiots imbecile loser
-losers moron morons pathetic scum shit slut stupid trash whore worthless
-""".split()
-
 # The rules over a document's measurements. A rule's place is its bit, so new ones go last.
 RULES: dict[str, Callable[[Column], Column]] = {
     "too_few_words": lambda m: m.n_words < 20,
@@ -73,14 +68,16 @@ POLICIES = {
 BASE_POLICY, CURRENT_POLICY = "v1", "v3"
 
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+def build_ledger(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> DataFrame:
     """``doc_id``, all measurements and ``failure_bits`` for each row of ``doc_id`` and ``text``.
 
     Each row is measured whole and on its own, whatever its id or its repeats. A null or empty
     text measures 0 throughout and has too few words. Other columns are ignored, and an empty
-    table gives an empty ledger.
+    table gives an empty ledger. A text is abusive if it is dense with ``abusive_words``, not for
+    using one.
     """
-    measured = docs.select("doc_id", F.explode(F.array(_measured(whole_text()))).alias("measures"))
+    measures = _measured(whole_text(), abusive_words)
+    measured = docs.select("doc_id", F.explode(F.array(measures)).alias("measures"))
     bits = _failure_bits(F.col("measures")).alias("failure_bits")
     return measured.select("doc_id", "measures.*", bits)
 
@@ -94,12 +91,14 @@ def apply_policy(ledger: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
     )
 
 
-def keep_passing(docs: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, version: str = CURRENT_POLICY, abusive_words: Sequence[str] = ABUSIVE_WORDS
+) -> DataFrame:
     """The rows that a policy keeps, with all columns. The bits are used where they are computed.
 
     This spares a corpus that is filtered only once the join of its texts to a stored ledger.
     """
-    bits = bound(_measured(whole_text()), _failure_bits)
+    bits = bound(_measured(whole_text(), abusive_words), _failure_bits)
     return docs.where(bound(bits, POLICIES[version].keeps))
 
 
@@ -134,7 +133,7 @@ def _failure_bits(measures: Column) -> Column:
     return reduce(lambda some, bit: some.bitwiseOR(bit), bits, F.lit(0).cast("bigint"))
 
 
-def _measured(text: Column) -> Column:
+def _measured(text: Column, abusive_words: Sequence[str]) -> Column:
     def count_matching(parts: Column, pattern: str) -> Column:
         return F.size(F.filter(parts, lambda part: part.rlike(pattern)))
 
@@ -153,7 +152,7 @@ def _measured(text: Column) -> Column:
             "n_capitals": characters(r"\p{Lu}"),
             "n_broken_chars": characters(r"[\x00-\x08\x0E-\x1F\uFFFD]"),
             "n_abusive_words": F.size(
-                F.filter(matches(F.lower(text), r"\p{L}+"), lambda word: word.isin(_ABUSIVE_WORDS))
+                F.filter(letter_runs(text), lambda word: word.isin(*abusive_words))
             ),
             "n_lines": F.size(lines),
             "n_finished_lines": count_matching(ends, r"""[.!?"'”’»。！？]$"""),
