@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from presslake.llm.corpus import read_corpus_table
 from presslake.llm.expressions import WORD
-from presslake.llm.jobs import packing_plan, pseudonym_secret
+from presslake.llm.jobs import abusive_words, packing_plan, pseudonym_secret
 from presslake.llm.line_dedup import remove_repeated_blocks
 from presslake.llm.pii import pseudonymise
 from presslake.llm.quality import keep_passing
@@ -18,8 +18,11 @@ from presslake.sources.scratch import new_scratch_folder, short_lived_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the current quality policy keeps. Null and empty texts go."""
-    return keep_passing(docs)
+    """The documents that the current quality policy keeps. Null and empty texts go.
+
+    If the folder has ``labels``, the rule against abuse learns further words from them.
+    """
+    return keep_passing(docs, abusive_words=abusive_words(docs, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
