@@ -6,6 +6,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.functions.times import at
 from presslake.marts.authors import AUTHOR_DAY_KEY, AUTHOR_DAY_MART, author_days
 from presslake.operators.joins import stacked
 from presslake.sources.scratch import materialized
@@ -30,15 +31,16 @@ def check_author_day_mart(
 ) -> DataFrame:
     """Which rows of a stored author-day mart are ok, stale, missing or orphaned.
 
-    The mart answers for the documents published from ``since`` on: by default from its first day,
-    and for all if it is empty. Neither side is changed. The totals of the check are logged.
+    Both sides are compared from ``since`` on: by default from the mart's first day, or over all
+    time if it is empty. Neither is changed. The totals of the check are logged.
     """
     mart = Store(spark, mart_dir).table(AUTHOR_DAY_MART).read()
     documents = read_table(spark, data_dir, "article_docs")
     if since is None:
         (first_day,) = mart.agg(F.min("publish_day")).first()
         since = datetime.combine(first_day, time.min) if first_day else datetime.min
-    checked = materialized(compared(mart, author_days(documents, since)))
+    recent = mart.where(F.col("publish_day") >= F.to_date(at(since)))
+    checked = materialized(compared(recent, author_days(documents, since)))
     totals = check_totals(checked, documents).first()
     log.info("checked %s: %s", AUTHOR_DAY_MART, totals.asDict())
     if totals.mart_is_empty:

@@ -108,6 +108,8 @@ def test_each_row_of_the_day_mart_gets_its_verdict(spark, tmp_path, out_dir, cap
     verdicts = [row.verdict for row in checked.orderBy("publish_day").collect()]
     assert verdicts == ["ok", "stale", "orphaned", "missing"]
     assert "'mart_rows': 3" in caplog.text and "'documents': 4" in caplog.text
+    latest = marts.check_author_day_mart(spark, data_dir, out_dir, datetime(2025, 3, 4))
+    assert_rows(latest.select("verdict"), [("missing",)])
 
 
 def test_the_check_says_that_a_mart_is_empty(spark, empty_dir, tmp_path, out_dir, caplog):
