@@ -6,11 +6,14 @@
    to that hash's first holder, which becomes a partner of the line's document. No hash is
    dropped for being frequent, and one with n holders gives n - 1 pairs, not all of them.
 3. Each pair is aligned by patience diff, and the long common blocks leave the later document.
+   Only the sections in which the two share a hash are aligned, so an anthology with thousands of
+   partners costs in proportion to its lines and is spread over many tasks.
 
 Up to the deletion itself only hashes move between tasks.
 """
 
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,8 @@ from presslake.operators.joins import attach_salted
 from presslake.sources.scratch import materialized
 
 _BLOCKS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+_SECTION_LINES = 128
+_OWN, _PARTNER = ["key", "section"], ["partner", "partner_section"]
 
 
 def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFrame:
@@ -34,7 +39,7 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataF
     ``min_block_chars`` characters, line ends included, or if it is the whole of both documents.
     So a copy becomes empty, while a footer that is all that two documents share stays.
 
-    Null and empty texts, and rows without an id, stay as they are. Long texts are aligned whole.
+    Null and empty texts, and rows without an id, stay as they are. Long texts are searched whole.
     Of rows that share an id none is earlier than another, so repeated rows are treated alike. A
     column ``removed_lines`` is replaced, and an empty table gives an empty result.
     """
@@ -43,9 +48,10 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataF
     hashed = named.select(key.alias("key"), _outline(whole_text()).alias("lines"))
     outlines = materialized(hashed.distinct())
     pairs = materialized(_partners(outlines, min_block_chars))
-    earlier = attach_salted(pairs, outlines.toDF("partner", "partner_lines"), ["partner"])
+    sections = _sections(outlines, min_block_chars)
+    earlier = attach_salted(pairs, sections.toDF(*_PARTNER, "partner_lines"), _PARTNER, "inner")
     aligned = map_batches(
-        earlier.join(outlines, "key").select("key", "lines", "partner_lines"),
+        earlier.join(sections, _OWN).select("key", "lines", "partner_lines"),
         partial(_align, min_block_chars),
         "key struct<id: bigint, tag: bigint>, blocks array<struct<first: int, last: int>>",
     )
@@ -75,20 +81,39 @@ def _outline(text: Column) -> Column:
     return F.filter(lines, lambda line: line["size"] > 1)
 
 
+def _section_of(line: Column) -> Column:
+    return (line / _SECTION_LINES).cast("int")
+
+
+def _sections(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The ``lines`` of each ``section``, with margins wide enough to make any block long."""
+    margin = ceil(min_chars / 2)
+
+    def lines_of(section: Column) -> Column:
+        first = F.greatest(section * _SECTION_LINES - margin, F.lit(0))
+        return F.slice("lines", first + 1, (section + 1) * _SECTION_LINES + margin - first)
+
+    sections = F.transform(F.sequence(F.lit(0), _section_of(F.size("lines") - 1)), lines_of)
+    return outlines.select("key", F.posexplode(sections).alias("section", "lines"))
+
+
 def _partners(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """Each document's ``key`` with every earlier ``partner`` that it must be aligned with."""
+    """Each section of a document with every section of an earlier one that it is aligned with."""
     postings = materialized(_postings(outlines, min_chars))
     shared = (
         postings.groupBy("hash")
-        .agg(F.count("*").alias("holders"), F.min("key").alias("partner"))
+        .agg(F.count("*").alias("holders"), F.min(F.struct("key", "start")).alias("origin"))
         .where(F.col("holders") > 1)
     )
     repeats = attach_salted(postings, shared, ["hash"], "inner")
-    covered = repeats.where(F.col("partner.id") < F.col("key.id")).withColumn(
+    covered = repeats.where(F.col("origin.key.id") < F.col("key.id")).withColumn(
         "line", F.explode(F.sequence("start", F.col("start") + F.col("span") - 1))
     )
-    rarest = covered.groupBy("key", "line").agg(F.min(F.struct("holders", "partner")).alias("best"))
-    return rarest.select("key", "best.partner").distinct()
+    rarest = covered.groupBy("key", "line").agg(F.min(F.struct("holders", "origin")).alias("best"))
+    own, theirs = _section_of(F.col("line")), _section_of(F.col("best.origin.start"))
+    # A hash leads to its first place in the partner, but a copy lines up section by section.
+    either = F.explode(F.array_distinct(F.array(own, theirs)))
+    return rarest.select("key", own, "best.origin.key", either).toDF(*_OWN, *_PARTNER).distinct()
 
 
 def _postings(outlines: DataFrame, min_chars: int) -> DataFrame:

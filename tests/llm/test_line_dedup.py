@@ -1,11 +1,13 @@
 """Deleting repeated blocks of lines, and the patience diff that finds them."""
 
 from collections import Counter
+from itertools import chain
 
 from presslake.llm import jobs
 from presslake.llm.line_dedup import remove_repeated_blocks
 from presslake.llm.patience import common_blocks, moved_blocks
-from tests.llm.support import bag, frame, odd_documents, prose, sample_rows
+from tests.llm.support import bag, frame, odd_documents, prose, sample_rows, write_documents
+from tests.support.metrics import logged_tasks
 
 
 def test_unique_lines_anchor_the_alignment():
@@ -52,6 +54,33 @@ def test_a_passage_in_most_documents_stays_in_the_first_only(spark, many_tasks):
     assert texts == {i: prose(i, 9) + ("" if i else f"\n{passage}") for i in range(600)}
 
 
+def test_anthologies_with_thousands_of_partners_move_few_bytes(spark, many_tasks, tmp_path):
+    quoted, collected = ([prose(f"{kind} {n}", 30) for n in range(2000)] for kind in "qc")
+    singles = list(enumerate(quoted + collected, 1))
+    rows = [(0, "\n".join(quoted)), *singles, (5000, "\n".join(["Preface", *collected]))]
+    docs = spark.read.parquet(write_documents(tmp_path, rows))
+    with logged_tasks(spark, tmp_path / "log") as stages:
+        texts = dict(remove_repeated_blocks(docs).select("doc_id", "text").collect())
+    assert texts == dict(rows) | dict.fromkeys(range(1, 2001), "") | {5000: "Preface"}
+    tasks = chain.from_iterable(stages.values())
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 10 * sum(len(text) for _, text in rows)
+
+
+def test_blocks_and_copies_are_found_across_the_borders_of_sections(spark):
+    def filler(name, lines):
+        return [f"{name} {number}" for number in range(lines)]
+
+    verse, refrain = filler("verse", 14), [prose("refrain", 30)] * 400 + ["The end"]
+    starts = range(110, 135)
+    rows = [(0, [*filler("old", 250), *verse]), (1, refrain), (2, refrain)]
+    rows += [(at, [*filler(at, at), *verse, f"Last {at}"]) for at in starts]
+    docs = frame(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in rows])
+    removed = dict(remove_repeated_blocks(docs).select("doc_id", "removed_lines").collect())
+    verses = {at: list(range(at, at + len(verse))) for at in starts}
+    assert removed == {0: [], 1: [], 2: list(range(len(refrain)))} | verses
+
+
 def test_just_the_repeated_lines_of_the_sample_go(spark, sample_dir):
     removed = dict(
         jobs.deduplicated_lines(spark, sample_dir).select("doc_id", "removed_lines").collect()
