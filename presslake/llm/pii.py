@@ -6,7 +6,7 @@ equal pseudonyms in every document, however they are spaced, and different value
 one. No table of values is kept and nothing is shuffled; whoever has the secret can undo it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +18,7 @@ from presslake.llm.feistel import Feistel, field
 
 _DIGIT = "[0-9]"
 _LETTER_OR_DIGIT = "[0-9A-Za-z]"
+_HEX = "[0-9A-Fa-f]"
 # A number must not be part of a longer word, or of a longer number with points.
 _NUMBER = r"(?<![0-9A-Za-z])(?<![0-9]\.)(?:{})(?![0-9A-Za-z]|\.[0-9])"
 
@@ -85,19 +86,21 @@ def _spelled(numbers: Column) -> Column:
     return numbers.cast("array<string>")
 
 
-def _same_classes(text: Column, cipher: Feistel, tweak: str) -> Column:
-    """The text with each digit, small letter and capital replaced by one of its own class."""
+def _same_classes(
+    text: Column, cipher: Feistel, tweak: str, classes: Sequence[str] = ("0-9", "A-Z", "a-z")
+) -> Column:
+    """The text with each character of one of some ranges replaced by one of the same range."""
+    pattern = f"[{''.join(classes)}]"
+    ranges = [(ord(first), ord(last)) for first, _, last in classes]
 
     def character_field(character: Column) -> Column:
         code = F.ascii(character)
-        return (
-            F.when(code >= ord("a"), field(code, ord("a"), 26))
-            .when(code >= ord("A"), field(code, ord("A"), 26))
-            .otherwise(field(code, ord("0"), 10))
+        return F.coalesce(
+            *[F.when(code.between(a, b), field(code, a, b - a + 1)) for a, b in ranges]
         )
 
-    codes = cipher.permuted(F.transform(matches(text, _LETTER_OR_DIGIT), character_field), tweak)
-    return refilled(text, _LETTER_OR_DIGIT, F.transform(codes, lambda code: F.char(code)))
+    codes = cipher.permuted(F.transform(matches(text, pattern), character_field), tweak)
+    return refilled(text, pattern, F.transform(codes, lambda code: F.char(code)))
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -114,12 +117,12 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which tells the network, stays. The check digit is made anew."""
+    """The first two digits, which tell the network, stay. The check digit is made anew."""
 
     def renumbered(digits: Column) -> Column:
-        account = F.transform(F.slice(digits, 2, F.size(digits) - 2), lambda d: field(d, 0, 10))
+        account = F.transform(F.slice(digits, 3, F.size(digits) - 3), lambda d: field(d, 0, 10))
         checked = bound(
-            F.array_prepend(cipher.permuted(account, "card"), digits[0]),
+            F.concat(F.slice(digits, 1, 2), cipher.permuted(account, "card")),
             lambda body: F.array_append(body, (10 - _luhn_remainder(F.array_append(body, 0))) % 10),
         )
         return F.when(_luhn_remainder(digits) == 0, refilled(value, _DIGIT, _spelled(checked)))
@@ -177,6 +180,12 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(_spelled(moved), "."))
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """The first group and all zeros stay, so the long and short spellings remain one address."""
+    rest = _same_classes(F.substr(value, F.lit(5)), cipher, "ipv6", ("1-9", "A-F", "a-f"))
+    return F.concat(F.substring(value, 1, 4), rest)
+
+
 def _social_security_number(value: Column, cipher: Feistel) -> Column:
     """Areas run from 001 to 899 without 666, and no part is zero."""
     parts = _numbers(value, "[0-9]+")
@@ -220,6 +229,31 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
 _YEAR, _OCTET = r"(?:19|20)\d\d", r"(?:0|[1-9]\d{0,2})"
 
+# The countries whose IBANs end on a full group of four, by their groups after the check digits.
+# Their length alone tells the last group from a year or a word in capitals that follows it.
+_FULL_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_LAYOUTS = [
+    *(rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{groups}}}" for groups, codes in _FULL_GROUPS.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)",
+]
+# No card begins with 20, so a year before one is not taken for its first group.
+_CARD_LAYOUTS = [
+    r"\d{16}",
+    r"[2-6]\d{12,18}",
+    r"(?!20)[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+]
+# A global or local address that is too long, and has too many digits, to be a slice or a name.
+_IPV6 = (
+    rf"(?:[23]{_HEX}{{3}}|[Ff][C-Ec-e]{_HEX}{{2}})(?=[0-9A-Fa-f:]{{7}})(?=[A-Fa-f:]{{0,34}}\d)"
+    rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"
+)
+
 # Where two kinds match at the same place, the first is taken.
 KINDS = (
     Kind(
@@ -227,11 +261,7 @@ KINDS = (
         r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    Kind(
-        "iban",
-        _NUMBER.format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"),
-        _iban,
-    ),
+    Kind("iban", _NUMBER.format("|".join(_IBAN_LAYOUTS)), _iban),
     Kind(
         "date",
         _NUMBER.format(rf"{_YEAR}-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}")
@@ -240,11 +270,8 @@ KINDS = (
     ),
     Kind("ssn", _NUMBER.format(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip_address", _NUMBER.format(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
-    Kind(
-        "card",
-        _NUMBER.format(r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
-        _card,
-    ),
+    Kind("ipv6_address", _NUMBER.format(_IPV6), _ipv6_address),
+    Kind("card", _NUMBER.format("|".join(_CARD_LAYOUTS)), _card),
     Kind(
         "phone",
         _NUMBER.format(

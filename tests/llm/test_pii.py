@@ -18,6 +18,8 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "8171999927660000": "card",
+    "BE68 5390 0754 7034": "iban",
     "GB82WEST12345698765432": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "+1 (212) 555-0142": "phone",
@@ -25,6 +27,8 @@ VALUES = {
     "+12125550142": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.33": "ip_address",
+    "2001:db8::8a2e:370:7334": "ipv6_address",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6_address",
     "123-45-6789": "ssn",
     "1984-02-29": "date",
     "29.02.1984": "date",
@@ -32,7 +36,7 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "4111111111111112 666-12-3456 2023-02-30 300.1.2.3 1.2.3.4.5 GB83WEST12345698765432 "
-    "Version 2.0. in 1984, a4111111111111111f @home"
+    "Version 2.0. in 1984, a4111111111111111f @home rows[2000::2] feed::face:cafe 10:30:59"
 )
 
 
@@ -72,6 +76,19 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({datetime.strptime(pseudonyms[day], how) for day, how in layouts.items()}) == 1
 
 
+def test_both_spellings_of_an_ipv6_address_stay_one_address(pseudonyms):
+    spellings = [new for value, new in pseudonyms.items() if VALUES[value] == "ipv6_address"]
+    short, long = map(ipaddress.IPv6Address, spellings)
+    assert short == long
+
+
+def test_a_neighbour_that_looks_like_another_group_hides_no_value(spark, pseudonyms):
+    template = "In 2024 {0}, {1} BANK, {1} 1999"
+    values = ["4111 1111 1111 1111", "BE68 5390 0754 7034"]
+    hidden = pseudonymise(frame(spark, [(1, template.format(*values))]), "key").first()
+    assert hidden.text == template.format(*map(pseudonyms.get, values))
+
+
 def test_the_day_of_a_timestamp_is_a_date(spark, pseudonyms):
     hidden = pseudonymise(frame(spark, [(1, "1984-02-29T10:30")]), "key").first()
     assert hidden.text == pseudonyms["1984-02-29"] + "T10:30"
