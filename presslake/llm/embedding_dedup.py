@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import or_else
@@ -50,13 +50,7 @@ def near_duplicate_vectors(
     vectors of their own and link with each other. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    vector = F.col("embedding")
-    usable = (
-        F.isnotnull("vec_id")
-        & F.isnotnull("label")
-        & F.forall(vector, lambda x: or_else(F.abs(x) <= sys.float_info.max, False))
-        & F.exists(vector, lambda x: x != 0)
-    )
+    vector, usable = F.col("embedding"), can_link()
     content = F.array(F.xxhash64("label", vector), F.xxhash64(vector, "label"))
     own = identity("vec_id", "label", "embedding")
     distinct = materialized(
@@ -87,6 +81,16 @@ def near_duplicate_vectors(
     )
 
 
+def can_link() -> Column:
+    """Whether a row has an id, a label and a vector with a direction."""
+    return (
+        F.isnotnull("vec_id")
+        & F.isnotnull("label")
+        & F.forall("embedding", lambda x: or_else(F.abs(x) <= sys.float_info.max, False))
+        & F.exists("embedding", lambda x: x != 0)
+    )
+
+
 def _findings(
     distinct: DataFrame, min_cosine: float, recall: float, sample_size: int, tile_side: int
 ) -> DataFrame:

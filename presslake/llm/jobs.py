@@ -11,6 +11,7 @@ from presslake.llm.embedding_dedup import near_duplicate_vectors
 from presslake.llm.line_dedup import remove_repeated_blocks
 from presslake.llm.markov import RandomnessModel
 from presslake.llm.pii import pseudonymise
+from presslake.llm.recall import measured_recall
 from presslake.llm.simhash import near_duplicate_groups
 from presslake.llm.token_counts import count_tokens
 from presslake.llm.vocabularies import Vocabulary
@@ -130,6 +131,15 @@ def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.9
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine)
 
 
+def embedding_recall(
+    spark: SparkSession, data_dir: str, min_cosine: float = 0.98, query_every: int = 50
+) -> DataFrame:
+    """The share of some vectors' true near copies that the search finds, by brute force."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    groups = near_duplicate_vectors(embeddings, min_cosine)
+    return measured_recall(embeddings, groups, min_cosine, query_every)
+
+
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -189,6 +199,7 @@ JOBS = (
     deduplicated_lines,
     simhash_groups,
     embedding_groups,
+    embedding_recall,
     pseudonymised_documents,
     secret_findings,
     archived_pages,

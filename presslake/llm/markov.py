@@ -62,7 +62,7 @@ def _probabilities(counts: list[int]) -> list[float]:
     prior = [_SMOOTHING * seen / sum(sightings) for seen in sightings]
     rows = (counts[start : start + _STATES] for start in range(0, len(counts), _STATES))
     return [
-        (count + extra) / (sum(row) + _SMOOTHING) for row in rows for count, extra in zip(
-            row, prior
-        )
+        (count + extra) / (sum(row) + _SMOOTHING)
+        for row in rows
+        for count, extra in zip(row, prior, strict=True)
     ]

@@ -8,6 +8,7 @@ import pytest
 
 from presslake.llm import itq
 from presslake.llm.embedding_dedup import near_duplicate_vectors
+from presslake.llm.recall import measured_recall
 from tests.llm.support import bag, frame, lowest_reachable
 
 
@@ -49,6 +50,21 @@ def test_recall_near_the_threshold(spark, dimensions, common_offset):
     assert counts.sum() >= 0.98 * linked.sum() > 1000
 
 
+def test_measured_recall_counts_the_true_links_and_shows_missing_ones(spark):
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal((20, 16))[random.integers(20, size=200)]
+    vectors = np.tile(vectors + 0.12 * random.standard_normal(vectors.shape), (2, 1))
+    directions, labels = itq.unit(vectors.astype(np.float32)), random.integers(2, size=400)
+    links = ((directions @ directions.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    rows = [*zip(range(400), vectors.tolist(), labels.tolist()), (500, None, 1), (None, [1.0], 1)]
+    halved = [*enumerate((links // 2).tolist()), (500, 0)]
+    groups = spark.createDataFrame(halved, "vec_id bigint, n_links bigint")
+    measured = measured_recall(vectors_frame(spark, rows), groups, query_every=5, tile_side=16)
+    true, found = links[::5].sum(), (links[::5] // 2).sum()
+    assert measured.collect() == [(81, true, found, found / true)]
+    assert measured_recall(vectors_frame(spark, []), groups.limit(0)).collect() == [(0, 0, 0, None)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     good = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 3.0], [np.nan] * 3, [np.inf, 2.0, 3.0]]
