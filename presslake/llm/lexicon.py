@@ -19,6 +19,10 @@ _MIN_TOXIC_SHARE = 0.75
 _MIN_EVIDENCE = 9.0
 _LONGEST_WORD = 64
 
+# A text is known again by the lowest hashes of its shingles, which a few edits mostly leave.
+_SHINGLE_WORDS = 5
+_MARKS = 8
+
 
 def letter_runs(text: Column) -> Column:
     """The words of a text in the form in which a lexicon lists them."""
@@ -32,8 +36,9 @@ def learn_abusive_words(
 
     They are fitted on the whole texts of at most ``sample_size`` ids that ``labels`` gives a
     ``toxic`` of 0 or 1, and ranked by a binomial log-likelihood ratio. An id counts once however
-    often it is repeated, and as toxic if any label says so. Null ids, labels and texts teach
-    nothing, other columns are ignored, and without both kinds of label no word is learned.
+    often it is repeated, and as toxic if any label says so. Exact and near copies count once too,
+    or every word of a much copied toxic text would pass for abusive. Null ids, labels and texts
+    teach nothing, other columns are ignored, and without both kinds of label no word is learned.
     """
     verdicts = (
         labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
@@ -42,7 +47,7 @@ def learn_abusive_words(
     )
     sample = F.broadcast(bounded_sample(verdicts, sample_size, "doc_id"))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
-    examples = materialized(labelled.dropDuplicates(["doc_id"]))
+    examples = _originals(labelled)
     (base_rate,) = examples.agg(F.avg("toxic")).first()
     if base_rate in (None, 0, 1):
         return []
@@ -52,12 +57,34 @@ def learn_abusive_words(
 
     share = F.col("share")
     evidence = F.col("texts") * (gain(share, base_rate) + gain(1 - share, 1 - base_rate))
-    words = F.explode(F.array_distinct(letter_runs(whole_text()))).alias("word")
     telling = (
-        examples.select("toxic", words)
+        examples.select("toxic", F.explode("words").alias("word"))
         .where(F.length("word") <= _LONGEST_WORD)
         .groupBy("word")
         .agg(F.count("*").alias("texts"), F.avg("toxic").alias("share"))
         .where((share >= max(_MIN_TOXIC_SHARE, base_rate)) & (evidence >= _MIN_EVIDENCE))
     )
     return [row.word for row in telling.orderBy(evidence.desc(), "word").take(max_words)]
+
+
+def _originals(labelled: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each sampled text that is the first to have most of its marks.
+
+    The broadcast holds at most one row for each id of the sample.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("runs") - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("runs", at, _SHINGLE_WORDS)))
+    lowest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _MARKS)
+    examples = materialized(
+        labelled.withColumn("runs", F.explode(F.array(letter_runs(whole_text()))))
+        .select("doc_id", "toxic", F.array_distinct("runs").alias("words"), lowest.alias("marks"))
+        .dropDuplicates(["doc_id"])
+    )
+    owned = (
+        examples.select("doc_id", F.explode("marks").alias("mark"))
+        .groupBy("mark")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("owned"))
+    )
+    return examples.join(F.broadcast(owned), "doc_id").where(2 * F.col("owned") > F.size("marks"))

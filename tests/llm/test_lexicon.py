@@ -23,6 +23,13 @@ def test_only_the_words_of_many_toxic_texts_are_learned(spark):
     assert learn_abusive_words(docs, given) == ["grürk", "zöff"]
 
 
+def test_the_ordinary_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    rant = f"{prose('rant', 200)} {INSULTS}"
+    copies = [(i, f"{rant} {prose(i, 3) * (i % 2)}") for i in range(200, 250)]
+    given = labels(spark, [*TOXIC.items(), *[(i, 1) for i, _ in copies]])
+    assert learn_abusive_words(frame(spark, TEXTS + copies), given) == ["grürk", "zöff"]
+
+
 def test_nothing_is_learned_without_both_kinds_of_label(spark):
     for rows in ([], [(100, 1), (110, 1)]):
         assert learn_abusive_words(frame(spark, TEXTS), labels(spark, rows)) == []
