@@ -54,8 +54,9 @@ def author_engagement_lookup(spark: SparkSession, data_dir: str, limit: int = 15
         author_name=F.min_by("author.name", "doc_id"),
         categories_count=F.size(F.collect_set("category")).cast("bigint"),
     )
+    most_viewed = [F.desc("total_views"), F.asc_nulls_last("author_email")]
     leaders = materialized(
-        totals.orderBy(F.desc("total_views"), F.asc_nulls_last("author_email"))
+        totals.orderBy(*most_viewed)
         .limit(limit)
         .select(
             "author_email",
@@ -73,8 +74,11 @@ def author_engagement_lookup(spark: SparkSession, data_dir: str, limit: int = 15
         .groupBy("author_name")
         .agg(half_even.percent(total("likes"), total("views"), 2).alias("rate"))
     )
-    return leaders.join(F.broadcast(rates), "author_name", "left").select(
-        *leaders.columns, or_else("rate", 0.0).alias("engagement_rate")
+    return (
+        leaders.join(F.broadcast(rates), "author_name", "left")
+        .select(*leaders.columns, or_else("rate", 0.0).alias("engagement_rate"))
+        .orderBy(*most_viewed)
+        .limit(limit)
     )
 
 
@@ -105,15 +109,11 @@ def source_category_breakdown(spark: SparkSession, data_dir: str, limit: int = 2
         first_doc_id=F.min("doc_id"),
     )
     first_of_source = F.min("first_doc_id").over(Window.partitionBy("source_name"))
-    leaders = (
-        pairs.withColumn("doc_id", first_of_source)
-        .orderBy(
-            F.desc("total_views"), F.asc_nulls_last("source_name"), F.asc_nulls_last("category")
-        )
-        .limit(limit)
-    )
+    most_viewed = [F.desc("total_views"), *map(F.asc_nulls_last, ("source_name", "category"))]
+    leaders = pairs.withColumn("doc_id", first_of_source).orderBy(*most_viewed).limit(limit)
     countries = read_table(spark, data_dir, "article_docs").select("doc_id", "outlet.country")
-    return countries.join(F.broadcast(leaders), "doc_id").select(
+    listed = countries.join(F.broadcast(leaders), "doc_id").orderBy(*most_viewed).limit(limit)
+    return listed.select(
         "source_name",
         "category",
         "country",

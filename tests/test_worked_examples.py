@@ -1,6 +1,6 @@
 """Reports on a made-up site so small that their rows were worked out by hand."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -14,14 +14,31 @@ def table(columns, *rows):
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def document(doc_id, title, category, outlet, author, counts, published, tags, body, content_hash):
+    """Only the last of the four is inactive."""
+    return {
+        "doc_id": doc_id,
+        "title": title,
+        "category": category,
+        "body": body,
+        "content_hash": content_hash,
+        "outlet": table("name country", outlet.split())[0],
+        "author": table("name email", author.split())[0],
+        "metrics": table("views likes", counts)[0],
+        "metadata": {"publish_date": published, "is_active": doc_id < 4, "tags": tags},
+    }
+
+
+JANUARY, MARCH = datetime(2025, 1, 1), datetime(2025, 3, 12)
+
 SITE = {
     "categories": table(
         "category_id category_name", (1, "technology"), (2, "sports"), (3, "local")
     ),
     "sources": table(
-        "source_id source_name country reliability", (1, "Ovrelun Wire", "UK", 9), (
-            2, "Post", "USA", 5
-        )
+        "source_id source_name country reliability",
+        (1, "Ovrelun Wire", "UK", 9),
+        (2, "Post", "USA", 5),
     ),
     "authors": table(
         "author_id first_name last_name email rating country source_id",
@@ -40,7 +57,36 @@ SITE = {
     ),
     "tags": table("tag_id tag_name", (1, "ai"), (2, "ai"), (3, "Cup")),
     "news_tags": table("news_id tag_id", (2, 1), (2, 2), (2, 3), (5, 3), (5, 99)),
-    "news_comments": table("comment_id news_id body", (1, 2, "abc"), (2, 2, "😀😀"), (3, 5, None)),
+    "news_comments": table(
+        "comment_id news_id body parent_comment_id is_approved created_at"
+        " article_title likes user_name",
+        (1, 2, "abc", None, True, JANUARY, "Moon", 4, "eve"),
+        (2, 2, "😀😀", 1, True, MARCH, "Moon", 1, "eve"),
+        (3, 5, None, 2, False, MARCH, "Goal", None, "max"),
+        (4, 99, "a reply to itself", 4, True, MARCH, "Gone", 9, "max"),
+    ),
+    "article_docs": [
+        document(1, "Moon", "space", "Wire UK", "Ann a", (100, 10), MARCH, [*"xy"], "a" * 120, "h"),
+        document(2, "Moon", "sports", "Wire US", "Ann a", (300, 3), MARCH, [*"xx"], "b" * 120, "h"),
+        document(3, "Goal", "sports", "Post US", "Bo b", (50, 2), JANUARY, [None], "c" * 100, "i"),
+        document(4, "Old", "sports", "Post US", "Ann c", (600, 7), MARCH, ["y"], "d" * 100, None),
+    ],
+    "tuning_steps": table(
+        "step_id optimization_name step_name execution_time_ms records_affected created_at",
+        (1, "nightly", "prepare", 10, 100, MARCH),
+        (2, "nightly", "prepare", 30, None, JANUARY),
+        (3, "nightly", "index", None, 5, MARCH),
+        (4, "weekly", "prepare", 35, 7, JANUARY),
+    ),
+}
+
+# The parameters of the jobs whose usual thresholds so small a site does not reach.
+OPTIONS = {
+    "author_output_stats": {"min_articles": 2},
+    "headline_watch": {"pattern": "B%"},
+    "source_efficiency": {"min_articles": 3},
+    "source_engagement_ranking": {"min_articles": 2},
+    "top_articles_of_month": {"views_above": 100},
 }
 
 # Per job, some of its columns and their rows.
@@ -118,6 +164,54 @@ IN_ANY_ORDER = {
         "author_email tag_name linked_authors",
         [("a@site.example", "Cup", 1), ("b@site.example", "Cup", 1)],
     ),
+    "author_pairs_by_common_tags": (
+        "author1 author2 common_tags",
+        [("a@site.example", "b@site.example", 1), ("b@site.example", "a@site.example", 1)],
+    ),
+    "top_tag_article_lists": (
+        "tag_name news_id articles_count",
+        [("Cup", 2, 2), ("Cup", 5, 2), ("ai", 2, 1)],
+    ),
+    "monthly_activity": (
+        "publish_year publish_month articles_count monthly_views avg_views",
+        [(2024, 12, 1, 1430, 1430.0), (2025, 3, 5, 2100, 525.0)],
+    ),
+    "weekly_category_stats": (
+        "week_start category_name news_count total_views",
+        [
+            (date(2024, 12, 30), "technology", 1, 1430),
+            (date(2025, 2, 24), "technology", 1, 300),
+            (date(2025, 3, 3), "technology", 1, 300),
+            (date(2025, 3, 10), "sports", 2, 600),
+        ],
+    ),
+    "source_summary": (
+        "source_name articles_count total_views avg_views max_views total_likes",
+        [("Ovrelun Wire", 3, 1730, 865.0, 1430, 48), ("Post", 2, 900, 450.0, 600, 6)],
+    ),
+    "source_efficiency": ("source_id avg_views engagement_rate", [(1, 865.0, 2.77)]),
+    "author_output_stats": (
+        "author_id articles_written categories_covered avg_views_per_article views_place",
+        [(1, 3, 2, 865.0, 1), (2, 2, 2, 450.0, 2)],
+    ),
+    "tag_popularity": (
+        "tag_id usage_count avg_views",
+        [(1, 1, 300.0), (2, 1, 300.0), (3, 2, 450.0)],
+    ),
+    "headline_watch": ("matching_articles recent_articles watched_articles", [(1, 0, 1)]),
+    "comment_thread_depths": (
+        "comment_id root_comment_id depth thread_size",
+        [(1, 1, 0, 3), (2, 1, 1, 3), (3, 1, 2, 3), (4, None, None, None)],
+    ),
+    "recent_category_stats": (
+        "category total_articles total_views engagement_rate",
+        [("space", 1, 100, 10.0), ("sports", 1, 300, 1.0)],
+    ),
+    "duplication_stats": (
+        "hash_column missing_hashes total_articles duplication_rate duplicate_pairs",
+        [("content_hash", 1, 3, 33.33, 2), ("title_hash", 4, 0, None, 0)],
+    ),
+    "content_lookalike_groups": ("doc_id content_length group_size", [(1, 120, 2), (2, 120, 2)]),
 }
 IN_THIS_ORDER = {
     "top_commented_article_cards": (
@@ -133,6 +227,31 @@ IN_THIS_ORDER = {
     "graph_article_cards": ("news_id", [(1,), (5,), (2,), (3,), (4,)]),
     "graph_busiest_authors": ("author_name avg_views", [("Ann Lee", 865.0), ("Bo Ray", 450.0)]),
     "source_staff_ratings": ("source_name avg_rating", [("Ovrelun Wire", 8.5), ("Post", 8.0)]),
+    "graph_latest_articles": ("news_id", [(5,), (4,), (3,), (2,), (1,)]),
+    "most_prolific_authors": ("author_id articles_count avg_views", [(1, 3, 865.0), (2, 2, 450.0)]),
+    "most_viewed_authors": ("author_id total_views total_likes", [(1, 1730, 48), (2, 900, 6)]),
+    "source_engagement_ranking": ("source_id engagement_rate", [(1, 2.775), (2, 0.667)]),
+    "top_articles_of_month": ("news_id engagement_rate", [(5, 1.0), (2, 10.0), (3, 0.0)]),
+    "latest_approved_comments": ("comment_id title", [(2, "B"), (1, "B")]),
+    "most_liked_discussions": (
+        "title category total_comments total_comment_likes unique_commenters",
+        [("Moon", "space", 2, 5, 1), ("Goal", "sports", 1, 0, 1)],
+    ),
+    "top_document_tags": ("tag tag_usage_count", [("x", 3), ("y", 1)]),
+    "category_teasers": ("doc_id views", [(2, 300), (3, 50)]),
+    "author_engagement_lookup": (
+        "author_email total_views categories_count engagement_rate",
+        [("a", 400, 2, 2.0), ("b", 50, 1, 4.0)],
+    ),
+    "source_category_breakdown": (
+        "source_name category country total_views",
+        [("Wire", "sports", "UK", 300), ("Wire", "space", "UK", 100), ("Post", "sports", "US", 50)],
+    ),
+    "costliest_tuning_steps": (
+        "optimization_name total_calls total_time_ms mean_time_ms total_rows",
+        [("nightly", 2, 40, 20.0, 100), ("weekly", 1, 35, 35.0, 7)],
+    ),
+    "latest_tuning_steps": ("step_id", [(3,), (1,), (4,), (2,)]),
 }
 
 
@@ -141,16 +260,20 @@ def site_dir(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("small"), **SITE)
 
 
+def report(spark, site_dir, name, columns):
+    return jobs()[name](spark, site_dir, **OPTIONS.get(name, {})).select(columns.split())
+
+
 @pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_a_report_has_the_rows_worked_out_by_hand(spark, site_dir, name):
     columns, rows = IN_ANY_ORDER[name]
-    assert_rows(jobs()[name](spark, site_dir).select(columns.split()), rows)
+    assert_rows(report(spark, site_dir, name, columns), rows)
 
 
 @pytest.mark.parametrize("name", IN_THIS_ORDER)
 def test_a_list_comes_in_its_order(spark, site_dir, many_tasks, name):
     columns, rows = IN_THIS_ORDER[name]
-    assert jobs()[name](spark, site_dir).select(columns.split()).collect() == rows
+    assert report(spark, site_dir, name, columns).collect() == rows
 
 
 def test_now_is_the_clock_unless_it_is_fixed(spark, site_dir, monkeypatch):
