@@ -35,9 +35,9 @@ def simhash_groups(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, min_block_chars: int = 100) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one has, and what it lost."""
-    cut = remove_repeated_blocks(_documents(spark, data_dir), min_block_chars)
+    cut = remove_repeated_blocks(_documents(spark, data_dir))
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -1,20 +1,16 @@
 """Deleting from each document the blocks of lines that an earlier document already has.
 
-1. Every line is hashed. A line too short to be rare by itself is hashed together with the lines
-   that follow, until they are as long as the shortest block that would be deleted.
-2. The holders of each hash are counted. A repeated line follows the rarest hash that covers it
-   to that hash's first holder, which becomes a partner of the line's document. No hash is
-   dropped for being frequent, and one with n holders gives n - 1 pairs, not all of them.
-3. Each pair is aligned by patience diff, and the long common blocks leave the later document.
+1. Every line that is not blank is hashed by itself, however short it is.
+2. The holders of each hash are counted. A line with several follows its hash to the first holder,
+   which becomes a partner of the line's document. No hash is dropped for being frequent, and one
+   with n holders gives n - 1 pairs, not all of them.
+3. Each pair is aligned by patience diff, and all common blocks leave the later document.
    Only the sections in which the two share a hash are aligned, so an anthology with thousands of
    partners costs in proportion to its lines and is spread over many tasks.
 
 Up to the deletion itself only hashes move between tasks.
 """
 
-from functools import partial
-from math import ceil
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +27,13 @@ _SECTION_LINES = 128
 _OWN, _PARTNER = ["key", "section"], ["partner", "partner_section"]
 
 
-def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFrame:
+def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     """All rows and columns, with ``text`` cut and the numbers of its ``removed_lines``, from 0.
 
     Earlier means a smaller ``doc_id``. Lines are compared without their outer white space, and
-    blank lines are skipped over; those inside a block go with it. A block is deleted if it has
-    ``min_block_chars`` characters, line ends included, or if it is the whole of both documents.
-    So a copy becomes empty, while a footer that is all that two documents share stays.
+    blank lines are skipped over; those inside a block go with it. A block may be a single line of
+    any length. So a copy loses all its words, and a footer stays in the first document that has it.
+    A line that is repeated only within one document stays.
 
     Null and empty texts, and rows without an id, stay as they are. Long texts are searched whole.
     Of rows that share an id none is earlier than another, so repeated rows are treated alike. A
@@ -47,12 +43,12 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataF
     named = docs.where(F.isnotnull("doc_id"))
     hashed = named.select(key.alias("key"), _outline(whole_text()).alias("lines"))
     outlines = materialized(hashed.distinct())
-    pairs = materialized(_partners(outlines, min_block_chars))
-    sections = _sections(outlines, min_block_chars)
+    pairs = materialized(_partners(outlines))
+    sections = _sections(outlines)
     earlier = attach_salted(pairs, sections.toDF(*_PARTNER, "partner_lines"), _PARTNER, "inner")
     aligned = map_batches(
         earlier.join(sections, _OWN).select("key", "lines", "partner_lines"),
-        partial(_align, min_block_chars),
+        _align,
         "key struct<id: bigint, tag: bigint>, blocks array<struct<first: int, last: int>>",
     )
     numbers = aligned.select("key", F.inline("blocks")).select(
@@ -85,74 +81,41 @@ def _section_of(line: Column) -> Column:
     return (line / _SECTION_LINES).cast("int")
 
 
-def _sections(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """The ``lines`` of each ``section``, with margins wide enough to make any block long."""
-    margin = ceil(min_chars / 2)
+def _sections(outlines: DataFrame) -> DataFrame:
+    """The ``lines`` of each ``section``, and one more at either end for blocks that go on."""
 
     def lines_of(section: Column) -> Column:
-        first = F.greatest(section * _SECTION_LINES - margin, F.lit(0))
-        return F.slice("lines", first + 1, (section + 1) * _SECTION_LINES + margin - first)
+        first = F.greatest(section * _SECTION_LINES - 1, F.lit(0))
+        return F.slice("lines", first + 1, (section + 1) * _SECTION_LINES + 1 - first)
 
     sections = F.transform(F.sequence(F.lit(0), _section_of(F.size("lines") - 1)), lines_of)
     return outlines.select("key", F.posexplode(sections).alias("section", "lines"))
 
 
-def _partners(outlines: DataFrame, min_chars: int) -> DataFrame:
+def _partners(outlines: DataFrame) -> DataFrame:
     """Each section of a document with every section of an earlier one that it is aligned with."""
-    postings = materialized(_postings(outlines, min_chars))
+    postings = outlines.select("key", F.posexplode("lines.hash").alias("line", "hash"))
     shared = (
         postings.groupBy("hash")
-        .agg(F.count("*").alias("holders"), F.min(F.struct("key", "start")).alias("origin"))
+        .agg(F.count("*").alias("holders"), F.min(F.struct("key", "line")).alias("origin"))
         .where(F.col("holders") > 1)
     )
     repeats = attach_salted(postings, shared, ["hash"], "inner")
-    covered = repeats.where(F.col("origin.key.id") < F.col("key.id")).withColumn(
-        "line", F.explode(F.sequence("start", F.col("start") + F.col("span") - 1))
-    )
-    rarest = covered.groupBy("key", "line").agg(F.min(F.struct("holders", "origin")).alias("best"))
-    own, theirs = _section_of(F.col("line")), _section_of(F.col("best.origin.start"))
+    later = repeats.where(F.col("origin.key.id") < F.col("key.id"))
+    own, theirs = _section_of(F.col("line")), _section_of(F.col("origin.line"))
     # A hash leads to its first place in the partner, but a copy lines up section by section.
     either = F.explode(F.array_distinct(F.array(own, theirs)))
-    return rarest.select("key", own, "best.origin.key", either).toDF(*_OWN, *_PARTNER).distinct()
-
-
-def _postings(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """The ``hash`` of the shortest long enough run from each line, or of a whole short document."""
-
-    def extended(run: Column, size: Column) -> Column:
-        longer = F.struct((run["span"] + 1).alias("span"), (run["size"] + size).alias("size"))
-        return F.when(run["size"] >= min_chars, run).otherwise(longer)
+    return later.select("key", own, "origin.key", either).toDF(*_OWN, *_PARTNER).distinct()
 
-    def run_from(size: Column, start: Column) -> Column:
-        at_most = F.greatest(F.lit(0), F.ceil((min_chars - size) / 2)).cast("int")
-        single = F.struct(F.lit(1).alias("span"), size.alias("size"))
-        return F.aggregate(
-            F.slice("sizes", start + 2, at_most),
-            single,
-            extended,
-            lambda run: F.struct(
-                F.xxhash64(F.slice("hashes", start + 1, run["span"])).alias("hash"),
-                start.alias("start"),
-                run["span"].alias("span"),
-                run["size"].alias("size"),
-            ),
-        )
 
-    columns = outlines.select("key", "lines.hash", "lines.size").toDF("key", "hashes", "sizes")
-    runs = columns.select("key", F.inline(F.transform("sizes", run_from)))
-    return runs.where((F.col("size") >= min_chars) | (F.col("start") == 0)).drop("size")
-
-
-def _align(min_chars: int, batches: Batches) -> Batches:
+def _align(batches: Batches) -> Batches:
     for batch in batches:
         pairs = zip(batch["partner_lines"], batch["lines"])
-        blocks = [_doomed_blocks(old.values, new.values, min_chars) for old, new in pairs]
+        blocks = [_doomed_blocks(old.values, new.values) for old, new in pairs]
         yield pa.record_batch({"key": batch["key"], "blocks": pa.array(blocks, _BLOCKS)})
 
 
-def _doomed_blocks(
-    earlier: pa.StructArray, later: pa.StructArray, min_chars: int
-) -> list[tuple[int, int]]:
+def _doomed_blocks(earlier: pa.StructArray, later: pa.StructArray) -> list[tuple[int, int]]:
     """The first and last line number of each block that the later document loses."""
     old, new = (
         list(zip(lines.field("hash").to_pylist(), lines.field("size").to_pylist()))
@@ -161,12 +124,10 @@ def _doomed_blocks(
     numbers = later.field("number").to_pylist()
     if old == new:
         return [(numbers[0], numbers[-1])]
-
-    def is_long(block: range) -> bool:
-        return sum(new[place][1] for place in block) >= min_chars
-
-    doomed = list(filter(is_long, common_blocks(old, new)))
-    doomed += filter(is_long, moved_blocks(old, new, set().union(*doomed)))
+    doomed = common_blocks(old, new)
+    # An alignment uses each earlier line once, but the later document may have it many times.
+    while moved := list(moved_blocks(old, new, set().union(*doomed))):
+        doomed += moved
     return [(numbers[block[0]], numbers[block[-1]]) for block in doomed]
 
 

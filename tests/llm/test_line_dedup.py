@@ -1,5 +1,6 @@
 """Deleting repeated blocks of lines, and the patience diff that finds them."""
 
+import random
 from collections import Counter
 from itertools import chain
 
@@ -31,13 +32,13 @@ def test_blocks_leave_the_later_document(spark, many_tasks):
     before_and_after = {
         1: (f"{a}\n{b}\nGoodbye", None),
         2: (f"{c}\n  {a}\r\n\n{b}\n{d}", f"{c}\n{d}"),
-        3: (f"{e}\nGoodbye", None),
+        3: (f"{e}\nGoodbye", e),
         4: (f"{b}\nmine\n{a}", "mine"),
         5: (f"{a}\n{b}\nGoodbye", ""),
         6: ("\n".join(reversed(verse.split("\n"))), None),
-        7: (f"First\n{verse}", None),
+        7: (f"First\n{verse}", "First"),
         8: (f"Second\n{verse}\nlast\n{e}", "Second\nlast"),
-        9: ("Goodbye", None),
+        9: ("Goodbye", ""),
         10: ("Goodbye", ""),
     }
     docs = frame(spark, [(i, before) for i, (before, _) in before_and_after.items()])
@@ -47,6 +48,37 @@ def test_blocks_leave_the_later_document(spark, many_tasks):
     assert (rows[1].removed_lines, rows[2].removed_lines) == ([], [1, 2, 3])
 
 
+def test_short_lines_go_whether_or_not_a_long_one_is_shared_too(spark):
+    long, rare = prose("long", 30), prose("rare", 8)
+    before_and_after = {
+        1: (f"{long}\none\n{rare}\nHi", f"{long}\none\n{rare}\nHi"),
+        2: (f"two\n{rare}\ntwo", "two\ntwo"),
+        3: (f"{long}\nthree\nHi", "three"),
+        4: ("Hi\nfour\nHi\nHi", "four"),
+    }
+    docs = frame(spark, [(i, before) for i, (before, _) in before_and_after.items()])
+    texts = dict(remove_repeated_blocks(docs).select("doc_id", "text").collect())
+    assert texts == {i: after for i, (_, after) in before_and_after.items()}
+
+
+def test_lines_go_in_any_order_and_however_often_they_come(spark):
+    draw = random.Random(1)
+    texts = [["a", "b", "a"], ["a", "b"] * 200]
+    texts += [[str(draw.randrange(n * n)) for _ in range(10 * n)] for n in range(1, 40)]
+    docs = frame(spark, list(enumerate(map("\n".join, texts))))
+    removed = dict(remove_repeated_blocks(docs).select("doc_id", "removed_lines").collect())
+    for doc_id, lines in enumerate(texts):
+        seen = set().union(*texts[:doc_id])
+        assert removed[doc_id] == [n for n, line in enumerate(lines) if line in seen], doc_id
+
+
+def test_blank_lines_go_with_a_block_that_spans_sections(spark):
+    passage = "\n\n".join(map(str, range(300)))
+    docs = frame(spark, [(1, passage), (2, f"Top\n{passage}\nEnd"), (3, passage)])
+    texts = dict(remove_repeated_blocks(docs).select("doc_id", "text").collect())
+    assert texts == {1: passage, 2: "Top\nEnd", 3: ""}
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_only(spark, many_tasks):
     passage = "\n".join(prose(f"passage {line}", 10) for line in range(6))
     docs = frame(spark, [(i, f"{prose(i, 9)}\n{passage}") for i in range(600)])
@@ -89,7 +121,7 @@ def test_just_the_repeated_lines_of_the_sample_go(spark, sample_dir):
     for doc_id, text in sorted(sample_rows(sample_dir, "documents", "doc_id", "text")):
         lines = [line.strip() for line in text.split("\n")]
         repeated = {number for number, line in enumerate(lines) if line in seen}
-        assert {n for n in repeated if len(lines[n]) >= 99} <= set(removed[doc_id]) <= repeated
+        assert {n for n in repeated if lines[n]} <= set(removed[doc_id]) <= repeated
         seen.update(lines)
     assert any(removed.values())
 
