@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,18 @@ from presslake.llm.quality import keep_passing
 from presslake.llm.simhash import without_near_duplicates
 from presslake.sources.scratch import new_scratch_folder, short_lived_scratch
 
+_log = logging.getLogger(__name__)
+
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_low_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The documents that the current quality policy keeps. Null and empty texts go.
 
-    If the folder has ``labels``, the rule against abuse learns further words from them.
+    If the folder has ``labels``, the rule against abuse learns further words from them. The ledger
+    of all documents is stored in ``out_dir``, or else in a scratch folder.
     """
-    return keep_passing(docs, abusive_words=abusive_words(docs, sf_dir))
+    return keep_passing(docs, abusive_words=abusive_words(docs, sf_dir), out_dir=out_dir)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,14 +69,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents. No documents give an empty result.
 
     Each stage is written as Parquet to the shared folder and read back, so a lost executor costs
     only its tasks of the stage at hand. No more than two copies of the corpus lie there at a time.
+
+    The quality ledger stays in ``out_dir``, to explain rejections and try other policies. Without
+    one it lies in a scratch folder, which is logged and lasts until the application ends.
     """
+    out_dir = out_dir or new_scratch_folder(spark).uri
+    _log.info("the quality ledger goes to %s", out_dir)
     docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
+        if stage is drop_low_quality:
+            stage = partial(stage, out_dir=out_dir)
         folder = new_scratch_folder(spark)
         with short_lived_scratch():
             result = stage(spark, docs, sf_dir)

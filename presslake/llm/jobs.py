@@ -22,7 +22,6 @@ from presslake.sources.store import Store
 # Spark hides settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.presslake.pii.secret"
 _TRIAL_SECRET = "not a secret"
-_LEDGER = "quality_ledger"
 
 _log = logging.getLogger(__name__)
 
@@ -112,7 +111,7 @@ def quality_ablations(
 ) -> DataFrame:
     """What each quality rule costs in documents and words, from the ledger if one is stored."""
     store = Store(spark, out_dir)
-    table = store.table(_LEDGER)
+    table = store.table(quality.LEDGER)
     ledger = table.read() if table.exists else _stored_ledger(spark, data_dir, store)
     return quality.ablations(ledger, policy)
 
@@ -190,7 +189,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_ledger(spark: SparkSession, data_dir: str, store: Store) -> DataFrame:
     docs = _documents(spark, data_dir)
-    return store.table(_LEDGER).rebuild(quality.build_ledger(docs, abusive_words(docs, data_dir)))
+    ledger = quality.build_ledger(docs, abusive_words(docs, data_dir))
+    return store.table(quality.LEDGER).rebuild(ledger)
 
 
 JOBS = (

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.columns import names_where
-from presslake.llm.corpus import whole_text
+from presslake.llm.corpus import identity, whole_text, with_decisions
 from presslake.llm.expressions import BLANKS, WORD, bound, matches, total
 from presslake.llm.lexicon import ABUSIVE_WORDS, letter_runs
+from presslake.sources.store import Store
 
+LEDGER = "quality_ledger"
 _WINDOW_WORDS = 8
 
 # The rules over a document's measurements. A rule's place is its bit, so new ones go last.
@@ -68,18 +70,22 @@ POLICIES = {
 BASE_POLICY, CURRENT_POLICY = "v1", "v3"
 
 
-def build_ledger(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> DataFrame:
+def build_ledger(
+    docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS, keyed: bool = False
+) -> DataFrame:
     """``doc_id``, all measurements and ``failure_bits`` for each row of ``doc_id`` and ``text``.
 
     Each row is measured whole and on its own, whatever its id or its repeats. A null or empty
     text measures 0 throughout and has too few words. Other columns are ignored, and an empty
     table gives an empty ledger. A text is abusive if it is dense with ``abusive_words``, not for
-    using one.
+    using one. A ``keyed`` ledger also has a ``key`` that tells apart texts which share an id.
     """
     measures = _measured(whole_text(), abusive_words)
-    measured = docs.select("doc_id", F.explode(F.array(measures)).alias("measures"))
+    names = ["doc_id", "key"] if keyed else ["doc_id"]
+    docs = docs.withColumn("key", identity("doc_id", "text")) if keyed else docs
+    measured = docs.select(*names, F.explode(F.array(measures)).alias("measures"))
     bits = _failure_bits(F.col("measures")).alias("failure_bits")
-    return measured.select("doc_id", "measures.*", bits)
+    return measured.select(*names, "measures.*", bits)
 
 
 def apply_policy(ledger: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
@@ -92,14 +98,20 @@ def apply_policy(ledger: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
 
 
 def keep_passing(
-    docs: DataFrame, version: str = CURRENT_POLICY, abusive_words: Sequence[str] = ABUSIVE_WORDS
+    docs: DataFrame,
+    version: str = CURRENT_POLICY,
+    abusive_words: Sequence[str] = ABUSIVE_WORDS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """The rows that a policy keeps, with all columns. The bits are used where they are computed.
+    """Store the ledger of all rows, and return those that a policy keeps, with all columns.
 
-    This spares a corpus that is filtered only once the join of its texts to a stored ledger.
+    The ledger becomes the table ``LEDGER`` of ``out_dir``, or else of a scratch folder. Rows that
+    share an id or have none are each judged by their own text, and repeated rows stay repeated.
     """
-    bits = bound(_measured(whole_text(), abusive_words), _failure_bits)
-    return docs.where(bound(bits, POLICIES[version].keeps))
+    table = Store(docs.sparkSession, out_dir).table(LEDGER)
+    ledger = table.rebuild(build_ledger(docs, abusive_words, keyed=True))
+    kept = apply_policy(ledger, version).where("kept").select("key")
+    return with_decisions(docs, identity("doc_id", "text"), kept, "left_semi").select("row.*")
 
 
 def ablations(ledger: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:

@@ -1,13 +1,16 @@
 """The stages from documents to sequences. The personal data here is made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from presslake import cli
-from presslake.llm.jobs import JOBS
+from presslake.llm import quality
+from presslake.llm.jobs import JOBS, quality_ablations
 from presslake.sources.scratch import materialized
-from tests.llm.support import frame, odd_documents, prose, write_documents
+from tests.llm.support import bag, frame, odd_documents, prose, write_documents
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
@@ -51,6 +54,25 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
         assert (result.dtypes, result.count()) == (docs.dtypes, docs.count() - lost)
 
 
+def test_a_run_leaves_a_ledger_that_explains_rejections(
+    spark, tmp_path, out_dir, stored, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    good = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40))]
+    # The junk is made up for the test. Some of it shares its id, or its lack of one, with prose.
+    junk = [(1, "too short"), (None, None), (2, prose(3, 30).upper())]
+    kept = corpus_pipeline.run(spark, write_documents(tmp_path, good + junk), out_dir)
+    assert bag(kept, "doc_id", "text") == Counter(good)
+    ledger = stored(quality.LEDGER)
+    rejected = quality.apply_policy(ledger).where("not kept")
+    assert bag(rejected, "doc_id", "n_words", F.array_join("failed_rules", " ")) == Counter(
+        [(1, 2, "too_few_words unfinished_lines"), (None, 0, "too_few_words"), (2, 30, "shouting")]
+    )
+    assert quality.apply_policy(ledger, "v1").where("kept").count() == len(good) + 1
+    costs = quality_ablations(spark, "nowhere", out_dir).collect()
+    assert [row.rule for row in costs] == ["too_few_words", "shouting", "unfinished_lines"]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
 
