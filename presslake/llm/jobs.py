@@ -65,6 +65,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def secret_findings(spark: SparkSession, data_dir: str, sample_documents: int = 2000) -> DataFrame:
     """The secrets of each document: counts and a digest of the known shapes, and all spans.
 
+    A known shape's span is its whole match, so an assignment's runs from keyword to end of value.
     The model for the other spans is trained on samples made from ``sample_documents`` texts.
     """
 
@@ -78,7 +79,7 @@ def secret_findings(spark: SparkSession, data_dir: str, sample_documents: int =
     docs = _documents(spark, data_dir)
     model = RandomnessModel.fit(secret_scan.labelled_samples(docs, sample_documents))
     known = [shape.kind for shape in secret_scan.SHAPES]
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in known],
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

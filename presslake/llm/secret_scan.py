@@ -54,12 +54,15 @@ view window worker write
 """
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``, by start and then by kind.
 
     Places are in code points and ends are exclusive. A span covers the secret itself, so of an
-    assignment only the value. A token of 16 or more characters with a letter among them is
-    added as ``random`` if it scores over ``min_bits`` and lies in no other span.
+    assignment only the value; with ``whole_matches`` it starts at the assignment's keyword.
+    A token of 16 or more characters with a letter among them is added as ``random`` if it scores
+    over ``min_bits`` and lies in no other span.
 
     Each row is scanned whole and on its own, whatever its id or its repeats. A null or empty text
     has no spans, other columns are ignored, and an empty table gives an empty result.
@@ -67,12 +70,15 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 0.5)
     text = whole_text()
 
     def of_shape(shape: Shape) -> Column:
+        def secret_length(found: Column) -> Column:
+            return F.length(F.regexp_extract(found["value"], shape.pattern, shape.group))
+
         def secret(found: Column) -> Column:
-            length = F.length(F.regexp_extract(found["value"], shape.pattern, shape.group))
-            return found.withField("start", found["end"] - length)
+            return found.withField("start", found["end"] - secret_length(found))
 
-        secrets = F.transform(located_matches(text, shape.pattern), secret)
-        return F.filter(secrets, lambda each: each["end"] - each["start"] >= shape.min_length)
+        located = located_matches(text, shape.pattern)
+        long_enough = F.filter(located, lambda found: secret_length(found) >= shape.min_length)
+        return long_enough if whole_matches else F.transform(long_enough, secret)
 
     def labelled(found: Column, rank: int, kind: str) -> Column:
         return F.transform(

@@ -30,7 +30,7 @@ TRICKY = [
 
 def plain_findings(text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,22 @@ def test_known_shapes_equal_a_plain_search_and_prose_adds_none(spark, corpus, tm
     assert not [row for row in rows if "random" in row.spans and 100 <= (row.doc_id or 0) < 5000]
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    # Made-up credentials, each with its counts by kind and its spans.
+    cases = {
+        "token=abcdef": (1, 0, 0, "assign:0:12"),
+        "password = abcde": (0, 0, 0, ""),
+        "😀 \"API_KEY\" : 'abc.de'": (1, 0, 0, "assign:3:21"),
+        f"secret=AKIA{'7' * 16}": (1, 1, 0, "assign:0:27,access:7:27"),
+        f"{'c' * 23}apikey={'0f' * 12}": (1, 0, 2, "hex:0:24,assign:23:54,hex:30:54"),
+    }
+    result = jobs.secret_findings(spark, write_documents(tmp_path, enumerate(cases)))
+    assert bag(result) == Counter(
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    )
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
@@ -74,6 +90,13 @@ def test_the_model_adds_spans_outside_the_known_shapes(spark, model):
     assert list(map(tuple, spans)) == [("random", 30, 52), ("assign", 59, 81)]
 
 
+def test_whole_matches_widen_an_assignment_and_keep_the_models_spans(spark, model):
+    # A made-up key, alone and as the value of an assignment.
+    docs = frame(spark, [(1, "xq7Zp2LmW9vKd4RtY8bN3c token=xq7Zp2LmW9vKd4RtY8bN3c")])
+    spans = find_secrets(docs, model, whole_matches=True).first().spans
+    assert list(map(tuple, spans)) == [("random", 0, 22), ("assign", 23, 51)]
+
+
 def test_odd_rows_and_an_empty_table(spark, model, tmp_path):
     ids = bag(
         find_secrets(frame(spark, odd_documents()), model).where("spans is not null"), "doc_id"
